@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from venuelens.functions import features
 from venuelens.functions.readings import lenient_cost, lenient_rating
-from venuelens.functions.text import entry_count, truncated_number
-from venuelens.operators.joins import salted_lookup
-from venuelens.operators.quantiles import distributions, frequencies, quantiles
+from venuelens.functions.text import entry_count
+from venuelens.operators.quantiles import distributions
 from venuelens.operators.reshaping import all_present
-from venuelens.sources.exports import well_formed_records
-from venuelens.sources.workspace import spooled
 
 # What a listing is assumed to be where it does not say.
 FILL_VALUES = {
@@ -55,7 +52,14 @@ def named_listings(listings: DataFrame) -> DataFrame:
 def with_prices(named: DataFrame) -> DataFrame:
     """Add `clean_cost`, filled with the median, and its `price_tier`."""
     median = distributions(named, {"cost": lenient_cost()})["cost"].quantile(0.5)
-    return _priced(named, lenient_cost(), F.lit(median))
+    return priced_at(named, F.coalesce(lenient_cost(), F.lit(median)))
+
+
+def priced_at(named: DataFrame, cost: Column) -> DataFrame:
+    """Add the given cost as `clean_cost`, with the default where it is null, and its `price_tier`."""
+    filled = named.withColumn("clean_cost", F.coalesce(cost, F.lit(DEFAULT_COST)))
+    tier = features.price_tier("clean_cost", features.DASHBOARD_TIERS)
+    return filled.withColumn("price_tier", tier)
 
 
 def with_scores(named: DataFrame) -> DataFrame:
@@ -80,34 +84,3 @@ def clean_listings(listings: DataFrame) -> DataFrame:
             "cost_per_cuisine": features.cost_per_cuisine("clean_cost", cuisine_count),
         }
     )
-
-
-def clean_each_export(lines: DataFrame) -> DataFrame:
-    """Clean every CSV export on its own, so that costs are filled with that file's median.
-
-    A column that an export lacks is missing on all its records and gets its fill value.
-    """
-    records = well_formed_records(lines).withColumn("votes", truncated_number("votes"))
-    # Parsing is the expensive part, so its few short results are stored for the passes below.
-    named = spooled(
-        named_listings(records).select(
-            "file_id",
-            "record_no",
-            *NAMED_COLUMNS,
-            lenient_cost().alias("cost"),
-            features.presence_flag("dish_liked").alias("has_dish_liked"),
-        ),
-        "export-listings",
-    )
-    medians = quantiles(frequencies(named, ["file_id"], "cost"), ["file_id"], {"median": 0.5})
-    has_cost = F.col("cost").isNotNull()
-    gaps = salted_lookup(named.where(~has_cost), medians, "file_id", "record_no", "left")
-    rows = gaps.unionByName(named.where(has_cost), allowMissingColumns=True)
-    priced = _priced(rows, F.col("cost"), F.col("median"))
-    return priced.select("file_id", *PRICED_COLUMNS, "has_dish_liked")
-
-
-def _priced(rows: DataFrame, cost: Column, median: Column) -> DataFrame:
-    filled = rows.withColumn("clean_cost", F.coalesce(cost, median, F.lit(DEFAULT_COST)))
-    tier = features.price_tier("clean_cost", features.DASHBOARD_TIERS)
-    return filled.withColumn("price_tier", tier)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import finite, total
 from venuelens.operators.reshaping import all_present
-from venuelens.sources.publishing import publish_tables
 
 HIGH_REVENUE = 3500
 
@@ -53,14 +52,3 @@ def units_revenue_points(sales: DataFrame) -> DataFrame:
     return (
         with_revenue(sales).where(all_present(point)).groupBy(*point).agg(F.count("*").alias("records"))
     )
-
-
-def run_sales_analysis(sales: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Publish revenue by region and by category, the high-revenue records and the scatter."""
-    outputs = {
-        "regional_summary": lambda: regional_summary(sales),
-        "high_revenue_records": lambda: high_revenue_records(sales),
-        "category_revenue": lambda: category_revenue(sales),
-        "units_revenue_points": lambda: units_revenue_points(sales),
-    }
-    return publish_tables(sales.sparkSession, output, outputs)
