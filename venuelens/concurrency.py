@@ -7,16 +7,23 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 10
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    actions: Iterable[Callable[[], Result]],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
-    """Apply the action to every item, under the caller's job group, and keep the items' order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    """Run the actions under the caller's job group, and return their results in the same order.
+
+    The first failure is raised once the running actions have ended; waiting ones are not started.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)

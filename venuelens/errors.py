@@ -13,5 +13,9 @@ class EmptyInputError(JobError):
     """The input exists, but no row of it is usable."""
 
 
+class OversizedModelError(JobError):
+    """The input has more categories than a model can hold."""
+
+
 class SetupError(JobError):
     """The session or the job's settings do not allow the job to run safely."""

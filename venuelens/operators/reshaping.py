@@ -1,14 +1,23 @@
 """Small changes of shape that many plans share."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import ColumnOrName, as_column
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """A few figures as a frame. Unlike `createDataFrame`, reading it starts no Python worker."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    text = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -1,13 +1,12 @@
 """Statistical reports. Each takes the result of `quality.strict.strictly_clean`."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.charts import smoothed_histogram
 from venuelens.operators.quantiles import QUARTILES, frequencies, quantiles
 from venuelens.operators.ranking import top_k
-from venuelens.operators.reshaping import stacked
+from venuelens.operators.reshaping import literal_frame, stacked
 from venuelens.operators.statistics import moments, welch_test
 
 MEASURES = ("clean_rate", "clean_cost", "votes")
@@ -18,7 +17,7 @@ def describe(clean: DataFrame) -> DataFrame:
     keys = ["measure"]
     values = stacked({name: F.col(name).cast("double") for name in MEASURES}, "measure", "value")
     counts = frequencies(clean.select(values), keys, "value")
-    measures = clean.sparkSession.createDataFrame(pa.table({"measure": MEASURES}))
+    measures = literal_frame(clean.sparkSession, zip(MEASURES), measure="string")
     figures = moments(counts, keys).join(quantiles(counts, keys, QUARTILES), keys)
     return (
         measures.join(figures, keys, "left")
@@ -38,10 +37,8 @@ def booking_rating_test(clean: DataFrame) -> DataFrame:
         "degrees_of_freedom": test.degrees_of_freedom,
         "p_value": test.p_value,
     }
-    return clean.sparkSession.range(0, 1, numPartitions=1).select(
-        *(F.lit(value).cast("bigint").alias(name) for name, value in sizes.items()),
-        *(F.lit(value).cast("double").alias(name) for name, value in figures.items()),
-    )
+    types = dict.fromkeys(sizes, "bigint") | dict.fromkeys(figures, "double")
+    return literal_frame(clean.sparkSession, [[*sizes.values(), *figures.values()]], **types)
 
 
 def cost_histogram(clean: DataFrame, bins: int = 40) -> DataFrame:

@@ -16,6 +16,13 @@ def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted paths of the folders in which a file matches the glob pattern."""
+    storage, target = _resolve(spark, pattern)
+    entries = storage.globStatus(target) or []
+    return sorted({entry.getPath().getParent().toString() for entry in entries})
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, failing if it exists already."""
     storage, target = _resolve(spark, path)

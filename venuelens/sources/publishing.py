@@ -8,6 +8,7 @@ versions is left to the retention rules of the storage.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def write_tables(spark: SparkSession, folder: str, outputs: Outputs) -> dict[str
     def write(name: str) -> DataFrame:
         return written(outputs[name](), f"{folder}/{name}")
 
-    return dict(zip(outputs, run_concurrently(spark, write, outputs)))
+    return dict(zip(outputs, run_concurrently(spark, (partial(write, name) for name in outputs))))
 
 
 def publish_tables(spark: SparkSession, output: str, outputs: Outputs) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Input tables kept side by side in one folder, each as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelens.sources.schemas import TABLE_SCHEMAS
 
@@ -20,6 +21,14 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes whenever a file of these tables does. No content is read."""
+    pattern = table_path(data_dir, f"{{{','.join(names)}}}")
+    files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
