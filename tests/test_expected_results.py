@@ -15,11 +15,14 @@ PACKAGES = [
     "venuelens.plans.ingestion",
     "venuelens.plans.labs",
     "venuelens.plans.market",
+    "venuelens.plans.modelling",
     "venuelens.plans.quality",
+    "venuelens.streaming",
 ]
 
 # Jobs that must stop rather than publish, and the data on which they do.
 REFUSALS = {
+    "encode_model_features": {"empty_dir", "unreadable_dir"},
     "publish_clean_listings": {"empty_dir"},
     "strict_clean_retention": {"empty_dir", "unreadable_dir"},
 }
