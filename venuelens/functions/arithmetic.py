@@ -15,6 +15,7 @@ from venuelens.functions.text import ColumnOrName, as_column
 # Sized so that Spark's precision rules keep every digit through a few sums and small factors.
 WORKING_DECIMAL = "decimal(28,12)"
 SUMMED_DECIMAL = "decimal(17,10)"
+TOTAL_DECIMAL = "decimal(32,10)"
 COUNT_DECIMAL = "decimal(15,0)"
 
 
@@ -33,19 +34,18 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
-def percent_of_rows(condition: Column) -> Column:
-    """Aggregate: the percentage of rows that meet the condition; zero over no rows."""
-    return F.coalesce(percent(F.count_if(condition), F.count("*")), F.lit(0.0))
-
-
 def exact_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count as a percentage of another, as a decimal that is safe to round."""
     return as_column(part).cast(COUNT_DECIMAL) * 100 / as_column(whole).cast(COUNT_DECIMAL)
 
 
-def exact_mean(decimal: ColumnOrName) -> Column:
-    """Aggregate: the mean of decimals, safe to round. `avg` keeps only four more digits."""
-    return F.try_divide(F.sum(decimal), F.count(decimal).cast(COUNT_DECIMAL))
+def exact_mean(decimal: ColumnOrName, frequency: ColumnOrName | None = None) -> Column:
+    """Aggregate: the mean of non-null decimals, safe to round. `avg` keeps too few digits for it."""
+    summed, count = F.sum(decimal), F.count("*")
+    if frequency is not None:
+        summed = F.sum(as_column(decimal) * as_column(frequency).cast(COUNT_DECIMAL))
+        count = F.sum(frequency)
+    return F.try_divide(summed.cast(TOTAL_DECIMAL), count.cast(COUNT_DECIMAL))
 
 
 def half_up(value: Column, digits: int) -> Column:
@@ -58,12 +58,13 @@ def half_even(value: Column, digits: int) -> Column:
     return F.bround(value, digits).cast("double")
 
 
-def half_even_mean(value: ColumnOrName, digits: int) -> Column:
+def half_even_mean(value: ColumnOrName, frequency: ColumnOrName, digits: int) -> Column:
     """Aggregate: the mean of doubles that stand for short decimals, rounded half to even."""
     decimal = as_column(value).try_cast(SUMMED_DECIMAL)
+    floating = F.sum(as_column(value) * as_column(frequency)) / F.sum(frequency)
     all_fit = F.count(decimal) == F.count(value)
-    return F.when(all_fit, half_even(exact_mean(decimal), digits)).otherwise(
-        half_even(F.avg(value), digits)
+    return F.when(all_fit, half_even(exact_mean(decimal, frequency), digits)).otherwise(
+        half_even(floating, digits)
     )
 
 

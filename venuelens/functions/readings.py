@@ -10,45 +10,47 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.text import ColumnOrName, as_column, number, without
 
+RATE, COST = "rate", "approx_cost_for_two"
+
 RATING_DECIMAL = "decimal(3,2)"
 COST_DECIMAL = "decimal(10,2)"
 
 
-def lenient_rating(rate: ColumnOrName = "rate") -> Column:
+def lenient_rating(rate: ColumnOrName = RATE) -> Column:
     """The number before any slash."""
     return number(F.substring_index(rate, "/", 1))
 
 
-def strict_rating(rate: ColumnOrName = "rate") -> Column:
+def strict_rating(rate: ColumnOrName = RATE) -> Column:
     """The number left without '/5'; a dash anywhere disqualifies the text."""
     return F.when(~as_column(rate).contains("-"), number(without(rate, "/5")))
 
 
-def suffix_decimal_rating(rate: ColumnOrName = "rate") -> Column:
+def suffix_decimal_rating(rate: ColumnOrName = RATE) -> Column:
     """The number left without '/5', to two decimals and below ten."""
     return number(without(rate, "/5"), RATING_DECIMAL)
 
 
-def prefix_decimal_rating(rate: ColumnOrName = "rate") -> Column:
+def prefix_decimal_rating(rate: ColumnOrName = RATE) -> Column:
     """The number in the first three characters, as in '4.1', and below ten."""
     return number(F.substring(rate, 1, 3), RATING_DECIMAL)
 
 
-def lenient_cost(cost: ColumnOrName = "approx_cost_for_two") -> Column:
+def lenient_cost(cost: ColumnOrName = COST) -> Column:
     """The number left without thousands separators."""
     return number(without(cost, ","))
 
 
-def strict_cost(cost: ColumnOrName = "approx_cost_for_two") -> Column:
+def strict_cost(cost: ColumnOrName = COST) -> Column:
     """The lenient cost, unless the text holds a dash."""
     return F.when(~as_column(cost).contains("-"), lenient_cost(cost))
 
 
-def fixed_point_cost(cost: ColumnOrName = "approx_cost_for_two") -> Column:
+def fixed_point_cost(cost: ColumnOrName = COST) -> Column:
     """The lenient cost to two decimals, below one hundred million."""
     return number(without(cost, ","), COST_DECIMAL)
 
 
-def commas_kept_cost(cost: ColumnOrName = "approx_cost_for_two") -> Column:
+def commas_kept_cost(cost: ColumnOrName = COST) -> Column:
     """The text as it stands, so that '1,200' is no number. The deployed model is trained on it."""
     return number(cost)

@@ -24,7 +24,10 @@ def as_column(value: ColumnOrName) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a list of characters is slow, and needless between two visible ASCII characters.
+    is_unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def without(text: ColumnOrName, fragment: str) -> Column:
@@ -34,7 +37,10 @@ def without(text: ColumnOrName, fragment: str) -> Column:
 
 def number(text: ColumnOrName, data_type: str = "double") -> Column:
     """The padded decimal number in the text; null if it is none or does not fit the type."""
-    return _captured(text, f"({NUMBER_PATTERN})").try_cast(data_type)
+    # Nearly every text is plain enough for the cast itself, and testing is cheaper than capturing.
+    is_plain = as_column(text).rlike(rf"\A{NUMBER_PATTERN} ?\z")
+    digits = F.when(is_plain, as_column(text)).otherwise(_captured(text, f"({NUMBER_PATTERN})"))
+    return digits.try_cast(data_type)
 
 
 def integer(text: ColumnOrName) -> Column:
@@ -49,7 +55,9 @@ def truncated_number(text: ColumnOrName) -> Column:
 
 def is_yes(text: ColumnOrName) -> Column:
     """True for 'yes' in any case and padding, false for anything else, null included."""
-    return F.coalesce(as_column(text).rlike(_padded("(?i:yes)")), F.lit(False))
+    text = as_column(text)
+    # The two usual spellings never reach the pattern.
+    return text.isNotNull() & (text != "No") & ((text == "Yes") | text.rlike(_padded("(?i:yes)")))
 
 
 def entry_count(text: ColumnOrName) -> Column:
@@ -57,6 +65,11 @@ def entry_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.octet_length(text) - F.octet_length(without(text, ",")), F.lit(0)) + 1
 
 
+def filled_entry_count(text: ColumnOrName) -> Column:
+    """Entries of a comma list that hold more than white space; a missing list has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^,\p{IsWhite_Space}][^,]*")), F.lit(0))
+
+
 def entries(text: ColumnOrName, separator: str) -> Column:
     """The trimmed, non-empty entries of a list held in a text."""
     return F.array_remove(F.transform(F.split(text, separator), strip), "")

@@ -1,6 +1,6 @@
 """The numbers behind box plots, histograms and density curves.
 
-Each operator takes a frequency table (see `quantiles.frequencies`), so its work depends on the
+Each operator takes a frequency table (see `tallies.frequencies`), so its work depends on the
 number of distinct values and not on the number of rows.
 """
 

@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles in bounded memory.
+"""Exact quantiles in bounded memory.
 
 Spark's `percentile` and `median` gather every distinct value of a group in one task. The operators
 here count values in parallel and then only look up the two ranks that a quantile lies between.
@@ -16,20 +16,15 @@ from pyspark.sql import functions as F
 from venuelens.functions.arithmetic import in_decimals
 from venuelens.functions.text import ColumnOrName, as_column
 from venuelens.operators.ranking import magnitude_band, with_running_total
-from venuelens.operators.reshaping import all_present, shared, stacked
+from venuelens.operators.reshaping import stacked
+from venuelens.operators.tallies import frequency_of
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 NARROWING_BANDS = 4096
 
 
-def frequencies(frame: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """How often (`frequency`) each `value` occurs in each group; null keys and values drop out."""
-    groups = frame.groupBy(*keys, as_column(value).cast("double").alias("value"))
-    return shared(groups.agg(F.count("*").alias("frequency"))).where(all_present([*keys, "value"]))
-
-
 def quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """One row per group of a frequency table, with one column per named fraction."""
+    """One row per group of `tallies.frequencies`, with each named fraction linearly interpolated."""
 
     def quantile(fraction: float) -> Column:
         place = (F.col("total") - 1) * F.lit(Decimal(str(fraction)))
@@ -37,8 +32,21 @@ def quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, fl
         above = F.min(F.when(F.col("running") > F.ceil(place), F.col("value")))
         return in_decimals(lambda low, high: low + (high - low) * F.max(place % 1), below, above)
 
-    ranked = with_running_total(counts, keys, magnitude_band("value"), ["value"], "frequency")
-    return ranked.groupBy(*keys).agg(*(quantile(p).alias(name) for name, p in fractions.items()))
+    groups = _ranked(counts, keys).groupBy(*keys)
+    return groups.agg(*(quantile(p).alias(name) for name, p in fractions.items()))
+
+
+def nearest_rank_quantiles(
+    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Each group's size `n`, and the lowest value that covers each named fraction of its rows."""
+
+    def quantile(fraction: float) -> Column:
+        covers = F.col("running") >= F.col("total") * F.lit(Decimal(str(fraction)))
+        return F.min(F.when(covers, F.col("value")))
+
+    figures = (quantile(p).alias(name) for name, p in fractions.items())
+    return _ranked(counts, keys).groupBy(*keys).agg(F.sum("frequency").alias("n"), *figures)
 
 
 @dataclass(frozen=True)
@@ -93,24 +101,29 @@ def distributions(
     columns: Mapping[str, ColumnOrName],
     band: Callable[[str], Column] = magnitude_band,
 ) -> dict[str, Distribution]:
-    """Measure several columns of one type in a single pass over the frame."""
-    values = frame.select(stacked(columns, "column", "value")).where(F.col("value").isNotNull())
-    bands = _collect_bands(values, "column", band("value"))
+    """Measure several columns of one type in a single pass over a frame or a tally."""
+    frequency = frequency_of(frame).alias("frequency")
+    values = frame.select(stacked(columns, "column", "value"), frequency)
+    bands = _collect_bands(values.where(F.col("value").isNotNull()), "column", band("value"))
     return {
         name: Distribution(
-            frame.select(as_column(column).alias("value")),
+            frame.select(as_column(column).alias("value"), frequency),
             [row for row in bands if row.column == name],
         )
         for name, column in columns.items()
     }
 
 
+def _ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_running_total(counts, keys, magnitude_band("value"), ["value"], "frequency")
+
+
 def _collect_bands(values: DataFrame, *grouping: ColumnOrName) -> list[Row]:
     # The number of bands is limited by the band function, whatever the number of rows.
     bands = values.groupBy(*grouping).agg(
-        F.count("*").alias("size"),
+        F.sum("frequency").alias("size"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.sum(F.col("value").cast("double")).alias("sum"),
+        F.sum(F.col("value").cast("double") * F.col("frequency")).alias("sum"),
     )
     return sorted(bands.collect(), key=lambda band: band.low)

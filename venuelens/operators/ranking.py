@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.text import ColumnOrName, as_column
 from venuelens.operators.reshaping import shared
+from venuelens.operators.tallies import frequency_of
 from venuelens.sources.workspace import checkpointed
 
 BANDS_PER_DOUBLING = 2048
@@ -20,9 +21,10 @@ def top_k(frame: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
 
 
 def most_frequent(frame: DataFrame, column: str, count_name: str, k: int) -> DataFrame:
-    """The k most common non-null values of a column, ties in code-point order."""
-    counts = frame.where(F.col(column).isNotNull()).groupBy(column)
-    return top_k(counts.agg(F.count("*").alias(count_name)), [F.desc(count_name), column], k)
+    """The k most common non-null values in a frame or a tally, ties in code-point order."""
+    groups = frame.where(F.col(column).isNotNull()).groupBy(column)
+    counts = groups.agg(F.sum(frequency_of(frame)).alias(count_name))
+    return top_k(counts, [F.desc(count_name), column], k)
 
 
 def top_k_per_group(

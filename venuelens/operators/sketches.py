@@ -1,13 +1,11 @@
-"""One-pass estimates in fixed memory, for questions where exact answers would need a large shuffle."""
+"""One-pass estimates in fixed memory, where an exact answer would need a large shuffle."""
 
 import math
-from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.ranking import MERGE_LANES
-from venuelens.operators.reshaping import stacked
 
 
 def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
@@ -36,37 +34,3 @@ def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
         .where(F.col("count") >= share * F.col("rows"))
         .select(F.col("item").alias("value"), F.col("count").alias("estimate"))
     )
-
-
-def approximate_quantiles(
-    frame: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Column],
-    fractions: Mapping[str, float],
-    rank_error: float,
-) -> DataFrame:
-    """Per group and `measure` with values: the exact `n`, and one estimate per named fraction.
-
-    Each estimate is a value of the group whose rank is off by at most `rank_error` times n.
-    """
-    accuracy = math.ceil(2 / rank_error)
-    values = frame.select(*keys, *(v.cast("double").alias(name) for name, v in measures.items()))
-    summaries = values.groupBy(*keys).agg(
-        *(
-            F.struct(
-                F.count(name).alias("n"),
-                F.percentile_approx(name, list(fractions.values()), accuracy).alias("estimates"),
-            ).alias(name)
-            for name in measures
-        )
-    )
-    return (
-        summaries.select(*keys, stacked({name: name for name in measures}, "measure", "summary"))
-        .where(F.col("summary.n") > 0)
-        .select(
-            *keys,
-            "measure",
-            "summary.n",
-            *(F.col("summary.estimates")[i].alias(name) for i, name in enumerate(fractions)),
-        )
-    )

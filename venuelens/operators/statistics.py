@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.student_t import two_sided_p_value
 from venuelens.operators.joins import with_summary
+from venuelens.operators.tallies import frequencies
 
 
 def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,12 +98,9 @@ class WelchTest:
 
 def welch_test(frame: DataFrame, group: str, sides: tuple[str, str], value: str) -> WelchTest:
     """Test whether two groups have different means, without assuming equal variances."""
-    varies = F.min(value) < F.max(value)
-    summary = (
-        frame.where(F.col(group).isin(*sides))
-        .groupBy(group)
-        .agg(F.count(value), F.avg(value), F.when(varies, F.var_samp(value)).otherwise(0.0))
-    )
+    counts = frequencies(frame.where(F.col(group).isin(*sides)), [group], value)
+    variance = F.coalesce(F.pow("std", 2), F.lit(0.0))
+    summary = moments(counts, [group]).select(group, "n", "mean", variance)
     samples = {side: Sample(*figures) for side, *figures in summary.collect()}
     first, second = (samples.get(side, Sample()) for side in sides)
     if min(first.n, second.n) < 2 or first.variance == second.variance == 0:

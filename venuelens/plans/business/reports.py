@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from venuelens.functions import readings
 from venuelens.functions.arithmetic import exact_mean, exact_percent, half_up
 from venuelens.functions.features import report_price_tier
+from venuelens.functions.readings import COST, RATE
 from venuelens.operators.joins import with_summary
 from venuelens.operators.ranking import magnitude_band, top_k, top_k_per_group, with_running_total
-from venuelens.operators.reshaping import late_filter, shared
+from venuelens.operators.reshaping import all_present, late_filter, shared
+from venuelens.operators.tallies import tallied_count, tally
 
 TOP = 10
 
@@ -41,7 +43,7 @@ def table_booking_share(listings: DataFrame) -> DataFrame:
 def outlets_per_locality(listings: DataFrame) -> DataFrame:
     """Listings in every known locality, largest first."""
     return (
-        listings.dropna(subset=["location"])
+        listings.where(all_present(["location"]))
         .groupBy("location")
         .agg(F.count("*").alias("total_outlets"))
         .orderBy(F.desc("total_outlets"))
@@ -51,9 +53,9 @@ def outlets_per_locality(listings: DataFrame) -> DataFrame:
 def cost_by_restaurant_type(listings: DataFrame, more_than: int = 50) -> DataFrame:
     """Mean cost of each restaurant type with enough priced listings, dearest first."""
     return (
-        _priced(listings)
+        _priced(tally(listings, "rest_type", COST))
         .groupBy("rest_type")
-        .agg(F.count("*").alias("outlet_count"), _mean("cost").alias("avg_cost_for_two"))
+        .agg(tallied_count().alias("outlet_count"), _mean("cost").alias("avg_cost_for_two"))
         .where(F.col("outlet_count") > more_than)
         .orderBy(F.desc("avg_cost_for_two"))
     )
@@ -62,30 +64,32 @@ def cost_by_restaurant_type(listings: DataFrame, more_than: int = 50) -> DataFra
 def pricing_tier_ratings(listings: DataFrame) -> DataFrame:
     """Size and mean rating of the budget, middle and premium tiers, best rated first."""
     return (
-        _priced(_rated(listings, readings.suffix_decimal_rating))
+        _priced(_rated(tally(listings, RATE, COST), readings.suffix_decimal_rating))
         .groupBy(report_price_tier("cost").alias("pricing_tier"))
-        .agg(F.count("*").alias("total_outlets"), _mean("rating").alias("avg_segment_rating"))
+        .agg(tallied_count().alias("total_outlets"), _mean("rating").alias("avg_segment_rating"))
         .orderBy(F.desc("avg_segment_rating"))
     )
 
 
 def cost_by_online_order(listings: DataFrame) -> DataFrame:
     """Mean cost with and without online ordering."""
-    return _priced(listings).groupBy("online_order").agg(_mean("cost").alias("avg_meal_cost"))
+    priced = _priced(tally(listings, "online_order", COST))
+    return priced.groupBy("online_order").agg(_mean("cost").alias("avg_meal_cost"))
 
 
 def costliest_localities(listings: DataFrame, k: int = TOP) -> DataFrame:
     """The localities with the highest rounded mean cost."""
-    costs = _priced(listings).groupBy("location").agg(_mean("cost").alias("avg_cost"))
+    priced = _priced(tally(listings, "location", COST))
+    costs = priced.groupBy("location").agg(_mean("cost").alias("avg_cost"))
     return top_k(costs, [F.desc("avg_cost"), F.asc_nulls_last("location")], k)
 
 
 def cost_by_service_type(listings: DataFrame) -> DataFrame:
     """Priced listings and mean cost of each service category, dearest first."""
     return (
-        _priced(listings)
+        _priced(tally(listings, "listed_in_type", COST))
         .groupBy(F.col("listed_in_type").alias("service_category"))
-        .agg(F.count("*").alias("total_listings"), _mean("cost").alias("avg_cost"))
+        .agg(tallied_count().alias("total_listings"), _mean("cost").alias("avg_cost"))
         .orderBy(F.desc("avg_cost"))
     )
 
@@ -113,7 +117,7 @@ def market_leaders(listings: DataFrame, min_rating: float = 4.5, more_than: int
 def most_engaged_localities(listings: DataFrame, k: int = TOP) -> DataFrame:
     """The localities whose listings drew the most votes."""
     totals = (
-        listings.dropna(subset=["votes"])
+        listings.where(all_present(["votes"]))
         .groupBy("location")
         .agg(
             F.sum("votes").alias("total_locality_votes"),
@@ -126,9 +130,12 @@ def most_engaged_localities(listings: DataFrame, k: int = TOP) -> DataFrame:
 def top_rated_cuisine_lists(listings: DataFrame, more_than: int = 30, k: int = TOP) -> DataFrame:
     """The best-rated cuisine combinations, taken as whole texts, with enough rated listings."""
     ratings = (
-        _rated(listings.dropna(subset=["cuisines"]))
+        _rated(listings.where(all_present(["cuisines"])))
         .groupBy("cuisines")
-        .agg(F.count("*").alias("restaurant_count"), _mean("rating").alias("avg_cuisine_rating"))
+        .agg(
+            F.count("*").alias("restaurant_count"),
+            half_up(exact_mean("rating"), 2).alias("avg_cuisine_rating"),
+        )
         .where(F.col("restaurant_count") > more_than)
     )
     return top_k(ratings, [F.desc("avg_cuisine_rating"), "cuisines"], k)
@@ -136,8 +143,9 @@ def top_rated_cuisine_lists(listings: DataFrame, more_than: int = 30, k: int = T
 
 def booking_rating_impact(listings: DataFrame) -> DataFrame:
     """Mean rating and total votes with and without table booking."""
+    voted = listings.where(all_present(["votes"]))
     return (
-        _rated(listings.dropna(subset=["votes"]))
+        _rated(tally(voted, "book_table", RATE, votes=F.sum("votes")))
         .groupBy("book_table")
         .agg(_mean("rating").alias("avg_rating"), F.sum("votes").alias("total_votes_received"))
     )
@@ -145,15 +153,16 @@ def booking_rating_impact(listings: DataFrame) -> DataFrame:
 
 def churn_risk_listings(listings: DataFrame, below: float = 3.5, k: int = 15) -> DataFrame:
     """The lowest-rated listings, as outlets at risk of closing."""
-    at_risk = late_filter(_rated(listings), F.col("rating") < below).select(
-        "row_id", "name", "location", F.col("rating").cast("double").alias("clean_rating"), "cuisines"
+    rating = F.col("rating")
+    at_risk = late_filter(_rated(listings), rating < below).select(
+        "row_id", "name", "location", rating.cast("double").alias("clean_rating"), "cuisines"
     )
     return top_k(at_risk, ["clean_rating", "row_id"], k).drop("row_id")
 
 
 def top_voted_per_locality(listings: DataFrame, k: int = 3) -> DataFrame:
     """The most voted rated listings of every locality; ties go to the one loaded first."""
-    voted = listings.dropna(subset=["votes", "location"]).where(_has_rating())
+    voted = listings.where(all_present(["votes", "location"])).where(_has_rating())
     voted = voted.select("row_id", "location", "name", "votes", "rate")
     return top_k_per_group(voted, ["location"], [F.desc("votes"), "row_id"], k).select(
         "location",
@@ -168,7 +177,7 @@ def locality_running_votes(listings: DataFrame) -> DataFrame:
     """Votes accumulated over localities from the most voted down; ties share a running total."""
     votes = F.col("locality_votes")
     totals = (
-        listings.dropna(subset=["votes", "location"])
+        listings.where(all_present(["votes", "location"]))
         .groupBy("location")
         .agg(F.sum("votes").alias("locality_votes"))
     )
@@ -180,11 +189,11 @@ def locality_running_votes(listings: DataFrame) -> DataFrame:
 def chain_dominance(listings: DataFrame, more_than: int = 5, k: int = TOP) -> DataFrame:
     """The brands with the most rated listings, with their mean rating and votes."""
     brands = (
-        _rated(listings.dropna(subset=["votes"]))
+        _rated(listings.where(all_present(["votes"])))
         .groupBy(F.col("name").alias("brand_name"))
         .agg(
             F.count("*").alias("total_outlets"),
-            _mean("rating").alias("avg_brand_rating"),
+            half_up(exact_mean("rating"), 2).alias("avg_brand_rating"),
             F.sum("votes").alias("cumulative_brand_votes"),
         )
         .where(F.col("total_outlets") > more_than)
@@ -194,11 +203,12 @@ def chain_dominance(listings: DataFrame, more_than: int = 5, k: int = TOP) -> Da
 
 def service_executive_summary(listings: DataFrame) -> DataFrame:
     """Listings, cost and rating by service type, online ordering and booking, best rated first."""
+    counts = tally(listings, "listed_in_type", "online_order", "book_table", RATE, COST)
     return (
-        _priced(_rated(listings.where(~F.col("approx_cost_for_two").contains("-"))))
+        _priced(_rated(counts.where(~F.col(COST).contains("-"))))
         .groupBy(F.col("listed_in_type").alias("service_type"), "online_order", "book_table")
         .agg(
-            F.count("*").alias("total_outlets"),
+            tallied_count().alias("total_outlets"),
             _mean("cost").alias("average_cost"),
             _mean("rating").alias("average_rating"),
         )
@@ -250,7 +260,7 @@ def _priced(listings: DataFrame) -> DataFrame:
 
 
 def _mean(decimal: str) -> Column:
-    return half_up(exact_mean(decimal), 2)
+    return half_up(exact_mean(decimal, "frequency"), 2)
 
 
 def _market_share(listings: DataFrame, column: str) -> DataFrame:

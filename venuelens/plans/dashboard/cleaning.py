@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import features
-from venuelens.functions.readings import lenient_cost, lenient_rating
+from venuelens.functions.readings import COST, RATE, lenient_cost, lenient_rating
 from venuelens.functions.text import entry_count
 from venuelens.operators.quantiles import distributions
 from venuelens.operators.reshaping import all_present
+from venuelens.operators.tallies import separate_tallies, tally
+from venuelens.sources.workspace import checkpointed
 
 # What a listing is assumed to be where it does not say.
 FILL_VALUES = {
@@ -31,6 +33,7 @@ DEFAULT_PRIOR_VOTES = 50.0
 # An outlet's own rating outweighs the market's once its votes pass this quantile.
 PRIOR_VOTES_QUANTILE = 0.6
 
+FILTERED_TEXTS = ("location", "online_order", "book_table")
 NAMED_COLUMNS = ("name", "location", *FILL_VALUES, "clean_rate")
 PRICED_COLUMNS = (*NAMED_COLUMNS, "clean_cost", "price_tier")
 CLEAN_COLUMNS = (
@@ -51,12 +54,12 @@ def named_listings(listings: DataFrame) -> DataFrame:
 
 def with_prices(named: DataFrame) -> DataFrame:
     """Add `clean_cost`, filled with the median, and its `price_tier`."""
-    median = distributions(named, {"cost": lenient_cost()})["cost"].quantile(0.5)
+    median = distributions(tally(named, COST), {"cost": lenient_cost()})["cost"].quantile(0.5)
     return priced_at(named, F.coalesce(lenient_cost(), F.lit(median)))
 
 
 def priced_at(named: DataFrame, cost: Column) -> DataFrame:
-    """Add the given cost as `clean_cost`, with the default where it is null, and its `price_tier`."""
+    """Add the given cost, or else the default, as `clean_cost`, and its `price_tier`."""
     filled = named.withColumn("clean_cost", F.coalesce(cost, F.lit(DEFAULT_COST)))
     tier = features.price_tier("clean_cost", features.DASHBOARD_TIERS)
     return filled.withColumn("price_tier", tier)
@@ -64,7 +67,8 @@ def priced_at(named: DataFrame, cost: Column) -> DataFrame:
 
 def with_scores(named: DataFrame) -> DataFrame:
     """Add `weighted_score`: the rating, shrunk towards the mean the fewer votes it rests on."""
-    market = distributions(named, {"rating": "clean_rate", "votes": F.col("votes").cast("double")})
+    measures = {"rating": lenient_rating(), "votes": F.col("votes").cast("double")}
+    market = distributions(separate_tallies(named, [RATE, "votes"]), measures)
     score = features.weighted_score(
         "clean_rate",
         "votes",
@@ -84,3 +88,19 @@ def clean_listings(listings: DataFrame) -> DataFrame:
             "cost_per_cuisine": features.cost_per_cuisine("clean_cost", cuisine_count),
         }
     )
+
+
+def cube_of(priced: DataFrame) -> DataFrame:
+    """Priced listings, tallied by all that a filter can ask about, with their summed `votes`.
+
+    Its size follows the variety of the market, not the number of listings, and every summary view
+    can be answered from it for any filter.
+    """
+    parsed = ["clean_rate", "clean_cost", "price_tier"]
+    return tally(priced, *FILTERED_TEXTS, *parsed, votes=F.sum("votes"))
+
+
+def market_cube(listings: DataFrame) -> DataFrame:
+    """The same cube straight from raw listings. One scan gives both its cells and their median."""
+    texts = tally(named_listings(listings), *FILTERED_TEXTS, RATE, COST, votes=F.sum("votes"))
+    return with_prices(checkpointed(texts).withColumn("clean_rate", lenient_rating()))

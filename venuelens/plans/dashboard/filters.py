@@ -47,15 +47,16 @@ def apply_filters(priced: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter and listing that it keeps, with the filter's `filter_id` and `page_no`.
 
     All filters are served by one scan. Each listing looks up the filters that name its locality and
-    those that name none, so it is never compared with filters for other places.
+    those that name none, so it is never compared with filters for other places. The cells of
+    `cleaning.market_cube` can be filtered in the same way.
     """
-    anywhere = F.array(_scope(F.lit(""), is_anywhere=True))
+    anywhere = _scope(F.lit(""), is_anywhere=True)
     scopes = F.transform(F.array_distinct(F.array_compact("locations")), lambda at: _scope(at))
     rules = filters.select(
         "filter_id",
         "page_no",
         F.struct("price_tiers", "online_order", "book_table", "min_rating").alias("wanted"),
-        F.inline(F.when(F.array_size("locations") == 0, anywhere).otherwise(scopes)),
+        F.inline(F.when(F.array_size("locations") == 0, F.array(anywhere)).otherwise(scopes)),
     )
     wanted = F.col("wanted")
     matches = (
@@ -67,7 +68,7 @@ def apply_filters(priced: DataFrame, filters: DataFrame) -> DataFrame:
             | F.array_contains(wanted.price_tiers, F.col("price_tier"))
         )
     )
-    lookups = priced.select("*", F.inline(F.concat(F.array(_scope(F.col("location"))), anywhere)))
+    lookups = priced.select("*", F.inline(F.array(_scope(F.col("location")), anywhere)))
     paired = lookups.join(broadcast_if_small(rules), ["is_anywhere", "place"])
     return late_filter(paired, matches).select("filter_id", "page_no", *priced.columns)
 

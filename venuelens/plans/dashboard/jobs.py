@@ -8,15 +8,18 @@ from venuelens.plans.dashboard.filters import apply_filters, shown_by_default
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import new_version, publish_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
-from venuelens.sources.workspace import spooled
+from venuelens.sources.workspace import checkpointed, spooled
 
 
-def run_clean_table(spark: SparkSession, source: ListingSource, output: str) -> dict[str, DataFrame]:
+def run_clean_table(
+    spark: SparkSession, source: ListingSource, output: str
+) -> dict[str, DataFrame]:
     """Publish the clean listings table; with no usable listing, fail and keep the previous one."""
     listings = source.load(spark).snapshot()
     if cleaning.named_listings(listings).isEmpty():
         raise EmptyInputError(f"No listing in {source} has a name and a location.")
-    return publish_tables(spark, output, {"clean_listings": lambda: cleaning.clean_listings(listings)})
+    outputs = {"clean_listings": lambda: cleaning.clean_listings(listings)}
+    return publish_tables(spark, output, outputs)
 
 
 def run_views_refresh(
@@ -24,22 +27,24 @@ def run_views_refresh(
 ) -> dict[str, DataFrame]:
     """Clean the listings once and publish every view's data for every saved filter.
 
-    Tables are named `<view>/<dataset>`.
+    Tables are named `<view>/<dataset>`. `controls/cube` serves filters that are not saved.
     """
     named = cleaning.named_listings(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS))
     scored = cleaning.with_scores(cleaning.with_prices(named))
     clean = spooled(scored.select("row_id", *cleaning.PRICED_COLUMNS, "weighted_score"), "clean")
-    kept = apply_filters(clean, filters)
+    cube = checkpointed(cleaning.cube_of(clean))
+    kept, cells = apply_filters(clean, filters), apply_filters(cube, filters)
     outputs = {
         "controls/options": lambda: views.filter_options(clean),
-        "overview/kpis": lambda: views.executive_kpis(kept, filters),
-        "overview/leading_localities": lambda: views.leading_localities(kept, filters),
-        "overview/rating_histogram": lambda: views.rating_histogram(kept, views.PER_FILTER),
-        "localities/hubs": lambda: views.locality_hubs(kept),
+        "controls/cube": lambda: cube,
+        "overview/kpis": lambda: views.executive_kpis(cells, filters),
+        "overview/leading_localities": lambda: views.leading_localities(cells, filters),
+        "overview/rating_histogram": lambda: views.rating_histogram(cells, views.PER_FILTER),
+        "localities/hubs": lambda: views.locality_hubs(cells),
         "cuisines/supply": lambda: views.cuisine_supply(kept),
         "reliability/points": lambda: views.reliability_points(kept),
-        "reliability/booking_spread": lambda: views.booking_rating_spread(kept),
-        "pricing/segments": lambda: views.pricing_segments(kept),
+        "reliability/booking_spread": lambda: views.booking_rating_spread(cells),
+        "pricing/segments": lambda: views.pricing_segments(cells),
         "ranking/bayesian": lambda: views.bayesian_ranking(kept, views.PER_FILTER),
         "explorer/page": lambda: explorer.explorer_page(kept),
         "comparison/outlets": lambda: views.outlet_comparisons(shown_by_default(clean), requests),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.arithmetic import percent_of_rows, total
+from venuelens.functions.arithmetic import percent, total
 from venuelens.functions.text import is_yes
 from venuelens.operators.reshaping import stacked
 
@@ -15,27 +15,38 @@ SLICERS = ("location", "price_tier", "rest_type", "listed_in_type")
 
 def evaluate(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The measures for each combination of the given columns, or in one row for the whole table."""
-    return _with_services(priced).groupBy(*by).agg(*_measures())
+    return _subtotals(priced, by).select(*by, *_measures())
 
 
 def by_slicer(priced: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """The measures for every `member` of every slicer `dimension`, in one scan."""
+    """The measures for every `member` of every slicer `dimension`, rolled up from one scan."""
+    finest = _subtotals(priced, slicers)
     members = stacked({name: name for name in slicers}, "dimension", "member")
-    sliced = _with_services(priced).select("*", members)
-    return sliced.groupBy("dimension", "member").agg(*_measures())
+    sums = (F.sum(name).alias(name) for name in finest.columns if name not in slicers)
+    rolled_up = finest.select("*", members).groupBy("dimension", "member").agg(*sums)
+    return rolled_up.select("dimension", "member", *_measures())
 
 
-def _with_services(priced: DataFrame) -> DataFrame:
-    return priced.withColumns({"delivers": is_yes("online_order"), "books": is_yes("book_table")})
+def _subtotals(priced: DataFrame, by: Sequence[str]) -> DataFrame:
+    return priced.groupBy(*by).agg(
+        F.count("*").alias("listings"),
+        F.sum("clean_cost").alias("costs"),
+        total("votes").alias("votes"),
+        F.count("clean_rate").alias("rated"),
+        F.sum("clean_rate").alias("ratings"),
+        F.count_if(is_yes("online_order")).alias("delivering"),
+        F.count_if(is_yes("book_table")).alias("booking"),
+        F.count_if(F.col("votes") >= HIGH_TRACTION_VOTES).alias("popular"),
+    )
 
 
 def _measures() -> list[Column]:
     return [
-        F.count("*").alias("total_restaurants"),
-        F.avg("clean_cost").alias("average_cost"),
-        total("votes").alias("total_votes"),
-        F.avg("clean_rate").alias("mean_rating"),
-        percent_of_rows(F.col("delivers")).alias("delivery_pct"),
-        percent_of_rows(F.col("books")).alias("reservation_pct"),
-        F.count_if(F.col("votes") >= HIGH_TRACTION_VOTES).alias("high_traction_venues"),
+        F.col("listings").alias("total_restaurants"),
+        F.try_divide("costs", "listings").alias("average_cost"),
+        F.col("votes").alias("total_votes"),
+        F.try_divide("ratings", "rated").alias("mean_rating"),
+        F.coalesce(percent("delivering", "listings"), F.lit(0.0)).alias("delivery_pct"),
+        F.coalesce(percent("booking", "listings"), F.lit(0.0)).alias("reservation_pct"),
+        F.col("popular").alias("high_traction_venues"),
     ]

@@ -52,12 +52,12 @@ def dashboard_filter_options(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_executive_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five headline figures of every saved filter."""
-    return views.executive_kpis(_kept(spark, sf_dir), _filters(spark, sf_dir))
+    return views.executive_kpis(_cells(spark, sf_dir), _filters(spark, sf_dir))
 
 
 def dashboard_leading_localities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten densest, the most voted and the dearest locality of every saved filter."""
-    return views.leading_localities(_kept(spark, sf_dir), _filters(spark, sf_dir))
+    return views.leading_localities(_cells(spark, sf_dir), _filters(spark, sf_dir))
 
 
 def dashboard_rating_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def dashboard_rating_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_rating_histogram_by_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ratings of every saved filter, in twenty equal bins over that filter's own range."""
-    return views.rating_histogram(_kept(spark, sf_dir), views.PER_FILTER)
+    return views.rating_histogram(_cells(spark, sf_dir), views.PER_FILTER)
 
 
 def dashboard_locality_hubs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Density, rating, cost and votes by locality, for every saved filter."""
-    return views.locality_hubs(_kept(spark, sf_dir))
+    return views.locality_hubs(_cells(spark, sf_dir))
 
 
 def dashboard_cuisine_supply(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,12 +87,12 @@ def dashboard_reliability_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_booking_rating_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A box plot of the rating by table booking, for every saved filter."""
-    return views.booking_rating_spread(_kept(spark, sf_dir))
+    return views.booking_rating_spread(_cells(spark, sf_dir))
 
 
 def dashboard_pricing_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size, share, cost and rating of the price tiers under every saved filter."""
-    return views.pricing_segments(_kept(spark, sf_dir))
+    return views.pricing_segments(_cells(spark, sf_dir))
 
 
 def dashboard_bayesian_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,3 +141,8 @@ def _priced(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _kept(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_filters(_priced(spark, sf_dir), _filters(spark, sf_dir))
+
+
+def _cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    cube = cleaning.market_cube(read_listings(spark, sf_dir))
+    return apply_filters(cube, _filters(spark, sf_dir))

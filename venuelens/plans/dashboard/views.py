@@ -1,7 +1,8 @@
 """The data behind the dashboard's views.
 
-Views that take `kept` answer for every filter at once (see `filters.apply_filters`). Views that take
-`shown` answer for one selection of clean listings, such as `filters.shown_by_default`.
+Views that take `kept` answer for every filter at once (see `filters.apply_filters`), and those that
+take `cells` do the same from the filtered `cleaning.market_cube`. Views that take `shown` answer for
+one selection of clean listings, such as `filters.shown_by_default`.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.functions.arithmetic import percent, percent_of_rows
+from venuelens.functions.arithmetic import percent
 from venuelens.functions.text import entries, strip
 from venuelens.operators.charts import box_plot, histogram
 from venuelens.operators.joins import salted_lookup
-from venuelens.operators.quantiles import frequencies
 from venuelens.operators.ranking import (
     magnitude_band,
     number_in_bands,
@@ -22,6 +22,7 @@ from venuelens.operators.ranking import (
     top_k_per_group,
 )
 from venuelens.operators.reshaping import late_filter, shared, stacked
+from venuelens.operators.tallies import frequencies, tallied_count, tallied_mean, tally
 from venuelens.plans.dashboard.filters import is_shown
 
 PER_FILTER = ("filter_id",)
@@ -37,35 +38,42 @@ OUTLET_COLUMNS = ("location", "rating", "votes", "cost", "cuisines", "online_ord
 
 def filter_options(named: DataFrame) -> DataFrame:
     """The sorted choices of the filter, comparison and prediction controls."""
-    location = F.col("location")
     controls = {
-        "filter_location": F.when(location != UNKNOWN_LOCATION, location),
-        "plan_location": location,
+        "plan_location": "location",
         "plan_rest_type": "rest_type",
         "plan_service": "listed_in_type",
         "compare_name": F.when(is_shown(), F.col("name")),
     }
-    choices = named.select(stacked(controls, "control", "choice")).dropna().distinct()
+    found = named.select(stacked(controls, "control", "choice")).dropna().distinct()
+    control, choice = F.col("control"), F.col("choice")
+    also_filters = (control == "plan_location") & (choice != UNKNOWN_LOCATION)
+    offered_by = F.array(control, F.when(also_filters, "filter_location"))
+    choices = found.select(F.explode(offered_by).alias("control"), choice).dropna()
     return number_rows(choices, ["control"], ["choice"])
 
 
-def executive_kpis(kept: DataFrame, filters: DataFrame) -> DataFrame:
+def executive_kpis(cells: DataFrame, filters: DataFrame) -> DataFrame:
     """The five headline figures of every filter, also of one that keeps nothing."""
-    figures = kept.groupBy("filter_id").agg(
-        F.count("*").alias("venues"),
-        F.avg("clean_rate").alias("mean_rating"),
-        F.avg("clean_cost").alias("mean_cost"),
+    delivering = tallied_count(F.col("online_order") == "Yes")
+    figures = cells.groupBy("filter_id").agg(
+        tallied_count().alias("venues"),
+        tallied_mean("clean_rate").alias("mean_rating"),
+        tallied_mean("clean_cost").alias("mean_cost"),
         F.sum("votes").alias("total_votes"),
-        percent_of_rows(F.col("online_order") == "Yes").alias("delivery_pct"),
+        percent(delivering, tallied_count()).alias("delivery_pct"),
     )
     every_filter = filters.select("filter_id").join(figures, "filter_id", "left")
     return every_filter.fillna(0, ["venues", "total_votes", "delivery_pct"])
 
 
-def leading_localities(kept: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
+def leading_localities(cells: DataFrame, filters: DataFrame, k: int = 10) -> DataFrame:
     """Each filter's k densest localities, its most voted one and its most expensive one."""
-    measures = {"venues": F.count("*"), "votes": F.sum("votes"), "mean_cost": F.avg("clean_cost")}
-    totals = kept.groupBy("filter_id", "location").agg(
+    measures = {
+        "venues": tallied_count(),
+        "votes": F.sum("votes"),
+        "mean_cost": tallied_mean("clean_cost"),
+    }
+    totals = cells.groupBy("filter_id", "location").agg(
         *(figure.cast("double").alias(name) for name, figure in measures.items())
     )
     values = totals.unpivot(["filter_id", "location"], list(measures), "measure", "value")
@@ -89,30 +97,32 @@ def rating_histogram(shown: DataFrame, keys: Sequence[str] = (), bins: int = 20)
     return histogram(frequencies(shown, keys, "clean_rate"), keys, bins, "venues")
 
 
-def locality_hubs(kept: DataFrame, min_venues: int = 5) -> DataFrame:
+def locality_hubs(cells: DataFrame, min_venues: int = 5) -> DataFrame:
     """Density, rating, cost and votes of every locality with enough listings, densest first."""
     figures = {
-        "total_venues": F.count("*"),
-        "avg_rating": F.avg("clean_rate"),
-        "avg_cost": F.avg("clean_cost"),
+        "total_venues": tallied_count(),
+        "avg_rating": tallied_mean("clean_rate"),
+        "avg_cost": tallied_mean("clean_cost"),
         "total_votes": F.sum("votes"),
     }
     venues = F.col("total_venues")
     hubs = (
-        kept.groupBy("filter_id", "location")
+        cells.groupBy("filter_id", "location")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .where(venues >= min_venues)
     )
-    numbered = number_in_bands(hubs, PER_FILTER, -magnitude_band(venues), [venues.desc(), "location"])
+    order = [venues.desc(), "location"]
+    numbered = number_in_bands(hubs, PER_FILTER, -magnitude_band(venues), order)
     return numbered.select("filter_id", "location", F.col("position").cast("int"), *figures)
 
 
 def cuisine_supply(kept: DataFrame, k: int = 15) -> DataFrame:
     """The cuisines that each filter's listings offer most; every entry of a list counts."""
+    listed = kept.withColumn("entry", F.explode(F.split("cuisines", CUISINE_SEPARATOR)))
     counts = (
-        kept.select("filter_id", F.explode(F.split("cuisines", CUISINE_SEPARATOR)).alias("entry"))
+        tally(listed, "filter_id", "entry")
         .groupBy("filter_id", strip("entry").alias("cuisine"))
-        .agg(F.count("*").alias("venues"))
+        .agg(tallied_count().alias("venues"))
     )
     cuisines = late_filter(counts, F.col("cuisine") != "")
     ranked = top_k_per_group(cuisines, PER_FILTER, [F.desc("venues"), "cuisine"], k)
@@ -135,11 +145,11 @@ def cuisine_saturation(shown: DataFrame) -> DataFrame:
     )
     is_total = F.col("cuisine").isNull()
     markets = totals.where(is_total).select("location", F.col("venues").alias("market"))
+    share = percent("venues", "market").alias("share_pct")
     return (
         totals.where(~is_total)
         .join(markets, "location")
-        .withColumn("share_pct", percent("venues", "market"))
-        .select("location", "cuisine", "venues", "share_pct", "avg_rating", "avg_cost", "total_votes")
+        .select("location", "cuisine", "venues", share, "avg_rating", "avg_cost", "total_votes")
     )
 
 
@@ -151,20 +161,20 @@ def reliability_points(kept: DataFrame, k: int = 800) -> DataFrame:
     return top_k_per_group(points, PER_FILTER, ["row_id"], k).drop("position")
 
 
-def booking_rating_spread(kept: DataFrame) -> DataFrame:
+def booking_rating_spread(cells: DataFrame) -> DataFrame:
     """Box-plot figures of each filter's ratings by table booking."""
     keys = ["filter_id", "book_table"]
-    return box_plot(frequencies(kept, keys, "clean_rate"), keys)
+    return box_plot(frequencies(cells, keys, "clean_rate"), keys)
 
 
-def pricing_segments(kept: DataFrame) -> DataFrame:
+def pricing_segments(cells: DataFrame) -> DataFrame:
     """Size, share, mean cost and mean rating of each filter's three price tiers."""
-    filter_venues = F.sum(F.count("*")).over(Window.partitionBy("filter_id"))
-    return kept.groupBy("filter_id", "price_tier").agg(
-        F.count("*").alias("venues"),
-        percent(F.count("*"), filter_venues).alias("share_pct"),
-        F.avg("clean_cost").alias("mean_cost"),
-        F.avg("clean_rate").alias("mean_rating"),
+    filter_venues = F.sum(tallied_count()).over(Window.partitionBy("filter_id"))
+    return cells.groupBy("filter_id", "price_tier").agg(
+        tallied_count().alias("venues"),
+        percent(tallied_count(), filter_venues).alias("share_pct"),
+        tallied_mean("clean_cost").alias("mean_cost"),
+        tallied_mean("clean_rate").alias("mean_rating"),
     )
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import features
-from venuelens.functions.readings import lenient_cost, lenient_rating
+from venuelens.functions.readings import COST, RATE, lenient_cost, lenient_rating
 from venuelens.functions.text import entry_count, first_entry, is_yes
 from venuelens.operators.joins import with_summary
 from venuelens.operators.quantiles import quantiles
-from venuelens.operators.reshaping import all_present, late_filter, shared, stacked
+from venuelens.operators.reshaping import all_present, stacked
+from venuelens.operators.tallies import tally
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
 
 REQUIRED_COLUMNS = ("location", "rest_type", "cuisines")
@@ -20,9 +21,8 @@ REQUIRED_COLUMNS = ("location", "rest_type", "cuisines")
 
 def distinct_listings(listings: DataFrame) -> DataFrame:
     """One row per distinct description, with the first `row_id` and its number of `copies`."""
-    return listings.groupBy(*DESCRIPTIVE_COLUMNS).agg(
-        F.min("row_id").alias("row_id"), F.count("*").alias("copies")
-    )
+    merged = tally(listings, *DESCRIPTIVE_COLUMNS, row_id=F.min("row_id"))
+    return merged.withColumnRenamed("frequency", "copies")
 
 
 def imputed_listings(listings: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def imputed_listings(listings: DataFrame) -> DataFrame:
 
     The medians and the rows that they fill read the same deduplicating shuffle.
     """
-    distinct = shared(distinct_listings(listings))
+    distinct = distinct_listings(listings)
     return with_summary(distinct, _medians(distinct), []).withColumns(
         {
             "rating_clean": F.coalesce(lenient_rating(), "median_rating"),
@@ -71,15 +71,10 @@ def segmented(imputed: DataFrame) -> DataFrame:
 
 
 def _medians(distinct: DataFrame) -> DataFrame:
-    # Texts are counted first, so each distinct text is parsed once rather than once per row.
-    texts = {"median_rating": "rate", "median_cost": "approx_cost_for_two"}
-    measure = F.col("measure")
-    value = F.when(measure == "median_rating", lenient_rating("text")).otherwise(lenient_cost("text"))
-    counts = (
-        distinct.select(stacked(texts, "measure", "text"))
-        .groupBy(measure, "text")
-        .agg(F.count("*").alias("frequency"))
-        .select(measure, value.alias("value"), "frequency")
+    readings = {"median_rating": lenient_rating(), "median_cost": lenient_cost()}
+    counts = tally(distinct, RATE, COST).select(stacked(readings, "measure", "value"), "frequency")
+    medians = quantiles(counts.dropna(), ["measure"], {"median": 0.5})
+    median = F.col("median")
+    return medians.agg(
+        *(F.max(F.when(F.col("measure") == name, median)).alias(name) for name in readings)
     )
-    medians = quantiles(late_filter(counts, F.col("value").isNotNull()), ["measure"], {"median": 0.5})
-    return medians.agg(*(F.max(F.when(measure == name, F.col("median"))).alias(name) for name in texts))

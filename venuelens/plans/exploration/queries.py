@@ -107,7 +107,8 @@ def sample_rating_votes_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cleaning.distinct_listings(read_listings(spark, sf_dir))
+    # Without medians to take, incomplete rows can be dropped before the shuffle.
+    return cleaning.distinct_listings(cleaning.described(read_listings(spark, sf_dir)))
 
 
 def _imputed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from venuelens.functions.features import SEGMENT_TIERS
 from venuelens.functions.text import is_yes, strip
 from venuelens.operators.charts import box_plot, density_curve
 from venuelens.operators.joins import with_summary
-from venuelens.operators.quantiles import frequencies, quantiles
+from venuelens.operators.quantiles import quantiles
 from venuelens.operators.ranking import most_frequent
 from venuelens.operators.reshaping import all_present, shared, stacked
 from venuelens.operators.sampling import seeded_sample
 from venuelens.operators.statistics import correlation_matrix
+from venuelens.operators.tallies import frequencies, tallied_count, tallied_mean, tally
 from venuelens.plans.exploration.cleaning import REQUIRED_COLUMNS, categorised, described, segmented
 
 PIVOT_COLUMNS = ("budget", "mid_range", "premium")
@@ -78,23 +79,20 @@ def operating_features(distinct: DataFrame) -> DataFrame:
 def delivery_kpis(imputed: DataFrame) -> DataFrame:
     """Outlets, mean and median cost, mean rating and votes by online ordering status."""
     # Summing up by cost first lets the means and the exact median share one pass over the rows.
-    by_cost = shared(
-        described(imputed)
-        .dropna(subset=["online_order"])
-        .groupBy("online_order", F.col("cost_clean").alias("value"))
-        .agg(
-            F.count("*").alias("frequency"),
-            F.count("name").alias("named"),
-            F.sum("rating_clean").alias("ratings"),
-            F.sum("votes").alias("votes"),
-        )
+    by_cost = tally(
+        described(imputed).dropna(subset=["online_order"]),
+        "online_order",
+        F.col("cost_clean").alias("value"),
+        named=F.count("name"),
+        ratings=F.sum("rating_clean"),
+        votes=F.sum("votes"),
     )
     costs = by_cost.select("online_order", "value", "frequency").dropna()
     medians = quantiles(costs, ["online_order"], {"median_cost": 0.5})
     totals = by_cost.groupBy("online_order").agg(
         F.sum("named").alias("restaurant_count"),
-        (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("avg_cost"),
-        (F.sum("ratings") / F.sum("frequency")).alias("avg_rating"),
+        tallied_mean("value").alias("avg_cost"),
+        (F.sum("ratings") / tallied_count()).alias("avg_rating"),
         total("votes").alias("total_votes"),
     )
     return totals.join(medians, "online_order", "left").select(
@@ -115,7 +113,8 @@ def rating_density_by_delivery(imputed: DataFrame, points: int = 200) -> DataFra
 
 def cost_spread_by_delivery(imputed: DataFrame) -> DataFrame:
     """Box-plot figures of the cost for two by online ordering status."""
-    return box_plot(frequencies(described(imputed), ["online_order"], "cost_clean"), ["online_order"])
+    costs = frequencies(described(imputed), ["online_order"], "cost_clean")
+    return box_plot(costs, ["online_order"])
 
 
 def rating_votes_sample(imputed: DataFrame, size: int = 2500) -> DataFrame:
@@ -144,11 +143,9 @@ def price_tier_matrix(imputed: DataFrame) -> DataFrame:
 
 def service_tier_rating_pivot(imputed: DataFrame) -> DataFrame:
     """Mean rating with one row per service type and one column per price tier."""
-    means = (
-        segmented(imputed)
-        .groupBy("listed_in_type", "price_tier")
-        .agg(half_even_mean("rating_clean", 2).alias("rating"))
-    )
+    cell = ["listed_in_type", "price_tier"]
+    ratings = tally(segmented(imputed), *cell, "rating_clean").groupBy(*cell)
+    means = ratings.agg(half_even_mean("rating_clean", "frequency", 2).alias("rating"))
     pivot = means.groupBy("listed_in_type").pivot("price_tier", list(SEGMENT_TIERS)).max("rating")
     return pivot.toDF("listed_in_type", *PIVOT_COLUMNS)
 
@@ -216,8 +213,9 @@ def top_primary_formats(distinct: DataFrame, k: int = 7) -> DataFrame:
 
 def top_cuisine_mentions(distinct: DataFrame, k: int = 10) -> DataFrame:
     """The cuisines named most often; every entry of a list counts, even an empty one."""
-    mentions = categorised(distinct).select(F.explode(F.split("cuisines", ",")).alias("entry"))
-    return most_frequent(mentions.select(strip("entry").alias("cuisine")), "cuisine", "mentions", k)
+    entries = categorised(distinct).select(F.explode(F.split("cuisines", ",")).alias("entry"))
+    mentions = tally(entries, "entry").withColumn("cuisine", strip("entry"))
+    return most_frequent(mentions, "cuisine", "mentions", k)
 
 
 def top_brands(distinct: DataFrame, k: int = 8) -> DataFrame:

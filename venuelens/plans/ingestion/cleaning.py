@@ -7,7 +7,8 @@ from venuelens.functions.features import presence_flag
 from venuelens.functions.readings import lenient_cost
 from venuelens.functions.text import truncated_number
 from venuelens.operators.joins import salted_lookup
-from venuelens.operators.quantiles import frequencies, quantiles
+from venuelens.operators.quantiles import quantiles
+from venuelens.operators.tallies import frequencies
 from venuelens.plans.dashboard import cleaning
 from venuelens.sources.exports import well_formed_records
 from venuelens.sources.workspace import spooled

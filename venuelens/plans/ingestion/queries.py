@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.operators.reshaping import union_all
 from venuelens.plans.ingestion import cleaning, jobs, reports
 from venuelens.plans.ingestion.rules import checked_lines
-from venuelens.sources.exports import export_lines
+from venuelens.sources.exports import read_export_lines
 from venuelens.sources.listings import ListingSource
-from venuelens.sources.tables import read_table, table_path
+from venuelens.sources.tables import table_path
 from venuelens.sources.workspace import scratch_folder
 
 
@@ -46,7 +46,7 @@ def load_listings_with_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return export_lines(read_table(spark, sf_dir, "listing_files"))
+    return read_export_lines(spark, table_path(sf_dir, "listing_files"))
 
 
 def _full_refresh(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:

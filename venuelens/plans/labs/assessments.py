@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import finite
 from venuelens.operators.joins import with_summary
-from venuelens.operators.quantiles import QUARTILES, distributions, frequencies, quantiles
+from venuelens.operators.quantiles import QUARTILES, distributions, quantiles
 from venuelens.operators.statistics import moments
+from venuelens.operators.tallies import frequencies
 
 CURVE_PERCENT = 105
 

@@ -1 +1 @@
-"""Statistics of the market, on strictly cleaned listings."""
+"""Statistics of the market: distributions, the booking test, and the largest chains."""

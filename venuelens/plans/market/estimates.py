@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.functions.readings import lenient_cost, lenient_rating
-from venuelens.operators.sketches import approximate_quantiles, frequent_values
+from venuelens.functions.readings import COST, RATE, lenient_cost, lenient_rating
+from venuelens.operators.quantiles import nearest_rank_quantiles
+from venuelens.operators.reshaping import stacked
+from venuelens.operators.sketches import frequent_values
+from venuelens.operators.tallies import separate_tallies
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p60": 0.6, "p75": 0.75}
 
 
-def locality_quantiles(listings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Percentiles of rating, cost and votes in every locality, within the given rank error."""
-    measures = {"rating": lenient_rating(), "cost": lenient_cost(), "votes": F.col("votes")}
+def locality_quantiles(listings: DataFrame) -> DataFrame:
+    """Nearest-rank percentiles of rating, cost and votes in every locality.
+
+    These measures repeat so much that their tallies are no larger than quantile sketches would be.
+    Unlike sketches they are merged in generated code, can spill to disk, and have no rank error.
+    """
     located = listings.where(F.col("location").isNotNull())
-    return approximate_quantiles(located, ["location"], measures, PERCENTILES, rank_error)
+    texts = separate_tallies(located, [RATE, COST, "votes"], within=["location"])
+    votes = F.col("votes").cast("double")
+    measures = {"rating": lenient_rating(), "cost": lenient_cost(), "votes": votes}
+    counts = texts.select("location", stacked(measures, "measure", "value"), "frequency").dropna()
+    return nearest_rank_quantiles(counts, ["location", "measure"], PERCENTILES)
 
 
 def frequent_brands(listings: DataFrame, share: float = 0.002) -> DataFrame:

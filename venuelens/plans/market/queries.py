@@ -3,39 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.plans.market import estimates, reports
-from venuelens.plans.quality.strict import strictly_clean
 from venuelens.sources.tables import read_listings
 
 
 def describe_clean_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact summary statistics and skewness of rating, cost and votes."""
-    return reports.describe(_clean(spark, sf_dir))
+    return reports.describe(read_listings(spark, sf_dir))
 
 
 def booking_rating_welch_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether outlets with table booking are rated differently from those without."""
-    return reports.booking_rating_test(_clean(spark, sf_dir))
+    return reports.booking_rating_test(read_listings(spark, sf_dir))
 
 
 def cost_histogram_with_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The market's prices as a histogram of forty bins with a smooth curve."""
-    return reports.cost_histogram(_clean(spark, sf_dir))
+    return reports.cost_histogram(read_listings(spark, sf_dir))
 
 
 def top_vote_markets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten localities with the most votes on fully rated and priced listings."""
-    return reports.top_vote_markets(_clean(spark, sf_dir))
+    return reports.top_vote_markets(read_listings(spark, sf_dir))
 
 
 def approx_locality_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated quartiles and 60th percentile of rating, cost and votes in every locality."""
+    """Uninterpolated quartiles and 60th percentile of rating, cost and votes in every locality."""
     return estimates.locality_quantiles(read_listings(spark, sf_dir))
 
 
 def approx_frequent_brands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chains that hold at least 0.2% of the listings, with estimated counts."""
     return estimates.frequent_brands(read_listings(spark, sf_dir))
-
-
-def _clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return strictly_clean(read_listings(spark, sf_dir))

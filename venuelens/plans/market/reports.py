@@ -1,23 +1,25 @@
-"""Statistical reports. Each takes the result of `quality.strict.strictly_clean`."""
+"""Statistical reports on the raw listings that survive strict cleaning."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.charts import smoothed_histogram
-from venuelens.operators.quantiles import QUARTILES, frequencies, quantiles
+from venuelens.operators.quantiles import QUARTILES, quantiles
 from venuelens.operators.ranking import top_k
 from venuelens.operators.reshaping import literal_frame, stacked
 from venuelens.operators.statistics import moments, welch_test
+from venuelens.operators.tallies import frequencies
+from venuelens.plans.quality.strict import strict_tally
 
 MEASURES = ("clean_rate", "clean_cost", "votes")
 
 
-def describe(clean: DataFrame) -> DataFrame:
+def describe(listings: DataFrame) -> DataFrame:
     """Exact summary statistics and skewness of rating, cost and votes, from one scan."""
     keys = ["measure"]
     values = stacked({name: F.col(name).cast("double") for name in MEASURES}, "measure", "value")
-    counts = frequencies(clean.select(values), keys, "value")
-    measures = literal_frame(clean.sparkSession, zip(MEASURES), measure="string")
+    counts = frequencies(strict_tally(listings, "votes").select(values, "frequency"), keys, "value")
+    measures = literal_frame(listings.sparkSession, zip(MEASURES), measure="string")
     figures = moments(counts, keys).join(quantiles(counts, keys, QUARTILES), keys)
     return (
         measures.join(figures, keys, "left")
@@ -26,8 +28,9 @@ def describe(clean: DataFrame) -> DataFrame:
     )
 
 
-def booking_rating_test(clean: DataFrame) -> DataFrame:
+def booking_rating_test(listings: DataFrame) -> DataFrame:
     """One row with Welch's test of ratings where `book_table` is exactly 'Yes' against 'No'."""
+    clean = strict_tally(listings, "book_table")
     test = welch_test(clean, "book_table", ("Yes", "No"), "clean_rate")
     sizes = {"n_yes": test.first.n, "n_no": test.second.n}
     figures = {
@@ -38,19 +41,17 @@ def booking_rating_test(clean: DataFrame) -> DataFrame:
         "p_value": test.p_value,
     }
     types = dict.fromkeys(sizes, "bigint") | dict.fromkeys(figures, "double")
-    return literal_frame(clean.sparkSession, [[*sizes.values(), *figures.values()]], **types)
+    return literal_frame(listings.sparkSession, [[*sizes.values(), *figures.values()]], **types)
 
 
-def cost_histogram(clean: DataFrame, bins: int = 40) -> DataFrame:
+def cost_histogram(listings: DataFrame, bins: int = 40) -> DataFrame:
     """The distribution of the cost for two, as equal bins with a smooth curve."""
-    return smoothed_histogram(frequencies(clean, [], "clean_cost"), bins, "listing_count")
+    costs = frequencies(strict_tally(listings), [], "clean_cost")
+    return smoothed_histogram(costs, bins, "listing_count")
 
 
-def top_vote_markets(clean: DataFrame, k: int = 10) -> DataFrame:
+def top_vote_markets(listings: DataFrame, k: int = 10) -> DataFrame:
     """The localities with the most votes."""
-    totals = (
-        clean.where(F.col("location").isNotNull())
-        .groupBy("location")
-        .agg(F.sum("votes").alias("total_votes"))
-    )
+    located = strict_tally(listings.where(F.col("location").isNotNull()), "location")
+    totals = located.groupBy("location").agg(F.sum("total_votes").alias("total_votes"))
     return top_k(totals, [F.desc("total_votes"), "location"], k)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators.charts import histogram, smoothed_histogram
-from venuelens.operators.quantiles import frequencies
 from venuelens.operators.ranking import top_k
 from venuelens.operators.reshaping import literal_frame
 from venuelens.operators.sampling import seeded_sample
 from venuelens.operators.statistics import correlation_matrix
+from venuelens.operators.tallies import frequencies
 from venuelens.plans.modelling.benchmark import Experiment
 from venuelens.plans.modelling.encoding import slot_names
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS

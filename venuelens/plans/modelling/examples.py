@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.operators.tallies import tally
 from venuelens.sources.workspace import checkpointed, spooled
 
 
@@ -28,16 +29,12 @@ class Examples:
         """Condense labelled rows that agree in the given features."""
         # Rounding hides the order in which the labels were summed.
         mean = F.least(F.greatest(F.round(F.avg("label"), 9), F.min("label")), F.max("label"))
-        merged = rows.groupBy(*features).agg(F.count("*").alias("rows"), mean.alias("label"))
+        merged = tally(rows, *features, label=mean)
         # A bootstrap misses an example one time in e. Cut into ln(n) pieces, n equal rows are
         # missed at most one time in n, so a forest cannot overlook a large group.
-        pieces = F.greatest(F.ceil(F.ln("rows")), F.lit(1))
-        examples = merged.select(
-            *features,
-            F.explode(F.array_repeat(F.col("rows") / pieces, pieces.cast("int"))).alias("weight"),
-            "label",
-        )
-        stored = spooled(examples, "examples")
+        pieces = F.greatest(F.ceil(F.ln("frequency")), F.lit(1)).cast("int")
+        weight = F.explode(F.array_repeat(F.col("frequency") / pieces, pieces))
+        stored = spooled(merged.select(*features, weight.alias("weight"), "label"), "examples")
         return cls(stored, stored.count())
 
     def encoded(self, preprocessing: PipelineModel, partitions: int) -> DataFrame:

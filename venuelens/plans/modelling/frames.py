@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.features import cost_per_cuisine, presence_flag
-from venuelens.functions.readings import commas_kept_cost, lenient_rating
-from venuelens.functions.text import entries, entry_count, strip
+from venuelens.functions.readings import COST, RATE, commas_kept_cost, lenient_rating
+from venuelens.functions.text import entry_count, filled_entry_count, strip
 from venuelens.operators.quantiles import distributions
 from venuelens.operators.reshaping import all_present
 from venuelens.operators.sampling import in_seeded_share
+from venuelens.operators.tallies import separate_tallies
 from venuelens.plans.quality.strict import strictly_clean
 
 # The text features, each with the value that the deployed model assumes where it is missing.
@@ -27,7 +28,7 @@ CATEGORY_DEFAULTS = {
 CATEGORIES = tuple(CATEGORY_DEFAULTS)
 NUMBERS = ("clean_cost", "clean_rate", "cuisine_count", "has_dish_liked", "cost_per_cuisine")
 BENCHMARK_NUMBERS = ("clean_cost", "clean_rate", "cuisine_count", "cost_per_cuisine")
-SOURCE_COLUMNS = (*CATEGORIES, "rate", "votes", "cuisines", "dish_liked", "approx_cost_for_two")
+SOURCE_COLUMNS = (*CATEGORIES, RATE, COST, "votes", "cuisines", "dish_liked")
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -36,7 +37,7 @@ def training_table(listings: DataFrame) -> DataFrame:
     """Features and label of the deployed model, which fills gaps so as to learn from every row."""
     voted = listings.where(F.col("votes") >= 0)
     readings = {"clean_cost": commas_kept_cost(), "clean_rate": lenient_rating()}
-    known = distributions(voted, readings)
+    known = distributions(separate_tallies(voted, [COST, RATE]), readings)
     numbers = {
         name: F.coalesce(reading, F.lit(known[name].quantile(0.5)))
         for name, reading in readings.items()
@@ -44,8 +45,7 @@ def training_table(listings: DataFrame) -> DataFrame:
     categories = {
         name: F.coalesce(strip(name), F.lit(default)) for name, default in CATEGORY_DEFAULTS.items()
     }
-    cuisine_count = F.coalesce(F.array_size(entries("cuisines", ",")), F.lit(0))
-    return _labelled(voted.withColumns(numbers | categories), cuisine_count)
+    return _labelled(voted.withColumns(numbers | categories), filled_entry_count("cuisines"))
 
 
 def benchmark_frame(listings: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def run_benchmark(
 ) -> dict[str, DataFrame]:
     """Publish the best of three models, with the comparison, its errors and market statistics."""
     listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS)
-    clean, frame = strict.strictly_clean(listings), frames.benchmark_frame(listings)
+    frame = frames.benchmark_frame(listings)
     experiment = Experiment.on(frame)
     models = candidates.fit(experiment)
     comparison = compare(models, experiment)
@@ -39,10 +39,10 @@ def run_benchmark(
     residuals = diagnostics.residuals(comparison.predictions, comparison.winner)
     outputs = {
         "retention": lambda: strict.retention(listings),
-        "summary_statistics": lambda: market.describe(clean),
-        "booking_test": lambda: market.booking_rating_test(clean),
-        "cost_histogram": lambda: market.cost_histogram(clean),
-        "top_vote_markets": lambda: market.top_vote_markets(clean),
+        "summary_statistics": lambda: market.describe(listings),
+        "booking_test": lambda: market.booking_rating_test(listings),
+        "cost_histogram": lambda: market.cost_histogram(listings),
+        "top_vote_markets": lambda: market.top_vote_markets(listings),
         "feature_correlations": lambda: diagnostics.feature_correlations(frame),
         "cost_rating_sample": lambda: diagnostics.cost_rating_sample(frame),
         "leaderboard": lambda: comparison.leaderboard,

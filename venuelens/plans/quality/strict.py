@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import percent
-from venuelens.functions.readings import strict_cost, strict_rating
+from venuelens.functions.readings import COST, RATE, strict_cost, strict_rating
 from venuelens.operators.joins import with_summary
 from venuelens.operators.reshaping import all_present, late_filter
+from venuelens.operators.tallies import tallied_count, tally
 
 KEPT, UNREADABLE = "kept", "unreadable"
 
 
 def strictly_clean(listings: DataFrame) -> DataFrame:
     """The listings that are kept, with `clean_rate` and `clean_cost`."""
-    present = listings.where(all_present(["rate", "approx_cost_for_two", "votes"]))
-    return late_filter(_with_readings(present), all_present(["clean_rate", "clean_cost"]))
+    return _readable(_complete(listings))
+
+
+def strict_tally(listings: DataFrame, *columns: str) -> DataFrame:
+    """The kept listings, tallied by the columns, rating and cost, with their `total_votes`."""
+    return _readable(tally(_complete(listings), *columns, RATE, COST, total_votes=F.sum("votes")))
 
 
 def with_outcome(listings: DataFrame) -> DataFrame:
     """Add each listing's `outcome`: the first reason to drop it, or else 'kept'."""
-    rate, cost = F.col("rate"), F.col("approx_cost_for_two")
+    rate, cost = F.col(RATE), F.col(COST)
     outcome = (
         F.when(rate.isNull() | (rate == "NEW") | rate.contains("-"), "unrated")
         .when(cost.isNull() | cost.contains("-"), "no_cost")
@@ -32,7 +37,9 @@ def with_outcome(listings: DataFrame) -> DataFrame:
 
 def retention(listings: DataFrame) -> DataFrame:
     """The number and percentage of listings with each outcome."""
-    counts = with_outcome(listings).groupBy("outcome").agg(F.count("*").alias("listing_count"))
+    # Of the votes, only their presence matters.
+    texts = tally(listings, RATE, COST, F.when(F.col("votes").isNotNull(), 0).alias("votes"))
+    counts = with_outcome(texts).groupBy("outcome").agg(tallied_count().alias("listing_count"))
     overall = counts.agg(F.sum("listing_count").alias("listings"))
     share = percent("listing_count", "listings").alias("share_pct")
     return with_summary(counts, overall, []).select(*counts.columns, share)
@@ -43,5 +50,13 @@ def unreadable_listings(listings: DataFrame) -> DataFrame:
     return with_outcome(listings).where(F.col("outcome") == UNREADABLE).select(*listings.columns)
 
 
+def _complete(listings: DataFrame) -> DataFrame:
+    return listings.where(all_present([RATE, COST, "votes"]))
+
+
+def _readable(rows: DataFrame) -> DataFrame:
+    return late_filter(_with_readings(rows), all_present(["clean_rate", "clean_cost"]))
+
+
 def _with_readings(listings: DataFrame) -> DataFrame:
     return listings.withColumns({"clean_rate": strict_rating(), "clean_cost": strict_cost()})

@@ -15,29 +15,21 @@ from pyspark.sql import functions as F
 from venuelens.functions.text import ColumnOrName, without
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import number_rows, with_running_total
-from venuelens.operators.reshaping import evaluated_once
+from venuelens.operators.reshaping import evaluated_once, shared
+from venuelens.sources import filesystem
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS, TABLE_SCHEMAS
+from venuelens.sources.tables import BATCH_BYTES, stream_parquet
 from venuelens.sources.workspace import spooled
 
-# Quantifiers are possessive, so that matching takes linear time and no stack, however long a field.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-FIELD_PATTERN = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+,'
+# Repeated groups are possessive, so matching takes linear time and no stack, however long a field.
+RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]+|\r(?!\n))++'
+FIELD_PATTERN = r'"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*,'
 
-# Larger files are read in splits instead of as one value.
-WHOLE_FILE_BYTES = 32 << 20
+# The most text of one export that is left to a single task.
+WHOLE_FILE_BYTES = 8 << 20
 
-
-def export_lines(files: DataFrame) -> DataFrame:
-    """The lines of exports that are held one per row, in `csv_text`. Works on streams too."""
-    records = F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN), 0)
-    described = _with_headings(files, F.regexp_extract("csv_text", RECORD_PATTERN, 0))
-    return described.select(
-        "file_id",
-        "file_name",
-        "headings",
-        "positions",
-        F.posexplode_outer(records).alias("record_no", "record"),
-    ).withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+# A table with less than this per core may have too few row groups to keep every core busy.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_export_lines(
@@ -47,21 +39,47 @@ def read_export_lines(
 
     CSV files get their `file_id` in the order of their paths.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return export_lines(spark.read.schema(TABLE_SCHEMAS["listing_files"]).parquet(path))
-    file_path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > whole_file_bytes
+    if _is_table(path):
+        files = spark.read.schema(TABLE_SCHEMAS["listing_files"]).parquet(path)
+        return _table_lines(files, path, whole_file_bytes)
+    file_path = F.col("_metadata.file_path")
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
     listing = spark.read.format("binaryFile").load(path)
     files = number_rows(listing.select(file_path, "_metadata.file_name"), [], ["file_path"])
     files = broadcast_if_small(files.withColumnRenamed("position", "file_id"))
     small = spark.read.text(path, wholetext=True).where(~is_large)
-    text = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text")
-    lines = export_lines(small.select(file_path, text).join(files, "file_path"))
+    lines = export_lines(small.select(file_path, _whole_text()).join(files, "file_path"))
     if listing.where(is_large).select(file_path).isEmpty():
         return lines
     large = _stitched_lines(spark.read.text(path, lineSep="\n").where(is_large))
     return lines.unionByName(large.join(files, "file_path").select(*lines.columns))
 
 
+def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the exports that land in a `.parquet` table or in a folder of CSV files.
+
+    A CSV file is read whole, and gets a hash of its path as its `file_id`.
+    """
+    if _is_table(path):
+        return _table_lines(stream_parquet(spark, path, "listing_files"), path, WHOLE_FILE_BYTES)
+    arriving = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path, wholetext=True)
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+    return export_lines(arriving.select(file_id, "_metadata.file_name", _whole_text()))
+
+
+def export_lines(files: DataFrame) -> DataFrame:
+    """The lines of exports that are held one per row, in `csv_text`."""
+    records = F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN), 0)
+    described = _with_headings(files, F.regexp_extract("csv_text", RECORD_PATTERN, 0))
+    return described.select(
+        "file_id",
+        "file_name",
+        "headings",
+        "positions",
+        F.posexplode_outer(records).alias("record_no", "record"),
+    ).withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+
+
 def with_listing_fields(lines: DataFrame) -> DataFrame:
     """Add the listing columns as text, and `has_extra_fields`, to export lines.
 
@@ -89,6 +107,26 @@ def well_formed_records(lines: DataFrame) -> DataFrame:
     return with_listing_fields(lines.where(is_record())).where(~F.col("has_extra_fields"))
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _whole_text() -> Column:
+    return F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text")
+
+
+def _table_lines(files: DataFrame, path: str, whole_file_bytes: int) -> DataFrame:
+    """A large table is parsed where it is read. A small one is dealt out to all cores first."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if filesystem.size(spark, path) >= cores * ROW_GROUP_BYTES:
+        return export_lines(files)
+    dealt = shared(files.select("file_id", "file_name", "csv_text").repartition(cores, "file_id"))
+    is_large = F.octet_length("csv_text") > whole_file_bytes
+    large = export_lines(dealt.where(is_large)).repartition("file_id", "record_no")
+    return export_lines(dealt.where(~is_large)).unionByName(large)
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
 

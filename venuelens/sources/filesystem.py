@@ -9,6 +9,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files and folders that match the path."""
+    storage, pattern = _resolve(spark, path)
+    entries = storage.globStatus(pattern) or []
+    return sum(storage.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sorted names of the folders directly below the path that start with the prefix."""
     storage, pattern = _resolve(spark, f"{path}/{prefix}*")

@@ -11,50 +11,61 @@ from pyspark.sql import functions as F
 
 from venuelens.errors import MissingInputError
 from venuelens.functions.text import truncated_number
+from venuelens.operators.joins import broadcast_if_small
+from venuelens.operators.ranking import magnitude_band, number_in_bands
 from venuelens.sources.exports import read_export_lines, well_formed_records
 from venuelens.sources.imported import read_accepted
 from venuelens.sources.publishing import find_version
 from venuelens.sources.schemas import LISTING_COLUMNS
 from venuelens.sources.tables import table_path
-from venuelens.sources.workspace import spooled
+from venuelens.sources.workspace import checkpointed, spooled
 
 log = logging.getLogger(__name__)
 
-RECORDS_PER_FILE_ID = 1 << 32
+RECORDS_PER_FILE = 1 << 32
 
 
 @dataclass(frozen=True)
 class LoadedListings:
-    """Raw listings with a `row_id` in load order, and where they came from.
+    """Raw listings under the table's column names, and where they came from.
 
     No type or length rule has been applied to exports, so their `votes` is still text.
     """
 
     frame: DataFrame
     origin: str
-    is_snapshot: bool
+    is_parquet: bool
 
     def shape(self) -> DataFrame:
-        """One row with the `source` used, its `row_count` and its `column_names`."""
+        """One row with the `source` used, its `row_count` and its listing `column_names`."""
+        columns = [name for name in LISTING_COLUMNS if name in self.frame.columns]
         return self.frame.agg(F.count("*").alias("row_count")).select(
-            F.lit(self.origin).alias("source"),
-            "row_count",
-            F.lit(self.frame.columns).alias("column_names"),
+            F.lit(self.origin).alias("source"), "row_count", F.lit(columns).alias("column_names")
         )
 
     def snapshot(self, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
-        """`row_id` and the given columns, typed like the table, and the same on every pass.
+        """A `row_id` in load order and the given columns, typed like the table.
 
-        Parquet files are read in place. Anything else is copied to Parquet once, so that exports
-        are not parsed again and a database is not asked again.
+        Every pass over the result sees the same rows. Parquet files are read in place. Anything
+        else is copied once, so that exports are not parsed again and a database is not asked again.
         """
-        missing = [name for name in ("row_id", *columns) if name not in self.frame.columns]
+        present = self.frame.columns
+        missing = [name for name in columns if name not in present]
         if missing:
             raise MissingInputError(f"The listings lack the columns {', '.join(missing)}.")
-        frame = self.frame.select("row_id", *columns)
+        frame = self.frame
         if ("votes", "string") in frame.dtypes:
             frame = frame.withColumn("votes", truncated_number("votes").try_cast("int"))
-        return frame if self.is_snapshot else spooled(frame, "listings")
+        if "row_id" in present:
+            return self._stable(frame.select("row_id", *columns))
+        if "record_no" in present:
+            records = self._stable(frame.select("file_id", "record_no", *columns))
+            return _numbered_by_file(records).select("row_id", *columns)
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        return spooled(frame.select(row_id, *columns), "listings")
+
+    def _stable(self, frame: DataFrame) -> DataFrame:
+        return frame if self.is_parquet else spooled(frame, "listings")
 
 
 @dataclass(frozen=True)
@@ -90,25 +101,23 @@ class ListingSource:
 
 def _open_table(spark: SparkSession, table: str) -> LoadedListings:
     if "/" not in table and not table.endswith(".parquet"):
-        return LoadedListings(_numbered(spark.table(table)), "table", is_snapshot=False)
+        return LoadedListings(spark.table(table), "table", is_parquet=False)
     folder = find_version(spark, table) or table
     frame = spark.read.parquet(folder)
     if "outcome" in frame.columns:
         frame = read_accepted(spark, folder)
-    is_snapshot = "row_id" in frame.columns or "record_no" in frame.columns
-    return LoadedListings(_numbered(frame), "table", is_snapshot)
+    return LoadedListings(frame, "table", is_parquet=True)
 
 
 def _open_exports(spark: SparkSession, exports: str) -> LoadedListings:
-    records = _numbered(well_formed_records(read_export_lines(spark, exports)))
-    return LoadedListings(records.select("row_id", *LISTING_COLUMNS), "files", is_snapshot=False)
+    records = well_formed_records(read_export_lines(spark, exports))
+    frame = records.select("file_id", "record_no", *LISTING_COLUMNS)
+    return LoadedListings(frame, "files", is_parquet=False)
 
 
-def _numbered(frame: DataFrame) -> DataFrame:
-    if "row_id" in frame.columns:
-        return frame
-    if "record_no" in frame.columns:
-        return frame.withColumn(
-            "row_id", F.col("file_id") * RECORDS_PER_FILE_ID + F.col("record_no")
-        )
-    return frame.withColumn("row_id", F.monotonically_increasing_id())
+def _numbered_by_file(records: DataFrame) -> DataFrame:
+    # A file id may use all 64 bits, so the row id is made from the file's rank instead.
+    ids = records.select("file_id").distinct()
+    files = checkpointed(number_in_bands(ids, [], magnitude_band("file_id"), ["file_id"]))
+    row_id = F.col("position") * RECORDS_PER_FILE + F.col("record_no")
+    return records.join(broadcast_if_small(files), "file_id").withColumn("row_id", row_id)

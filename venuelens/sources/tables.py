@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from venuelens.sources.schemas import TABLE_SCHEMAS
 
+# A backlog is worked off in batches of this size, so a failure costs only so much work.
+BATCH_BYTES = 256 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies; it may be a single file or a folder of parts."""
@@ -29,14 +32,16 @@ def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     return files.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a table of the folder as a stream of the Parquet files that are added to it."""
+    return stream_parquet(spark, table_path(data_dir, name), name)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema_of: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow a table as a stream of the Parquet files that are added to it."""
+    """Follow a Parquet file or folder that has the schema of the named table."""
     # A file stream refuses a plain file as its path, but accepts a pattern that matches one.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[schema_of])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}{slash}{{{name}}}")

@@ -12,6 +12,6 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     its earliest and latest batch are the same.
     """
     # In a stream, this is the start of the batch, and a batch that is run again keeps it.
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    stamped = stream.select(F.struct("*").alias("row"), F.current_timestamp().alias("batch"))
+    seen = stamped.groupBy("row").agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    return seen.where("is_new").select("row.*")

@@ -12,7 +12,6 @@ from venuelens.functions.readings import lenient_rating
 from venuelens.plans.ingestion.rules import checked_lines
 from venuelens.plans.modelling import scoring
 from venuelens.plans.modelling.model import VotesModel
-from venuelens.sources.exports import export_lines
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS, LISTING_TYPES
 from venuelens.streaming.deduplication import first_occurrences
 from venuelens.streaming.running import start, table_folder
@@ -26,14 +25,14 @@ TOTALS_SCHEMA = (
 )
 
 
-def start_import(exports: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the records of arriving exports to the listings table or to its quarantine.
+def start_import(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Append the records of `stream_export_lines` to the listings table or to its quarantine.
 
     Both are partitions of one file sink (see `sources.imported`), so they are committed together.
     """
-    writer = checked_lines(export_lines(exports)).writeStream.format("parquet")
+    writer = checked_lines(lines).writeStream.format("parquet")
     writer = writer.partitionBy("outcome").option("path", table_folder(output))
-    return start(exports.sparkSession, writer, output, interval)
+    return start(lines.sparkSession, writer, output, interval)
 
 
 def start_deduplication(
