@@ -29,17 +29,17 @@ ARROW_TYPES = {
 
 ODD_FLAGS = ["YES", " yes ", "Yes\t", "\xa0yes", "Y", "no", "All", "", None]
 ODD_VALUES = {
-    "name": ["Café", "Café", ' "Q", & Co ', "a\r\nb", "\U0001f35c", "Ａ", "", None],
+    "name": ["Caf\xe9", "Cafe\u0301", ' "Q", & Co ', "a\r\nb", "\U0001f35c", "\uff21", "", None],
     "online_order": ODD_FLAGS,
     "book_table": ODD_FLAGS,
     "rate": [
-        *("4.1 /5", "\xa03.9 /5", "4/5", "4./5", "+4.5/5", "3.855/5", "9.999/5", "0.0/5"),
+        *("4.1 /5", "\xa03.9\u2003/5", "4/5", "4./5", "+4.5/5", "3.855/5", "9.999/5", "0.0/5"),
         *("4.5-5", "-1/5", "12/5", "4/5/5", "4.6/10", ".5/5", "3,8/5", "1e0/5", "NaN/5", "4.2\n"),
-        *("٤/5", "\x1f4/5", "NEW", "NEW ", "new", "-", "", None),
+        *("\u0664/5", "\x1f4/5", "NEW", "NEW ", "new", "-", "", None),
     ],
     "votes": [0, -1, 500, 501, MAX_INT, None],
     "location": ["Unknown", " Harbour", "harbour", "N/A", "Old\nTown", "back\\", "", None],
-    "rest_type": ["Cafe, Bar", "　Bar ,Pub", ", Kiosk", " ", "", None],
+    "rest_type": ["Cafe, Bar", "\u3000Bar ,Pub", ", Kiosk", " ", "", None],
     "dish_liked": ["", "Soup", None],
     "cuisines": ["Thai,Greek", "Thai, Thai,  Thai\t", "Thai,, Greek, ", "a,b,c,d,e", " ", "", None],
     "approx_cost_for_two": [

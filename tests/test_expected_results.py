@@ -1,25 +1,13 @@
 """Every query that SQL can state returns what DuckDB gets from that SQL."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from venuelens.catalogue import all_queries
 from venuelens.errors import EmptyInputError
 
-PACKAGES = [
-    "venuelens.plans.business",
-    "venuelens.plans.dashboard",
-    "venuelens.plans.exploration",
-    "venuelens.plans.ingestion",
-    "venuelens.plans.labs",
-    "venuelens.plans.market",
-    "venuelens.plans.modelling",
-    "venuelens.plans.quality",
-    "venuelens.streaming",
-]
-
 # Jobs that must stop rather than publish, and the data on which they do.
 REFUSALS = {
     "encode_model_features": {"empty_dir", "unreadable_dir"},
@@ -29,13 +17,10 @@ REFUSALS = {
 
 
 def stated_queries():
-    for package in PACKAGES:
-        statements = vars(import_module(f"{package}.duckdb_sql"))
-        queries = import_module(f"{package}.queries")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            is_query = query.__module__ == queries.__name__ and not name.startswith("_")
-            if is_query and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        statements = import_module(query.__module__.replace(".queries", ".duckdb_sql"))
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize("data", ["typical_dir", "odd_dir", "unreadable_dir", "empty_dir"])

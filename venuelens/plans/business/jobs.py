@@ -10,7 +10,9 @@ from venuelens.sources.publishing import publish_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
 
 
-def run_report_pack(spark: SparkSession, source: ListingSource, output: str) -> dict[str, DataFrame]:
+def run_report_pack(
+    spark: SparkSession, source: ListingSource, output: str
+) -> dict[str, DataFrame]:
     """Publish every business report in its own folder, all from one state of the listings."""
     listings = source.load(spark).snapshot(DESCRIPTIVE_COLUMNS)
     outputs = {report.__name__: partial(report, listings) for report in CATALOGUE}

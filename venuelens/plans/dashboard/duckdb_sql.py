@@ -176,6 +176,12 @@ FROM kept WINDOW best AS (PARTITION BY filter_id ORDER BY rating DESC, votes DES
 QUALIFY (position - 1) // 15 + 1 = page_no
 """
 
+DASHBOARD_EXPLORER_PREVIEW = f"""{_KEPT}
+SELECT filter_id, row_id, name AS restaurant, location AS locality, rating, votes, cost, cuisines,
+       online_order AS delivery, book_table AS booking
+FROM kept QUALIFY row_number() OVER (PARTITION BY filter_id ORDER BY row_id) <= 200
+"""
+
 COMPARE_OUTLETS = f"""{_CLEAN},
 outlets AS (FROM shown QUALIFY row_number() OVER (PARTITION BY name ORDER BY row_id) = 1),
 asked AS (SELECT DISTINCT request_id, unnest(outlet_names) AS name FROM comparison_requests)

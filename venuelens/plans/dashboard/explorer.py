@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators.joins import broadcast_if_small
-from venuelens.operators.ranking import magnitude_band, number_in_bands, with_running_total
+from venuelens.operators.ranking import (
+    magnitude_band,
+    number_in_bands,
+    top_k_per_group,
+    with_running_total,
+)
 from venuelens.plans.dashboard.views import DISPLAY_NAMES, PER_FILTER
 from venuelens.sources import filesystem
 from venuelens.sources.workspace import checkpointed
@@ -59,7 +64,7 @@ def explorer_page(kept: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         .select(*tie, "rows_before", "first_id", "last_id")
     )
 
-    tied_rows = rows.join(broadcast_if_small(checkpointed(on_page)), tie)
+    tied_rows = checkpointed(rows.join(broadcast_if_small(checkpointed(on_page)), tie))
     band = F.coalesce(F.width_bucket(row_id, "first_id", "last_id", TIE_BANDS), F.lit(0))
     return (
         number_in_bands(tied_rows, tie, band, ["row_id"])
@@ -69,6 +74,13 @@ def explorer_page(kept: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def explorer_preview(kept: DataFrame, k: int = 200) -> DataFrame:
+    """Each filter's first k listings in load order, as its download would show them."""
+    shown = (F.col(name).alias(heading.lower()) for heading, (name, _) in DOWNLOAD_COLUMNS.items())
+    rows = kept.select("filter_id", "row_id", *shown)
+    return top_k_per_group(rows, PER_FILTER, ["row_id"], k).drop("position")
+
+
 def write_downloads(kept: DataFrame, filters: DataFrame, folder: str) -> None:
     """Write each filter's listings as CSV to its own `filter_id=N` folder.
 

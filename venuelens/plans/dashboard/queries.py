@@ -111,6 +111,11 @@ def dashboard_explorer_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explorer.explorer_page(_kept(spark, sf_dir))
 
 
+def dashboard_explorer_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 200 listings of every saved filter, for the grid above its download button."""
+    return explorer.explorer_preview(_kept(spark, sf_dir))
+
+
 def compare_outlets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two to four outlets of every comparison request, side by side."""
     requests = read_table(spark, sf_dir, "comparison_requests")

@@ -1,6 +1,6 @@
 """What each exact statistic of the market should return, as DuckDB SQL for the tests."""
 
-from venuelens.functions.duckdb_sql import histogram
+from venuelens.functions.duckdb_sql import LENIENT_COST, LENIENT_RATING, histogram
 from venuelens.plans.quality.duckdb_sql import STRICTLY_CLEAN
 
 DESCRIBE_CLEAN_LISTINGS = STRICTLY_CLEAN + " UNION ALL ".join(
@@ -35,3 +35,14 @@ SELECT (row_number() OVER (ORDER BY sum(votes) DESC, location))::INT AS position
        sum(votes)::BIGINT AS total_votes
 FROM clean WHERE location IS NOT NULL GROUP BY location QUALIFY position <= 10
 """
+
+APPROX_LOCALITY_QUANTILES = f"""
+SELECT location, measure, count(*) AS n, quantile_disc(x, 0.25) AS p25,
+       quantile_disc(x, 0.5) AS p50, quantile_disc(x, 0.6) AS p60, quantile_disc(x, 0.75) AS p75
+FROM (
+    SELECT location, unnest(['rating', 'cost', 'votes']) AS measure,
+           unnest([{LENIENT_RATING}, {LENIENT_COST}, votes]) AS x
+    FROM listings WHERE location IS NOT NULL
+)
+WHERE x IS NOT NULL GROUP BY ALL
+"""

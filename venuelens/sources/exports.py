@@ -4,9 +4,9 @@ Spark's CSV reader applies one column order to all files, cannot tell a surplus
 none, and rewrites line breaks inside quotes. Exports differ in their columns and must load
 unchanged, so they are cut with regular expressions instead, still inside the JVM.
 
-Both sources give the same *export lines*: `file_id`, `file_name`, the file's `headings`, and each
-`record` as text with its `record_no` from 1. Every file, even an empty one, also has a line 0 that
-stands for the file itself.
+A table of landed exports and a folder of CSV files give the same *export lines*: `file_id`,
+`file_name`, the file's `headings`, and each `record` as text with its `record_no` from 1. Every
+export in a table, even an empty one, also has a line 0 that stands for the file itself.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,20 +17,23 @@ from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import number_rows, with_running_total
 from venuelens.operators.reshaping import evaluated_once, shared
 from venuelens.sources import filesystem
-from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS, TABLE_SCHEMAS
-from venuelens.sources.tables import BATCH_BYTES, stream_parquet
+from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS
+from venuelens.sources.tables import BATCH_BYTES, read_parquet, stream_parquet
 from venuelens.sources.workspace import spooled
 
 # Repeated groups are possessive, so matching takes linear time and no stack, however long a field.
 RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]+|\r(?!\n))++'
 FIELD_PATTERN = r'"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*,'
 
-# The most text of one export that is left to a single task.
-WHOLE_FILE_BYTES = 8 << 20
+# A larger CSV file is read in splits instead of as one value.
+WHOLE_FILE_BYTES = 32 << 20
 
 # A table with less than this per core may have too few row groups to keep every core busy.
 ROW_GROUP_BYTES = 128 << 20
 
+# In such a table, the records of a longer export are dealt out too.
+LONG_EXPORT_BYTES = 2 << 20
+
 
 def read_export_lines(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -40,8 +43,7 @@ def read_export_lines(
     CSV files get their `file_id` in the order of their paths.
     """
     if _is_table(path):
-        files = spark.read.schema(TABLE_SCHEMAS["listing_files"]).parquet(path)
-        return _table_lines(files, path, whole_file_bytes)
+        return _table_lines(read_parquet(spark, path, "listing_files"), path)
     file_path = F.col("_metadata.file_path")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     listing = spark.read.format("binaryFile").load(path)
@@ -61,7 +63,7 @@ def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     A CSV file is read whole, and gets a hash of its path as its `file_id`.
     """
     if _is_table(path):
-        return _table_lines(stream_parquet(spark, path, "listing_files"), path, WHOLE_FILE_BYTES)
+        return _table_lines(stream_parquet(spark, path, "listing_files"), path)
     arriving = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path, wholetext=True)
     file_id = F.xxhash64("_metadata.file_path").alias("file_id")
     return export_lines(arriving.select(file_id, "_metadata.file_name", _whole_text()))
@@ -115,16 +117,16 @@ def _whole_text() -> Column:
     return F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text")
 
 
-def _table_lines(files: DataFrame, path: str, whole_file_bytes: int) -> DataFrame:
+def _table_lines(files: DataFrame, path: str) -> DataFrame:
     """A large table is parsed where it is read. A small one is dealt out to all cores first."""
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if filesystem.size(spark, path) >= cores * ROW_GROUP_BYTES:
         return export_lines(files)
     dealt = shared(files.select("file_id", "file_name", "csv_text").repartition(cores, "file_id"))
-    is_large = F.octet_length("csv_text") > whole_file_bytes
-    large = export_lines(dealt.where(is_large)).repartition("file_id", "record_no")
-    return export_lines(dealt.where(~is_large)).unionByName(large)
+    is_long = F.octet_length("csv_text") > LONG_EXPORT_BYTES
+    of_long = export_lines(dealt.where(is_long)).repartition("file_id", "record_no")
+    return export_lines(dealt.where(~is_long)).unionByName(of_long)
 
 
 def _fields(record: Column) -> Column:

@@ -8,6 +8,7 @@ versions is left to the retention rules of the storage.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,10 @@ Outputs = Mapping[str, Callable[[], DataFrame]]
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """Yield an unused folder, which becomes the current version if the block succeeds."""
     versions = filesystem.folder_names(spark, output, VERSION_PREFIX)
-    number = int(versions[-1].removeprefix(VERSION_PREFIX)) + 1 if versions else 1
-    folder = f"{output}/{VERSION_PREFIX}{number:09d}"
+    latest = int(versions[-1].removeprefix(VERSION_PREFIX)) if versions else 0
+    # The time keeps overlapping runs apart; the order holds even if a clock has been set back.
+    number = max(latest + 1, int(f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"))
+    folder = f"{output}/{VERSION_PREFIX}{number}"
     yield folder
     filesystem.create_file(spark, f"{folder}/{COMPLETE_MARKER}")
 
@@ -63,7 +66,8 @@ def write_tables(spark: SparkSession, folder: str, outputs: Outputs) -> dict[str
     def write(name: str) -> DataFrame:
         return written(outputs[name](), f"{folder}/{name}")
 
-    return dict(zip(outputs, run_concurrently(spark, (partial(write, name) for name in outputs))))
+    writes = (partial(write, name) for name in outputs)
+    return dict(zip(outputs, run_concurrently(spark, writes)))
 
 
 def publish_tables(spark: SparkSession, output: str, outputs: Outputs) -> dict[str, DataFrame]:

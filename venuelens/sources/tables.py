@@ -14,9 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema_of: str) -> DataFrame:
+    """Read against the named table's declared schema, which spares a job to infer it."""
+    return spark.read.schema(TABLE_SCHEMAS[schema_of]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table against its declared schema, which spares a job to infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The named table of the folder."""
+    return read_parquet(spark, table_path(data_dir, name), name)
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

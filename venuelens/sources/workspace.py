@@ -10,8 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.errors import SetupError
+from venuelens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OWN_SCRATCH = f"scratch-{uuid.uuid4().hex[:12]}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{OWN_SCRATCH}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folders that this process made. Frames that read them stop working."""
+    if spark.sparkContext.getCheckpointDir() is not None:
+        filesystem.remove_folder(spark, f"{shared_folder(spark)}/{OWN_SCRATCH}")
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

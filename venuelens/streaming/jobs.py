@@ -3,7 +3,7 @@
 Starting a job again on the same output continues it. See `running.start` for `interval`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,27 +25,29 @@ TOTALS_SCHEMA = (
 )
 
 
-def start_import(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_import(
+    spark: SparkSession, lines: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the records of `stream_export_lines` to the listings table or to its quarantine.
 
     Both are partitions of one file sink (see `sources.imported`), so they are committed together.
     """
     writer = checked_lines(lines).writeStream.format("parquet")
     writer = writer.partitionBy("outcome").option("path", table_folder(output))
-    return start(lines.sparkSession, writer, output, interval)
+    return start(spark, writer, output, interval)
 
 
 def start_deduplication(
-    listings: DataFrame, output: str, interval: str | None = None
+    spark: SparkSession, listings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each listing to `distinct_table` unless one with the same description came before."""
     new_rows = first_occurrences(listings.select(*DESCRIPTIVE_COLUMNS))
     writer = new_rows.writeStream.outputMode("update").foreachBatch(distinct_table(output).append)
-    return start(listings.sparkSession, writer, output, interval)
+    return start(spark, writer, output, interval)
 
 
 def start_locality_totals(
-    listings: DataFrame, output: str, interval: str | None = None
+    spark: SparkSession, listings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the outlets, votes and mean rating of every locality current in `totals_table`."""
     totals = (
@@ -60,17 +62,17 @@ def start_locality_totals(
         )
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(totals_table(output).upsert)
-    return start(listings.sparkSession, writer, output, interval)
+    return start(spark, writer, output, interval)
 
 
 def start_plan_scoring(
-    plans: DataFrame, model: str, output: str, interval: str | None = None
+    spark: SparkSession, plans: DataFrame, model: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one estimate per submitted plan to `estimates_table`, loading the model only once."""
-    saved = VotesModel.load(plans.sparkSession, model)
+    saved = VotesModel.load(spark, model)
     estimates = scoring.estimates(first_occurrences(scoring.plan_features(plans)), saved)
     writer = estimates.writeStream.outputMode("update").foreachBatch(estimates_table(output).append)
-    return start(plans.sparkSession, writer, output, interval)
+    return start(spark, writer, output, interval)
 
 
 def distinct_table(output: str) -> AppendTable:

@@ -17,21 +17,21 @@ def stream_import_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import exports as they land, and return the rows loaded and rejected for each."""
     output = scratch_folder(spark, "streamed-import")
     lines = stream_export_lines(spark, table_path(sf_dir, "listing_files"))
-    jobs.start_import(lines, output).awaitTermination()
+    jobs.start_import(spark, lines, output).awaitTermination()
     return load_totals(read_import(spark, table_folder(output)))
 
 
 def stream_distinct_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop repeated listings as they arrive, and return the table of distinct ones."""
-    output = scratch_folder(spark, "distinct-listings")
-    jobs.start_deduplication(stream_table(spark, sf_dir, "listings"), output).awaitTermination()
+    listings, output = stream_table(spark, sf_dir, "listings"), scratch_folder(spark, "distinct")
+    jobs.start_deduplication(spark, listings, output).awaitTermination()
     return jobs.distinct_table(output).read(spark)
 
 
 def stream_locality_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Update each locality's totals as listings arrive, and return the summary table."""
-    output = scratch_folder(spark, "locality-totals")
-    jobs.start_locality_totals(stream_table(spark, sf_dir, "listings"), output).awaitTermination()
+    listings, output = stream_table(spark, sf_dir, "listings"), scratch_folder(spark, "totals")
+    jobs.start_locality_totals(spark, listings, output).awaitTermination()
     return jobs.totals_table(output).read(spark)
 
 
@@ -39,5 +39,5 @@ def stream_score_venue_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each plan once with the saved forest as it is submitted, and return the estimates."""
     model = store.trained_output(spark, sf_dir, run_forest_training)
     plans, output = stream_table(spark, sf_dir, "venue_plans"), scratch_folder(spark, "estimates")
-    jobs.start_plan_scoring(plans, model, output).awaitTermination()
+    jobs.start_plan_scoring(spark, plans, model, output).awaitTermination()
     return jobs.estimates_table(output).read(spark)
