@@ -57,5 +57,6 @@ def empty_dir(tmp_path_factory) -> str:
 def unreadable_dir(tmp_path_factory) -> str:
     """Tables in which no rating and no cost is a number."""
     odd = tables.odd_tables()
-    listings = [row | {"rate": "NEW", "approx_cost_for_two": "ask"} for row in odd["listings"]]
-    return tables.write_folder(tmp_path_factory.mktemp("unreadable"), **odd | {"listings": listings})
+    for row in odd["listings"]:
+        row.update(rate="NEW", approx_cost_for_two="ask")
+    return tables.write_folder(tmp_path_factory.mktemp("unreadable"), **odd)

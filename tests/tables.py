@@ -125,13 +125,14 @@ def varied_listings(count: int, odd_share: float = 0.0, seed: int = 1) -> list[d
     rows = []
     for row_id in draw.sample(range(-count, 3 * count), count):
         rating, books = draw.randint(25, 49) / 10, draw.random() < 0.3
+        appeal = 8 ** (rating - 2) * (6 if books and rating > 3.5 else 1)
         row = listing(
             row_id,
             name=f"Outlet {draw.randint(1, count // 8)}",
             online_order=draw.choice(["Yes", "No"]),
             book_table="Yes" if books else "No",
             rate=f"{rating}/5",
-            votes=int(8 ** (rating - 2) * (6 if books and rating > 3.5 else 1) * draw.uniform(1, 2)),
+            votes=int(appeal * draw.uniform(1, 2)),
             location=draw.choice(["Harbour"] * 6 + [f"Ward {n}" for n in range(12)]),
             rest_type=draw.choice(["Cafe", "Diner", "Bakery"]),
             cuisines=draw.choice(["Thai", "Thai, Greek", "Greek, Cajun, Sushi"]),

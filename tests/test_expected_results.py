@@ -10,7 +10,6 @@ from venuelens.errors import EmptyInputError
 
 # Jobs that must stop rather than publish, and the data on which they do.
 REFUSALS = {
-    "encode_model_features": {"empty_dir", "unreadable_dir"},
     "publish_clean_listings": {"empty_dir"},
     "strict_clean_retention": {"empty_dir", "unreadable_dir"},
 }

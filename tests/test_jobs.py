@@ -1,6 +1,7 @@
 """What the batch jobs leave behind: their outputs, on a first run, a second run and a failure."""
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,26 @@ def test_unusable_input_does_not_replace_the_clean_table(spark, odd_dir, tmp_pat
     assert set(LISTING_COLUMNS) < set(read_published(spark, output, "clean_listings").columns)
 
 
+def test_a_table_may_lack_optional_columns_and_use_export_headings(spark, tmp_path):
+    sparse = spark.sql("SELECT 'A' name, 'B' location, '1,200' `approx_cost(for two people)`")
+    sparse.write.parquet(str(tmp_path / "sparse"))
+    source, output = ListingSource(table=str(tmp_path / "sparse")), str(tmp_path / "clean")
+    row = dashboard.run_clean_table(spark, source, output)["clean_listings"].first()
+    assert (row.clean_cost, row.clean_rate, row.weighted_score) == (1200, None, 3.5)
+    assert (row.votes, row.rest_type, row.has_dish_liked) == (0, "Quick Bites", 0)
+
+
+def test_a_download_keeps_every_character(spark, tmp_path):
+    # Made-up names, scrambled from the characters that CSV writers and readers treat specially.
+    draw, alphabet = random.Random(0), 'a,"\\\r\n \t#\0\x1a\x85\u2028\ufeff\uffff\U0001f35c'
+    names = ["".join(draw.choices(alphabet, k=draw.randint(0, 4))) for _ in range(3000)]
+    listings = [tables.listing(n, name=name, book_table=name) for n, name in enumerate(names)]
+    filters = [tables.saved_filter(1)]
+    folder = tables.write_folder(tmp_path, listings=listings, dashboard_filters=filters)
+    download = dashboard_queries.export_filtered_listings(spark, folder)
+    assert_same_rows(download.select("restaurant", "booking").collect(), zip(names, names))
+
+
 def test_only_unreadable_listings_are_quarantined(spark, tmp_path):
     listings = [
         tables.listing(1),
@@ -120,8 +141,9 @@ def test_every_filter_gets_a_download_that_any_csv_reader_understands(spark, tmp
         tmp_path, listings=[tables.listing(1, name=name, cuisines="")], dashboard_filters=filters
     )
     source, output = ListingSource.in_folder(folder), str(tmp_path / "downloads")
+    saved = read_table(spark, folder, "dashboard_filters")
     for _ in range(2):
-        dashboard.run_downloads(spark, source, read_table(spark, folder, "dashboard_filters"), output)
+        dashboard.run_downloads(spark, source, saved, output)
 
     def download(filter_id: int) -> list[list[str]]:
         (part,) = Path(current_version(spark, output), f"filter_id={filter_id}").glob("*.csv")

@@ -1,10 +1,12 @@
-"""The vote models: against exact solutions, against a simple baseline, and after a save and load."""
+"""The vote models: against exact solutions, against a baseline, and after a save and load."""
 
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests import tables
@@ -88,17 +90,20 @@ def test_examples_keep_the_weight_and_label_sum_of_their_rows(spark):
     number = F.col("id")
     rows = spark.range(30_000).select(F.least(number, F.lit(9)).alias("x"), F.sqrt(number))
     examples = Examples.of(rows.toDF("x", "label"), ["x"])
-    stored = examples.frame.toPandas()
-    assert examples.size == len(stored) == 9 + math.ceil(math.log(29_991))
-    assert stored.weight.sum() == pytest.approx(30_000)
-    assert stored.weight @ stored.label == pytest.approx(np.sqrt(np.arange(30_000)).sum())
+    assert (examples.size, examples.rows) == (10, 30_000)
+    assembler = VectorAssembler(inputCols=["x"], outputCol="features")
+    pieces = examples.for_trees(PipelineModel([assembler]), partitions=3).toPandas()
+    assert len(pieces) == 9 + math.ceil(math.log(29_991))
+    assert pieces.weight.sum() == pytest.approx(30_000)
+    assert pieces.weight @ pieces.label == pytest.approx(np.sqrt(np.arange(30_000)).sum())
 
 
 def test_boosting_corrects_a_tenth_of_the_error_in_each_round(spark, tmp_path):
-    # Votes are 2^(rating bit + 2 * booking bit): the first stump learns booking, the rest rating.
+    # Booking adds 2 ln 2 to the label and is learnt first; the rating adds ln 2 and is left over.
+    kinds = [("3/5", "No", 0), ("4/5", "No", 1), ("3/5", "Yes", 3), ("4/5", "Yes", 7)]
     rows = [
-        tables.listing(n, rate=f"{3 + a}/5", book_table=["No", "Yes"][b], votes=2 ** (a + 2 * b) - 1)
-        for n, (a, b) in enumerate([(0, 0), (0, 1), (1, 0), (1, 1)] * 5)
+        tables.listing(n, rate=rate, book_table=booking, votes=votes)
+        for n, (rate, booking, votes) in enumerate(kinds * 5)
     ]
     tables.add_part(tmp_path, "listings", rows)
     experiment = Experiment.on(frames.benchmark_frame(read_listings(spark, str(tmp_path))))
@@ -179,7 +184,7 @@ def test_a_winning_ridge_is_saved_and_has_no_importances(spark, tmp_path):
     assert diagnostics.coefficients(spark, VotesModel.load(spark, output)).count() > 5
 
 
-@pytest.mark.parametrize("row_ids", [[], [5, 10], [1, 2]], ids=["none", "no training", "no holdout"])
+@pytest.mark.parametrize("row_ids", [[], [5, 10], [1, 2]], ids=["none", "holdout", "training"])
 def test_the_benchmark_needs_rows_on_both_sides(spark, tmp_path, row_ids):
     folder = tables.write_folder(tmp_path, listings=list(map(tables.listing, row_ids)))
     with pytest.raises(EmptyInputError):

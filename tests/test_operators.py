@@ -148,7 +148,8 @@ def test_correlations_use_the_rows_where_both_are_present(spark):
     table = literal_frame(spark, rows, a="int", b="int", c="int")
     matrix = statistics.correlation_matrix(table, ["a", "b", "c"], with_gaps={"c"}).collect()
     found = {row.feature_a + row.feature_b: row.correlation for row in matrix}
-    assert found["ab"] == found["ba"] == pytest.approx(np.corrcoef([1, 2, 3, 4], [5, 5, 5, 6])[0, 1])
+    assert found["ab"] == found["ba"]
+    assert found["ab"] == pytest.approx(np.corrcoef([1, 2, 3, 4], [5, 5, 5, 6])[0, 1])
     assert found["ac"] == pytest.approx(np.corrcoef([1, 2, 3], [1, 4, 2])[0, 1])
     assert (found["bc"], found["bb"]) == (None, 1.0)
 

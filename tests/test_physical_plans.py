@@ -71,7 +71,8 @@ def test_each_task_cuts_a_group_down_before_the_shuffle(executed_plan):
 
 
 def test_medians_and_filled_rows_share_one_deduplicating_shuffle(executed_plan):
-    assert re.search(r"ReusedExchange .*min#", executed_plan(exploration.dedupe_and_impute_listings))
+    plan = executed_plan(exploration.dedupe_and_impute_listings)
+    assert re.search(r"ReusedExchange .*min#", plan)
 
 
 def test_all_statistics_come_from_one_scan(executed_plan):

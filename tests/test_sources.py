@@ -60,8 +60,9 @@ def test_a_failed_run_leaves_the_previous_version_current(spark, tmp_path):
     with pytest.raises(MissingInputError):
         publishing.read_published(spark, output, "ids")
     publishing.publish_tables(spark, output, {"ids": lambda: spark.range(1)})
+    half_failing = {"ids": lambda: spark.range(2), "broken": lambda: 1 / 0}
     with pytest.raises(ZeroDivisionError):
-        publishing.publish_tables(spark, output, {"ids": lambda: spark.range(2), "x": lambda: 1 / 0})
+        publishing.publish_tables(spark, output, half_failing)
     assert publishing.read_published(spark, output, "ids").count() == 1
     publishing.publish_tables(spark, output, {"ids": lambda: spark.range(3)})
     assert publishing.read_published(spark, output, "ids").count() == 3

@@ -1,7 +1,5 @@
 """Streams that are stopped, crash and restart end up with what one batch over everything gives."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,14 +12,15 @@ from venuelens.sources.exports import stream_export_lines
 from venuelens.sources.imported import read_import, read_quarantine
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.tables import read_table, stream_parquet, stream_table, table_path
-from venuelens.streaming import duckdb_sql, jobs, sinks
+from venuelens.streaming import duckdb_sql as expected
+from venuelens.streaming import jobs, sinks
 from venuelens.streaming.running import STATE_SETTINGS, table_folder
 
 ODD = tables.odd_tables()
 
 LISTING_STREAMS = {
-    "distinct": (jobs.start_deduplication, jobs.distinct_table, duckdb_sql.STREAM_DISTINCT_LISTINGS),
-    "totals": (jobs.start_locality_totals, jobs.totals_table, duckdb_sql.STREAM_LOCALITY_TOTALS),
+    "distinct": (jobs.start_deduplication, jobs.distinct_table, expected.STREAM_DISTINCT_LISTINGS),
+    "totals": (jobs.start_locality_totals, jobs.totals_table, expected.STREAM_LOCALITY_TOTALS),
 }
 
 
@@ -48,7 +47,8 @@ def test_a_listing_stream_survives_crashes_and_late_repeats(spark, tmp_path, mon
 
     tables.add_part(tmp_path, "listings", rows[:400])
     catch_up()
-    for part, failure in ((rows[400:], crash_before_publishing), (rows[:3], crash_after_publishing)):
+    arrivals = [(rows[400:], crash_before_publishing), (rows[:3], crash_after_publishing)]
+    for part, failure in arrivals:
         tables.add_part(tmp_path, "listings", [*part, tables.listing(len(part), location="New")])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             failure(patch)
@@ -89,7 +89,7 @@ def test_each_landed_export_is_imported_exactly_once(spark, tmp_path):
         lines = stream_export_lines(spark, table_path(tmp_path, "listing_files"))
         jobs.start_import(spark, lines, output).awaitTermination()
     totals = load_totals(read_import(spark, table_folder(output)))
-    assert_matches_sql(totals, duckdb_sql.STREAM_IMPORT_LISTINGS, str(tmp_path))
+    assert_matches_sql(totals, expected.STREAM_IMPORT_LISTINGS, str(tmp_path))
 
 
 def test_csv_files_that_land_in_a_folder_become_a_table_for_other_jobs(spark, tmp_path):
@@ -97,7 +97,8 @@ def test_csv_files_that_land_in_a_folder_become_a_table_for_other_jobs(spark, tm
     landing.mkdir()
     for number, text in enumerate(["name,votes\na,1\nb,many\n", 'votes,name\n3,"c\nd"\n']):
         (landing / f"{number}.csv").write_text(text)
-        jobs.start_import(spark, stream_export_lines(spark, str(landing)), output).awaitTermination()
+        lines = stream_export_lines(spark, str(landing))
+        jobs.start_import(spark, lines, output).awaitTermination()
     listings = ListingSource(table=table_folder(output)).load(spark).snapshot(["name", "votes"])
     assert_same_rows(listings.drop("row_id").collect(), [("a", 1), ("c\nd", 3)])
     assert read_quarantine(spark, table_folder(output)).select("record").collect() == [("b,many",)]

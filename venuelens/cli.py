@@ -132,7 +132,8 @@ def parser() -> ArgumentParser:
         command.add_argument("--interval", help="keep running, with batches such as '1 minute'")
 
     add("list", _list_queries, _list_queries, [])
-    query, sql = add("query", _run_query, _run_query, []), add("sql", _run_sql, _run_sql, [LISTINGS])
+    query = add("query", _run_query, _run_query, [])
+    sql = add("sql", _run_sql, _run_sql, [LISTINGS])
     query.add_argument("name", choices=catalogue.all_queries(), metavar="NAME")
     query.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
     sql.add_argument("statement")

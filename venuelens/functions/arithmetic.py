@@ -40,7 +40,7 @@ def exact_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def exact_mean(decimal: ColumnOrName, frequency: ColumnOrName | None = None) -> Column:
-    """Aggregate: the mean of non-null decimals, safe to round. `avg` keeps too few digits for it."""
+    """Aggregate: the mean of non-null decimals, safe to round. `avg` keeps too few digits."""
     summed, count = F.sum(decimal), F.count("*")
     if frequency is not None:
         summed = F.sum(as_column(decimal) * as_column(frequency).cast(COUNT_DECIMAL))

@@ -83,5 +83,5 @@ def weighted_score(
     any weight at all, the score is the prior rating.
     """
     votes = as_column(votes).cast("double")
-    score = F.try_divide(votes * as_column(rating) + prior_votes * prior_rating, votes + prior_votes)
-    return F.coalesce(score, F.lit(prior_rating))
+    points = votes * as_column(rating) + prior_votes * prior_rating
+    return F.coalesce(F.try_divide(points, votes + prior_votes), F.lit(prior_rating))

@@ -107,7 +107,9 @@ def density_curve(
     return curve.select(*keys, "point", F.col("place").alias(value_name), "density")
 
 
-def _kernel_density(counts: DataFrame, keys: Sequence[str], points: int, place: Column) -> DataFrame:
+def _kernel_density(
+    counts: DataFrame, keys: Sequence[str], points: int, place: Column
+) -> DataFrame:
     # Scott's rule for the bandwidth; a constant group has none.
     groups = (
         moments(counts, keys)

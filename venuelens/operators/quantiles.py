@@ -24,7 +24,7 @@ NARROWING_BANDS = 4096
 
 
 def quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """One row per group of `tallies.frequencies`, with each named fraction linearly interpolated."""
+    """The named quantiles of each group of `tallies.frequencies`, linearly interpolated."""
 
     def quantile(fraction: float) -> Column:
         place = (F.col("total") - 1) * F.lit(Decimal(str(fraction)))
@@ -67,7 +67,8 @@ class Distribution:
 
     def mean(self, default: float | None = None) -> float | None:
         """The mean, or the default if there are no values."""
-        return math.fsum(band.sum for band in self.bands) / self.size if self.bands else default
+        size = self.size
+        return math.fsum(band.sum / size for band in self.bands) if size else default
 
     def quantile(self, fraction: float, default: float | None = None) -> float | None:
         """The quantile, or the default if there are no values."""

@@ -45,14 +45,14 @@ def top_k_per_group(
     return first_k(first_k(lanes, *keys, "_lane").drop("_lane", "position"), *keys)
 
 
-def magnitude_band(value: ColumnOrName) -> Column:
+def magnitude_band(value: ColumnOrName, per_doubling: int = BANDS_PER_DOUBLING) -> Column:
     """A band number that never falls as the finite value rises.
 
-    Bands are about 0.03% wide, so they cut up any scale of values without a look at the data, and
-    there are only a few million of them across all doubles.
+    By default bands are about 0.03% wide, so they cut up any scale of values without a look at the
+    data, and there are only a few million of them across all doubles.
     """
     value = as_column(value).cast("double")
-    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BANDS_PER_DOUBLING)
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * per_doubling)
 
 
 def with_running_total(

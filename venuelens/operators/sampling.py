@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.operators.quantiles import distributions
+from venuelens.operators.ranking import magnitude_band
 
 SEED = 42
 
@@ -24,10 +25,15 @@ def seeded_sample(frame: DataFrame, id_column: str, size: int, seed: int = SEED)
 def in_seeded_share(frame: DataFrame, id_column: str, share: Fraction, seed: int = SEED) -> Column:
     """A condition that exactly this share of the frame's rows meets, rounded up.
 
-    The lot at the cut-off is found by counting, so the rows are neither sorted nor shuffled.
+    The lot at the cut-off is found by counting, so the rows are neither sorted nor shuffled. Lots
+    are uniform, so the bands that they are counted in are finest around where it is expected.
     """
-    lot = _lot(id_column, seed)
-    lots = distributions(frame, {"lot": lot}, band=lambda value: F.shiftright(value, 52))["lot"]
+    lot, expected = _lot(id_column, seed), float(share - Fraction(1, 2)) * 2**64
+
+    def band(value: str) -> Column:
+        return magnitude_band(F.col(value) - expected, per_doubling=512)
+
+    lots = distributions(frame, {"lot": lot}, band)["lot"]
     wanted = math.ceil(lots.size * share)
     return lot <= lots.values_at([wanted - 1])[0] if wanted else F.lit(False)
 

@@ -29,8 +29,9 @@ def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
     )
+    estimates = F.call_function("approx_top_k_estimate", "sketch", reported)
     return (
-        merged.select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)))
+        merged.select("rows", F.inline(estimates))
         .where(F.col("count") >= share * F.col("rows"))
         .select(F.col("item").alias("value"), F.col("count").alias("estimate"))
     )

@@ -13,10 +13,11 @@ from venuelens.operators.tallies import frequencies
 
 
 def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of a frequency table: n, mean, minimum, maximum, sample std and skewness.
+    """Per group of a tally of `value`: n, mean, minimum, maximum, variance, std and skewness.
 
-    Skewness is bias-corrected; it needs three values, and is 0 if all are equal. Deviations are
-    summed around the mean in a second step, because raw power sums cancel badly.
+    `variance` is that of the population and `std` that of a sample. Skewness is bias-corrected; it
+    needs three values, and is 0 if all are equal. Deviations are summed around the mean in a second
+    step, because raw power sums cancel badly.
     """
     value, frequency, n = F.col("value"), F.col("frequency"), F.col("n")
     centres = counts.groupBy(*keys).agg(
@@ -32,6 +33,7 @@ def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         with_summary(counts, centres, keys)
         .groupBy(*centres.columns)
         .agg(
+            second.alias("variance"),
             F.when(n > 1, F.sqrt(second * n / (n - 1))).alias("std"),
             F.when(n > 2, F.sqrt(n * (n - 1.0)) / (n - 2) * shape).alias("skewness"),
         )

@@ -33,8 +33,9 @@ DEFAULT_PRIOR_VOTES = 50.0
 # An outlet's own rating outweighs the market's once its votes pass this quantile.
 PRIOR_VOTES_QUANTILE = 0.6
 
+REQUIRED_COLUMNS = ("name", "location")
 FILTERED_TEXTS = ("location", "online_order", "book_table")
-NAMED_COLUMNS = ("name", "location", *FILL_VALUES, "clean_rate")
+NAMED_COLUMNS = (*REQUIRED_COLUMNS, *FILL_VALUES, "clean_rate")
 PRICED_COLUMNS = (*NAMED_COLUMNS, "clean_cost", "price_tier")
 CLEAN_COLUMNS = (
     "row_id",
@@ -48,7 +49,7 @@ CLEAN_COLUMNS = (
 
 def named_listings(listings: DataFrame) -> DataFrame:
     """The listings that have a name and a locality, with gaps filled and `clean_rate` read."""
-    named = listings.where(all_present(["name", "location"]))
+    named = listings.where(all_present(REQUIRED_COLUMNS))
     return named.fillna(FILL_VALUES).withColumn("clean_rate", lenient_rating())
 
 

@@ -1,5 +1,7 @@
 """Jobs that publish the clean table, the data of the dashboard's views, and its downloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.errors import EmptyInputError
@@ -7,7 +9,7 @@ from venuelens.plans.dashboard import cleaning, explorer, measures, views
 from venuelens.plans.dashboard.filters import apply_filters, shown_by_default
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import new_version, publish_tables
-from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
+from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS, LISTING_COLUMNS
 from venuelens.sources.workspace import checkpointed, spooled
 
 
@@ -15,7 +17,7 @@ def run_clean_table(
     spark: SparkSession, source: ListingSource, output: str
 ) -> dict[str, DataFrame]:
     """Publish the clean listings table; with no usable listing, fail and keep the previous one."""
-    listings = source.load(spark).snapshot()
+    listings = _load(spark, source, LISTING_COLUMNS)
     if cleaning.named_listings(listings).isEmpty():
         raise EmptyInputError(f"No listing in {source} has a name and a location.")
     outputs = {"clean_listings": lambda: cleaning.clean_listings(listings)}
@@ -29,7 +31,7 @@ def run_views_refresh(
 
     Tables are named `<view>/<dataset>`. `controls/cube` serves filters that are not saved.
     """
-    named = cleaning.named_listings(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS))
+    named = cleaning.named_listings(_load(spark, source, DESCRIPTIVE_COLUMNS))
     scored = cleaning.with_scores(cleaning.with_prices(named))
     clean = spooled(scored.select("row_id", *cleaning.PRICED_COLUMNS, "weighted_score"), "clean")
     cube = checkpointed(cleaning.cube_of(clean))
@@ -56,7 +58,7 @@ def run_downloads(
     spark: SparkSession, source: ListingSource, filters: DataFrame, output: str
 ) -> dict[str, DataFrame]:
     """Publish the listings that each saved filter keeps as CSV, one folder per filter."""
-    named = cleaning.named_listings(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS))
+    named = cleaning.named_listings(_load(spark, source, DESCRIPTIVE_COLUMNS))
     kept = apply_filters(cleaning.with_prices(named), filters)
     with new_version(spark, output) as folder:
         explorer.write_downloads(kept, filters, folder)
@@ -65,10 +67,14 @@ def run_downloads(
 
 def run_measures(spark: SparkSession, source: ListingSource, output: str) -> dict[str, DataFrame]:
     """Publish the BI measures over the whole table and under each slicer."""
-    named = cleaning.named_listings(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS))
+    named = cleaning.named_listings(_load(spark, source, DESCRIPTIVE_COLUMNS))
     priced = cleaning.with_prices(named)
     outputs = {
         "headline": lambda: measures.evaluate(priced),
         "by_slicer": lambda: measures.by_slicer(priced),
     }
     return publish_tables(spark, output, outputs)
+
+
+def _load(spark: SparkSession, source: ListingSource, columns: Sequence[str]) -> DataFrame:
+    return source.load(spark).tolerating_gaps(cleaning.REQUIRED_COLUMNS).snapshot(columns)

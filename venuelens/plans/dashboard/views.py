@@ -1,8 +1,8 @@
 """The data behind the dashboard's views.
 
 Views that take `kept` answer for every filter at once (see `filters.apply_filters`), and those that
-take `cells` do the same from the filtered `cleaning.market_cube`. Views that take `shown` answer for
-one selection of clean listings, such as `filters.shown_by_default`.
+take `cells` do the same from the filtered `cleaning.market_cube`. Views that take `shown` answer
+for one selection of clean listings, such as `filters.shown_by_default`.
 """
 
 from collections.abc import Sequence

@@ -1 +1 @@
-"""Exploratory, segmentation and operating-model analyses on deduplicated, median-filled listings."""
+"""Exploratory, segmentation and operating-model analyses on distinct, median-filled listings."""

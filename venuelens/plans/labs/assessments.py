@@ -85,7 +85,5 @@ def _per_student(students: DataFrame) -> DataFrame:
 
 def _all_students(students: DataFrame) -> DataFrame:
     counts = frequencies(students.select(F.explode("scores").alias("mark")), [], "mark")
-    n = F.col("n")
-    variance = F.coalesce(F.pow("std", 2) * (n - 1) / n, F.lit(0.0))
-    spread = moments(counts, []).select(n, "mean", variance.alias("variance"))
+    spread = moments(counts, []).select("n", "mean", "variance")
     return with_summary(spread, quantiles(counts, [], QUARTILES), [])

@@ -49,6 +49,5 @@ def category_revenue(sales: DataFrame) -> DataFrame:
 def units_revenue_points(sales: DataFrame) -> DataFrame:
     """The distinct points of a scatter of revenue against units, with the `records` on each."""
     point = ["product_category", "units_sold", "total_revenue"]
-    return (
-        with_revenue(sales).where(all_present(point)).groupBy(*point).agg(F.count("*").alias("records"))
-    )
+    complete = with_revenue(sales).where(all_present(point))
+    return complete.groupBy(*point).agg(F.count("*").alias("records"))

@@ -1,9 +1,9 @@
 """Fit three kinds of model on the same training rows and compare them on the hold-out."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
@@ -17,6 +17,19 @@ from venuelens.plans.modelling.regressors import Boosting, Forest, Ridge
 from venuelens.sources.workspace import spooled
 
 
+@dataclass(frozen=True)
+class Trial:
+    """A fitted model, its stored hold-out predictions and their scores; R² needs varying labels."""
+
+    name: str
+    model: VotesModel
+    predictions: DataFrame
+    train_rows: int
+    test_rows: int
+    r2: float | None
+    rmse: float
+
+
 @dataclass(frozen=True)
 class Experiment:
     """A benchmark frame split in two, with what was learnt from the training side alone."""
@@ -30,13 +43,19 @@ class Experiment:
     def on(cls, frame: DataFrame) -> "Experiment":
         """Hold out every fifth row id and prepare the other rows for fitting."""
         training = frame.where(~is_holdout())
-        passes = [
-            lambda: IndicatorEncoding.learn(training),
-            lambda: Examples.of(training, [*BENCHMARK_NUMBERS, *CATEGORIES]),
-        ]
-        encoding, examples = run_concurrently(frame.sparkSession, passes)
+        examples = Examples.of(training, [*BENCHMARK_NUMBERS, *CATEGORIES])
+        encoding = IndicatorEncoding.learn(examples.frame)
         return cls(training, frame.where(is_holdout()), encoding, examples)
 
+    def trial(self, name: str, model: VotesModel) -> Trial:
+        """Score a model on the hold-out."""
+        predicted = model.predict(self.holdout).select("row_id", "label", "prediction")
+        predictions = spooled(predicted, "holdout-predictions")
+        error = F.avg(F.pow(F.col("label") - F.col("prediction"), 2))
+        r2 = 1 - F.try_divide(error, F.var_pop("label"))
+        scores = predictions.agg(F.count("*"), r2, F.sqrt(error)).first()
+        return Trial(name, model, predictions, self.examples.rows, *scores)
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -46,49 +65,30 @@ class Candidates:
     forest: Forest = Forest(trees=100, depth=15)
     boosting: Boosting = Boosting()
 
-    def fit(self, experiment: Experiment) -> dict[str, VotesModel]:
-        """Fit all three side by side; boosting alone would leave most cores waiting."""
-        examples, encoding = experiment.examples, experiment.encoding
-        fits = {
-            "Ridge Regression": lambda: self.ridge.fit(examples, encoding),
-            "Random Forest": lambda: self.forest.fit(examples, encoding.pipeline()),
-            "Gradient Boosting": lambda: self.boosting.fit(examples, encoding.pipeline()),
-        }
-        return dict(zip(fits, run_concurrently(examples.frame.sparkSession, fits.values())))
+    def compete(self, experiment: Experiment) -> list[Trial]:
+        """Fit and score all three side by side; boosting alone would leave most cores waiting."""
+        if experiment.holdout.isEmpty():
+            raise EmptyInputError("No listing is held out to compare the models on.")
+        examples, encoding, trial = experiment.examples, experiment.encoding, experiment.trial
+        runs = [
+            lambda: trial("Ridge Regression", self.ridge.fit(examples, encoding)),
+            lambda: trial("Random Forest", self.forest.fit(examples, encoding.pipeline())),
+            lambda: trial("Gradient Boosting", self.boosting.fit(examples, encoding.pipeline())),
+        ]
+        return run_concurrently(examples.frame.sparkSession, runs)
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """The scores of all models, and the `prediction` of the best for every held-out row."""
-
-    leaderboard: DataFrame
-    winner: str
-    predictions: DataFrame
+def best_of(trials: Sequence[Trial]) -> Trial:
+    """The trial with the least error, and so the highest R²; on a tie, the first."""
+    return min(trials, key=lambda trial: trial.rmse)
 
 
-def compare(models: Mapping[str, VotesModel], experiment: Experiment) -> Comparison:
-    """Score all models in one pass over the hold-out. The highest R² wins, on a tie the first."""
-    scored = experiment.holdout
-    for name, model in models.items():
-        scored = model.predict(scored, name)
-    scored = spooled(scored.select("row_id", "label", *models), "holdout-predictions")
-
-    errors = (F.avg(F.pow(F.col("label") - F.col(name), 2)).alias(name) for name in models)
-    figures = scored.agg(
-        F.count("*").alias("rows"), F.var_pop("label").alias("variance"), *errors
-    ).first()
-    if not figures.rows:
-        raise EmptyInputError("No listing is held out to compare the models on.")
-    winner = min(models, key=lambda name: figures[name])
-    train_rows = round(experiment.examples.frame.agg(F.sum("weight")).first()[0])
-
-    def standing(name: str) -> tuple:
-        r2 = 1 - figures[name] / figures.variance if figures.variance else None
-        return name, train_rows, figures.rows, r2, figures[name] ** 0.5, name == winner
-
-    leaderboard = literal_frame(
-        scored.sparkSession,
-        map(standing, models),
+def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial, with the best one marked."""
+    best = best_of(trials)
+    return literal_frame(
+        spark,
+        [(t.name, t.train_rows, t.test_rows, t.r2, t.rmse, t is best) for t in trials],
         model="string",
         train_rows="bigint",
         test_rows="bigint",
@@ -96,5 +96,3 @@ def compare(models: Mapping[str, VotesModel], experiment: Experiment) -> Compari
         rmse="double",
         is_best="boolean",
     )
-    predictions = scored.select("row_id", "label", F.col(winner).alias("prediction"))
-    return Comparison(leaderboard, winner, predictions)

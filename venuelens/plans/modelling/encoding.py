@@ -5,6 +5,7 @@ read off for it. `mean_label_encoding` gives each text feature one slot. Growing
 and memory in proportion to the slots, so the model that learns from the whole table uses that.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,12 +17,14 @@ from pyspark.ml.feature import (
     TargetEncoder,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
-from venuelens.errors import EmptyInputError, OversizedModelError
+from venuelens.errors import OversizedModelError
 from venuelens.operators.reshaping import stacked
+from venuelens.operators.statistics import moments
+from venuelens.operators.tallies import tally
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES, NUMBERS
 
 # The categories are part of the model, which every executor has to hold.
@@ -33,11 +36,16 @@ CATEGORY_SMOOTHING = 10.0
 
 @dataclass(frozen=True)
 class Scale:
-    """Mean and population standard deviation of a numeric feature."""
+    """Mean and population standard deviation of a numeric feature; no rows give no mean."""
 
-    mean: float
+    mean: float | None
     deviation: float
 
+    def applied_to(self, column: str) -> str:
+        """SQL for the standardised column; a constant one is only centred."""
+        mean = "NULL" if self.mean is None else f"{self.mean!r}D"
+        return f"({column} - {mean}) / {self.deviation or 1.0!r}D"
+
 
 @dataclass(frozen=True)
 class IndicatorEncoding:
@@ -51,7 +59,7 @@ class IndicatorEncoding:
 
     @classmethod
     def learn(cls, training: DataFrame) -> "IndicatorEncoding":
-        """Measure the numbers and list the categories of the training rows."""
+        """Measure the numbers and list the categories of the training rows or their tally."""
         passes = [lambda: _learn_scales(training), lambda: learn_categories(training)]
         return cls(*run_concurrently(training.sparkSession, passes))
 
@@ -85,10 +93,7 @@ class IndicatorEncoding:
         )
 
     def _standardised_sql(self) -> list[str]:
-        return [
-            f"({name} - {scale.mean!r}D) / {scale.deviation or 1.0!r}D AS z_{name}"
-            for name, scale in self.scales.items()
-        ]
+        return [f"{scale.applied_to(name)} AS z_{name}" for name, scale in self.scales.items()]
 
 
 def slot_names(indicator_pipeline: PipelineModel) -> list[str]:
@@ -121,11 +126,9 @@ def mean_label_encoding(examples: DataFrame) -> PipelineModel:
 
 
 def learn_categories(training: DataFrame, limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """The sorted values of each text feature; fails if there are none, or too many to hold."""
+    """The sorted values of each text feature; fails if there are too many to hold."""
     values = training.select(stacked({name: name for name in CATEGORIES}, "feature", "value"))
     found = values.distinct().limit(limit + 1).collect()
-    if not found:
-        raise EmptyInputError("No listing is left to train on.")
     if len(found) > limit:
         raise OversizedModelError(f"The text features have over {limit} values between them.")
     return {name: sorted(row.value for row in found if row.feature == name) for name in CATEGORIES}
@@ -136,11 +139,10 @@ def _indicator_sql(name: str) -> str:
 
 
 def _learn_scales(training: DataFrame) -> dict[str, Scale]:
-    def scale(name: str) -> Column:
-        # Summing leaves rounding noise, which must not make a constant look as if it varied.
-        varies = F.min(name) < F.max(name)
-        mean = F.when(varies, F.avg(name)).otherwise(F.min(name))
-        return F.array(mean, F.when(varies, F.stddev_pop(name)).otherwise(0.0))
-
-    figures = training.agg(*map(scale, BENCHMARK_NUMBERS)).first()
-    return {name: Scale(*pair) for name, pair in zip(BENCHMARK_NUMBERS, figures)}
+    numbers = {name: F.col(name).cast("double") for name in BENCHMARK_NUMBERS}
+    counts = tally(training, *numbers).select(stacked(numbers, "feature", "value"), "frequency")
+    measured = {
+        row.feature: Scale(row.mean, math.sqrt(row.variance))
+        for row in moments(counts, ["feature"]).collect()
+    }
+    return {name: measured.get(name, Scale(None, 0.0)) for name in BENCHMARK_NUMBERS}

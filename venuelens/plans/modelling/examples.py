@@ -13,34 +13,38 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.operators.tallies import tally
+from venuelens.errors import EmptyInputError
+from venuelens.operators.tallies import tallied_count, tally
 from venuelens.sources.workspace import checkpointed, spooled
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored examples, each with its features, a `weight` and a `label`."""
+    """A stored tally of features with their mean `label`: `size` examples for so many `rows`."""
 
     frame: DataFrame
     size: int
+    rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "Examples":
-        """Condense labelled rows that agree in the given features."""
+        """Condense labelled rows that agree in the given features; fails if there are none."""
         # Rounding hides the order in which the labels were summed.
         mean = F.least(F.greatest(F.round(F.avg("label"), 9), F.min("label")), F.max("label"))
-        merged = tally(rows, *features, label=mean)
-        # A bootstrap misses an example one time in e. Cut into ln(n) pieces, n equal rows are
-        # missed at most one time in n, so a forest cannot overlook a large group.
-        pieces = F.greatest(F.ceil(F.ln("frequency")), F.lit(1)).cast("int")
-        weight = F.explode(F.array_repeat(F.col("frequency") / pieces, pieces))
-        stored = spooled(merged.select(*features, weight.alias("weight"), "label"), "examples")
-        return cls(stored, stored.count())
+        stored = spooled(tally(rows, *features, label=mean), "examples")
+        examples = cls(stored, *stored.agg(F.count("*"), tallied_count()).first())
+        if not examples.size:
+            raise EmptyInputError("No listing is left to train on.")
+        return examples
 
-    def encoded(self, preprocessing: PipelineModel, partitions: int) -> DataFrame:
+    def for_trees(self, preprocessing: PipelineModel, partitions: int) -> DataFrame:
         """`features`, `weight` and `label`, laid out by content so that a seed fixes every draw."""
         columns = self.frame.columns
         laid_out = self.frame.repartition(partitions, *columns).sortWithinPartitions(*columns)
-        vectors = preprocessing.transform(laid_out).select("features", "weight", "label")
+        # A bootstrap misses an example one time in e. Cut into ln(n) pieces, n equal rows are
+        # missed at most one time in n, so a forest cannot overlook a large group.
+        pieces = F.greatest(F.ceil(F.ln("frequency")), F.lit(1)).cast("int")
+        weight = F.explode(F.array_repeat(F.col("frequency") / pieces, pieces)).alias("weight")
+        vectors = preprocessing.transform(laid_out).select("features", weight, "label")
         # Slot names and lineage would otherwise be shipped with each of thousands of small tasks.
         return checkpointed(vectors.withMetadata("features", {}))

@@ -1,6 +1,6 @@
 """The rows, features and label that the vote models learn from.
 
-Votes are heavy-tailed, so the `label` is ln(1 + votes). Listings without a valid count are left out.
+Votes are heavy-tailed, so the `label` is ln(1 + votes). Listings with no valid count drop out.
 """
 
 from fractions import Fraction

@@ -1,12 +1,14 @@
 """Jobs that compare vote models, train the deployed one, and score planned outlets with it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelens.concurrency import run_concurrently
 from venuelens.plans.market import reports as market
 from venuelens.plans.modelling import diagnostics, frames, scoring
-from venuelens.plans.modelling.benchmark import Candidates, Experiment, compare
+from venuelens.plans.modelling.benchmark import Candidates, Experiment, Trial, best_of, leaderboard
 from venuelens.plans.modelling.encoding import mean_label_encoding
 from venuelens.plans.modelling.examples import Examples
 from venuelens.plans.modelling.model import VotesModel
@@ -29,30 +31,14 @@ def run_benchmark(
 ) -> dict[str, DataFrame]:
     """Publish the best of three models, with the comparison, its errors and market statistics."""
     listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS)
-    frame = frames.benchmark_frame(listings)
-    experiment = Experiment.on(frame)
-    models = candidates.fit(experiment)
-    comparison = compare(models, experiment)
-    log.info("%s predicts the held-out votes best", comparison.winner)
-
-    best = models[comparison.winner]
-    residuals = diagnostics.residuals(comparison.predictions, comparison.winner)
-    outputs = {
-        "retention": lambda: strict.retention(listings),
-        "summary_statistics": lambda: market.describe(listings),
-        "booking_test": lambda: market.booking_rating_test(listings),
-        "cost_histogram": lambda: market.cost_histogram(listings),
-        "top_vote_markets": lambda: market.top_vote_markets(listings),
-        "feature_correlations": lambda: diagnostics.feature_correlations(frame),
-        "cost_rating_sample": lambda: diagnostics.cost_rating_sample(frame),
-        "leaderboard": lambda: comparison.leaderboard,
-        "residuals": lambda: residuals,
-        "residual_histogram": lambda: diagnostics.smoothed_residual_histogram(residuals),
-        "feature_importances": lambda: diagnostics.feature_importances(spark, best),
-    }
+    experiment = Experiment.on(frames.benchmark_frame(listings))
     with new_version(spark, output) as folder:
-        best.save(spark, folder)
-        return write_tables(spark, folder, outputs)
+        steps = [
+            lambda: _write_best_model(spark, folder, candidates.compete(experiment)),
+            lambda: _write_statistics(spark, folder, listings),
+        ]
+        model_tables, statistics = run_concurrently(spark, steps)
+    return model_tables | statistics
 
 
 def run_forest_training(
@@ -80,3 +66,35 @@ def run_plan_scoring(
     saved = VotesModel.load(spark, model)
     features = scoring.plan_features(plans).distinct()
     return publish_tables(spark, output, {"estimates": lambda: scoring.estimates(features, saved)})
+
+
+def _write_best_model(
+    spark: SparkSession, folder: str, trials: Sequence[Trial]
+) -> dict[str, DataFrame]:
+    best = best_of(trials)
+    log.info("%s predicts the held-out votes best, with an RMSE of %.4f", best.name, best.rmse)
+    best.model.save(spark, folder)
+    residuals = diagnostics.residuals(best.predictions, best.name)
+    outputs = {
+        "leaderboard": lambda: leaderboard(spark, trials),
+        "residuals": lambda: residuals,
+        "residual_histogram": lambda: diagnostics.smoothed_residual_histogram(residuals),
+        "feature_importances": lambda: diagnostics.feature_importances(spark, best.model),
+    }
+    return write_tables(spark, folder, outputs)
+
+
+def _write_statistics(
+    spark: SparkSession, folder: str, listings: DataFrame
+) -> dict[str, DataFrame]:
+    frame = frames.benchmark_frame(listings)
+    outputs = {
+        "retention": lambda: strict.retention(listings),
+        "summary_statistics": lambda: market.describe(listings),
+        "booking_test": lambda: market.booking_rating_test(listings),
+        "cost_histogram": lambda: market.cost_histogram(listings),
+        "top_vote_markets": lambda: market.top_vote_markets(listings),
+        "feature_correlations": lambda: diagnostics.feature_correlations(frame),
+        "cost_rating_sample": lambda: diagnostics.cost_rating_sample(frame),
+    }
+    return write_tables(spark, folder, outputs)

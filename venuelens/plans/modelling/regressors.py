@@ -21,6 +21,7 @@ EXAMPLES_PER_TASK = 200_000
 HISTOGRAM_MEGABYTES_PER_TASK = 64
 SPLIT_CANDIDATES = 64
 TREES_PER_GROVE = 5
+ROUNDS_PER_CHECKPOINT = 5
 
 # The most features for which Spark solves the normal equations.
 NORMAL_SOLVER_SLOTS = 4096
@@ -38,7 +39,7 @@ class Ridge:
         is_direct = len(slots) <= NORMAL_SOLVER_SLOTS
         regression = LinearRegression(
             featuresCol="varying_features",
-            weightCol="weight",
+            weightCol="frequency",
             regParam=self.penalty * _penalty_unit(examples.frame, is_direct),
             standardization=False,
             solver="normal" if is_direct else "l-bfgs",
@@ -67,7 +68,7 @@ class Forest:
         """
         spark = examples.frame.sparkSession
         partitions = math.ceil(examples.size / EXAMPLES_PER_TASK)
-        vectors = examples.encoded(preprocessing, partitions)
+        vectors = examples.for_trees(preprocessing, partitions)
         grove_size = math.gcd(self.trees, TREES_PER_GROVE)
 
         def grow(number: int) -> PipelineModel:
@@ -76,9 +77,10 @@ class Forest:
             )
             return PipelineModel([grove.fit(vectors)])
 
+        groves = [partial(grow, number) for number in range(self.trees // grove_size)]
         room = math.ceil(spark.sparkContext.defaultParallelism / partitions)
-        groves = (partial(grow, number) for number in range(self.trees // grove_size))
-        fitted = run_concurrently(spark, groves, at_once=min(room, MAX_CONCURRENT_ACTIONS))
+        waves = math.ceil(len(groves) / min(room, MAX_CONCURRENT_ACTIONS))
+        fitted = run_concurrently(spark, groves, at_once=math.ceil(len(groves) / waves))
         return VotesModel(preprocessing, fitted)
 
 
@@ -92,7 +94,7 @@ class Boosting:
     seed: int = SEED
 
     def fit(self, examples: Examples, preprocessing: PipelineModel) -> VotesModel:
-        """Fit round by round; every tenth is checkpointed, so a lost executor repeats few."""
+        """Fit round by round; the errors are checkpointed, so a lost executor repeats few."""
         # Each tree level is one short job. Its time is least where the scan, which shrinks with
         # the number of tasks, equals their overhead, which grows with it.
         balanced = math.isqrt(examples.size // 2500)
@@ -102,9 +104,10 @@ class Boosting:
             maxIter=self.rounds,
             stepSize=self.rate / 2,
             seed=self.seed,
+            checkpointInterval=ROUNDS_PER_CHECKPOINT,
             **_tree_settings(self.depth),
         )
-        fitted = boosting.fit(examples.encoded(preprocessing, partitions))
+        fitted = boosting.fit(examples.for_trees(preprocessing, partitions))
         return VotesModel(preprocessing, [PipelineModel([fitted])])
 
 
@@ -124,7 +127,7 @@ def _penalty_unit(examples: DataFrame, is_direct: bool) -> float:
     Spark averages the errors and measures them in standard deviations of the label: the population
     figure in its direct solver, and the unbiased one in its iterative solver.
     """
-    weight, label = F.col("weight"), F.col("label")
+    weight, label = F.col("frequency").cast("double"), F.col("label")
     rows, squared_weights, labels, squared_labels = examples.agg(
         F.sum(weight), F.sum(weight * weight), F.sum(weight * label), F.sum(weight * label * label)
     ).first()

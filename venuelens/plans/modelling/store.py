@@ -22,7 +22,7 @@ def train(spark: SparkSession, data_dir: str, job: TrainingJob) -> dict[str, Dat
 
 
 def trained_output(spark: SparkSession, data_dir: str, job: TrainingJob) -> str:
-    """The output with the job's model of the folder's listings, running the job if there is none."""
+    """The output with the job's model of the folder's listings; trains one if there is none."""
     output = _output(spark, data_dir, job)
     if find_version(spark, output) is None:
         job(spark, ListingSource.in_folder(data_dir), output)

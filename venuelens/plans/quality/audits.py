@@ -9,7 +9,7 @@ from venuelens.functions import readings
 
 
 def rating_parse_audit(listings: DataFrame) -> DataFrame:
-    """One row per distinct rating text, with its count, its four readings and whether they agree."""
+    """Each distinct rating text with its count, its four readings and whether they agree."""
     rules = {
         "lenient": readings.lenient_rating(),
         "strict": readings.strict_rating(),
@@ -20,7 +20,7 @@ def rating_parse_audit(listings: DataFrame) -> DataFrame:
 
 
 def cost_parse_audit(listings: DataFrame) -> DataFrame:
-    """One row per distinct cost text, with its count, its four readings and whether they agree."""
+    """Each distinct cost text with its count, its four readings and whether they agree."""
     rules = {
         "lenient": readings.lenient_cost(),
         "strict": readings.strict_cost(),

@@ -1,8 +1,8 @@
 """The one entry point through which jobs load raw listings, from a table or from CSV exports."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,7 +16,7 @@ from venuelens.operators.ranking import magnitude_band, number_in_bands
 from venuelens.sources.exports import read_export_lines, well_formed_records
 from venuelens.sources.imported import read_accepted
 from venuelens.sources.publishing import find_version
-from venuelens.sources.schemas import LISTING_COLUMNS
+from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, LISTING_TYPES
 from venuelens.sources.tables import table_path
 from venuelens.sources.workspace import checkpointed, spooled
 
@@ -43,6 +43,12 @@ class LoadedListings:
             F.lit(self.origin).alias("source"), "row_count", F.lit(columns).alias("column_names")
         )
 
+    def tolerating_gaps(self, required: Collection[str]) -> "LoadedListings":
+        """The same listings, with nulls for each column that they lack and is not required."""
+        absent = set(LISTING_COLUMNS) - set(self.frame.columns) - set(required)
+        nulls = {name: F.lit(None).cast(LISTING_TYPES[name]) for name in sorted(absent)}
+        return replace(self, frame=self.frame.withColumns(nulls))
+
     def snapshot(self, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
         """A `row_id` in load order and the given columns, typed like the table.
 
@@ -101,12 +107,12 @@ class ListingSource:
 
 def _open_table(spark: SparkSession, table: str) -> LoadedListings:
     if "/" not in table and not table.endswith(".parquet"):
-        return LoadedListings(spark.table(table), "table", is_parquet=False)
+        return LoadedListings(_renamed(spark.table(table)), "table", is_parquet=False)
     folder = find_version(spark, table) or table
     frame = spark.read.parquet(folder)
     if "outcome" in frame.columns:
         frame = read_accepted(spark, folder)
-    return LoadedListings(frame, "table", is_parquet=True)
+    return LoadedListings(_renamed(frame), "table", is_parquet=True)
 
 
 def _open_exports(spark: SparkSession, exports: str) -> LoadedListings:
@@ -115,6 +121,10 @@ def _open_exports(spark: SparkSession, exports: str) -> LoadedListings:
     return LoadedListings(frame, "files", is_parquet=False)
 
 
+def _renamed(table: DataFrame) -> DataFrame:
+    return table.withColumnsRenamed({heading: name for name, heading in EXPORT_HEADINGS.items()})
+
+
 def _numbered_by_file(records: DataFrame) -> DataFrame:
     # A file id may use all 64 bits, so the row id is made from the file's rank instead.
     ids = records.select("file_id").distinct()

@@ -1 +1 @@
-"""Jobs that keep a table current as files arrive, and resume after a stop without loss or repeat."""
+"""Jobs that keep a table current as files arrive, and resume without loss or repeat."""
