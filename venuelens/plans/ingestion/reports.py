@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import total
 from venuelens.operators.reshaping import stacked
-from venuelens.plans.ingestion.rules import LENGTH_RULES
+from venuelens.plans.ingestion.rules import RULES
 from venuelens.sources.exports import is_record
 from venuelens.sources.imported import ACCEPTED, REJECTED
 from venuelens.sources.listings import LoadedListings
 from venuelens.sources.schemas import LISTING_COLUMNS
 
-RULES = ("extra_fields", *LENGTH_RULES, "votes_type")
-
 
 def file_profile(lines: DataFrame) -> DataFrame:
     """The records and headings of each export, from its export lines."""
@@ -41,10 +39,11 @@ def rule_violations(checked: DataFrame) -> DataFrame:
 
 def load_totals(checked: DataFrame) -> DataFrame:
     """Rows loaded and rejected, and the votes loaded, for each export of an import."""
+    is_loaded = F.col("outcome") == ACCEPTED
     return checked.groupBy("file_id").agg(
-        F.count_if(F.col("outcome") == ACCEPTED).alias("loaded_rows"),
+        F.count_if(is_loaded).alias("loaded_rows"),
         F.count_if(F.col("outcome") == REJECTED).alias("rejected_rows"),
-        total("votes").alias("total_votes"),
+        total(F.when(is_loaded, F.col("votes"))).alias("total_votes"),
     )
 
 

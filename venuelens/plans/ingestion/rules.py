@@ -15,39 +15,32 @@ LENGTH_RULES = {
     "rate_length": ("rate", 20),
     "cost_length": ("approx_cost_for_two", 50),
 }
+RULES = ("extra_fields", *LENGTH_RULES, "votes_type")
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Turn export lines into the rows of an import (see `sources.imported`). Works on streams too.
 
-    Accepted records carry the typed listing columns; rejected ones their text and their reasons.
+    Every record gets the typed listing columns. A rejected one also keeps its text as it stood.
     """
     outcome = (
         F.when(~is_record(), RECEIVED)
         .when(F.array_size("reasons") > 0, REJECTED)
         .otherwise(ACCEPTED)
     )
-    checked = (
+    record = F.when(F.col("outcome") == REJECTED, F.col("record")).alias("record")
+    return (
         with_listing_fields(lines)
+        .withColumn("typed_votes", integer("votes"))
         .withColumn("reasons", _broken_rules())
-        .withColumns({"outcome": outcome, "votes": integer("votes")})
-    )
-
-    def only_for(wanted: str, name: str) -> Column:
-        return F.when(F.col("outcome") == wanted, F.col(name)).alias(name)
-
-    return checked.select(
-        "file_id",
-        "record_no",
-        *(only_for(ACCEPTED, name) for name in LISTING_COLUMNS),
-        *(only_for(REJECTED, name) for name in ("reasons", "record")),
-        "outcome",
+        .withColumns({"outcome": outcome, "votes": F.col("typed_votes")})
+        .select("file_id", "record_no", *LISTING_COLUMNS, "reasons", record, "outcome")
     )
 
 
 def _broken_rules() -> Column:
     rules = {rule: F.length(column) > limit for rule, (column, limit) in LENGTH_RULES.items()}
-    rules["votes_type"] = F.col("votes").isNotNull() & integer("votes").isNull()
+    rules["votes_type"] = F.col("votes").isNotNull() & F.col("typed_votes").isNull()
     broken = F.array(*(F.when(breaks, rule).otherwise("") for rule, breaks in rules.items()))
     # With a field too many, there is no telling which value belongs to which column.
     return F.when(F.col("has_extra_fields"), F.lit(["extra_fields"])).otherwise(

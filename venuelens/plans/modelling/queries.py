@@ -1,7 +1,7 @@
 """Features, training and scoring of the vote models, run on the tables of a data folder.
 
 `votes_model_benchmark` and `train_votes_forest` always train, and save their model in the
-application's shared folder. The queries that use one of those models load it from there, and run
+application's scratch folder. The queries that use one of those models load it from there, and run
 the training first if the application has none for the listings as they are now.
 """
 

@@ -1,6 +1,6 @@
 """Where the models of a data folder are kept when the caller names no output.
 
-There is one output per training job and state of the listings, inside the application's own shared
+There is one output per training job and state of the listings, inside the application's own scratch
 folder. A model is thus never used for other listings than it was trained on.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import find_version
 from venuelens.sources.tables import fingerprint
-from venuelens.sources.workspace import shared_folder
+from venuelens.sources.workspace import scratch_root
 
 TrainingJob = Callable[[SparkSession, ListingSource, str], dict[str, DataFrame]]
 
@@ -31,4 +31,4 @@ def trained_output(spark: SparkSession, data_dir: str, job: TrainingJob) -> str:
 
 def _output(spark: SparkSession, data_dir: str, job: TrainingJob) -> str:
     state = fingerprint(spark, data_dir, "listings", "listing_files")
-    return f"{shared_folder(spark)}/{job.__name__}-{state}"
+    return f"{scratch_root(spark)}/{job.__name__}-{state}"

@@ -12,7 +12,7 @@ export in a table, even an empty one, also has a line 0 that stands for the file
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import ColumnOrName, without
+from venuelens.functions.text import without
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import number_rows, with_running_total
 from venuelens.operators.reshaping import evaluated_once, shared
@@ -87,16 +87,14 @@ def with_listing_fields(lines: DataFrame) -> DataFrame:
 
     A column is null if the file lacks it, the record ends before it, or it holds a null token.
     """
-    split = evaluated_once(lines, fields=_fields(F.when(is_record(), F.col("record"))))
-    picked = split.withColumns(
-        {name: F.get("fields", F.col("positions")[name]) for name in LISTING_COLUMNS}
-    )
-    null_tokens = [F.lit(token) for token in NULL_TOKENS]
-    values = {
-        name: F.when(~F.col(name).isin(null_tokens), _unescaped(name)) for name in LISTING_COLUMNS
-    }
+    fields = F.transform(_fields(F.when(is_record(), F.col("record"))), _value)
+    values = {name: F.get("fields", F.col(f"positions.{name}")) for name in LISTING_COLUMNS}
     surplus = F.array_size("fields") > F.array_size("headings")
-    return picked.withColumns({**values, "has_extra_fields": surplus}).drop("fields", "positions")
+    return (
+        evaluated_once(lines, fields=fields)
+        .withColumns({**values, "has_extra_fields": surplus})
+        .drop("fields", "positions")
+    )
 
 
 def is_record() -> Column:
@@ -133,7 +131,11 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
 
 
-def _unescaped(field: ColumnOrName) -> Column:
+def _value(field: Column) -> Column:
+    return F.when(~field.isin(*NULL_TOKENS), _unescaped(field))
+
+
+def _unescaped(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 

@@ -24,15 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that this process makes for its intermediate tables."""
+    return f"{shared_folder(spark)}/{OWN_SCRATCH}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{OWN_SCRATCH}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path for an intermediate table that nothing has used yet."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Delete the scratch folders that this process made. Frames that read them stop working."""
+    """Delete the intermediate tables that this process made. Frames that read them stop working."""
     if spark.sparkContext.getCheckpointDir() is not None:
-        filesystem.remove_folder(spark, f"{shared_folder(spark)}/{OWN_SCRATCH}")
+        filesystem.remove_folder(spark, scratch_root(spark))
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
