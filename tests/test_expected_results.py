@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB gets from that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -8,6 +9,9 @@ from tests.comparing import assert_matches_sql
 from venuelens.catalogue import all_queries
 from venuelens.errors import EmptyInputError
 
+QUERIES = all_queries()
+DATA = ["typical_dir", "odd_dir", "unreadable_dir", "empty_dir"]
+
 # Jobs that must stop rather than publish, and the data on which they do.
 REFUSALS = {
     "publish_clean_listings": {"empty_dir"},
@@ -15,19 +19,30 @@ REFUSALS = {
 }
 
 
-def stated_queries():
-    for name, query in all_queries().items():
-        statements = import_module(query.__module__.replace(".queries", ".duckdb_sql"))
-        if hasattr(statements, name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def statement(name: str) -> str | None:
+    statements = import_module(QUERIES[name].__module__.replace(".queries", ".duckdb_sql"))
+    return getattr(statements, name.upper(), None)
+
+
+@pytest.fixture(scope="module", params=list(filter(statement, QUERIES)))
+def name(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, name) -> dict[str, Future]:
+    """One query's comparison on each kind of data, all run side by side to save time."""
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {data: pool.submit(compare, request.getfixturevalue(data)) for data in DATA}
 
 
-@pytest.mark.parametrize("data", ["typical_dir", "odd_dir", "unreadable_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, request, query, sql, data):
-    data_dir = request.getfixturevalue(data)
-    if data in REFUSALS.get(query.__name__, ()):
-        with pytest.raises(EmptyInputError):
-            query(spark, data_dir)
+@pytest.mark.parametrize("data", DATA)
+def test_query_matches_sql(name, comparisons, data):
+    if data in REFUSALS.get(name, ()):
+        assert isinstance(comparisons[data].exception(), EmptyInputError)
     else:
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        comparisons[data].result()

@@ -5,6 +5,7 @@ machines that computed it.
 """
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,16 @@ from venuelens.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OWN_SCRATCH = f"scratch-{uuid.uuid4().hex[:12]}"
 
+_first_use = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage; `checkpoint()` writes there too."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    with _first_use:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            context.setCheckpointDir(configured or _local_folder(spark))
     return context.getCheckpointDir()
 
 
