@@ -13,7 +13,7 @@ from venuelens.streaming.jobs import totals_table
 @pytest.fixture
 def run(spark, capsys):
     def run_command(*words) -> str:
-        arguments = cli.parser().parse_args(list(map(str, words)))
+        arguments = cli.parse(list(map(str, words)))
         arguments.run(spark, arguments)
         return capsys.readouterr().out
 
@@ -25,7 +25,12 @@ def test_a_command_supplies_every_argument_of_its_job(command):
     job, inputs = (cli.JOBS | cli.STREAMS)[command]
     bound = inspect.signature(job).bind("a session", *inputs, "a folder")
     assert bound.arguments["output"] == "a folder"
-    assert command in cli.parser().format_help()
+
+
+def test_a_job_on_listings_is_refused_without_a_source(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["report-pack", "--output", "anywhere"])
+    assert "needs --table, --exports or both" in capsys.readouterr().err
 
 
 def test_an_import_can_be_queried_with_sql(run, tmp_path):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens import catalogue
@@ -95,23 +96,31 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, and return the exit status."""
-    arguments = parser().parse_args(argv)
+    arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"venuelens {arguments.command}")
     with builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate() as spark:
         try:
             arguments.run(spark, arguments)
-        except JobError as error:
-            log.error("%s", error)
+        except (JobError, AnalysisException) as error:
+            log.error("%s", str(error).strip().splitlines()[0])
             return 1
         finally:
             discard_scratch(spark)
     return 0
 
 
-def parser() -> ArgumentParser:
-    """All commands. The parsed arguments have a `run(spark, arguments)` that carries theirs out."""
+def parse(argv: Sequence[str] | None) -> Namespace:
+    """The arguments of a command, with a `run(spark, arguments)` that carries it out."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if all(getattr(arguments, option, "") is None for option in LISTINGS.options):
+        parser.error(f"{arguments.command} needs --table, --exports or both")
+    return arguments
+
+
+def _parser() -> ArgumentParser:
     root = ArgumentParser(prog="venuelens", description=__doc__)
     root.add_argument("--web-ui", action="store_true", help="serve Spark's web page while running")
     commands = root.add_subparsers(dest="command", metavar="COMMAND", required=True)

@@ -62,7 +62,7 @@ def run_forest_training(
 def run_plan_scoring(
     spark: SparkSession, plans: DataFrame, model: str, output: str
 ) -> dict[str, DataFrame]:
-    """Publish one estimate per plan, from the model that was last published at `model`."""
+    """Publish the votes that a saved model expects for each planned outlet."""
     saved = VotesModel.load(spark, model)
     features = scoring.plan_features(plans).distinct()
     return publish_tables(spark, output, {"estimates": lambda: scoring.estimates(features, saved)})

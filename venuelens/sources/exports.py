@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cannot tell a surplus empty field from
 none, and rewrites line breaks inside quotes. Exports differ in their columns and must load
-unchanged, so they are cut with regular expressions instead, still inside the JVM.
+unchanged, so they are cut with regular expressions instead, still inside the JVM. Quotes must be
+used as RFC 4180 prescribes: around a whole field, and doubled within it.
 
 A table of landed exports and a folder of CSV files give the same *export lines*: `file_id`,
 `file_name`, the file's `headings`, and each `record` as text with its `record_no` from 1. Every
@@ -12,14 +13,14 @@ export in a table, even an empty one, also has a line 0 that stands for the file
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import without
 from venuelens.operators.joins import broadcast_if_small
-from venuelens.operators.ranking import number_rows, with_running_total
+from venuelens.operators.ranking import number_rows
 from venuelens.operators.reshaping import evaluated_once, shared
 from venuelens.sources import filesystem
+from venuelens.sources.large_files import stitched_records
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS
 from venuelens.sources.tables import BATCH_BYTES, read_parquet, stream_parquet
-from venuelens.sources.workspace import spooled
+from venuelens.sources.workspace import checkpointed
 
 # Repeated groups are possessive, so matching takes linear time and no stack, however long a field.
 RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]+|\r(?!\n))++'
@@ -53,7 +54,7 @@ def read_export_lines(
     lines = export_lines(small.select(file_path, _whole_text()).join(files, "file_path"))
     if listing.where(is_large).select(file_path).isEmpty():
         return lines
-    large = _stitched_lines(spark.read.text(path, lineSep="\n").where(is_large))
+    large = _large_file_lines(spark.read.text(path, lineSep="\n").where(is_large))
     return lines.unionByName(large.join(files, "file_path").select(*lines.columns))
 
 
@@ -149,30 +150,8 @@ def _with_headings(files: DataFrame, header: Column) -> DataFrame:
     return files.withColumn("headings", headings).withColumn("positions", F.struct(*positions))
 
 
-def _stitched_lines(text: DataFrame) -> DataFrame:
-    """Join the physical lines of large files into records, with many tasks per file.
-
-    A line starts a record exactly if an even number of quotes precedes it in its file.
-    """
-    file, split = ["file_path"], F.col("file_block_start")
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line_no"),
-        "value",
-    )
-    quotes = F.octet_length("value") - F.octet_length(without("value", '"'))
-    marked = (
-        with_running_total(lines, file, split, ["line_no"], quotes)
-        .select(*lines.columns, (1 - (F.col("running") - quotes) % 2).alias("starts"))
-        .where((F.col("starts") == 0) | ~F.col("value").isin("", "\r"))
-    )
-    pieces = F.sort_array(F.collect_list(F.struct(split, "line_no", "value")))["value"]
-    records = spooled(
-        with_running_total(marked, file, split, ["line_no"], "starts")
-        .groupBy(*file, (F.col("running") - 1).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(pieces, "\n"), r"\r\z", "").alias("record")),
-        "export-records",
-    )
+def _large_file_lines(text: DataFrame) -> DataFrame:
+    records = stitched_records(text)
     headers = _with_headings(records.where(~is_record()), F.col("record"))
-    return records.join(broadcast_if_small(headers.select(*file, "headings", "positions")), file)
+    layouts = checkpointed(headers.select("file_path", "headings", "positions"))
+    return records.join(broadcast_if_small(layouts), "file_path")

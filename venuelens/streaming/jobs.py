@@ -28,9 +28,10 @@ TOTALS_SCHEMA = (
 def start_import(
     spark: SparkSession, lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of `stream_export_lines` to the listings table or to its quarantine.
+    """Append the records of arriving exports to the listings table or to its quarantine.
 
-    Both are partitions of one file sink (see `sources.imported`), so they are committed together.
+    `lines` come from `stream_export_lines`. Table and quarantine are partitions of one file sink
+    (see `sources.imported`), so they are committed together.
     """
     writer = checked_lines(lines).writeStream.format("parquet")
     writer = writer.partitionBy("outcome").option("path", table_folder(output))
@@ -40,7 +41,7 @@ def start_import(
 def start_deduplication(
     spark: SparkSession, listings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each listing to `distinct_table` unless one with the same description came before."""
+    """Append each listing to a table unless one with the same description came before."""
     new_rows = first_occurrences(listings.select(*DESCRIPTIVE_COLUMNS))
     writer = new_rows.writeStream.outputMode("update").foreachBatch(distinct_table(output).append)
     return start(spark, writer, output, interval)
@@ -49,7 +50,7 @@ def start_deduplication(
 def start_locality_totals(
     spark: SparkSession, listings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the outlets, votes and mean rating of every locality current in `totals_table`."""
+    """Keep the outlets, votes and mean rating of every locality current in a summary table."""
     totals = (
         listings.where(F.col("location").isNotNull())
         .withColumn("rating", lenient_rating())
@@ -68,7 +69,7 @@ def start_locality_totals(
 def start_plan_scoring(
     spark: SparkSession, plans: DataFrame, model: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one estimate per submitted plan to `estimates_table`, loading the model only once."""
+    """Append one estimate per submitted plan to a table, loading the model only once."""
     saved = VotesModel.load(spark, model)
     estimates = scoring.estimates(first_occurrences(scoring.plan_features(plans)), saved)
     writer = estimates.writeStream.outputMode("update").foreachBatch(estimates_table(output).append)
