@@ -15,7 +15,7 @@ from venuelens.errors import EmptyInputError, MissingInputError, OversizedModelE
 from venuelens.plans.modelling import diagnostics, frames, jobs, queries, regressors, store
 from venuelens.plans.modelling.benchmark import Candidates, Experiment
 from venuelens.plans.modelling.duckdb_sql import BENCHMARK_MODEL_FRAME, TRAINING_FEATURE_TABLE
-from venuelens.plans.modelling.encoding import learn_categories
+from venuelens.plans.modelling.encoding import learn_categories, readable_encoding, slot_names
 from venuelens.plans.modelling.examples import Examples
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
@@ -86,6 +86,18 @@ def test_ridge_copes_with_constants(spark, tmp_path, changes):
     assert_exact_ridge(spark, str(tmp_path), 1e-7)
 
 
+def test_the_readable_encoding_shows_what_the_models_are_given(spark, odd_dir):
+    experiment = Experiment.on(frames.benchmark_frame(read_listings(spark, odd_dir)))
+    rows = experiment.holdout.replace("Harbour", "Nowhere", "location")
+    pipeline = experiment.encoding.pipeline()
+    vectors = dict(pipeline.transform(rows).select("row_id", "features").collect())
+    names = slot_names(pipeline)
+    for row in readable_encoding(rows, experiment.training).collect():
+        shown = {name: row[f"z_{name}"] for name in frames.BENCHMARK_NUMBERS}
+        given = {name: value for name, value in zip(names, vectors[row.row_id].toArray()) if value}
+        assert given == pytest.approx(shown | dict.fromkeys(row.indicators, 1.0))
+
+
 def test_examples_keep_the_weight_and_label_sum_of_their_rows(spark):
     number = F.col("id")
     rows = spark.range(30_000).select(F.least(number, F.lit(9)).alias("x"), F.sqrt(number))

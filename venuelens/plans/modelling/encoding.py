@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.errors import OversizedModelError
+from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.reshaping import stacked
 from venuelens.operators.statistics import moments
 from venuelens.operators.tallies import tally
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES, NUMBERS
+from venuelens.sources.workspace import checkpointed
 
 # The categories are part of the model, which every executor has to hold.
 MAX_CATEGORIES = 100_000
@@ -33,6 +35,8 @@ MAX_CATEGORIES = 100_000
 # A category's mean label is pulled towards the overall mean with the weight of this many examples.
 CATEGORY_SMOOTHING = 10.0
 
+INDICATORS_SQL = "array(" + ", ".join(f"'{name}_' || {name}" for name in CATEGORIES) + ")"
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -69,19 +73,10 @@ class IndicatorEncoding:
         varies += [len(values) > 1 for values in self.categories.values() for _ in values]
         return [slot for slot, differs in enumerate(varies) if differs]
 
-    def readable(self, rows: DataFrame) -> DataFrame:
-        """Add the encoding in a form to look at: `z_<number>` columns and the set `indicators`."""
-        indicators = (
-            F.when(F.col(name).isin(*values), F.expr(_indicator_sql(name))).otherwise("")
-            for name, values in self.categories.items()
-        )
-        standardised = rows.selectExpr("*", *self._standardised_sql())
-        return standardised.withColumn("indicators", F.array_remove(F.array(*indicators), ""))
-
     def pipeline(self) -> PipelineModel:
         """The encoding as stages that can be saved with a model."""
-        own = f"array({', '.join(map(_indicator_sql, self.categories))}) AS indicators"
-        statement = f"SELECT *, {', '.join(self._standardised_sql())}, {own} FROM __THIS__"
+        numbers = ", ".join(_standardised_sql(self.scales))
+        statement = f"SELECT *, {numbers}, {INDICATORS_SQL} AS indicators FROM __THIS__"
         known = [f"{name}_{value}" for name, values in self.categories.items() for value in values]
         parts = [*(f"z_{name}" for name in self.scales), "indicator_slots"]
         return PipelineModel(
@@ -92,9 +87,6 @@ class IndicatorEncoding:
             ]
         )
 
-    def _standardised_sql(self) -> list[str]:
-        return [f"{scale.applied_to(name)} AS z_{name}" for name, scale in self.scales.items()]
-
 
 def slot_names(indicator_pipeline: PipelineModel) -> list[str]:
     """The feature in each slot of the vector that `IndicatorEncoding.pipeline` assembles."""
@@ -102,6 +94,23 @@ def slot_names(indicator_pipeline: PipelineModel) -> list[str]:
     return [*BENCHMARK_NUMBERS, *vectoriser.vocabulary]
 
 
+def readable_encoding(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the indicator encoding in plain columns: `z_<number>`, and the set `indicators`.
+
+    No vector is built, so the categories are never collected and may be any number.
+    """
+    names = training.select(F.explode(F.expr(INDICATORS_SQL))).distinct()
+    passes = [lambda: _learn_scales(training), lambda: broadcast_if_small(checkpointed(names))]
+    scales, known = run_concurrently(rows.sparkSession, passes)
+    matched, matches = rows, [f"_known_{name}" for name in CATEGORIES]
+    for name, match in zip(CATEGORIES, matches):
+        is_own = F.col(match) == F.concat(F.lit(f"{name}_"), name)
+        matched = matched.join(known.toDF(match), is_own, "left")
+    indicators = F.array_remove(F.array(*(F.coalesce(name, F.lit("")) for name in matches)), "")
+    numbers = map(F.expr, _standardised_sql(scales))
+    return matched.select(*rows.columns, *numbers, indicators.alias("indicators"))
+
+
 def mean_label_encoding(examples: DataFrame) -> PipelineModel:
     """The numbers as they are, then each category as its smoothed mean label.
 
@@ -134,8 +143,8 @@ def learn_categories(training: DataFrame, limit: int = MAX_CATEGORIES) -> dict[s
     return {name: sorted(row.value for row in found if row.feature == name) for name in CATEGORIES}
 
 
-def _indicator_sql(name: str) -> str:
-    return f"concat('{name}_', {name})"
+def _standardised_sql(scales: Mapping[str, Scale]) -> list[str]:
+    return [f"{scale.applied_to(name)} AS z_{name}" for name, scale in scales.items()]
 
 
 def _learn_scales(training: DataFrame) -> dict[str, Scale]:

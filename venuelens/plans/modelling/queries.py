@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.plans.modelling import diagnostics, frames, jobs, store
 from venuelens.plans.modelling.benchmark import Experiment
-from venuelens.plans.modelling.encoding import IndicatorEncoding
+from venuelens.plans.modelling.encoding import readable_encoding
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Ridge
 from venuelens.sources.publishing import read_published
@@ -45,7 +45,7 @@ def seeded_train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_model_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model row as the candidates see it: standardised numbers and category indicators."""
     frame = _frame(spark, sf_dir)
-    encoded = IndicatorEncoding.learn(frame.where(~frames.is_holdout())).readable(frame)
+    encoded = readable_encoding(frame, training=frame.where(~frames.is_holdout()))
     numbers = (f"z_{name}" for name in frames.BENCHMARK_NUMBERS)
     return encoded.select("row_id", frames.is_holdout().alias("is_holdout"), *numbers, "indicators")
 
