@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import (
     magnitude_band,
-    number_in_bands,
+    number_rows,
     top_k_per_group,
     with_running_total,
 )
+from venuelens.operators.tallies import tally
 from venuelens.plans.dashboard.views import DISPLAY_NAMES, PER_FILTER
 from venuelens.sources import filesystem
 from venuelens.sources.workspace import checkpointed
 
 PAGE_SIZE = 15
-TIE_BANDS = 4096
 
 # The headings of a download, each with the clean column under it and that column's type.
 DOWNLOAD_COLUMNS = {
@@ -52,22 +52,17 @@ def explorer_page(kept: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     page_end = F.col("page_no").cast("bigint") * page_size
     page_start = page_end - page_size
 
-    row_id = F.col("row_id").cast("double")
-    ties = rows.groupBy(*tie).agg(
-        F.count("*").alias("size"), F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id")
-    )
-    order = [F.desc("rating"), F.desc("votes")]
+    ties, order = tally(rows, *tie), [F.desc("rating"), F.desc("votes")]
     on_page = (
-        with_running_total(ties, PER_FILTER, -magnitude_band("rating"), order, "size")
-        .withColumn("rows_before", F.col("running") - F.col("size"))
+        with_running_total(ties, PER_FILTER, -magnitude_band("rating"), order, "frequency")
+        .withColumn("rows_before", F.col("running") - F.col("frequency"))
         .where((F.col("running") > page_start) & (F.col("rows_before") < page_end))
-        .select(*tie, "rows_before", "first_id", "last_id")
+        .select(*tie, "rows_before")
     )
 
     tied_rows = checkpointed(rows.join(broadcast_if_small(checkpointed(on_page)), tie))
-    band = F.coalesce(F.width_bucket(row_id, "first_id", "last_id", TIE_BANDS), F.lit(0))
     return (
-        number_in_bands(tied_rows, tie, band, ["row_id"])
+        number_rows(tied_rows, tie, ["row_id"])
         .withColumn("position", F.col("rows_before") + F.col("position"))
         .where((F.col("position") > page_start) & (F.col("position") <= page_end))
         .select("filter_id", "position", *columns)

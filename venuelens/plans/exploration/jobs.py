@@ -5,18 +5,18 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelens.plans.exploration import reports
-from venuelens.plans.exploration.cleaning import categorised, imputed_listings
-from venuelens.sources.listings import ListingSource, LoadedListings
+from venuelens.plans.exploration.cleaning import imputed_listings
+from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import publish_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
 from venuelens.sources.workspace import spooled
 
 log = logging.getLogger(__name__)
 
-Report = Callable[[DataFrame], DataFrame]
+# One-row tables that are logged as well as stored.
+AUDITS = ("raw_shape", "hygiene_summary", "cleaned_rows")
 
 
 def run_delivery_analysis(
@@ -24,77 +24,60 @@ def run_delivery_analysis(
 ) -> dict[str, DataFrame]:
     """Audit and clean the listings, then compare outlets with and without online ordering."""
     loaded = source.load(spark)
-    return _publish(
-        loaded,
-        output,
-        {
-            "raw_shape": lambda _: loaded.shape(),
-            "hygiene_summary": reports.hygiene_summary,
-            "delivery_kpis": reports.delivery_kpis,
-            "top_supply_localities": reports.top_supply_localities,
-            "rating_density": reports.rating_density_by_delivery,
-            "cost_spread": reports.cost_spread_by_delivery,
-            "rating_votes_sample": reports.rating_votes_sample,
-        },
-        logged=("raw_shape", "hygiene_summary"),
-    )
+    listings = loaded.snapshot(DESCRIPTIVE_COLUMNS)
+    wanted = {
+        "raw_shape": lambda _: loaded.shape(listings),
+        "hygiene_summary": reports.hygiene_summary,
+        "delivery_kpis": reports.delivery_kpis,
+        "top_supply_localities": reports.top_supply_localities,
+        "rating_density": reports.rating_density_by_delivery,
+        "cost_spread": reports.cost_spread_by_delivery,
+        "rating_votes_sample": reports.rating_votes_sample,
+    }
+    return _publish(listings, output, wanted)
 
 
 def run_price_segmentation(
     spark: SparkSession, source: ListingSource, output: str
 ) -> dict[str, DataFrame]:
     """Put the cleaned listings into price and rating tiers and report how the tiers perform."""
-    return _publish(
-        source.load(spark),
-        output,
-        {
-            "cleaned_rows": _cleaned_rows,
-            "segment_features": reports.segment_features,
-            "price_tier_matrix": reports.price_tier_matrix,
-            "service_tier_rating_pivot": reports.service_tier_rating_pivot,
-            "feature_correlations": reports.feature_correlations,
-            "tier_delivery_counts": reports.tier_delivery_counts,
-            "rating_spread": partial(reports.rating_spread_by_segment, dimensions=["service_type"]),
-            "top_locality_economics": reports.top_locality_economics,
-        },
-        logged=("cleaned_rows",),
-    )
+    wanted = {
+        "cleaned_rows": reports.cleaned_rows,
+        "segment_features": reports.segment_features,
+        "price_tier_matrix": reports.price_tier_matrix,
+        "service_tier_rating_pivot": reports.service_tier_rating_pivot,
+        "feature_correlations": reports.feature_correlations,
+        "tier_delivery_counts": reports.tier_delivery_counts,
+        "rating_spread": partial(reports.rating_spread_by_segment, dimensions=["service_type"]),
+        "top_locality_economics": reports.top_locality_economics,
+    }
+    return _publish(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS), output, wanted)
 
 
 def run_operating_models(
     spark: SparkSession, source: ListingSource, output: str
 ) -> dict[str, DataFrame]:
     """Size the four operating models and report on localities, formats, cuisines and brands."""
-    return _publish(
-        source.load(spark),
-        output,
-        {
-            "cleaned_rows": _cleaned_rows,
-            "operating_features": reports.operating_features,
-            "business_model_split": reports.business_model_split,
-            "top_locality_economics": reports.top_locality_economics,
-            "top_primary_formats": reports.top_primary_formats,
-            "top_cuisine_mentions": reports.top_cuisine_mentions,
-            "top_brands": reports.top_brands,
-            "rating_spread": partial(
-                reports.rating_spread_by_segment, dimensions=["menu_complexity"]
-            ),
-        },
-        logged=("cleaned_rows",),
-    )
-
-
-def _cleaned_rows(imputed: DataFrame) -> DataFrame:
-    return categorised(imputed).agg(F.count("*").alias("cleaned_rows"))
+    wanted = {
+        "cleaned_rows": reports.cleaned_rows,
+        "operating_features": reports.operating_features,
+        "business_model_split": reports.business_model_split,
+        "top_locality_economics": reports.top_locality_economics,
+        "top_primary_formats": reports.top_primary_formats,
+        "top_cuisine_mentions": reports.top_cuisine_mentions,
+        "top_brands": reports.top_brands,
+        "rating_spread": partial(reports.rating_spread_by_segment, dimensions=["menu_complexity"]),
+    }
+    return _publish(source.load(spark).snapshot(DESCRIPTIVE_COLUMNS), output, wanted)
 
 
 def _publish(
-    loaded: LoadedListings, output: str, wanted: Mapping[str, Report], logged: tuple[str, ...]
+    listings: DataFrame, output: str, wanted: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, DataFrame]:
-    imputed = spooled(imputed_listings(loaded.snapshot(DESCRIPTIVE_COLUMNS)), "analysis-table")
+    imputed = spooled(imputed_listings(listings), "analysis-table")
     outputs = {name: partial(report, imputed) for name, report in wanted.items()}
-    tables = publish_tables(imputed.sparkSession, output, outputs)
-    if log.isEnabledFor(logging.INFO):
-        for name in logged:
+    tables = publish_tables(listings.sparkSession, output, outputs)
+    for name in AUDITS:
+        if name in tables and log.isEnabledFor(logging.INFO):
             log.info("%s: %s", name, tables[name].first().asDict())
     return tables

@@ -62,6 +62,11 @@ def hygiene_summary(imputed: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_rows(distinct: DataFrame) -> DataFrame:
+    """One row with the number of listings that are complete enough to be put into segments."""
+    return categorised(distinct).agg(F.count("*").alias("cleaned_rows"))
+
+
 def segment_features(imputed: DataFrame) -> DataFrame:
     """Each listing's price tier, rating tier and cuisine count."""
     return segmented(imputed).select(

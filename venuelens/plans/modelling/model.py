@@ -16,6 +16,7 @@ from venuelens.sources.publishing import find_version
 MODEL_FOLDER = "model"
 PREPROCESSING = "preprocessing"
 REGRESSOR_PREFIX = "regressor-"
+STRONGEST_FEATURES = ("clean_rate", "clean_cost", "online_order", "location")
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,9 @@ class VotesModel:
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction to rows whose features are all present. Works on streams too."""
-        scored = self.preprocessing.transform(rows)
+        # Similar rows take similar paths through the trees, which then stay in the CPU's cache.
+        in_order = rows if rows.isStreaming else rows.sortWithinPartitions(*STRONGEST_FEATURES)
+        scored = self.preprocessing.transform(in_order)
         parts = [f"_prediction_{number}" for number in range(len(self.regressors))]
         for regressor, part in zip(self.regressors, parts):
             scored = regressor.transform(scored).withColumnRenamed("prediction", part)

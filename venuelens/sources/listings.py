@@ -36,10 +36,14 @@ class LoadedListings:
     origin: str
     is_parquet: bool
 
-    def shape(self) -> DataFrame:
-        """One row with the `source` used, its `row_count` and its listing `column_names`."""
+    def shape(self, snapshot: DataFrame | None = None) -> DataFrame:
+        """One row with the `source` used, its `row_count` and its listing `column_names`.
+
+        Pass a snapshot that has been taken already, so that exports are not parsed a second time.
+        """
+        rows = self.frame if snapshot is None else snapshot
         columns = [name for name in LISTING_COLUMNS if name in self.frame.columns]
-        return self.frame.agg(F.count("*").alias("row_count")).select(
+        return rows.agg(F.count("*").alias("row_count")).select(
             F.lit(self.origin).alias("source"), "row_count", F.lit(columns).alias("column_names")
         )
 
