@@ -96,7 +96,9 @@ def write_downloads(kept: DataFrame, filters: DataFrame, folder: str) -> None:
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The downloads in a folder, with their `filter_id` and the headings in lower case."""
     fields = ", ".join(f"{heading} {kind}" for heading, (_, kind) in DOWNLOAD_COLUMNS.items())
-    rows = spark.read.csv(folder, f"{fields}, filter_id bigint", multiLine=True, **CSV_OPTIONS)
+    # Unless told otherwise, the reader takes a NUL before a quote for an escape and drops it.
+    reader = spark.read.options(multiLine=True, charToEscapeQuoteEscaping='"', **CSV_OPTIONS)
+    rows = reader.csv(folder, f"{fields}, filter_id bigint")
     lower_case = (F.col(heading).alias(heading.lower()) for heading in DOWNLOAD_COLUMNS)
     # Clean listings have no null text, so whatever the reader takes for null was written empty.
     return rows.select("filter_id", *lower_case).fillna("")
