@@ -7,7 +7,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.plans.dashboard.cleaning import clean_listings
-from venuelens.plans.exploration.cleaning import imputed_listings, segmented
+from venuelens.plans.exploration.cleaning import categorised, distinct_listings, imputed_rows
 from venuelens.plans.quality.strict import strictly_clean
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -41,7 +41,7 @@ def register_views(listings: DataFrame) -> None:
     views = {
         "listings": listings,
         "clean_listings": clean_listings(listings),
-        "analysis_listings": segmented(imputed_listings(listings)),
+        "analysis_listings": categorised(imputed_rows(distinct_listings(listings))),
         "strict_listings": strictly_clean(listings),
     }
     for name, view in views.items():

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,32 +51,29 @@ def correlation_matrix(
     their spreads, which keeps the aggregation narrow.
     """
 
-    def spread(name: str, partner: str) -> Column:
-        value = F.col(name).cast("double")
-        if partner in with_gaps and partner != name:
-            value = F.when(F.col(partner).isNotNull(), value)
+    def spread(value: Column) -> Column:
         return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
 
-    def correlation(a: str, b: str) -> Column:
-        if a == b:
-            return F.when(spread(a, a).isNotNull(), 1.0)
-        # The built-in `corr` fails on a constant column when ANSI mode is on.
-        return F.try_divide(F.covar_pop(a, b), spread(a, b) * spread(b, a))
+    own_spreads = {name: spread(F.col(name)) for name in columns}
 
-    def pair_name(a: str, b: str) -> str:
-        return "__".join(sorted((a, b)))
+    def spread_beside(name: str, partner: str) -> Column:
+        if partner not in with_gaps:
+            return own_spreads[name]
+        return spread(F.when(F.col(partner).isNotNull(), F.col(name)))
 
-    pairs = [correlation(a, b).alias(pair_name(a, b)) for a in columns for b in columns if a <= b]
-    cells = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.col(pair_name(a, b)).alias("correlation"),
-        )
-        for a in columns
-        for b in columns
-    ]
-    return frame.agg(*pairs).select(F.inline(F.array(*cells)))
+    cells = {(name, name): F.when(own_spreads[name].isNotNull(), 1.0) for name in columns}
+    for a, b in combinations(columns, 2):
+        # The built-in `corr` fails on a constant column when ANSI mode is on.
+        spreads = spread_beside(a, b) * spread_beside(b, a)
+        cells[a, b] = cells[b, a] = F.try_divide(F.covar_pop(a, b), spreads)
+
+    names = F.lit(list(columns))
+    rows = (F.map_from_arrays(names, F.array(*(cells[a, b] for b in columns))) for a in columns)
+    return (
+        frame.agg(F.map_from_arrays(names, F.array(*rows)).alias("matrix"))
+        .select(F.explode("matrix").alias("feature_a", "row"))
+        .select("feature_a", F.explode("row").alias("feature_b", "correlation"))
+    )
 
 
 @dataclass(frozen=True)

@@ -1,55 +1,37 @@
 """The analysis table: duplicates merged, then rating and cost parsed and filled with their medians.
 
-Incomplete rows are dropped last, by `described` or `categorised`, so they still count towards the
-medians.
+Incomplete rows are only marked at first. `described` or `categorised` drops them last, so they
+still count towards the medians.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions import features
 from venuelens.functions.readings import COST, RATE, lenient_cost, lenient_rating
 from venuelens.functions.text import entry_count, first_entry, is_yes
 from venuelens.operators.joins import with_summary
-from venuelens.operators.quantiles import quantiles
+from venuelens.operators.quantiles import distributions, quantiles
 from venuelens.operators.reshaping import all_present, stacked
 from venuelens.operators.tallies import tally
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
+from venuelens.sources.workspace import checkpointed
 
 REQUIRED_COLUMNS = ("location", "rest_type", "cuisines")
 
 
 def distinct_listings(listings: DataFrame) -> DataFrame:
-    """One row per distinct description, with the first `row_id` and its number of `copies`."""
-    merged = tally(listings, *DESCRIPTIVE_COLUMNS, row_id=F.min("row_id"))
-    return merged.withColumnRenamed("frequency", "copies")
-
-
-def imputed_listings(listings: DataFrame) -> DataFrame:
-    """Distinct listings with `rating_clean`, `cost_clean` and the two medians that fill them.
+    """One row per distinct description, with the features of how the outlet operates.
 
-    The medians and the rows that they fill read the same deduplicating shuffle.
+    `row_id` is that of the first of its `copies`.
     """
-    distinct = distinct_listings(listings)
-    return with_summary(distinct, _medians(distinct), []).withColumns(
-        {
-            "rating_clean": F.coalesce(lenient_rating(), "median_rating"),
-            "cost_clean": F.coalesce(lenient_cost(), "median_cost"),
-        }
-    )
-
-
-def described(rows: DataFrame) -> DataFrame:
-    """The rows that have a locality, a format and cuisines."""
-    return rows.where(all_present(REQUIRED_COLUMNS))
-
-
-def categorised(rows: DataFrame) -> DataFrame:
-    """The described rows that also have a service type, with the features of how they operate."""
+    merged = tally(listings, *DESCRIPTIVE_COLUMNS, row_id=F.min("row_id"))
     delivers, takes_bookings = is_yes("online_order"), is_yes("book_table")
     cuisine_count = entry_count("cuisines")
-    return rows.where(all_present([*REQUIRED_COLUMNS, "listed_in_type"])).withColumns(
+    return merged.withColumnRenamed("frequency", "copies").withColumns(
         {
+            "is_described": all_present(REQUIRED_COLUMNS),
+            "has_service": F.col("listed_in_type").isNotNull(),
             "online_order_flag": delivers.cast("int"),
             "book_table_flag": takes_bookings.cast("int"),
             "business_model": features.business_model(delivers, takes_bookings),
@@ -60,21 +42,49 @@ def categorised(rows: DataFrame) -> DataFrame:
     )
 
 
-def segmented(imputed: DataFrame) -> DataFrame:
-    """The categorised rows with their price tier and rating tier."""
-    return categorised(imputed).withColumns(
+def imputed_rows(distinct: DataFrame) -> DataFrame:
+    """Add `rating_clean` and `cost_clean`, the medians that fill them, and their tiers.
+
+    The medians stay part of the plan, so they and the rows read the same deduplicating shuffle.
+    """
+    readings = _readings()
+    counts = tally(distinct, RATE, COST).select(stacked(readings, "measure", "value"), "frequency")
+    medians = quantiles(counts.dropna(), ["measure"], {"median": 0.5}).agg(
+        *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in readings)
+    )
+    return _filled(with_summary(distinct, medians, []))
+
+
+def imputed_tally(distinct: DataFrame, *columns: str, **figures: Column) -> DataFrame:
+    """The same columns on a tally by the given ones, which takes one pass instead of two."""
+    keys = ["is_described", "has_service", *columns, RATE, COST]
+    counts = checkpointed(tally(distinct, *keys, **figures))
+    medians = {
+        name: F.lit(values.quantile(0.5)).cast("double")
+        for name, values in distributions(counts, _readings()).items()
+    }
+    return _filled(counts.withColumns(medians))
+
+
+def described(rows: DataFrame) -> DataFrame:
+    """The rows that have a locality, a format and cuisines."""
+    return rows.where(F.col("is_described"))
+
+
+def categorised(rows: DataFrame) -> DataFrame:
+    """The described rows that also have a service type."""
+    return described(rows).where(F.col("has_service"))
+
+
+def _readings() -> dict[str, Column]:
+    return {"median_rating": lenient_rating(), "median_cost": lenient_cost()}
+
+
+def _filled(rows: DataFrame) -> DataFrame:
+    rating, cost = (F.coalesce(reading, median) for median, reading in _readings().items())
+    return rows.withColumns({"rating_clean": rating, "cost_clean": cost}).withColumns(
         {
             "price_tier": features.price_tier("cost_clean", features.SEGMENT_TIERS),
             "rating_tier": features.rating_tier("rating_clean"),
         }
     )
-
-
-def _medians(distinct: DataFrame) -> DataFrame:
-    readings = {"median_rating": lenient_rating(), "median_cost": lenient_cost()}
-    counts = tally(distinct, RATE, COST).select(stacked(readings, "measure", "value"), "frequency")
-    medians = quantiles(counts.dropna(), ["measure"], {"median": 0.5})
-    median = F.col("median")
-    return medians.agg(
-        *(F.max(F.when(F.col("measure") == name, median)).alias(name) for name in readings)
-    )

@@ -1,4 +1,4 @@
-"""Jobs that build the analysis table once and publish a set of reports from it."""
+"""Jobs that merge the duplicate listings once and publish a set of reports from the rest."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.plans.exploration import reports
-from venuelens.plans.exploration.cleaning import imputed_listings
+from venuelens.plans.exploration.cleaning import distinct_listings
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import publish_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
@@ -74,8 +74,8 @@ def run_operating_models(
 def _publish(
     listings: DataFrame, output: str, wanted: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, DataFrame]:
-    imputed = spooled(imputed_listings(listings), "analysis-table")
-    outputs = {name: partial(report, imputed) for name, report in wanted.items()}
+    distinct = spooled(distinct_listings(listings), "distinct-listings")
+    outputs = {name: partial(report, distinct) for name, report in wanted.items()}
     tables = publish_tables(listings.sparkSession, output, outputs)
     for name in AUDITS:
         if name in tables and log.isEnabledFor(logging.INFO):

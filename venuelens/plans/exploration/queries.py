@@ -28,17 +28,17 @@ def operating_model_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedupe_and_impute_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The analysis table: no duplicates, no missing rating or cost, and binary service flags."""
-    return reports.analysis_rows(_imputed(spark, sf_dir))
+    return reports.analysis_rows(_distinct(spark, sf_dir))
 
 
 def cleaning_hygiene_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What building the analysis table removed, filled and kept."""
-    return reports.hygiene_summary(_imputed(spark, sf_dir))
+    return reports.hygiene_summary(_distinct(spark, sf_dir))
 
 
 def listing_segment_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price tier, rating tier and cuisine count of every distinct listing."""
-    return reports.segment_features(_imputed(spark, sf_dir))
+    return reports.segment_features(_distinct(spark, sf_dir))
 
 
 def listing_operating_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,17 +53,17 @@ def top_supply_localities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_locality_economics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Competition, mean cost and delivery penetration in the ten largest localities."""
-    return reports.top_locality_economics(_imputed(spark, sf_dir))
+    return reports.top_locality_economics(_distinct(spark, sf_dir))
 
 
 def service_tier_rating_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean rating, cross-tabulated by service type and price tier."""
-    return reports.service_tier_rating_pivot(_imputed(spark, sf_dir))
+    return reports.service_tier_rating_pivot(_distinct(spark, sf_dir))
 
 
 def tier_delivery_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many outlets of each price tier take online orders."""
-    return reports.tier_delivery_counts(_imputed(spark, sf_dir))
+    return reports.tier_delivery_counts(_distinct(spark, sf_dir))
 
 
 def top_primary_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,33 +83,28 @@ def top_brands_by_outlets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def listing_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How rating, cost, votes, the two services and the cuisine count move together."""
-    return reports.feature_correlations(_imputed(spark, sf_dir))
+    return reports.feature_correlations(_distinct(spark, sf_dir))
 
 
 def rating_density_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A smooth curve of the ratings for each online ordering status."""
-    return reports.rating_density_by_delivery(_imputed(spark, sf_dir))
+    return reports.rating_density_by_delivery(_distinct(spark, sf_dir))
 
 
 def cost_spread_by_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A box plot of the cost for two for each online ordering status."""
-    return reports.cost_spread_by_delivery(_imputed(spark, sf_dir))
+    return reports.cost_spread_by_delivery(_distinct(spark, sf_dir))
 
 
 def rating_spread_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A box plot of the rating for each service type and each menu breadth."""
-    return reports.rating_spread_by_segment(_imputed(spark, sf_dir))
+    return reports.rating_spread_by_segment(_distinct(spark, sf_dir))
 
 
 def sample_rating_votes_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable sample of 2,500 listings for a scatter of votes against rating."""
-    return reports.rating_votes_sample(_imputed(spark, sf_dir))
+    return reports.rating_votes_sample(_distinct(spark, sf_dir))
 
 
 def _distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
-    # Without medians to take, incomplete rows can be dropped before the shuffle.
-    return cleaning.distinct_listings(cleaning.described(read_listings(spark, sf_dir)))
-
-
-def _imputed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cleaning.imputed_listings(read_listings(spark, sf_dir))
+    return cleaning.distinct_listings(read_listings(spark, sf_dir))

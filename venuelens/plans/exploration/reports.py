@@ -1,26 +1,27 @@
-"""Reports on the analysis table.
-
-Those that take `imputed` need `cleaning.imputed_listings`. Those that take `distinct` use neither
-rating nor cost, so `cleaning.distinct_listings` is enough. Null keys form no group.
-"""
+"""Reports on `cleaning.distinct_listings`. Rows with a null key belong to no group."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import exact_percent, half_even, half_even_mean, percent, total
 from venuelens.functions.features import SEGMENT_TIERS
-from venuelens.functions.text import is_yes, strip
+from venuelens.functions.text import strip
 from venuelens.operators.charts import box_plot, density_curve
-from venuelens.operators.joins import with_summary
 from venuelens.operators.quantiles import quantiles
 from venuelens.operators.ranking import most_frequent
-from venuelens.operators.reshaping import all_present, shared, stacked
+from venuelens.operators.reshaping import stacked
 from venuelens.operators.sampling import seeded_sample
 from venuelens.operators.statistics import correlation_matrix
 from venuelens.operators.tallies import frequencies, tallied_count, tallied_mean, tally
-from venuelens.plans.exploration.cleaning import REQUIRED_COLUMNS, categorised, described, segmented
+from venuelens.plans.exploration.cleaning import (
+    REQUIRED_COLUMNS,
+    categorised,
+    described,
+    imputed_rows,
+    imputed_tally,
+)
 
 PIVOT_COLUMNS = ("budget", "mid_range", "premium")
 SPREAD_DIMENSIONS = {"service_type": "listed_in_type", "menu_complexity": "menu_complexity"}
@@ -34,9 +35,9 @@ CORRELATED_FEATURES = (
 )
 
 
-def analysis_rows(imputed: DataFrame) -> DataFrame:
+def analysis_rows(distinct: DataFrame) -> DataFrame:
     """Each described listing with its filled rating and cost and binary service flags."""
-    return described(imputed).select(
+    return described(imputed_rows(distinct)).select(
         "row_id",
         "name",
         *REQUIRED_COLUMNS,
@@ -44,17 +45,17 @@ def analysis_rows(imputed: DataFrame) -> DataFrame:
         "votes",
         "rating_clean",
         "cost_clean",
-        is_yes("online_order").cast("int").alias("has_online_order"),
-        is_yes("book_table").cast("int").alias("has_table_booking"),
+        F.col("online_order_flag").alias("has_online_order"),
+        F.col("book_table_flag").alias("has_table_booking"),
     )
 
 
-def hygiene_summary(imputed: DataFrame) -> DataFrame:
+def hygiene_summary(distinct: DataFrame) -> DataFrame:
     """One row on what cleaning did: duplicates removed, fill values used and rows left."""
-    raw_rows, final_rows = total("copies"), F.count_if(all_present(REQUIRED_COLUMNS))
-    return imputed.agg(
+    raw_rows, final_rows = total("copies"), tallied_count(F.col("is_described"))
+    return imputed_tally(distinct, copies=F.sum("copies")).agg(
         raw_rows.alias("raw_rows"),
-        (raw_rows - F.count("*")).alias("duplicates_removed"),
+        (raw_rows - tallied_count()).alias("duplicates_removed"),
         F.max("median_rating").alias("median_rating"),
         F.max("median_cost").alias("median_cost"),
         final_rows.alias("final_rows"),
@@ -67,9 +68,9 @@ def cleaned_rows(distinct: DataFrame) -> DataFrame:
     return categorised(distinct).agg(F.count("*").alias("cleaned_rows"))
 
 
-def segment_features(imputed: DataFrame) -> DataFrame:
+def segment_features(distinct: DataFrame) -> DataFrame:
     """Each listing's price tier, rating tier and cuisine count."""
-    return segmented(imputed).select(
+    return categorised(imputed_rows(distinct)).select(
         "row_id", "rating_clean", "cost_clean", "price_tier", "rating_tier", "cuisine_count"
     )
 
@@ -81,27 +82,21 @@ def operating_features(distinct: DataFrame) -> DataFrame:
     )
 
 
-def delivery_kpis(imputed: DataFrame) -> DataFrame:
+def delivery_kpis(distinct: DataFrame) -> DataFrame:
     """Outlets, mean and median cost, mean rating and votes by online ordering status."""
-    # Summing up by cost first lets the means and the exact median share one pass over the rows.
-    by_cost = tally(
-        described(imputed).dropna(subset=["online_order"]),
-        "online_order",
-        F.col("cost_clean").alias("value"),
-        named=F.count("name"),
-        ratings=F.sum("rating_clean"),
-        votes=F.sum("votes"),
-    )
-    costs = by_cost.select("online_order", "value", "frequency").dropna()
-    medians = quantiles(costs, ["online_order"], {"median_cost": 0.5})
-    totals = by_cost.groupBy("online_order").agg(
+    keys = ["online_order"]
+    cells = described(imputed_tally(distinct, *keys, named=F.count("name"), votes=F.sum("votes")))
+    medians = quantiles(frequencies(cells, keys, "cost_clean"), keys, {"median_cost": 0.5})
+    totals = cells.groupBy(*keys).agg(
         F.sum("named").alias("restaurant_count"),
-        tallied_mean("value").alias("avg_cost"),
-        (F.sum("ratings") / tallied_count()).alias("avg_rating"),
+        tallied_mean("cost_clean").alias("avg_cost"),
+        tallied_mean("rating_clean").alias("avg_rating"),
         total("votes").alias("total_votes"),
     )
-    return totals.join(medians, "online_order", "left").select(
-        "online_order", "restaurant_count", "avg_cost", "median_cost", "avg_rating", "total_votes"
+    return (
+        totals.dropna(subset=keys)
+        .join(medians, keys, "left")
+        .select(*keys, "restaurant_count", "avg_cost", "median_cost", "avg_rating", "total_votes")
     )
 
 
@@ -110,88 +105,92 @@ def top_supply_localities(distinct: DataFrame, k: int = 10) -> DataFrame:
     return most_frequent(described(distinct), "location", "restaurant_count", k)
 
 
-def rating_density_by_delivery(imputed: DataFrame, points: int = 200) -> DataFrame:
+def rating_density_by_delivery(distinct: DataFrame, points: int = 200) -> DataFrame:
     """The smoothed rating distribution of each online ordering status, each integrating to 1."""
-    ratings = frequencies(described(imputed), ["online_order"], "rating_clean")
-    return density_curve(ratings, ["online_order"], points, "rating")
+    keys = ["online_order"]
+    ratings = frequencies(described(imputed_tally(distinct, *keys)), keys, "rating_clean")
+    return density_curve(ratings, keys, points, "rating")
 
 
-def cost_spread_by_delivery(imputed: DataFrame) -> DataFrame:
+def cost_spread_by_delivery(distinct: DataFrame) -> DataFrame:
     """Box-plot figures of the cost for two by online ordering status."""
-    costs = frequencies(described(imputed), ["online_order"], "cost_clean")
-    return box_plot(costs, ["online_order"])
+    keys = ["online_order"]
+    costs = frequencies(described(imputed_tally(distinct, *keys)), keys, "cost_clean")
+    return box_plot(costs, keys)
 
 
-def rating_votes_sample(imputed: DataFrame, size: int = 2500) -> DataFrame:
+def rating_votes_sample(distinct: DataFrame, size: int = 2500) -> DataFrame:
     """A repeatable sample of listings for a scatter of votes against rating."""
-    points = described(imputed).select(
+    points = described(imputed_rows(distinct)).select(
         "row_id", F.col("rating_clean").alias("rating"), "votes", "book_table"
     )
     return seeded_sample(points, "row_id", size)
 
 
-def price_tier_matrix(imputed: DataFrame) -> DataFrame:
+def price_tier_matrix(distinct: DataFrame) -> DataFrame:
     """Outlets, rating, cost, votes and the share that delivers, for each price tier."""
-    delivering = exact_percent(F.sum("online_order_flag"), F.count("*"))
+    sums = {"named": F.count("name"), "votes": F.sum("votes")}
     return (
-        segmented(imputed)
+        categorised(imputed_tally(distinct, "online_order_flag", **sums))
         .groupBy("price_tier")
         .agg(
-            F.count("name").alias("outlet_count"),
-            F.avg("rating_clean").alias("avg_rating"),
-            F.avg("cost_clean").alias("avg_cost"),
+            F.sum("named").alias("outlet_count"),
+            tallied_mean("rating_clean").alias("avg_rating"),
+            tallied_mean("cost_clean").alias("avg_cost"),
             total("votes").alias("total_votes"),
-            half_even(delivering, 2).alias("online_delivery_pct"),
+            _delivering_percent(digits=2).alias("online_delivery_pct"),
         )
     )
 
 
-def service_tier_rating_pivot(imputed: DataFrame) -> DataFrame:
+def service_tier_rating_pivot(distinct: DataFrame) -> DataFrame:
     """Mean rating with one row per service type and one column per price tier."""
-    cell = ["listed_in_type", "price_tier"]
-    ratings = tally(segmented(imputed), *cell, "rating_clean").groupBy(*cell)
-    means = ratings.agg(half_even_mean("rating_clean", "frequency", 2).alias("rating"))
+    means = (
+        categorised(imputed_tally(distinct, "listed_in_type"))
+        .groupBy("listed_in_type", "price_tier")
+        .agg(half_even_mean("rating_clean", "frequency", 2).alias("rating"))
+    )
     pivot = means.groupBy("listed_in_type").pivot("price_tier", list(SEGMENT_TIERS)).max("rating")
     return pivot.toDF("listed_in_type", *PIVOT_COLUMNS)
 
 
-def feature_correlations(imputed: DataFrame) -> DataFrame:
+def feature_correlations(distinct: DataFrame) -> DataFrame:
     """Correlations of rating, cost, votes, service flags and cuisine count, to two decimals."""
-    matrix = correlation_matrix(categorised(imputed), CORRELATED_FEATURES, with_gaps={"votes"})
+    rows = categorised(imputed_rows(distinct))
+    matrix = correlation_matrix(rows, CORRELATED_FEATURES, with_gaps={"votes"})
     return matrix.withColumn("correlation", half_even(F.col("correlation"), 2))
 
 
-def tier_delivery_counts(imputed: DataFrame) -> DataFrame:
+def tier_delivery_counts(distinct: DataFrame) -> DataFrame:
     """Outlets in each price tier by online ordering status."""
     return (
-        segmented(imputed)
+        categorised(imputed_tally(distinct, "online_order"))
         .dropna(subset=["online_order"])
         .groupBy("price_tier", "online_order")
-        .agg(F.count("*").alias("outlets"))
+        .agg(tallied_count().alias("outlets"))
     )
 
 
 def rating_spread_by_segment(
-    imputed: DataFrame, dimensions: Iterable[str] = tuple(SPREAD_DIMENSIONS)
+    distinct: DataFrame, dimensions: Iterable[str] = tuple(SPREAD_DIMENSIONS)
 ) -> DataFrame:
     """Box-plot figures of the rating by service type and by menu complexity."""
-    keys = ["dimension", "segment"]
-    segments = stacked({name: SPREAD_DIMENSIONS[name] for name in dimensions}, *keys)
-    ratings = categorised(imputed).select(segments, "rating_clean")
-    return box_plot(frequencies(ratings, keys, "rating_clean"), keys)
+    keys, columns = ["dimension", "segment"], {name: SPREAD_DIMENSIONS[name] for name in dimensions}
+    cells = categorised(imputed_tally(distinct, *columns.values()))
+    segments = cells.select("*", stacked(columns, *keys))
+    return box_plot(frequencies(segments, keys, "rating_clean"), keys)
 
 
-def top_locality_economics(imputed: DataFrame, k: int = 10) -> DataFrame:
+def top_locality_economics(distinct: DataFrame, k: int = 10) -> DataFrame:
     """Competition, mean cost and delivery penetration in the largest localities."""
-    delivering = exact_percent(F.sum("online_order_flag"), F.count("*"))
     return (
-        categorised(imputed)
+        categorised(imputed_tally(distinct, "location", "online_order_flag", named=F.count("name")))
         .groupBy("location")
         .agg(
-            F.count("*").alias("rows"),
-            F.count("name").alias("density"),
-            F.avg("cost_clean").alias("avg_cost"),
-            half_even(delivering, 1).alias("delivery_rate"),
+            tallied_count().alias("rows"),
+            F.sum("named").alias("density"),
+            tallied_mean("cost_clean").alias("avg_cost"),
+            _delivering_percent(digits=1).alias("delivery_rate"),
         )
         .orderBy(F.desc("rows"), "location")
         .limit(k)
@@ -199,15 +198,17 @@ def top_locality_economics(imputed: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def business_model_split(imputed: DataFrame) -> DataFrame:
+def business_model_split(distinct: DataFrame) -> DataFrame:
     """Size, market share and mean cost of the four operating models."""
-    models = shared(
-        categorised(imputed)
+    all_four = F.sum(tallied_count()).over(Window.partitionBy())
+    return (
+        categorised(imputed_tally(distinct, "business_model"))
         .groupBy("business_model")
-        .agg(F.count("*").alias("outlets"), F.avg("cost_clean").alias("avg_cost"))
-    )
-    return with_summary(models, models.agg(F.sum("outlets").alias("market")), []).select(
-        "business_model", "outlets", percent("outlets", "market").alias("share_pct"), "avg_cost"
+        .agg(
+            tallied_count().alias("outlets"),
+            percent(tallied_count(), all_four).alias("share_pct"),
+            tallied_mean("cost_clean").alias("avg_cost"),
+        )
     )
 
 
@@ -227,3 +228,8 @@ def top_brands(distinct: DataFrame, k: int = 8) -> DataFrame:
     """The names with the most listings."""
     brands = categorised(distinct).select(F.col("name").alias("brand"))
     return most_frequent(brands, "brand", "outlets", k)
+
+
+def _delivering_percent(digits: int) -> Column:
+    delivering = tallied_count(F.col("online_order_flag") == 1)
+    return half_even(exact_percent(delivering, tallied_count()), digits)
