@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from tests import tables
 from tests.comparing import assert_same_rows, connect
 from venuelens.errors import EmptyInputError, MissingInputError, OversizedModelError
-from venuelens.plans.modelling import diagnostics, frames, jobs, queries, regressors, store
+from venuelens.plans.modelling import (
+    diagnostics,
+    encoding,
+    frames,
+    jobs,
+    queries,
+    regressors,
+    store,
+)
 from venuelens.plans.modelling.benchmark import Candidates, Experiment
 from venuelens.plans.modelling.duckdb_sql import BENCHMARK_MODEL_FRAME, TRAINING_FEATURE_TABLE
-from venuelens.plans.modelling.encoding import learn_categories, readable_encoding, slot_names
 from venuelens.plans.modelling.examples import Examples
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
@@ -91,8 +98,8 @@ def test_the_readable_encoding_shows_what_the_models_are_given(spark, odd_dir):
     rows = experiment.holdout.replace("Harbour", "Nowhere", "location")
     pipeline = experiment.encoding.pipeline()
     vectors = dict(pipeline.transform(rows).select("row_id", "features").collect())
-    names = slot_names(pipeline)
-    for row in readable_encoding(rows, experiment.training).collect():
+    names = encoding.slot_names(pipeline)
+    for row in encoding.readable_encoding(rows, experiment.training).collect():
         shown = {name: row[f"z_{name}"] for name in frames.BENCHMARK_NUMBERS}
         given = {name: value for name, value in zip(names, vectors[row.row_id].toArray()) if value}
         assert given == pytest.approx(shown | dict.fromkeys(row.indicators, 1.0))
@@ -204,8 +211,33 @@ def test_the_benchmark_needs_rows_on_both_sides(spark, tmp_path, row_ids):
 
 
 def test_too_many_categories_are_refused_rather_than_collected(spark, odd_dir):
+    frame = frames.benchmark_frame(read_listings(spark, odd_dir))
     with pytest.raises(OversizedModelError):
-        learn_categories(frames.benchmark_frame(read_listings(spark, odd_dir)), limit=10)
+        encoding.learn_categories(frame, F.count("*"), limit=10)
+
+
+def test_a_category_becomes_its_smoothed_mean_and_an_unseen_one_the_overall_mean(spark, odd_dir):
+    rows = frames.benchmark_frame(read_listings(spark, odd_dir))
+    known = rows.toPandas()
+    labels, overall = known.label[known.location == "Harbour"], known.label.mean()
+    pipeline = encoding.mean_label_encoding(Examples.of(rows, frames.CATEGORIES).frame)
+    asked = rows.replace("Ward 1", "Nowhere", "location")
+    found = dict(pipeline.transform(asked).select("location", "location_mean").collect())
+    assert found["Harbour"] == pytest.approx((labels.sum() + 10 * overall) / (len(labels) + 10))
+    assert found["Nowhere"] == pytest.approx(overall)
+
+
+def test_the_deployed_forest_predicts_listings_that_it_has_not_seen(spark, tmp_path):
+    listings = tables.varied_listings(1500)
+    tables.add_part(tmp_path / "seen", "listings", listings[:1200])
+    tables.add_part(tmp_path / "unseen", "listings", listings[1200:])
+    output = str(tmp_path / "model")
+    jobs.run_forest_training(spark, ListingSource.in_folder(tmp_path / "seen"), output)
+    seen, unseen = (
+        frames.training_table(read_listings(spark, tmp_path / name)) for name in ("seen", "unseen")
+    )
+    test = VotesModel.load(spark, output).predict(unseen).toPandas()
+    assert rmse(test.label, test.prediction) < 0.6 * baseline_rmse(seen.toPandas(), test)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir", "unreadable_dir"])

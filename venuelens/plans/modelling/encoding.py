@@ -6,18 +6,18 @@ and memory in proportion to the slots, so the model that learns from the whole t
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
     CountVectorizerModel,
     SQLTransformer,
     StringIndexerModel,
-    TargetEncoder,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
@@ -25,14 +25,14 @@ from venuelens.errors import OversizedModelError
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.reshaping import stacked
 from venuelens.operators.statistics import moments
-from venuelens.operators.tallies import tally
+from venuelens.operators.tallies import tallied_count, tallied_mean, tally
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES, NUMBERS
 from venuelens.sources.workspace import checkpointed
 
 # The categories are part of the model, which every executor has to hold.
 MAX_CATEGORIES = 100_000
 
-# A category's mean label is pulled towards the overall mean with the weight of this many examples.
+# A category's mean label is pulled towards the overall mean with the weight of this many rows.
 CATEGORY_SMOOTHING = 10.0
 
 INDICATORS_SQL = "array(" + ", ".join(f"'{name}_' || {name}" for name in CATEGORIES) + ")"
@@ -59,13 +59,14 @@ class IndicatorEncoding:
     """
 
     scales: Mapping[str, Scale]
-    categories: Mapping[str, Sequence[str]]
+    categories: Mapping[str, Collection[str]]
 
     @classmethod
-    def learn(cls, training: DataFrame) -> "IndicatorEncoding":
-        """Measure the numbers and list the categories of the training rows or their tally."""
-        passes = [lambda: _learn_scales(training), lambda: learn_categories(training)]
-        return cls(*run_concurrently(training.sparkSession, passes))
+    def learn(cls, examples: DataFrame) -> "IndicatorEncoding":
+        """Measure the numbers and list the categories in a tally of the training rows."""
+        scales = partial(_learn_scales, examples)
+        categories = partial(learn_categories, examples, tallied_count())
+        return cls(*run_concurrently(examples.sparkSession, [scales, categories]))
 
     def varying_slots(self) -> list[int]:
         """The slots of the vector that are not the same on all training rows."""
@@ -118,29 +119,36 @@ def mean_label_encoding(examples: DataFrame) -> PipelineModel:
     means (Fisher, 1958), so one threshold on this slot separates whole groups of categories. An
     unseen category gets the overall mean.
     """
-    codes, means = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("code", "mean"))
-    known = list(learn_categories(examples).values())
-    stages = [
-        StringIndexerModel.from_arrays_of_labels(known, list(CATEGORIES), codes, "keep"),
-        TargetEncoder(
-            inputCols=codes,
-            outputCols=means,
-            targetType="continuous",
-            smoothing=CATEGORY_SMOOTHING,
-            handleInvalid="keep",
-        ),
-        VectorAssembler(inputCols=[*NUMBERS, *means], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def learn_categories(training: DataFrame, limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """The sorted values of each text feature; fails if there are too many to hold."""
-    values = training.select(stacked({name: name for name in CATEGORIES}, "feature", "value"))
-    found = values.distinct().limit(limit + 1).collect()
+    overall = round(examples.agg(tallied_mean("label")).first()[0], 9)
+    summed = F.sum(F.col("label") * F.col("frequency")) + CATEGORY_SMOOTHING * overall
+    known = learn_categories(examples, F.round(summed / (tallied_count() + CATEGORY_SMOOTHING), 9))
+
+    # `TargetEncoder` takes no weights, and searches all categories for every row that it encodes.
+    def lookup(name: str) -> str:
+        means = ", ".join(f"{mean!r}D" for mean in [*known[name].values(), overall])
+        return f"get(array({means}), int({name}_code)) AS {name}_mean"
+
+    labels = [list(known[name]) for name in CATEGORIES]
+    codes, slots = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("code", "mean"))
+    statement = f"SELECT *, {', '.join(map(lookup, CATEGORIES))} FROM __THIS__"
+    return PipelineModel(
+        [
+            StringIndexerModel.from_arrays_of_labels(labels, list(CATEGORIES), codes, "keep"),
+            SQLTransformer(statement=statement),
+            VectorAssembler(inputCols=[*NUMBERS, *slots], outputCol="features"),
+        ]
+    )
+
+
+def learn_categories(
+    examples: DataFrame, figure: Column, limit: int = MAX_CATEGORIES
+) -> dict[str, dict[str, float]]:
+    """Each text feature's sorted values with an aggregate; fails if there are too many to hold."""
+    values = examples.select("*", stacked({name: name for name in CATEGORIES}, "feature", "value"))
+    found = sorted(values.groupBy("feature", "value").agg(figure).limit(limit + 1).collect())
     if len(found) > limit:
         raise OversizedModelError(f"The text features have over {limit} values between them.")
-    return {name: sorted(row.value for row in found if row.feature == name) for name in CATEGORIES}
+    return {name: dict(row[1:] for row in found if row.feature == name) for name in CATEGORIES}
 
 
 def _standardised_sql(scales: Mapping[str, Scale]) -> list[str]:
