@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from venuelens.plans.modelling.frames import CATEGORIES
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS, TABLE_SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -184,7 +185,7 @@ def odd_tables() -> dict[str, list[dict]]:
     marks = [None, -5, 0, 59, 60, 74, 75, 89, 90, 100, MAX_INT]
     plans = [
         *(plan(n, rating=2.5 + n / 10) for n in range(20)),
-        plan(20, location="Nowhere", rest_type="", cost_for_two=-1, cuisine_count=MAX_INT),
+        plan(20, cost_for_two=-1, cuisine_count=MAX_INT, **dict.fromkeys(CATEGORIES, "Unseen")),
         plan(21, rating=NAN),
         plan(22, rating=-INFINITY),
         plan(23, cuisine_count=-1),

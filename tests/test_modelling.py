@@ -221,10 +221,10 @@ def test_a_category_becomes_its_smoothed_mean_and_an_unseen_one_the_overall_mean
     known = rows.toPandas()
     labels, overall = known.label[known.location == "Harbour"], known.label.mean()
     pipeline = encoding.mean_label_encoding(Examples.of(rows, frames.CATEGORIES).frame)
-    asked = rows.replace("Ward 1", "Nowhere", "location")
-    found = dict(pipeline.transform(asked).select("location", "location_mean").collect())
-    assert found["Harbour"] == pytest.approx((labels.sum() + 10 * overall) / (len(labels) + 10))
-    assert found["Nowhere"] == pytest.approx(overall)
+    harbour = pipeline.transform(rows.where("location = 'Harbour'")).first().location_mean
+    assert harbour == pytest.approx((labels.sum() + 10 * overall) / (len(labels) + 10))
+    unseen = pipeline.transform(rows.withColumns(dict.fromkeys(frames.CATEGORIES, F.lit("Unseen"))))
+    assert list(unseen.first().features)[-5:] == pytest.approx([overall] * 5)
 
 
 def test_the_deployed_forest_predicts_listings_that_it_has_not_seen(spark, tmp_path):

@@ -7,13 +7,14 @@ from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from venuelens.plans.ingestion.reports import load_totals
 from venuelens.plans.modelling.jobs import run_forest_training, run_plan_scoring
+from venuelens.plans.modelling.queries import score_venue_plans
 from venuelens.plans.modelling.regressors import Forest
 from venuelens.sources.exports import stream_export_lines
 from venuelens.sources.imported import read_import, read_quarantine
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.tables import read_table, stream_parquet, stream_table, table_path
 from venuelens.streaming import duckdb_sql as expected
-from venuelens.streaming import jobs, sinks
+from venuelens.streaming import jobs, queries, sinks
 from venuelens.streaming.running import STATE_SETTINGS, table_folder
 
 ODD = tables.odd_tables()
@@ -115,3 +116,10 @@ def test_streamed_estimates_equal_those_of_the_batch_job(spark, odd_dir, tmp_pat
     streamed = jobs.estimates_table(output).read(spark)
     assert streamed.dtypes == at_once["estimates"].dtypes
     assert sorted(streamed.collect()) == sorted(at_once["estimates"].collect())
+
+
+def test_both_scoring_queries_agree_on_typical_plans(spark, small_dir):
+    streamed = sorted(queries.stream_score_venue_plans(spark, small_dir).collect())
+    submitted = read_table(spark, small_dir, "venue_plans").select("plan_id").distinct()
+    assert len(streamed) == submitted.count()
+    assert streamed == sorted(score_venue_plans(spark, small_dir).collect())

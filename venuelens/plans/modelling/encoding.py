@@ -125,8 +125,8 @@ def mean_label_encoding(examples: DataFrame) -> PipelineModel:
 
     # `TargetEncoder` takes no weights, and searches all categories for every row that it encodes.
     def lookup(name: str) -> str:
-        means = ", ".join(f"{mean!r}D" for mean in [*known[name].values(), overall])
-        return f"get(array({means}), int({name}_code)) AS {name}_mean"
+        means = ", ".join(f"{mean!r}D" for mean in known[name].values())
+        return f"coalesce(get(array({means}), int({name}_code)), {overall!r}D) AS {name}_mean"
 
     labels = [list(known[name]) for name in CATEGORIES]
     codes, slots = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("code", "mean"))
