@@ -5,13 +5,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from venuelens.errors import SetupError
 from venuelens.plans.ingestion.reports import load_totals
 from venuelens.plans.modelling.jobs import run_forest_training, run_plan_scoring
 from venuelens.plans.modelling.queries import score_venue_plans
 from venuelens.plans.modelling.regressors import Forest
 from venuelens.sources.exports import stream_export_lines
 from venuelens.sources.imported import read_import, read_quarantine
-from venuelens.sources.listings import ListingSource
+from venuelens.sources.listings import ListingSource, stream_listings
+from venuelens.sources.publishing import publish_tables
 from venuelens.sources.tables import read_table, stream_parquet, stream_table, table_path
 from venuelens.streaming import duckdb_sql as expected
 from venuelens.streaming import jobs, queries, sinks
@@ -93,16 +95,29 @@ def test_each_landed_export_is_imported_exactly_once(spark, tmp_path):
     assert_matches_sql(totals, expected.STREAM_IMPORT_LISTINGS, str(tmp_path))
 
 
-def test_csv_files_that_land_in_a_folder_become_a_table_for_other_jobs(spark, tmp_path):
-    landing, output = tmp_path / "landing", str(tmp_path / "output")
+def test_csv_files_that_land_in_a_folder_feed_other_jobs_and_streams(spark, tmp_path):
+    landing, output, totals = tmp_path / "landing", str(tmp_path / "a"), str(tmp_path / "b")
     landing.mkdir()
-    for number, text in enumerate(["name,votes\na,1\nb,many\n", 'votes,name\n3,"c\nd"\n']):
+    table = table_folder(output)
+    texts = ["location,votes\na,1\nb,many\n", 'votes,location\n3,"c\nd"\n']
+    for number, text in enumerate(texts):
         (landing / f"{number}.csv").write_text(text)
         lines = stream_export_lines(spark, str(landing))
         jobs.start_import(spark, lines, output).awaitTermination()
-    listings = ListingSource(table=table_folder(output)).load(spark).snapshot(["name", "votes"])
-    assert_same_rows(listings.drop("row_id").collect(), [("a", 1), ("c\nd", 3)])
-    assert read_quarantine(spark, table_folder(output)).select("record").collect() == [("b,many",)]
+        jobs.start_locality_totals(spark, stream_listings(spark, table), totals).awaitTermination()
+
+    accepted = [("a", 1), ("c\nd", 3)]
+    listings = ListingSource(table=table).load(spark).snapshot(["location", "votes"])
+    assert_same_rows(listings.drop("row_id").collect(), accepted)
+    summary = jobs.totals_table(totals).read(spark)
+    assert_same_rows(summary.select("location", "total_votes").collect(), accepted)
+    assert read_quarantine(spark, table).select("record").collect() == [("b,many",)]
+
+
+def test_a_table_that_is_replaced_by_each_run_cannot_be_followed(spark, tmp_path):
+    publish_tables(spark, str(tmp_path), {})
+    with pytest.raises(SetupError):
+        stream_listings(spark, str(tmp_path))
 
 
 def test_streamed_estimates_equal_those_of_the_batch_job(spark, odd_dir, tmp_path):

@@ -20,7 +20,7 @@ from venuelens.plans.labs import jobs as labs
 from venuelens.plans.modelling import jobs as modelling
 from venuelens.plans.quality import jobs as quality
 from venuelens.sources.exports import stream_export_lines
-from venuelens.sources.listings import ListingSource
+from venuelens.sources.listings import ListingSource, stream_listings
 from venuelens.sources.publishing import current_version
 from venuelens.sources.tables import read_parquet, stream_parquet
 from venuelens.sources.workspace import discard_scratch
@@ -65,7 +65,9 @@ FILTERS = _table("filters", "dashboard_filters")
 REQUESTS = _table("requests", "comparison_requests")
 ASSESSMENTS = [_table("candidates", "candidates"), _table("students", "student_profiles")]
 ARRIVING_EXPORTS = Input(EXPORTS.options, stream_export_lines)
-ARRIVING_LISTINGS = _table("table", "listings", stream_parquet)
+ARRIVING_LISTINGS = Input(
+    {"table": "growing Parquet table of listings, or the table of stream-import"}, stream_listings
+)
 ARRIVING_PLANS = _table("plans", "venue_plans", stream_parquet)
 
 JOBS = {

@@ -25,11 +25,20 @@ def read_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The listings table, with the file and record that each row came from."""
-    accepted = read_import(spark, folder).where(F.col("outcome") == ACCEPTED)
-    return accepted.select("file_id", "record_no", *LISTING_COLUMNS)
+    return _accepted(read_import(spark, folder))
+
+
+def stream_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows as a stream, each once its batch of a streaming import has been committed."""
+    return _accepted(spark.readStream.schema(IMPORT_SCHEMA).parquet(folder))
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected records as they stood in their export, with the rules that they break."""
     rejected = read_import(spark, folder).where(F.col("outcome") == REJECTED)
     return rejected.select("file_id", "record_no", "reasons", "record")
+
+
+def _accepted(lines: DataFrame) -> DataFrame:
+    accepted = lines.where(F.col("outcome") == ACCEPTED)
+    return accepted.select("file_id", "record_no", *LISTING_COLUMNS)

@@ -9,15 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.errors import MissingInputError
+from venuelens.errors import MissingInputError, SetupError
 from venuelens.functions.text import truncated_number
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import magnitude_band, number_in_bands
+from venuelens.sources import filesystem
 from venuelens.sources.exports import read_export_lines, well_formed_records
-from venuelens.sources.imported import read_accepted
+from venuelens.sources.imported import read_accepted, stream_accepted
 from venuelens.sources.publishing import find_version
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, LISTING_TYPES
-from venuelens.sources.tables import table_path
+from venuelens.sources.tables import stream_parquet, table_path
 from venuelens.sources.workspace import checkpointed, spooled
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,15 @@ class ListingSource:
         raise MissingInputError(f"No listings could be read from {self}.")
 
 
+def stream_listings(spark: SparkSession, table: str) -> DataFrame:
+    """Follow a growing Parquet table of listings, or the table of a streaming import."""
+    if find_version(spark, table):
+        raise SetupError(f"{table} is replaced as a whole by each run, so it cannot be followed.")
+    if filesystem.folder_names(spark, table, "outcome="):
+        return stream_accepted(spark, table)
+    return stream_parquet(spark, table, "listings")
+
+
 def _open_table(spark: SparkSession, table: str) -> LoadedListings:
     if "/" not in table and not table.endswith(".parquet"):
         return LoadedListings(_renamed(spark.table(table)), "table", is_parquet=False)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.errors import MissingInputError
-from venuelens.operators.reshaping import union_all
+from venuelens.operators.reshaping import literal_frame, union_all
 from venuelens.sources import filesystem
 from venuelens.sources.workspace import written
 
@@ -79,7 +79,7 @@ def publish_tables(spark: SparkSession, output: str, outputs: Outputs) -> dict[s
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per stored table, with its name in `label` and its `row_count`, zero included."""
     spark = next(iter(tables.values())).sparkSession
-    names = spark.range(1).select(F.explode(F.lit(list(tables))).alias(label), F.lit(0).alias("n"))
+    names = literal_frame(spark, [(name, 0) for name in tables], **{label: "string", "n": "int"})
     rows = [
         table.select(F.lit(name).alias(label), F.lit(1).alias("n"))
         for name, table in tables.items()
