@@ -76,7 +76,7 @@ def test_ridge_finds_the_exact_minimiser(spark, request, data):
 
 def test_ridge_finds_it_too_with_the_solver_for_many_categories(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(regressors, "NORMAL_SOLVER_SLOTS", 10)
-    assert_exact_ridge(spark, odd_dir, 1e-4)
+    assert_exact_ridge(spark, odd_dir, 1e-5)
 
 
 @pytest.mark.parametrize(

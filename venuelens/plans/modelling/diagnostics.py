@@ -1,6 +1,7 @@
 """What the vote models learnt, where they err, and how their features relate."""
 
 import math
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from venuelens.operators.statistics import correlation_matrix
 from venuelens.operators.tallies import frequencies
 from venuelens.plans.modelling.benchmark import Experiment
 from venuelens.plans.modelling.encoding import slot_names
-from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS
+from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES
 from venuelens.plans.modelling.model import VotesModel
 
 RESIDUAL_BINS = 50
@@ -56,11 +57,17 @@ def coefficients(spark: SparkSession, ridge: VotesModel) -> DataFrame:
     """The intercept and the coefficient of every feature; that of a constant feature is 0."""
     slicer, regression = ridge.regressors[0].stages
     fitted = dict(zip(slicer.getIndices(), regression.coefficients.toArray()))
-    names = slot_names(ridge.preprocessing)
-    rows = [(name, fitted.get(slot, 0.0)) for slot, name in enumerate(names)]
-    return literal_frame(
-        spark, [("intercept", regression.intercept), *rows], feature="string", coefficient="double"
-    )
+    named = {name: fitted.get(n, 0.0) for n, name in enumerate(slot_names(ridge.preprocessing))}
+    # Shifting a feature's indicators against the intercept changes no prediction, so on many rows
+    # a solver barely notices it. The penalty is least where they sum to zero; put them there.
+    intercept = regression.intercept
+    for category in CATEGORIES:
+        indicators = [name for name in named if name.startswith(f"{category}_")]
+        shift = fmean(named[name] for name in indicators)
+        named |= {name: named[name] - shift for name in indicators}
+        intercept += shift
+    rows = [("intercept", intercept), *named.items()]
+    return literal_frame(spark, rows, feature="string", coefficient="double")
 
 
 def feature_importances(spark: SparkSession, model: VotesModel) -> DataFrame:
