@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests import tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from venuelens.errors import EmptyInputError, MissingInputError
 from venuelens.plans.business.jobs import run_report_pack
+from venuelens.plans.dashboard import duckdb_sql as dashboard_sql
 from venuelens.plans.dashboard import jobs as dashboard
 from venuelens.plans.dashboard import queries as dashboard_queries
 from venuelens.plans.dashboard import views
@@ -22,20 +23,20 @@ from venuelens.sources.publishing import current_version, read_published
 from venuelens.sources.schemas import LISTING_COLUMNS
 from venuelens.sources.tables import read_table
 
-# Each stored view, and the query that computes it on its own.
-VIEW_QUERIES = {
-    "controls/options": dashboard_queries.dashboard_filter_options,
-    "overview/kpis": dashboard_queries.dashboard_executive_kpis,
-    "overview/leading_localities": dashboard_queries.dashboard_leading_localities,
-    "overview/rating_histogram": dashboard_queries.dashboard_rating_histogram_by_filter,
-    "localities/hubs": dashboard_queries.dashboard_locality_hubs,
-    "cuisines/supply": dashboard_queries.dashboard_cuisine_supply,
-    "reliability/points": dashboard_queries.dashboard_reliability_points,
-    "reliability/booking_spread": dashboard_queries.dashboard_booking_rating_spread,
-    "pricing/segments": dashboard_queries.dashboard_pricing_segments,
-    "ranking/bayesian": dashboard_queries.dashboard_bayesian_ranking_by_filter,
-    "explorer/page": dashboard_queries.dashboard_explorer_page,
-    "comparison/outlets": dashboard_queries.compare_outlets,
+# Each stored view, and the SQL that states it.
+VIEW_SQL = {
+    "controls/options": dashboard_sql.DASHBOARD_FILTER_OPTIONS,
+    "overview/kpis": dashboard_sql.DASHBOARD_EXECUTIVE_KPIS,
+    "overview/leading_localities": dashboard_sql.DASHBOARD_LEADING_LOCALITIES,
+    "overview/rating_histogram": dashboard_sql.DASHBOARD_RATING_HISTOGRAM_BY_FILTER,
+    "localities/hubs": dashboard_sql.DASHBOARD_LOCALITY_HUBS,
+    "cuisines/supply": dashboard_sql.DASHBOARD_CUISINE_SUPPLY,
+    "reliability/points": dashboard_sql.DASHBOARD_RELIABILITY_POINTS,
+    "reliability/booking_spread": dashboard_sql.DASHBOARD_BOOKING_RATING_SPREAD,
+    "pricing/segments": dashboard_sql.DASHBOARD_PRICING_SEGMENTS,
+    "ranking/bayesian": dashboard_sql.DASHBOARD_BAYESIAN_RANKING_BY_FILTER,
+    "explorer/page": dashboard_sql.DASHBOARD_EXPLORER_PAGE,
+    "comparison/outlets": dashboard_sql.COMPARE_OUTLETS,
 }
 
 
@@ -166,9 +167,9 @@ def stored_views(spark, odd_dir, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("view", VIEW_QUERIES)
-def test_a_stored_view_equals_its_query(spark, odd_dir, stored_views, view):
-    assert_same_rows(stored_views[view].collect(), VIEW_QUERIES[view](spark, odd_dir).collect())
+@pytest.mark.parametrize("view", VIEW_SQL)
+def test_a_stored_view_matches_its_sql(odd_dir, stored_views, view):
+    assert_matches_sql(stored_views[view], VIEW_SQL[view], odd_dir)
 
 
 def test_the_stored_cube_answers_a_filter_that_was_not_saved(spark, stored_views):

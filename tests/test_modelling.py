@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import tables
 from tests.comparing import assert_same_rows, connect
+from venuelens.concurrency import run_concurrently
 from venuelens.errors import EmptyInputError, MissingInputError, OversizedModelError
 from venuelens.plans.modelling import (
     diagnostics,
@@ -132,16 +133,26 @@ def test_boosting_corrects_a_tenth_of_the_error_in_each_round(spark, tmp_path):
     assert_same_rows(found, zip(range(1, 5), errors, errors))
 
 
-def test_the_boosting_error_falls_below_the_baseline(spark, small_dir):
-    trace = queries.boosting_error_by_round(spark, small_dir).toPandas()
+@pytest.fixture(scope="module")
+def full_size_runs(spark, small_dir) -> dict[str, pd.DataFrame]:
+    """The two queries that boost a hundred rounds, run side by side to save time."""
+    runs = {
+        "trace": lambda: queries.boosting_error_by_round(spark, small_dir).toPandas(),
+        "leaderboard": lambda: queries.votes_model_benchmark(spark, small_dir).toPandas(),
+    }
+    return dict(zip(runs, run_concurrently(spark, runs.values())))
+
+
+def test_the_boosting_error_falls_below_the_baseline(small_dir, full_size_runs):
+    trace = full_size_runs["trace"]
     assert list(trace.boosting_round) == list(range(1, 101))
     assert trace.train_rmse.is_monotonic_decreasing
     assert trace.test_rmse.iloc[-1] < baseline_rmse(*sides(small_dir))
 
 
 @pytest.fixture(scope="module")
-def leaderboard(spark, small_dir) -> pd.DataFrame:
-    return queries.votes_model_benchmark(spark, small_dir).toPandas().set_index("model")
+def leaderboard(full_size_runs) -> pd.DataFrame:
+    return full_size_runs["leaderboard"].set_index("model")
 
 
 @pytest.fixture(scope="module")
