@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same outside this session."""
+    storage, target = _resolve(spark, path)
+    return storage.makeQualified(target).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files and folders that match the path."""
     storage, pattern = _resolve(spark, path)
@@ -30,12 +36,12 @@ def folders_holding(spark: SparkSession, pattern: str) -> list[str]:
     return sorted({entry.getPath().getParent().toString() for entry in entries})
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file, failing if it exists already."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, text in UTF-8, failing if it exists already."""
     storage, target = _resolve(spark, path)
     stream = storage.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
