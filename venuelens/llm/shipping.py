@@ -1,0 +1,31 @@
+"""Make the library importable on the executors, for the operators that run Python there."""
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import venuelens
+from venuelens.sources import filesystem
+from venuelens.sources.workspace import scratch_root
+
+_shipping = threading.Lock()
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, unless it came as an archive."""
+    package, context = Path(venuelens.__file__).parent, spark.sparkContext
+    with _shipping:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_root(spark)}/{package.name}-source.zip"
+        filesystem.create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied_applications.add(context.applicationId)
