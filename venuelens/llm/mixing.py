@@ -6,6 +6,7 @@
 3. The rest of the target is a sample without replacement. A document's chance is proportional to its
    size, and documents whose chance reaches 1 are certain. The chances add up to the sample's fixed
    size, and it holds the documents with the smallest random odds divided by their odds of inclusion.
+   A document that alone would overshoot the rest has no chance, unless the smaller ones fall short.
 
 A fixed number of documents is not a fixed number of words. Small sources, where that matters, draw
 several such samples and keep the one that comes nearest to the target.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.errors import SetupError
+from venuelens.functions.text import ColumnOrName, as_column
 from venuelens.llm.columns import indexes, nulls_last, word_count
 from venuelens.llm.lookups import Lookup
 from venuelens.operators.ranking import magnitude_band, number_rows, with_running_total
@@ -151,28 +153,34 @@ def _chances(tally: DataFrame) -> DataFrame:
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - F.col("whole_copies") * F.col("source_size")
     source = Window.partitionBy("key")
-    larger = F.col("source_size") - F.sum(words).over(source.orderBy(size))
+    so_far = F.sum(words).over(source.orderBy(size))
+    eligible = (size <= remainder) | (so_far - words < remainder)
+    larger = F.sum(F.when(size <= F.col("largest"), words)).over(source) - so_far
     squares = F.sum(words.cast("double") * size).over(source.orderBy(size))
-    uncertain = _chance("chance_per_word") < 1
-    expected = F.max("chance_per_word") * F.sum(F.when(uncertain, words).otherwise(0))
-    certain_words = F.sum(F.when(uncertain, 0).otherwise(words))
+    asked = F.when(size <= F.col("largest"), F.try_divide(remainder - larger, squares))
+    chance = _chance(F.struct("largest", "chance_per_word"))
+    uncertain_words = F.sum(F.when((chance > 0) & (chance < 1), words).otherwise(0))
+    certain_words = F.sum(F.when(chance >= 1, words).otherwise(0))
     draws = F.least(F.ceil(DRAW_PRECISION / F.sqrt(F.sum("count"))), F.lit(MAX_DRAWS))
     return (
         tally.withColumn("whole_copies", whole)
-        .withColumn("asked", F.coalesce(F.try_divide(remainder - larger, squares), F.lit(0.0)))
+        .withColumn("eligible_size", F.when(eligible, size).otherwise(0))
+        .withColumn("largest", F.max("eligible_size").over(source))
+        .withColumn("asked", F.coalesce(asked, F.lit(0.0)))
         .withColumn("chance_per_word", F.max("asked").over(source))
-        .groupBy("key", "source_size", "target", "whole_copies")
+        .groupBy("key", "source_size", "target", "whole_copies", "largest")
         .agg(
             F.max("chance_per_word").alias("chance_per_word"),
-            F.round(expected).alias("sample_size"),
+            F.round(F.max("chance_per_word") * uncertain_words).alias("sample_size"),
             (remainder - certain_words).alias("sample_words"),
             draws.alias("draws"),
         )
     )
 
 
-def _chance(per_word: str = "design.chance_per_word") -> Column:
-    return F.col(per_word) * F.col("size")
+def _chance(design: ColumnOrName = "design") -> Column:
+    design, size = as_column(design), F.col("size")
+    return F.when(size <= design.largest, design.chance_per_word * size).otherwise(0.0)
 
 
 def _ranking_odds(draw: Column, seed: int) -> Column:
