@@ -1,4 +1,4 @@
-"""BPE encoding against tiktoken, decoding by round trip, and token counts against plain counting."""
+"""BPE encoding against tiktoken, decoding by round trip, and token counts against NumPy."""
 
 import hashlib
 import random
@@ -20,7 +20,9 @@ from venuelens.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_ranks
 @pytest.fixture(scope="module")
 def tokens_of():
     ranks = read_ranks()
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -36,7 +38,11 @@ def hard_texts() -> list[str]:
     return [
         prose(1, 200_000),
         "<|endoftext|>",
-        *(unit * count for unit in ("a", "=", " ", "\n", "ab", "0", "é") for count in (5, 127, 1001)),
+        *(
+            unit * count
+            for unit in ("a", "=", " ", "\n", "ab", "0", "é")
+            for count in (5, 127, 1001)
+        ),
         "".join(draw.choices("aeinrst", k=2000)),
         "".join(f"a {c} {c}{c}b" for c in spaces),
         "".join(f"{c}{draw.choice(['', ' ', 'a', '1', '!'])}" for c in draw.sample(assigned, 4000)),
@@ -105,7 +111,10 @@ def test_the_histogram_answers_as_the_lengths_themselves_do(spark, vocabulary, t
     limits, shares = [0, 1, 2048, 10**9], [0.0, 0.25, 0.5, 0.99, 1.0]
     assert_same_bag(
         token_counts.truncated_totals(histogram, limits).collect(),
-        [(n, sum(lengths > n), sum(lengths.clip(0, n)), sum((lengths - n).clip(0))) for n in limits],
+        [
+            (n, sum(lengths > n), sum(lengths.clip(0, n)), sum((lengths - n).clip(0)))
+            for n in limits
+        ],
     )
     quantiles = zip(shares, np.quantile(lengths, shares, method="inverted_cdf"))
     assert_same_bag(token_counts.length_quantiles(histogram, shares).collect(), quantiles)

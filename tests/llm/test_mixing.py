@@ -34,7 +34,9 @@ def assert_keeps_to_the_training_mix(plan: list, tolerance: float) -> None:
     targets = reshared_targets(sizes)
     assert dict(taken) == pytest.approx(targets, rel=tolerance)
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 2
         assert not row.size or abs(row.copies - row.target / row.source_size) < 1
 
@@ -42,7 +44,7 @@ def assert_keeps_to_the_training_mix(plan: list, tolerance: float) -> None:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(1)
-    sources = ["a", "B", "", "￿", "🙂", None, *["hot"] * 4]
+    sources = ["a", "B", "", "\uffff", "🙂", None, *["hot"] * 4]
     texts = ["w " * round(draw.lognormvariate(4, 1)) for _ in range(1200)]
     rows = [(*row, draw.choice(sources)) for row in with_odd_rows(texts)]
     return [*rows, rows[5], (5000, "w " * 30_000, "hot"), (5001, "", "wordless")]
@@ -66,7 +68,7 @@ def test_the_mix_holds_the_planned_copies_however_the_rows_are_stored(spark, row
 def test_the_sample_has_its_fixed_size_and_chances_in_proportion_to_size(spark):
     sizes = [1] * 3000 + [2] * 3000 + [4] * 3000 + [700]
     rows = [(n, "w " * size, "web") for n, size in enumerate(sizes)] + [(-1, "left out", "other")]
-    # A chance of 0.1 per word expects 6,300 words of 2,100 short documents; the long one is certain.
+    # A chance of 0.1 per word expects 2,100 short documents, beside the certain long one.
     recipe = Recipe({"web": 1, "absent": 9}, budget=7000 / (sum(sizes) + 2))
     plan = mixing.plan_mix(documents(spark, rows), recipe).collect()
     plan = pd.DataFrame(row.asDict() for row in plan).set_index("source")

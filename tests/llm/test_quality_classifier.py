@@ -1,4 +1,4 @@
-"""The quality classifier: its gradients, its reach over a text, and its accuracy on unseen texts."""
+"""The quality classifier: its gradients, its reach over a text, and its held-out accuracy."""
 
 import random
 import zlib

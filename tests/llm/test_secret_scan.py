@@ -1,4 +1,4 @@
-"""The indexed secret scan against running every pattern on every text. All credentials are made up."""
+"""The indexed secret scan against a full scan. All credentials are made up."""
 
 import hashlib
 import re
@@ -23,7 +23,8 @@ TEXTS = [
     f"token=token = abcdefghij, secret: short, AKIA{'X' * 11}, {'f' * 31}, toKen=abcdefghij",
     f"{'0' * 32}g{'1' * 100}\n\"apikey\"  :  \"abcdefgh\"",
     f"-----BEGIN RSA PRIVATE KEY----- ghp_{'x' * 36} xoxb-{'x' * 12} sk_live_{'x' * 16}",
-    f"AIza{'x' * 35} eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 9} Bearer {'x' * 20} ftp://me:made-up@example.org",
+    f"AIza{'x' * 35} eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 9}",
+    f"Bearer {'x' * 20} ftp://me:made-up@example.org",
     "tok oke ken, but nothing to find",
     f"{prose(1, 100_000)} passwd=at-the-very-end",
     "".join(f"é secret={n:08d} " for n in range(3000)),
@@ -56,7 +57,9 @@ def test_the_scan_finds_what_a_full_scan_finds(spark, either_join):
     scanned = secret_scan.find_secrets(docs)
     assert scanned.columns == docs.columns
     expected = [(n, spans(text, PLAIN_RULES + FORMAT_RULES)) for n, text in rows]
-    assert {kind for _, found in expected for kind, *_ in found} == {rule.kind for rule in ALL_RULES}
+    assert {kind for _, found in expected for kind, *_ in found} == {
+        rule.kind for rule in ALL_RULES
+    }
     assert_same_bag(outcome(scanned), expected)
 
 
@@ -65,7 +68,9 @@ def test_only_candidates_from_a_stored_index_are_verified(spark):
     docs = documents(spark, [(1, "pin 1234"), (2, "pin 5678"), (3, "spin, in 1999")])
     index = secret_scan.trigram_index(docs.where("doc_id <> 2"))
     assert secret_scan.candidates(index, [trigram_query(r.pattern) for r in rules]).count() == 2
-    expected = [(1, (("pin", 0, 8), ("year", 4, 8))), (2, (("year", 4, 8),)), (3, (("year", 9, 13),))]
+    expected = [
+        (1, (("pin", 0, 8), ("year", 4, 8))), (2, (("year", 4, 8),)), (3, (("year", 9, 13),))
+    ]
     assert_same_bag(outcome(secret_scan.find_secrets(docs, rules, index)), expected)
 
 
@@ -73,7 +78,10 @@ def test_only_candidates_from_a_stored_index_are_verified(spark):
     "pattern, query",
     [
         (r"AKIA\w+", AllOf(frozenset({"aki", "kia"}))),
-        (r"(abc|xyz)\d|abcd", AnyOf(frozenset({AnyOf(frozenset({"abc", "xyz"})), trigram_query("abcd")}))),
+        (
+            r"(abc|xyz)\d|abcd",
+            AnyOf(frozenset({AnyOf(frozenset({"abc", "xyz"})), trigram_query("abcd")})),
+        ),
         (r"abcd?", "abc"),
         (r"a{3,}", "aaa"),
         *((p, ANYTHING) for p in (r"[0-9a-f]{32}", r"abc|d", r"(abc)*", r"\p{L}abc", r"[a[b]]cd")),
@@ -85,12 +93,19 @@ def test_the_trigrams_that_a_pattern_demands(pattern, query):
 
 @pytest.mark.parametrize(
     "pattern",
-    [*(rule.pattern for rule in ALL_RULES), r"a[^b]cd(e|fg)+h?ij", r"(?i)x(ab){2,5}?y[pq][rs]t", r"ab(?!x)cd"],
+    [
+        *(rule.pattern for rule in ALL_RULES),
+        r"a[^b]cd(e|fg)+h?ij",
+        r"(?i)x(ab){2,5}?y[pq][rs]t",
+        r"ab(?!x)cd",
+    ],
 )
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(data=st.data())
 def test_a_query_holds_for_every_text_that_matches(pattern, data):
-    text = data.draw(st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(codec="ascii")))
+    text = data.draw(
+        st.from_regex(re.compile(pattern, re.ASCII), alphabet=st.characters(codec="ascii"))
+    )
     assert holds(trigram_query(pattern), text)
 
 

@@ -94,7 +94,15 @@ def test_components_of_a_chain_a_hub_and_a_tangle(spark):
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     text, other = prose(1, 500), prose(2, 500)
-    rows = [(3, text), (3, text), (4, text.upper().lower()), (None, text), (4, other), (8, ""), (9, None)]
+    rows = [
+        (3, text),
+        (3, text),
+        (4, text.upper().lower()),
+        (None, text),
+        (4, other),
+        (8, ""),
+        (9, None),
+    ]
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -16,7 +16,7 @@ EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())
 
 
 def clustered(count: int, width: int, seed: int) -> np.ndarray:
-    """Tight clusters of very different lengths, a quarter of them copies of one vector, and zeros."""
+    """Tight clusters of varied lengths, with some zeros; a quarter are copies of one vector."""
     draw = np.random.default_rng(seed)
     directions = draw.normal(size=(12, width))[draw.integers(12, size=count)]
     values = (directions + draw.normal(0, 0.1, (count, width))) * draw.lognormal(3, 0.4, (count, 1))
@@ -34,9 +34,13 @@ def brute_force(values: np.ndarray, asked, k: int) -> list[tuple]:
 
 
 def search(spark, rows: list[tuple], k: int, **sizes) -> list:
-    embeddings = frame(spark, rows, EMBEDDING).withColumns(dict.fromkeys(["vector", "length"], F.lit(0)))
+    embeddings = frame(spark, rows, EMBEDDING).withColumns(
+        dict.fromkeys(["vector", "length"], F.lit(0))
+    )
     vectors = vector_search.quantised(embeddings)
-    return vector_search.top_inner_products(vectors.where("vec_id % 5 < 2"), vectors, k, **sizes).collect()
+    return vector_search.top_inner_products(
+        vectors.where("vec_id % 5 < 2"), vectors, k, **sizes
+    ).collect()
 
 
 @pytest.mark.parametrize("width, scale", [(1, 1), (2, 1), (16, 1), (16, 2_000_001)])
@@ -53,7 +57,9 @@ def test_pruning_loses_no_hit_and_no_tie(monkeypatch, width, scale):
 def test_each_kind_of_pruning_takes_its_turn():
     bucket = Vectors.of(np.arange(4), np.array([[100, 0], [0, 100], [30, 0], [-100, 0]]))
     asked = Vectors.of(np.arange(3), np.array([[10, 0]] * 3))
-    by_length, by_coordinates, skipped = norm_buckets.unpruned(asked, np.array([500, 900, 1001]), bucket)
+    by_length, by_coordinates, skipped = norm_buckets.unpruned(
+        asked, np.array([500, 900, 1001]), bucket
+    )
     assert by_length.tolist() == [True, True, False, True]
     assert by_coordinates.tolist() == [True, False, True, False]
     assert not skipped.any()
@@ -70,7 +76,9 @@ def test_odd_vectors(spark):
     unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
     rows = [*enumerate(unusable, start=10), (None, [1.0, 1.0]), (0, [1.0, -0.001])]
     rows += [(2, [0.5]), (2, [0.5]), (3, []), (4, [0.0, 1.0]), (4, [-9.0, 0.0])]
-    assert sorted(search(spark, rows, 20, shard_size=2)) == [(0, 1, 2, 2048), (0, 2, 3, 0), (0, 3, 4, -64)]
+    assert sorted(search(spark, rows, 20, shard_size=2)) == [
+        (0, 1, 2, 2048), (0, 2, 3, 0), (0, 3, 4, -64)
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(2, [1.0]), (3, [1.0])]])
@@ -79,4 +87,6 @@ def test_without_a_query_or_a_candidate_there_are_no_rows(spark, rows):
 
 
 def test_the_query_on_a_whole_table(spark, small_dir):
-    assert_matches_sql(queries.nearest_vectors(spark, small_dir), duckdb_sql.NEAREST_VECTORS, small_dir)
+    assert_matches_sql(
+        queries.nearest_vectors(spark, small_dir), duckdb_sql.NEAREST_VECTORS, small_dir
+    )

@@ -1,4 +1,4 @@
-"""Archives: exact round trips, and files that tools without the index can read. All pages are made up."""
+"""Archives: exact round trips, and files that other tools can read. All pages are made up."""
 
 import hashlib
 import io
@@ -28,7 +28,9 @@ PAYLOADS = [
     *(prose(n % 40, 100) for n in range(120)),
 ]
 PAGES = [(n, f"https://example.org/{n}", html) for n, html in enumerate(PAYLOADS)]
-PAGES += [PAGES[0], PAGES[1], (None, None, "é" * 50), (-1, "https://example.org/\r\nPage-ID: 7", None)]
+PAGES += [
+    PAGES[0], PAGES[1], (None, None, "é" * 50), (-1, "https://example.org/\r\nPage-ID: 7", None)
+]
 
 
 def archived(spark, folder: Path, pages=PAGES) -> str:
@@ -42,12 +44,16 @@ def archive(spark, tmp_path_factory) -> str:
     return archived(spark, tmp_path_factory.mktemp("archive") / "with space")
 
 
-def test_every_page_is_a_response_or_revisits_the_first_with_its_payload(spark, tmp_path, either_join):
+def test_every_page_is_a_response_or_revisits_the_first_with_its_payload(
+    spark, tmp_path, either_join
+):
     expected = []
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
         first = min(n for n, _, other in PAGES if n is not None and other == html)
-        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else (
+            "response", None
+        )
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, True))
     assert_same_bag(warc.audit_archive(spark, archived(spark, tmp_path)).collect(), expected)
 
@@ -55,12 +61,16 @@ def test_every_page_is_a_response_or_revisits_the_first_with_its_payload(spark,
 def test_a_bundle_is_a_plain_zstandard_stream_of_well_formed_records(archive):
     bundles, records = list(Path(archive, "bundles").iterdir()), 0
     for bundle in bundles:
-        reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        reader = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         stream = io.BytesIO(reader.read())
         while version := stream.readline():
             header = b"".join(iter(stream.readline, b"\r\n")).decode()
             block = stream.read(int(re.search(r"^Content-Length: (\d+)", header, re.MULTILINE)[1]))
-            assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n\r\n")
+            assert (version, block[:8], stream.read(4)) == (
+                b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n\r\n"
+            )
             assert re.search(r"WARC-Record-ID: <urn:uuid:[0-9a-f-]{36}>\r\nWARC-Date: ", header)
             records += 1
     assert len(bundles) > 3 and records == len(PAGES)
@@ -73,13 +83,17 @@ def test_a_record_is_fetched_although_other_frames_are_damaged(spark, tmp_path):
     bundle = Path(folder, "bundles", entry.bundle)
     content = bundle.read_bytes()
     bundle.write_bytes(content[:30] + bytes(20) + content[50:])
-    (record,) = warc.read_records(spark, folder, index.where(index.record_id == entry.record_id)).collect()
+    (record,) = warc.read_records(
+        spark, folder, index.where(index.record_id == entry.record_id)
+    ).collect()
     assert (record.page_id, record.url, record.payload.decode()) == PAGES[entry.page_id]
     with pytest.raises(PythonException, match="ZstdError"):
         warc.read_records(spark, folder).collect()
 
 
-def test_writing_again_gives_the_same_bundles_and_never_replaces_an_archive(spark, archive, tmp_path):
+def test_writing_again_gives_the_same_bundles_and_never_replaces_an_archive(
+    spark, archive, tmp_path
+):
     def names(folder: str) -> set[str]:
         return {bundle.name for bundle in Path(folder, "bundles").iterdir()}
 

@@ -29,8 +29,8 @@ TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 400_000
 LONG_WORD_BYTES = 128
 
-# Each step contracts every word's leftmost pair of the lowest rank. The pair's left row goes and its
-# right row takes the merged token, so every row still knows the token that follows it.
+# Each step contracts every word's leftmost pair of the lowest rank. The pair's left row goes and
+# its right row takes the merged token, so every row still knows the token that follows it.
 CONTRACT_LEFTMOST_PAIR = """
 WITH RECURSIVE state(word, position, token, following, done) AS (
     SELECT word, position, token, following, false FROM word_bytes

@@ -1,7 +1,7 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
-A text is cut into overlapping chunks. Learned filters slide over each chunk's embedded bytes and are
-max-pooled, and a hidden layer turns the pooled responses into the chunk's log-odds. The text's
+A text is cut into overlapping chunks. Learned filters slide over each chunk's embedded bytes and
+are max-pooled, and a hidden layer turns the pooled responses into the chunk's log-odds. The text's
 log-odds are the mean of its chunks'.
 
 Filters are too narrow to see a word repeat, so each byte enters with one more channel beside its
@@ -70,7 +70,8 @@ def train(
     """Fit by Adam. Without examples of both labels, the network gives every text the prior.
 
     Each step draws texts of both labels equally, and chunks from anywhere in them. The loss weighs
-    the labels by `prior`, the share of label 1 in the corpus, so that scores are probabilities there.
+    the labels by `prior`, the share of label 1 in the corpus, so that scores are probabilities
+    there.
     """
     random = np.random.default_rng(seed)
     network = untrained(prior, random)

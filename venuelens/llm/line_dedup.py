@@ -5,8 +5,8 @@ goes exactly when it lies in a substantial run that also starts at an earlier pl
 with a smaller id or higher up in its own. The first occurrence of a line therefore always stays,
 and so do short lines that merely recur.
 
-1. Winnow. Every line opens a window, the shortest substantial run from there. The smallest line hash
-   of each window is a fingerprint, so all copies of a substantial run are sure to share one.
+1. Winnow. Every line opens a window, the shortest substantial run from there. The smallest line
+   hash of each window is a fingerprint, so all copies of a substantial run are sure to share one.
 2. Join. Only positions whose fingerprint stands at another position too go on.
 3. Extend. Each of these matches grows backwards and forwards, as far as a run may need to become
    substantial. Positions that still agree form a group, which an aggregate reduces to its earliest
@@ -52,7 +52,7 @@ def dedupe_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
 
 
 def drop_repeated_runs(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
-    """`dedupe_lines` with the input's columns only, less the documents that lose all their words."""
+    """`dedupe_lines` with the input's columns only, less documents that lose all their words."""
     emptied = (F.size("removed_lines") > 0) & (F.btrim("document.text", F.lit(" \t\n\v\f\r")) == "")
     # A generator is the one filter that Spark does not copy, with the rewrite, below the rewrite.
     return _cleaned(docs, size).select(F.inline(F.when(~emptied, F.array("document"))))

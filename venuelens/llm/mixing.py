@@ -3,10 +3,11 @@
 1. A budget of words is shared among the sources by weight. No source gives more than `max_epochs`
    times its size; what it cannot give is shared among the others.
 2. Every document gets the whole copies that its source's target is certain to need.
-3. The rest of the target is a sample without replacement. A document's chance is proportional to its
-   size, and documents whose chance reaches 1 are certain. The chances add up to the sample's fixed
-   size, and it holds the documents with the smallest random odds divided by their odds of inclusion.
-   A document that alone would overshoot the rest has no chance, unless the smaller ones fall short.
+3. The rest of the target is a sample without replacement. A document's chance is proportional to
+   its size, and documents whose chance reaches 1 are certain. The chances add up to the sample's
+   fixed size, and it holds the documents with the smallest random odds divided by their odds of
+   inclusion. A document that alone would overshoot the rest has no chance, unless the smaller ones
+   fall short.
 
 A fixed number of documents is not a fixed number of words. Small sources, where that matters, draw
 several such samples and keep the one that comes nearest to the target.
@@ -52,7 +53,7 @@ class Recipe:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each row: `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and words `taken`.
+    """Per row: `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and words `taken`.
 
     Sizes are in words. Null is a source of its own. Null and wordless texts have size 0: they get
     the whole copies and are never sampled. Draws depend only on the seed, id and size, so reruns
@@ -81,9 +82,9 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the `target` in words to each source's `key` and `source_size`.
 
-    Resharing until no source is over its limit ends with every target at the lesser of the limit and
-    weight times one common level. If the sources are ordered by the level at which they fill up,
-    that level is the highest that any prefix of full sources leaves for the rest.
+    Resharing until no source is over its limit ends with every target at the lesser of the limit
+    and weight times one common level. If the sources are ordered by the level at which they fill
+    up, that level is the highest that any prefix of full sources leaves for the rest.
     """
     weighted = spooled(_with_weights(sources, recipe.weights), "source-weights")
     size, weight = F.col("source_size"), F.col("weight")
@@ -119,7 +120,7 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 
 
 def _design(sized: DataFrame, recipe: Recipe) -> Lookup:
-    """Per source, all that decides a document's copies: target, chances, the draw and its cutoff."""
+    """Per source, all that decides a document's copies: target, chances, draw and cutoff."""
     tally = spooled(sized.groupBy(nulls_last("source").alias("key"), "size").count(), "size-tally")
     sources = tally.groupBy("key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     chances = Lookup(_chances(tally.join(source_targets(sources, recipe), "key")))
@@ -146,8 +147,8 @@ def _chances(tally: DataFrame) -> DataFrame:
     """Per source, the `chance_per_word` at which the sample is expected to complete the target.
 
     Whichever documents, from the largest down, are taken for certain, the others must supply the
-    rest; the highest chance per word that this asks of them is the solution. A source of N words has
-    at most sqrt(2N) distinct sizes, so its tally is small however many documents it holds.
+    rest; the highest chance per word that this asks of them is the solution. A source of N words
+    has at most sqrt(2N) distinct sizes, so its tally is small however many documents it holds.
     """
     size, words = F.col("size"), F.col("size") * F.col("count")
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))

@@ -1,10 +1,10 @@
-"""Exact top-k inner products of a block of queries with a shard of vectors (after Teflioudi et al., 2015).
+"""Exact top-k inner products within one shard of vectors (after Teflioudi et al., 2015).
 
 The shard is walked in buckets of similar length, longest first. A query's k-th best score so far,
 divided by its own length and the bucket's longest, is the cosine that a vector there must reach.
-Above 1, the bucket is skipped. A high cosine confines each coordinate of the vector's direction to a
-narrow range, so the query's largest coordinates prune. A low one does not, and only length prunes.
-The products of whatever is left are computed exactly.
+Above 1, the bucket is skipped. A high cosine confines each coordinate of the vector's direction to
+a narrow range, so the query's largest coordinates prune. A low one does not, and only length
+prunes. The products of whatever is left are computed exactly.
 """
 
 from typing import NamedTuple
@@ -40,7 +40,7 @@ class Vectors(NamedTuple):
 def search(
     queries: Vectors, floors: np.ndarray, shard: Vectors, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and scores of each query's best k that reach its floor, itself apart."""
+    """Query ids, vector ids and scores of the best k other vectors from each query's floor up."""
     best_scores = np.full((len(floors), k), NO_SCORE)
     best_ids = np.zeros_like(best_scores)
     longest_first = np.argsort(-shard.lengths, kind="stable")
@@ -64,12 +64,14 @@ def unpruned(queries: Vectors, needed: np.ndarray, bucket: Vectors) -> np.ndarra
     by_length = cosines < COORDINATES_FROM_COSINE
     possible[by_length] = bucket.lengths >= cosines[by_length, None] * bucket.lengths.max()
     by_coordinates = ~by_length & (cosines <= 1)
-    possible[by_coordinates] = _in_range(queries.take(by_coordinates), cosines[by_coordinates], bucket)
+    possible[by_coordinates] = _in_range(
+        queries.take(by_coordinates), cosines[by_coordinates], bucket
+    )
     return possible
 
 
 def _in_range(queries: Vectors, cosines: np.ndarray, bucket: Vectors) -> np.ndarray:
-    """A vector within an angle of the query makes, with any axis, an angle that near the query's."""
+    """Two directions' angles with an axis differ by no more than the angle between them."""
     directions, coordinates = queries.directions(), bucket.directions().T
     allowed = np.arccos(cosines)
     inside = np.ones((len(cosines), len(bucket.ids)), bool)

@@ -88,7 +88,7 @@ def measure_documents(
 
 
 def host_verdicts(measured: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Per non-null `host`: `n_docs`, `n_failed`, the shrunk `failure_rate`, and whether it `failed`."""
+    """Per known `host`: `n_docs`, `n_failed`, the shrunk `failure_rate`, and if it `failed`."""
     by_host = measured.where(F.col("host").isNotNull()).groupBy("host")
     counts = by_host.agg(F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
     counts = spooled(counts, "host-failures")

@@ -1,4 +1,4 @@
-"""Each corpus operator, with its production settings, on the whole of its table in a data folder."""
+"""Each corpus operator, with its production settings, on its whole table in a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        )
 
     return found.select(
         "doc_id",
@@ -106,7 +108,7 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of each encoded length, and what a context of that length keeps of the corpus."""
+    """The documents of each encoded length, and the tokens that such a context keeps."""
     docs = read_table(spark, data_dir, "documents")
     return token_counts.length_histogram(docs, load_vocabulary())
 

@@ -22,7 +22,8 @@ from venuelens.llm.trigram_queries import ANYTHING, AllOf, Query, trigram_query,
 class Rule:
     """One kind of secret: leftmost matches of a pattern that do not overlap and are never empty.
 
-    The secret is the match, or a `group` that ends it. One below `min_length` characters is dropped.
+    The secret is the match, or a `group` that ends it. One below `min_length` characters is
+    dropped.
     """
 
     kind: str
@@ -31,7 +32,10 @@ class Rule:
     min_length: int = 1
 
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# The secret is the value, the second group.
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 BASE_RULES = (
     Rule("assign", f"(?i){ASSIGNMENT}", group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),

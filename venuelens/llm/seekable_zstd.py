@@ -45,7 +45,9 @@ class FrameWriter:
             self._close_frame()
         footer = struct.pack(TABLE_FOOTER, len(self._entries), 0, SEEKABLE_MAGIC)
         table = b"".join(self._entries) + footer
-        return b"".join([self._frames, struct.pack(FRAME_HEADER, SKIPPABLE_MAGIC, len(table)), table])
+        return b"".join(
+            [self._frames, struct.pack(FRAME_HEADER, SKIPPABLE_MAGIC, len(table)), table]
+        )
 
     def _close_frame(self) -> None:
         frame = self._compress(self._open_frame)

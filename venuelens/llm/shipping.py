@@ -16,7 +16,7 @@ _supplied_applications: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, unless it came as an archive."""
+    """Send the source to the executors once per application, unless it came as an archive."""
     package, context = Path(venuelens.__file__).parent, spark.sparkContext
     with _shipping:
         if context.applicationId in _supplied_applications or not package.is_dir():

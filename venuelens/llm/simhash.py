@@ -44,7 +44,9 @@ class SimHash:
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.radius <= MAX_RADIUS:
-            raise SetupError(f"SimHash needs shingles of a word or more, and a radius to {MAX_RADIUS}.")
+            raise SetupError(
+                f"SimHash needs shingles of a word or more, and a radius to {MAX_RADIUS}."
+            )
         if self.bucket_limit < 2 ** (self.radius + 1):
             raise SetupError("Masks cannot split buckets below 2 ** (radius + 1) fingerprints.")
 
@@ -62,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One unchanged row of each group: that with the smallest id, and one only if it is repeated."""
+    """One unchanged row of each group: that with the smallest id, once even if repeated."""
     grouped = _grouped(docs, settings).where(F.col("members") > 1)
     leads = (F.col("key") == F.col("leader")).alias("leads")
     contested = grouped.groupBy("key", leads).count().where(~F.col("leads") | (F.col("count") > 1))
@@ -93,11 +95,11 @@ def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
 
 
 def covering_masks(mask: Column, radius: int) -> Column:
-    """2 ** (radius + 1) - 1 masks that extend `mask`; for any `radius` hidden bits, one hides them still.
+    """Masks that show more than `mask`, yet of any `radius` bits it hides, one still hides all.
 
-    The hidden bits are dealt non-zero vectors of radius + 1 bits in turn. Mask v shows the bits whose
-    vector has an odd product with v. `radius` vectors cannot span the space, so some v is even
-    with all of them.
+    The hidden bits are dealt non-zero vectors of radius + 1 bits in turn. Mask v shows the bits
+    whose vector has an odd product with v. `radius` vectors cannot span the space, so some v is
+    even with all of them.
     """
     tables = 2 ** (radius + 1) - 1
     hidden = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: F.getbit(mask, bit) == 0)
@@ -117,7 +119,9 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
     spark = fingerprints.sparkSession
     ship_library(spark)
     nothing_shown = F.lit(0).cast("bigint").alias("mask")
-    rows, masks = fingerprints.select("fingerprint", nothing_shown), spark.range(1).select(nothing_shown)
+    rows, masks = fingerprints.select("fingerprint", nothing_shown), spark.range(1).select(
+        nothing_shown
+    )
     shown = F.col("fingerprint").bitwiseAND(F.col("mask"))
     bucket = F.struct("mask", shown.alias("shown"))
     levels = []

@@ -18,7 +18,7 @@ OTHER_DIALECT = re.compile(r"\[(?:\\.|[^]\\])*\[|\\[v0]")
 
 @dataclass(frozen=True)
 class AllOf:
-    """Holds if all terms do; a term is a trigram or another query. Without terms it always holds."""
+    """Holds if all terms do, and so without any. A term is a trigram or another query."""
 
     terms: frozenset
 
@@ -53,7 +53,7 @@ def trigrams_of(query: Query) -> set[str]:
 
 
 def _sequence(items: Iterable[tuple]) -> set[str] | Query:
-    """The few spellings that a sequence can have or, if they are many, the query that it implies."""
+    """The spellings that a sequence can have or, if they are many, the query that it implies."""
     spellings, required = {""}, []
     for item in items:
         part = _item(*item)

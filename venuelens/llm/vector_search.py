@@ -2,8 +2,9 @@
 
 Vectors are ranked by length and cut into shards of equal size, so copies of one vector cannot crowd
 a task. All queries first search the shard of the longest vectors. The k-th score found there is a
-floor, and a query is sent on only to the shards whose longest vector could reach it. Each task takes
-one block of queries and one shard, prunes by `norm_buckets`, and returns at most k rows per query.
+floor, and a query is sent on only to the shards whose longest vector could reach it. Each task
+takes one block of queries and one shard, prunes by `norm_buckets`, and returns at most k rows per
+query.
 """
 
 import numpy as np
@@ -44,8 +45,8 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's k highest scores, or all if fewer: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Both frames are as `quantised` makes them. A query is not matched with its own id, and ties go to
-    the smaller id. Rows that share an id count once, as the greatest of their vectors. Shorter
+    Both frames are as `quantised` makes them. A query is not matched with its own id, and ties go
+    to the smaller id. Rows that share an id count once, as the greatest of their vectors. Shorter
     vectors are padded with zeros. If either frame is empty, so is the result.
     """
     ship_library(vectors.sparkSession)

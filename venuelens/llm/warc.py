@@ -4,10 +4,10 @@ An archive is a folder. `bundles/*.warc.zst` hold the records, grouped into inde
 followed by a seek table. The Parquet table `index` maps each record's identifier to its bundle, its
 frame and its offset in that frame, so one record costs one frame to read.
 
-Spark composes and parses the records; Python only frames and stores them. A bundle is named after its
-content and appears whole, so a task that runs again writes the same file. The index is committed
-last and alone says what the archive holds. The folder must be one that PyArrow can reach from every
-executor, such as a mounted disk, HDFS or an object store.
+Spark composes and parses the records; Python only frames and stores them. A bundle is named after
+its content and appears whole, so a task that runs again writes the same file. The index is
+committed last and alone says what the archive holds. The folder must be one that PyArrow can reach
+from every executor, such as a mounted disk, HDFS or an object store.
 """
 
 import hashlib
@@ -54,10 +54,11 @@ def write_archive(
 ) -> None:
     """Write one record for each `page_id`, `url` and `html` to a folder that holds no archive yet.
 
-    Of the pages with one payload, that with the smallest id is a response and the others revisit it.
-    A null id comes last, and rows that tie for the smallest are all responses. Null HTML is an empty
-    payload, a null URL is `about:blank`, and line breaks in a URL are percent-encoded. Repeated rows
-    give repeated records. Other columns are ignored, and no pages give an empty archive.
+    Of the pages with one payload, that with the smallest id is a response and the others revisit
+    it. A null id comes last, and rows that tie for the smallest are all responses. Null HTML is an
+    empty payload, a null URL is `about:blank`, and line breaks in a URL are percent-encoded.
+    Repeated rows give repeated records. Other columns are ignored, and no pages give an empty
+    archive.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, f"{folder}/index"):
@@ -144,7 +145,9 @@ def audit_archive(spark: SparkSession, folder: str) -> DataFrame:
         payload.digest.alias("payload_digest"),
         "record_type",
         F.when(revisits, payload.page_id).alias("refers_to"),
-        F.concat(F.lit("sha256:"), payload.digest).eqNullSafe(F.col("stated_digest")).alias("intact"),
+        F.concat(F.lit("sha256:"), payload.digest).eqNullSafe(
+            F.col("stated_digest")
+        ).alias("intact"),
     )
 
 
