@@ -1,9 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
-the stage before it kept. Its result is stored as Parquet on shared storage and read again, so a lost
-executor never costs more than part of one stage. Nulls, repeated rows and empty tables are treated
-as the operators say. All stages but the last return the columns that they were given.
+the stage before it kept. Its result is stored as Parquet on shared storage and read again, so a
+lost executor never costs more than part of one stage. Nulls, repeated rows and empty tables are
+treated as the operators say. All stages but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and documents left without a word; recount `n_chars`."""
-    return line_dedup.drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Delete later copies of runs of lines, and documents left wordless; recount `n_chars`."""
+    trimmed = line_dedup.drop_repeated_runs(docs)
+    return trimmed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, source and packed `token_ids`, with digests of the ids and of their decoding."""
+    """Each row's id, source and packed `token_ids`, with digests of ids and decoding."""
     coded = byte_pairs.round_trip(docs, load_vocabulary())
     return coded.select("doc_id", *queries.token_digests(), "source", "token_ids")
 
