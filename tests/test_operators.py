@@ -197,3 +197,8 @@ def test_frequent_values_keep_their_bounds_among_many_rare_ones(spark):
     exact = {"a third": 100_000, "just over": 800, "on the limit": 600}
     assert found == pytest.approx(exact, abs=0.001 * size)
     assert frequent_values(names.where("name is null"), "name", share=0.002).isEmpty()
+
+
+def test_a_mean_of_the_largest_doubles_does_not_overflow(spark):
+    values = literal_frame(spark, [(1.7e308,)] * 3 + [(-1.7e308,)] * 2, x="double")
+    assert distributions(values, {"x": "x"})["x"].mean() == pytest.approx(1.7e308 / 5)

@@ -22,6 +22,9 @@ from venuelens.operators.tallies import frequency_of
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 NARROWING_BANDS = 4096
 
+# Values are also summed at this scale, at which no number of doubles can overflow.
+SAFE_SCALE = 2.0**-64
+
 
 def quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     """The named quantiles of each group of `tallies.frequencies`, linearly interpolated."""
@@ -68,7 +71,11 @@ class Distribution:
     def mean(self, default: float | None = None) -> float | None:
         """The mean, or the default if there are no values."""
         size = self.size
-        return math.fsum(band.sum / size for band in self.bands) if size else default
+        parts = (
+            band.sum / size if math.isfinite(band.sum) else band.safe_sum / size / SAFE_SCALE
+            for band in self.bands
+        )
+        return math.fsum(parts) if size else default
 
     def quantile(self, fraction: float, default: float | None = None) -> float | None:
         """The quantile, or the default if there are no values."""
@@ -126,5 +133,6 @@ def _collect_bands(values: DataFrame, *grouping: ColumnOrName) -> list[Row]:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.sum(F.col("value").cast("double") * F.col("frequency")).alias("sum"),
+        F.sum(F.col("value") * SAFE_SCALE * F.col("frequency")).alias("safe_sum"),
     )
     return sorted(bands.collect(), key=lambda band: band.low)
