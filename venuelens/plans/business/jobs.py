@@ -3,11 +3,35 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelens.plans.business.reports import CATALOGUE
+from venuelens.concurrency import run_concurrently
+from venuelens.functions.readings import COST, RATE
+from venuelens.functions.text import ColumnOrName
+from venuelens.operators.tallies import tally
+from venuelens.plans.business import reports
 from venuelens.sources.listings import ListingSource
-from venuelens.sources.publishing import publish_tables
+from venuelens.sources.publishing import Outputs, publish_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
+from venuelens.sources.workspace import checkpointed
+
+# The reports that one tally by services, and one by places, can answer in place of the table.
+SERVICE_REPORTS = (
+    reports.listing_volume_audit,
+    reports.online_order_share,
+    reports.table_booking_share,
+    reports.pricing_tier_ratings,
+    reports.cost_by_online_order,
+    reports.cost_by_service_type,
+    reports.booking_rating_impact,
+    reports.service_executive_summary,
+)
+PLACE_REPORTS = (
+    reports.outlets_per_locality,
+    reports.costliest_localities,
+    reports.most_engaged_localities,
+    reports.locality_running_votes,
+)
 
 
 def run_report_pack(
@@ -15,5 +39,26 @@ def run_report_pack(
 ) -> dict[str, DataFrame]:
     """Publish every business report in its own folder, all from one state of the listings."""
     listings = source.load(spark).snapshot(DESCRIPTIVE_COLUMNS)
-    outputs = {report.__name__: partial(report, listings) for report in CATALOGUE}
-    return publish_tables(spark, output, outputs)
+    return publish_tables(spark, output, report_pack(listings))
+
+
+def report_pack(listings: DataFrame) -> Outputs:
+    """Every business report by name. Twelve of them share two scans of the listings."""
+    is_named = F.when(F.col("name").isNotNull(), "named").alias("name")
+    tallies = [
+        partial(
+            _stored_tally, listings, "online_order", "book_table", "listed_in_type", RATE, COST
+        ),
+        partial(_stored_tally, listings, "location", COST, is_named),
+    ]
+    services, places = run_concurrently(listings.sparkSession, tallies)
+    inputs = dict.fromkeys(SERVICE_REPORTS, services) | dict.fromkeys(PLACE_REPORTS, places)
+    return {
+        report.__name__: partial(report, inputs.get(report, listings))
+        for report in reports.CATALOGUE
+    }
+
+
+def _stored_tally(listings: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    has_votes = F.col("votes").isNotNull().alias("has_votes")
+    return checkpointed(tally(listings, *columns, has_votes, votes=F.sum("votes")))

@@ -2,7 +2,8 @@
 
 Repeated rows count, text is compared exactly, and a null key is a group like any other unless a
 report says otherwise. Money and ratings are decimals, and means are rounded to two places with
-halves away from zero.
+halves away from zero. Reports that do not name single outlets, brands or cuisines also accept a
+tally of the listings that has their columns, with `votes` summed.
 """
 
 from collections.abc import Callable
@@ -17,16 +18,16 @@ from venuelens.functions.readings import COST, RATE
 from venuelens.operators.joins import with_summary
 from venuelens.operators.ranking import magnitude_band, top_k, top_k_per_group, with_running_total
 from venuelens.operators.reshaping import all_present, late_filter, shared
-from venuelens.operators.tallies import tallied_count, tally
+from venuelens.operators.tallies import frequency_of, tallied_count, tally
 
 TOP = 10
 
 
 def listing_volume_audit(listings: DataFrame) -> DataFrame:
     """All listings, and those that are unrated or new."""
-    return listings.agg(
-        F.count("*").alias("total_raw_records"),
-        F.count_if(F.col("rate").isNull() | ~_has_rating()).alias("unrated_or_new_outlets"),
+    return listings.withColumn("frequency", frequency_of(listings)).agg(
+        tallied_count().alias("total_raw_records"),
+        tallied_count(is_unrated_or_new()).alias("unrated_or_new_outlets"),
     )
 
 
@@ -45,7 +46,7 @@ def outlets_per_locality(listings: DataFrame) -> DataFrame:
     return (
         listings.where(all_present(["location"]))
         .groupBy("location")
-        .agg(F.count("*").alias("total_outlets"))
+        .agg(F.sum(frequency_of(listings)).alias("total_outlets"))
         .orderBy(F.desc("total_outlets"))
     )
 
@@ -118,10 +119,11 @@ def most_engaged_localities(listings: DataFrame, k: int = TOP) -> DataFrame:
     """The localities whose listings drew the most votes."""
     totals = (
         listings.where(all_present(["votes"]))
+        .withColumn("frequency", frequency_of(listings))
         .groupBy("location")
         .agg(
             F.sum("votes").alias("total_locality_votes"),
-            F.count("name").alias("total_restaurants"),
+            tallied_count(all_present(["name"])).alias("total_restaurants"),
         )
     )
     return top_k(totals, [F.desc("total_locality_votes"), F.asc_nulls_last("location")], k)
@@ -239,6 +241,11 @@ CATALOGUE = (
 )
 
 
+def is_unrated_or_new() -> Column:
+    """True where the raw rating is missing, or says that there is none yet."""
+    return F.col("rate").isNull() | ~_has_rating()
+
+
 def _is_new() -> Column:
     return F.col("rate").contains("NEW")
 
@@ -264,7 +271,7 @@ def _mean(decimal: str) -> Column:
 
 
 def _market_share(listings: DataFrame, column: str) -> DataFrame:
-    counts = listings.groupBy(column).agg(F.count("*").alias("outlet_count"))
+    counts = listings.groupBy(column).agg(F.sum(frequency_of(listings)).alias("outlet_count"))
     market = counts.agg(F.sum("outlet_count").alias("market"))
     share = half_up(exact_percent("outlet_count", "market"), 2)
     return with_summary(counts, market, []).select(*counts.columns, share.alias("percentage_share"))
