@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import configured
 from venuelens.plans.business import queries as business
+from venuelens.plans.business.jobs import report_pack
+from venuelens.plans.dashboard import cleaning
 from venuelens.plans.dashboard import queries as dashboard
 from venuelens.plans.exploration import queries as exploration
 from venuelens.plans.ingestion import queries as ingestion
 from venuelens.plans.market import queries as market
 from venuelens.plans.modelling import queries as modelling
+from venuelens.sources.tables import read_listings
 
 LONG_TEXT_COLUMNS = "reviews_list|menu_item|address|url|phone"
 
@@ -90,3 +94,28 @@ def test_all_filters_are_served_by_one_scan_and_no_shuffled_join(executed_plan):
 )
 def test_filling_and_splitting_rows_needs_no_shuffle(executed_plan, query):
     assert "Exchange" not in executed_plan(query)
+
+
+@pytest.fixture
+def scans_of(spark, small_dir):
+    """How many times a piece of work reads every listing."""
+
+    def count(work) -> float:
+        listings, read = read_listings(spark, small_dir), spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda _: read.add(1) or True, "boolean").asNondeterministic()
+        work(listings.where(counted("row_id")))
+        return read.value / listings.count()
+
+    return count
+
+
+def test_nineteen_reports_take_nine_scans(scans_of):
+    def write_all(listings):
+        for report in report_pack(listings).values():
+            report().collect()
+
+    assert scans_of(write_all) == 9
+
+
+def test_the_clean_table_takes_one_scan_to_measure_and_one_to_write(scans_of):
+    assert scans_of(lambda listings: cleaning.clean_listings(listings).collect()) == 2

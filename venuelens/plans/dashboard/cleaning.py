@@ -2,6 +2,7 @@
 
 Repeats stay, and a missing rating stays missing. The last two steps each measure the table first,
 in one pass over a few columns, so a view applies only the steps that it needs.
+`with_prices_and_scores` takes both in a single pass.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -55,8 +56,7 @@ def named_listings(listings: DataFrame) -> DataFrame:
 
 def with_prices(named: DataFrame) -> DataFrame:
     """Add `clean_cost`, filled with the median, and its `price_tier`."""
-    median = distributions(tally(named, COST), {"cost": lenient_cost()})["cost"].quantile(0.5)
-    return priced_at(named, F.coalesce(lenient_cost(), F.lit(median)))
+    return _priced(named, tally(named, COST))
 
 
 def priced_at(named: DataFrame, cost: Column) -> DataFrame:
@@ -68,21 +68,19 @@ def priced_at(named: DataFrame, cost: Column) -> DataFrame:
 
 def with_scores(named: DataFrame) -> DataFrame:
     """Add `weighted_score`: the rating, shrunk towards the mean the fewer votes it rests on."""
-    measures = {"rating": lenient_rating(), "votes": F.col("votes").cast("double")}
-    market = distributions(separate_tallies(named, [RATE, "votes"]), measures)
-    score = features.weighted_score(
-        "clean_rate",
-        "votes",
-        prior_rating=market["rating"].mean(DEFAULT_RATING),
-        prior_votes=market["votes"].quantile(PRIOR_VOTES_QUANTILE, DEFAULT_PRIOR_VOTES),
-    )
-    return named.withColumn("weighted_score", score)
+    return _scored(named, separate_tallies(named, [RATE, "votes"]))
+
+
+def with_prices_and_scores(named: DataFrame) -> DataFrame:
+    """`with_prices` and `with_scores`, measured in one scan."""
+    counts = checkpointed(separate_tallies(named, [COST, RATE, "votes"]))
+    return _scored(_priced(named, counts), counts)
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """The whole clean table: `CLEAN_COLUMNS`, along with every other raw column."""
     cuisine_count = entry_count("cuisines")
-    return with_scores(with_prices(named_listings(listings))).withColumns(
+    return with_prices_and_scores(named_listings(listings)).withColumns(
         {
             "cuisine_count": cuisine_count,
             "has_dish_liked": features.presence_flag("dish_liked"),
@@ -105,3 +103,20 @@ def market_cube(listings: DataFrame) -> DataFrame:
     """The same cube straight from raw listings. One scan gives both its cells and their median."""
     texts = tally(named_listings(listings), *FILTERED_TEXTS, RATE, COST, votes=F.sum("votes"))
     return with_prices(checkpointed(texts).withColumn("clean_rate", lenient_rating()))
+
+
+def _priced(named: DataFrame, counts: DataFrame) -> DataFrame:
+    median = distributions(counts, {"cost": lenient_cost()})["cost"].quantile(0.5)
+    return priced_at(named, F.coalesce(lenient_cost(), F.lit(median)))
+
+
+def _scored(named: DataFrame, counts: DataFrame) -> DataFrame:
+    measures = {"rating": lenient_rating(), "votes": F.col("votes").cast("double")}
+    market = distributions(counts, measures)
+    score = features.weighted_score(
+        "clean_rate",
+        "votes",
+        prior_rating=market["rating"].mean(DEFAULT_RATING),
+        prior_votes=market["votes"].quantile(PRIOR_VOTES_QUANTILE, DEFAULT_PRIOR_VOTES),
+    )
+    return named.withColumn("weighted_score", score)

@@ -190,6 +190,37 @@ FROM asked JOIN outlets USING (name)
 QUALIFY count(*) OVER (PARTITION BY request_id) BETWEEN 2 AND 4
 """
 
+COMPARE_OUTLETS_WITHIN_FILTERS = f"""{_KEPT},
+firsts AS (FROM kept QUALIFY row_number() OVER (PARTITION BY filter_id, name ORDER BY row_id) = 1),
+outlets AS (
+    SELECT *, row_number() OVER (PARTITION BY filter_id ORDER BY name) AS choice_position
+    FROM firsts
+),
+asked AS (SELECT DISTINCT request_id, unnest(outlet_names) AS name FROM comparison_requests)
+SELECT filter_id, request_id, name, choice_position, location, rating, votes, cost, cuisines,
+       online_order, book_table
+FROM asked JOIN outlets USING (name)
+QUALIFY count(*) OVER (PARTITION BY filter_id, request_id) BETWEEN 2 AND 4
+"""
+
+_SEARCHES = " UNION ALL ".join(
+    f"""
+    SELECT filter_id, '{request}' AS request,
+           row_number() OVER (PARTITION BY filter_id ORDER BY {order}, row_id) AS position,
+           count(*) OVER (PARTITION BY filter_id) AS total_matches, row_id, name AS restaurant,
+           location AS locality, rating, votes, cost, cuisines, online_order AS delivery,
+           book_table AS booking
+    FROM kept WHERE {condition} QUALIFY (position - 1) // 15 + 1 = page_no
+    """
+    for request, condition, order in (
+        ("directory", "true", "name, location DESC"),
+        ("indian", "contains(lower(cuisines), 'indian') AND votes >= 20", "cost, rating DESC"),
+        ("cafes", "contains(lower(name), 'café')", "book_table DESC, online_order, votes DESC"),
+    )
+)
+
+EXPLORER_SEARCH_AND_SORT = _KEPT + _SEARCHES
+
 LOCALITY_BAYESIAN_LEADERS = f"""{_CLEAN}
 SELECT location, (row_number() OVER best)::INT AS position, row_id, name, rating, votes,
        weighted_score

@@ -1,6 +1,6 @@
 """The record explorer: one page of each filter's listings, or all of them as a CSV download."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators.joins import broadcast_if_small
@@ -28,6 +28,7 @@ DOWNLOAD_COLUMNS = {
     "Delivery": ("online_order", "string"),
     "Booking": ("book_table", "string"),
 }
+GRID_COLUMNS = tuple(heading.lower() for heading in DOWNLOAD_COLUMNS)
 
 # Doubled quotes, no trimming and a fixed line end, so that any text survives the round trip.
 CSV_OPTIONS = {
@@ -40,6 +41,11 @@ CSV_OPTIONS = {
 }
 
 
+def grid_columns() -> list[Column]:
+    """The clean columns that the explorer shows, named as in `GRID_COLUMNS`."""
+    return [F.col(name).alias(heading.lower()) for heading, (name, _) in DOWNLOAD_COLUMNS.items()]
+
+
 def explorer_page(kept: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each filter's page `page_no`, with listings ordered by rating, then votes, then load order.
 
@@ -71,8 +77,7 @@ def explorer_page(kept: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def explorer_preview(kept: DataFrame, k: int = 200) -> DataFrame:
     """Each filter's first k listings in load order, as its download would show them."""
-    shown = (F.col(name).alias(heading.lower()) for heading, (name, _) in DOWNLOAD_COLUMNS.items())
-    rows = kept.select("filter_id", "row_id", *shown)
+    rows = kept.select("filter_id", "row_id", *grid_columns())
     return top_k_per_group(rows, PER_FILTER, ["row_id"], k).drop("position")
 
 

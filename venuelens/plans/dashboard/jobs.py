@@ -1,16 +1,18 @@
 """Jobs that publish the clean table, the data of the dashboard's views, and its downloads."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelens.concurrency import run_concurrently
 from venuelens.errors import EmptyInputError
 from venuelens.plans.dashboard import cleaning, explorer, measures, views
-from venuelens.plans.dashboard.filters import apply_filters, shown_by_default
+from venuelens.plans.dashboard.filters import apply_filters
 from venuelens.sources.listings import ListingSource
-from venuelens.sources.publishing import new_version, publish_tables
+from venuelens.sources.publishing import new_version, publish_tables, write_tables
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS, LISTING_COLUMNS
-from venuelens.sources.workspace import checkpointed, spooled
+from venuelens.sources.workspace import checkpointed, spooled, written
 
 
 def run_clean_table(
@@ -32,7 +34,7 @@ def run_views_refresh(
     Tables are named `<view>/<dataset>`. `controls/cube` serves filters that are not saved.
     """
     named = cleaning.named_listings(_load(spark, source, DESCRIPTIVE_COLUMNS))
-    scored = cleaning.with_scores(cleaning.with_prices(named))
+    scored = cleaning.with_prices_and_scores(named)
     clean = spooled(scored.select("row_id", *cleaning.PRICED_COLUMNS, "weighted_score"), "clean")
     cube = checkpointed(cleaning.cube_of(clean))
     kept, cells = apply_filters(clean, filters), apply_filters(cube, filters)
@@ -49,9 +51,15 @@ def run_views_refresh(
         "pricing/segments": lambda: views.pricing_segments(cells),
         "ranking/bayesian": lambda: views.bayesian_ranking(kept, views.PER_FILTER),
         "explorer/page": lambda: explorer.explorer_page(kept),
-        "comparison/outlets": lambda: views.outlet_comparisons(shown_by_default(clean), requests),
+        "explorer/grid": lambda: explorer.explorer_preview(kept),
     }
-    return publish_tables(spark, output, outputs)
+    with new_version(spark, output) as folder:
+        steps = [
+            partial(write_tables, spark, folder, outputs),
+            partial(_write_comparison, folder, kept, requests),
+        ]
+        other_views, comparison = run_concurrently(spark, steps)
+    return other_views | comparison
 
 
 def run_downloads(
@@ -76,5 +84,12 @@ def run_measures(spark: SparkSession, source: ListingSource, output: str) -> dic
     return publish_tables(spark, output, outputs)
 
 
+def _write_comparison(folder: str, kept: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    choices = written(views.name_choices(kept), f"{folder}/comparison/choices")
+    compared = views.filtered_comparisons(kept, choices, requests)
+    outlets = written(compared, f"{folder}/comparison/outlets")
+    return {"comparison/choices": choices, "comparison/outlets": outlets}
+
+
 def _load(spark: SparkSession, source: ListingSource, columns: Sequence[str]) -> DataFrame:
     return source.load(spark).tolerating_gaps(cleaning.REQUIRED_COLUMNS).snapshot(columns)

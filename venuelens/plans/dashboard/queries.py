@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelens.plans.dashboard import cleaning, explorer, jobs, measures, views
 from venuelens.plans.dashboard.filters import apply_filters, shown_by_default
+from venuelens.plans.dashboard.search import Search, search_pages
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import row_counts
 from venuelens.sources.tables import read_listings, read_table
 from venuelens.sources.workspace import scratch_folder
 
+SAVED_SEARCHES = {
+    "directory": Search(["restaurant", "-locality"]),
+    "indian": Search(["cost", "-rating"], contains={"cuisines": "indian"}, at_least={"votes": 20}),
+    "cafes": Search(["-booking", "delivery", "-votes"], contains={"restaurant": "CAFÉ"}),
+}
+
 
 def publish_clean_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the clean listings table, and return its cleaned and derived columns."""
@@ -97,12 +104,12 @@ def dashboard_pricing_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_bayesian_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thirty best listings by vote-weighted rating, which a few votes cannot win."""
-    return views.bayesian_ranking(shown_by_default(cleaning.with_scores(_priced(spark, sf_dir))))
+    return views.bayesian_ranking(shown_by_default(_scored(spark, sf_dir)))
 
 
 def dashboard_bayesian_ranking_by_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The thirty best listings by vote-weighted rating under every saved filter."""
-    kept = apply_filters(cleaning.with_scores(_priced(spark, sf_dir)), _filters(spark, sf_dir))
+    kept = apply_filters(_scored(spark, sf_dir), _filters(spark, sf_dir))
     return views.bayesian_ranking(kept, views.PER_FILTER)
 
 
@@ -116,12 +123,23 @@ def dashboard_explorer_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explorer.explorer_preview(_kept(spark, sf_dir))
 
 
+def explorer_search_and_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every saved filter's page of three saved searches, each in its own order."""
+    return search_pages(_kept(spark, sf_dir), SAVED_SEARCHES)
+
+
 def compare_outlets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two to four outlets of every comparison request, side by side."""
     requests = read_table(spark, sf_dir, "comparison_requests")
     return views.outlet_comparisons(shown_by_default(_priced(spark, sf_dir)), requests)
 
 
+def compare_outlets_within_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every comparison request under every saved filter, by the listings that the filter keeps."""
+    kept, requests = _kept(spark, sf_dir), read_table(spark, sf_dir, "comparison_requests")
+    return views.filtered_comparisons(kept, views.name_choices(kept), requests)
+
+
 def locality_bayesian_leaders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three best listings of every locality by vote-weighted rating."""
     return views.locality_leaders(shown_by_default(cleaning.with_scores(_named(spark, sf_dir))))
@@ -144,6 +162,10 @@ def _priced(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.with_prices(_named(spark, sf_dir))
 
 
+def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return cleaning.with_prices_and_scores(_named(spark, sf_dir))
+
+
 def _kept(spark: SparkSession, sf_dir: str) -> DataFrame:
     return apply_filters(_priced(spark, sf_dir), _filters(spark, sf_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.arithmetic import percent
 from venuelens.functions.text import entries, strip
 from venuelens.operators.charts import box_plot, histogram
-from venuelens.operators.joins import salted_lookup
+from venuelens.operators.joins import broadcast_if_small, salted_lookup
 from venuelens.operators.ranking import (
     magnitude_band,
     number_in_bands,
@@ -24,6 +24,7 @@ from venuelens.operators.ranking import (
 from venuelens.operators.reshaping import late_filter, shared, stacked
 from venuelens.operators.tallies import frequencies, tallied_count, tallied_mean, tally
 from venuelens.plans.dashboard.filters import is_shown
+from venuelens.sources.workspace import checkpointed
 
 PER_FILTER = ("filter_id",)
 CUISINE_SEPARATOR = ", "
@@ -193,19 +194,44 @@ def locality_leaders(shown: DataFrame, k: int = 3) -> DataFrame:
     return best.select("location", "position", *columns)
 
 
+def name_choices(kept: DataFrame) -> DataFrame:
+    """The outlet names that each filter offers for comparison, numbered in code-point order."""
+    numbered = number_rows(kept.select("filter_id", "name").distinct(), PER_FILTER, ["name"])
+    return numbered.withColumnRenamed("position", "choice_position")
+
+
 def outlet_comparisons(shown: DataFrame, requests: DataFrame) -> DataFrame:
     """The outlets of each request that names two to four known ones, each by its first listing."""
-    outlets = (
-        shown.withColumnsRenamed(DISPLAY_NAMES)
-        .groupBy("name")
+    outlets = _requested_outlets(shown, requests, keys=())
+    return _compared(outlets, requests, keys=()).select("request_id", "name", "outlet.*")
+
+
+def filtered_comparisons(kept: DataFrame, choices: DataFrame, requests: DataFrame) -> DataFrame:
+    """The same under every filter, among its `name_choices` and by the listings that it keeps."""
+    outlets = _requested_outlets(kept, requests, PER_FILTER).join(choices, [*PER_FILTER, "name"])
+    compared = _compared(outlets, requests, PER_FILTER)
+    return compared.select("filter_id", "request_id", "name", "choice_position", "outlet.*")
+
+
+def _asked_names(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", F.explode(F.array_distinct("outlet_names")).alias("name"))
+
+
+def _requested_outlets(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    names = broadcast_if_small(checkpointed(_asked_names(requests).select("name").distinct()))
+    return (
+        rows.join(names, "name", "left_semi")
+        .withColumnsRenamed(DISPLAY_NAMES)
+        .groupBy(*keys, "name")
         .agg(F.min_by(F.struct(*OUTLET_COLUMNS), "row_id").alias("outlet"))
     )
-    asked = requests.select("request_id", F.explode(F.array_distinct("outlet_names")).alias("name"))
+
+
+def _compared(outlets: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        salted_lookup(asked, outlets, "name", spread_by="request_id")
-        .withColumn("matches", F.count("*").over(Window.partitionBy("request_id")))
+        salted_lookup(_asked_names(requests), outlets, "name", spread_by="request_id")
+        .withColumn("matches", F.count("*").over(Window.partitionBy(*keys, "request_id")))
         .where(F.col("matches").between(2, 4))
-        .select("request_id", "name", "outlet.*")
     )
 
 
