@@ -3,12 +3,14 @@
 import csv
 import io
 import random
+import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import tables
 from tests.comparing import assert_same_rows, configured
-from venuelens.sources import exports
+from venuelens.sources import exports, large_files
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS
 from venuelens.sources.tables import table_path
 
@@ -49,14 +51,17 @@ def folder(tmp_path, texts) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("limit", ["LONG_EXPORT_BYTES", "ROW_GROUP_BYTES"])
-def test_a_table_gives_the_same_records_however_its_work_is_dealt_out(
-    spark, tmp_path, monkeypatch, texts, limit
+@pytest.mark.parametrize("row_group_bytes", [1, 1 << 30], ids=["large table", "small table"])
+def test_the_records_of_long_exports_are_dealt_out_unchanged(
+    spark, tmp_path, monkeypatch, capsys, texts, row_group_bytes
 ):
-    monkeypatch.setattr(exports, limit, 500)
+    monkeypatch.setattr(exports, "LONG_EXPORT_BYTES", 500)
+    monkeypatch.setattr(exports, "ROW_GROUP_BYTES", row_group_bytes)
     tables.add_part(tmp_path, "listing_files", [tables.export(*item) for item in texts.items()])
     lines = exports.read_export_lines(spark, table_path(tmp_path, "listing_files"))
     assert_read_like_python(lines, texts)
+    lines.explain()
+    assert re.search(r"hashpartitioning\(file_id#\w+, record_no#", capsys.readouterr().out)
 
 
 def test_files_in_a_folder_are_numbered_by_path(spark, folder, texts):
@@ -75,3 +80,36 @@ def test_a_byte_order_mark_is_no_part_of_the_first_heading(spark, tmp_path, whol
     path.write_text('"name",location\nA,B\n', encoding="utf-8-sig")
     lines = exports.read_export_lines(spark, str(path), whole_file_bytes)
     assert exports.well_formed_records(lines).select("name", "location").collect() == [("A", "B")]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 1 << 20], ids=["in splits", "whole"])
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, whole_file_bytes):
+    def with_strays(*numbers: int) -> str:
+        names = ('12" Pizza' if n in numbers else f"Outlet {n}" for n in range(1000))
+        return "".join(f'{name},"Harbour,\nEast"\n' for name in names)
+
+    scrambled = "".join(random.Random(1).choices(["a", ",", '"', '"', "\n", "\r\n"], k=20_000))
+    bodies = [with_strays(10), with_strays(10, 900), scrambled + 'a"a\n']
+    texts = {n: f"name,location\n{body}" for n, body in enumerate(bodies, start=1)}
+    for file_id, text in texts.items():
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        lines = exports.read_export_lines(spark, str(tmp_path), whole_file_bytes)
+        assert_read_like_python(lines, texts)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 1 << 20], ids=["in splits", "whole"])
+def test_a_field_that_is_never_closed_stops_the_job_and_names_its_file(
+    spark, tmp_path, whole_file_bytes
+):
+    (tmp_path / "torn.csv").write_text('name,location\nA,B\nC,"D\nE,F\n')
+    with pytest.raises(SparkRuntimeException, match="torn.csv has a quoted field that is never"):
+        exports.read_export_lines(spark, str(tmp_path), whole_file_bytes).count()
+
+
+def test_a_runaway_record_is_refused_before_it_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "runaway.csv").write_text('name\n"' + "line\n" * 1000 + '"\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(SparkRuntimeException, match="runaway.csv has a record of over"):
+            exports.read_export_lines(spark, str(tmp_path), whole_file_bytes=1)

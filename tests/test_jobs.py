@@ -8,7 +8,8 @@ import pytest
 
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_same_rows
-from venuelens.errors import EmptyInputError, MissingInputError
+from venuelens.errors import EmptyInputError, MissingInputError, SetupError
+from venuelens.plans.business import duckdb_sql as business_sql
 from venuelens.plans.business.jobs import run_report_pack
 from venuelens.plans.dashboard import duckdb_sql as dashboard_sql
 from venuelens.plans.dashboard import jobs as dashboard
@@ -16,7 +17,9 @@ from venuelens.plans.dashboard import queries as dashboard_queries
 from venuelens.plans.dashboard import views
 from venuelens.plans.dashboard.filters import apply_filters, filter_settings
 from venuelens.plans.exploration import jobs as exploration
-from venuelens.plans.ingestion.jobs import run_full_refresh
+from venuelens.plans.ingestion.jobs import run_full_refresh, run_named_import
+from venuelens.plans.labs import duckdb_sql as labs_sql
+from venuelens.plans.labs.jobs import run_sales_analysis
 from venuelens.plans.quality.jobs import run_retention_audit
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import current_version, read_published
@@ -36,7 +39,8 @@ VIEW_SQL = {
     "pricing/segments": dashboard_sql.DASHBOARD_PRICING_SEGMENTS,
     "ranking/bayesian": dashboard_sql.DASHBOARD_BAYESIAN_RANKING_BY_FILTER,
     "explorer/page": dashboard_sql.DASHBOARD_EXPLORER_PAGE,
-    "comparison/outlets": dashboard_sql.COMPARE_OUTLETS,
+    "explorer/grid": dashboard_sql.DASHBOARD_EXPLORER_PREVIEW,
+    "comparison/outlets": dashboard_sql.COMPARE_OUTLETS_WITHIN_FILTERS,
 }
 
 
@@ -58,6 +62,62 @@ def test_a_full_refresh_keeps_no_row_of_the_load_before(spark, tmp_path):
     assert "Outlet 3" in rejected.record
 
 
+def test_a_named_table_shows_the_latest_import_to_any_sql(spark, tmp_path):
+    output, statement = str(tmp_path / "it's imported"), "SELECT name, votes FROM latest_listings"
+    for listings in ([tables.listing(1)], [], [tables.listing(2), tables.listing(3, votes="many")]):
+        run_named_import(spark, as_export(tmp_path, listings), "latest_listings", output)
+        assert spark.sql(statement).collect() == [(row["name"], 10) for row in listings[:1]]
+    columns = spark.table("latest_listings").schema
+    assert "varchar(20)" in columns["rate"].metadata.values()
+    assert columns["votes"].dataType.simpleString() == "int"
+
+
+def test_an_import_does_not_take_over_another_tables_name(spark, tmp_path):
+    spark.range(1).write.saveAsTable("someone_elses")
+    with pytest.raises(SetupError):
+        run_named_import(spark, as_export(tmp_path, []), "someone_elses", str(tmp_path / "output"))
+    assert spark.table("someone_elses").count() == 1
+
+
+def test_reports_from_shared_tallies_equal_those_from_the_table(spark, odd_dir, tmp_path):
+    stored = run_report_pack(spark, ListingSource.in_folder(odd_dir), str(tmp_path))
+    for name, report in stored.items():
+        assert_matches_sql(report, getattr(business_sql, name.upper()), odd_dir)
+
+
+def test_the_sales_job_stores_each_of_its_tables(spark, odd_dir, tmp_path):
+    run_sales_analysis(spark, read_table(spark, odd_dir, "sales_records"), str(tmp_path))
+    expected = {
+        "regional_summary": labs_sql.REGIONAL_SALES_SUMMARY,
+        "high_revenue_records": labs_sql.HIGH_REVENUE_SALES,
+        "category_revenue": labs_sql.CATEGORY_REVENUE,
+        "units_revenue_points": labs_sql.SALES_UNITS_REVENUE_POINTS,
+    }
+    for name, sql in expected.items():
+        assert_matches_sql(read_published(spark, str(tmp_path), name), sql, odd_dir)
+
+
+def test_each_filter_compares_a_name_by_its_own_first_listing(spark, tmp_path):
+    places = [("Chain", "Harbour"), ("Chain", "Hill"), ("Solo", "Hill"), ("Bistro", "Harbour")]
+    folder = tables.write_folder(
+        tmp_path,
+        listings=[tables.listing(n, name=a, location=b) for n, (a, b) in enumerate(places)],
+        dashboard_filters=[tables.saved_filter(1), tables.saved_filter(2, locations=["Hill"])],
+        comparison_requests=[{"request_id": 7, "outlet_names": ["Solo", "Chain"]}],
+    )
+    inputs = (read_table(spark, folder, n) for n in ("dashboard_filters", "comparison_requests"))
+    source, output = ListingSource.in_folder(folder), str(tmp_path / "views")
+    stored = dashboard.run_views_refresh(spark, source, *inputs, output)
+    assert sorted(row[:5] for row in stored["comparison/outlets"].collect()) == [
+        (1, 7, "Chain", 2, "Harbour"),
+        (1, 7, "Solo", 3, "Hill"),
+        (2, 7, "Chain", 1, "Hill"),
+        (2, 7, "Solo", 2, "Hill"),
+    ]
+    choices = sorted(row[:2] for row in stored["comparison/choices"].collect())
+    assert choices == [(1, "Bistro"), (1, "Chain"), (1, "Solo"), (2, "Chain"), (2, "Solo")]
+
+
 def test_the_report_pack_stores_each_report_and_replaces_it(spark, odd_dir, empty_dir, tmp_path):
     for data_dir in (odd_dir, empty_dir):
         stored = run_report_pack(spark, ListingSource.in_folder(data_dir), str(tmp_path))

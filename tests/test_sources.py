@@ -95,8 +95,13 @@ def test_scratch_lies_in_the_configured_folder_and_only_it_is_discarded(spark):
     spark.range(3).write.parquet(str(scratch))
     neighbour = Path(urlparse(workspace.shared_folder(spark)).path) / "not-ours"
     neighbour.touch()
+    others = spark.range(2).checkpoint()
+    before = set(neighbour.parent.glob("rdd-*"))
+    workspace.checkpointed(spark.range(3))
+    (checkpoint,) = set(neighbour.parent.glob("rdd-*")) - before
     workspace.discard_scratch(spark)
-    assert neighbour.exists() and not scratch.exists()
+    assert neighbour.exists() and others.count() == 2
+    assert not scratch.exists() and not checkpoint.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -4,14 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, configured
 from venuelens.errors import SetupError
 from venuelens.plans.ingestion.reports import load_totals
 from venuelens.plans.modelling.jobs import run_forest_training, run_plan_scoring
 from venuelens.plans.modelling.queries import score_venue_plans
 from venuelens.plans.modelling.regressors import Forest
-from venuelens.sources.exports import stream_export_lines
-from venuelens.sources.imported import read_import, read_quarantine
+from venuelens.sources.imported import read_accepted, read_import, read_quarantine
 from venuelens.sources.listings import ListingSource, stream_listings
 from venuelens.sources.publishing import publish_tables
 from venuelens.sources.tables import read_table, stream_parquet, stream_table, table_path
@@ -89,8 +88,7 @@ def test_each_landed_export_is_imported_exactly_once(spark, tmp_path):
     for part in (exports[4:], exports[:4], None):
         if part:
             tables.add_part(tmp_path, "listing_files", part)
-        lines = stream_export_lines(spark, table_path(tmp_path, "listing_files"))
-        jobs.start_import(spark, lines, output).awaitTermination()
+        jobs.start_import(spark, table_path(tmp_path, "listing_files"), output).awaitTermination()
     totals = load_totals(read_import(spark, table_folder(output)))
     assert_matches_sql(totals, expected.STREAM_IMPORT_LISTINGS, str(tmp_path))
 
@@ -102,8 +100,7 @@ def test_csv_files_that_land_in_a_folder_feed_other_jobs_and_streams(spark, tmp_
     texts = ["location,votes\na,1\nb,many\n", 'votes,location\n3,"c\nd"\n']
     for number, text in enumerate(texts):
         (landing / f"{number}.csv").write_text(text)
-        lines = stream_export_lines(spark, str(landing))
-        jobs.start_import(spark, lines, output).awaitTermination()
+        jobs.start_import(spark, str(landing), output).awaitTermination()
         jobs.start_locality_totals(spark, stream_listings(spark, table), totals).awaitTermination()
 
     accepted = [("a", 1), ("c\nd", 3)]
@@ -114,6 +111,41 @@ def test_csv_files_that_land_in_a_folder_feed_other_jobs_and_streams(spark, tmp_
     assert read_quarantine(spark, table).select("record").collect() == [("b,many",)]
 
 
+def test_a_large_file_that_lands_is_read_in_splits_and_once_despite_crashes(
+    spark, tmp_path, monkeypatch
+):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    listings = [tables.listing(n, name=f"Two\nlines {n}") for n in range(300)]
+    (landing / "big [1].csv").write_bytes(tables.csv_text(listings).encode())
+
+    def catch_up():
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+            jobs.start_import(spark, str(landing), output, whole_file_bytes=1).awaitTermination()
+
+    rename = sinks.filesystem.rename
+    for failure in (crash, lambda *given: crash(rename(*given))):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(sinks.filesystem, "rename", failure)
+            catch_up()
+    catch_up()
+    names = read_accepted(spark, table_folder(output)).orderBy("record_no").select("name")
+    assert [name for (name,) in names.collect()] == [listing["name"] for listing in listings]
+
+
+def test_a_long_stream_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    output = str(tmp_path / "output")
+    table = jobs.totals_table(output)
+    table.upsert(table.read(spark), 0)
+    (earlier,) = (tmp_path / "output" / "table").glob("version-*")
+    for start in range(4):
+        tables.add_part(tmp_path, "listings", ODD["listings"][start::4])
+    arriving = stream_parquet(spark, table_path(tmp_path, "listings"), "listings", batch_bytes=1)
+    jobs.start_locality_totals(spark, arriving, output, keep_versions=2).awaitTermination()
+    assert earlier.exists() and len(list(earlier.parent.glob("version-*"))) == 3
+    assert_matches_sql(table.read(spark), expected.STREAM_LOCALITY_TOTALS, str(tmp_path))
+
+
 def test_a_table_that_is_replaced_by_each_run_cannot_be_followed(spark, tmp_path):
     publish_tables(spark, str(tmp_path), {})
     with pytest.raises(SetupError):

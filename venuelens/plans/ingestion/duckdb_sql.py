@@ -58,6 +58,15 @@ SELECT file_id, {", ".join(LISTING_COLUMNS)}
 FROM (SELECT * REPLACE (int_votes AS votes) FROM checked WHERE len(reasons) = 0)
 """
 
+IMPORT_AND_QUERY_NAMED_TABLE = f"""
+SELECT location, count(*) AS total_outlets,
+       count(*) FILTER (rate IS NULL OR rate LIKE '%NEW%' OR rate LIKE '%-%') AS unrated_or_new,
+       count(*) FILTER (online_order = 'Yes') AS online_outlets,
+       count(*) FILTER (book_table = 'Yes') AS booking_outlets,
+       sum(votes)::BIGINT AS total_votes
+FROM ({IMPORT_LISTINGS_FULL_REFRESH}) GROUP BY location
+"""
+
 IMPORT_QUARANTINED_RECORDS = f"""{CHECKED_RECORDS}
 SELECT file_id, record_no, reasons, record FROM checked WHERE len(reasons) > 0
 """

@@ -1,11 +1,16 @@
-"""The job that rebuilds the listings table from all exports."""
+"""The jobs that rebuild the listings table from all exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.plans.ingestion.rules import checked_lines
+from venuelens.plans.business.jobs import report_pack
+from venuelens.plans.ingestion.reports import locality_audit
+from venuelens.plans.ingestion.rules import checked_lines, declared_columns
 from venuelens.sources.exports import read_export_lines
-from venuelens.sources.imported import read_accepted, read_quarantine
-from venuelens.sources.publishing import new_version
+from venuelens.sources.imported import accepted_folder, read_accepted, read_quarantine
+from venuelens.sources.listings import ListingSource
+from venuelens.sources.named_tables import point_table_at, require_free_or_own
+from venuelens.sources.publishing import new_version, publish_tables
+from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS
 
 
 def run_full_refresh(spark: SparkSession, exports: str, output: str) -> dict[str, DataFrame]:
@@ -13,7 +18,32 @@ def run_full_refresh(spark: SparkSession, exports: str, output: str) -> dict[str
 
     Afterwards `output` can be given to any other job as its table.
     """
+    return _tables(spark, _imported(spark, exports, output))
+
+
+def run_named_import(
+    spark: SparkSession, exports: str, name: str, output: str
+) -> dict[str, DataFrame]:
+    """Import all CSV exports, and make the catalog table of that name show this import alone."""
+    require_free_or_own(spark, name)
+    version = _imported(spark, exports, output)
+    point_table_at(spark, name, declared_columns(), accepted_folder(version))
+    return _tables(spark, version)
+
+
+def run_table_review(spark: SparkSession, name: str, output: str) -> dict[str, DataFrame]:
+    """Publish an audit by locality and all business reports of a table known only by its name."""
+    listings = ListingSource(table=name).load(spark).snapshot(DESCRIPTIVE_COLUMNS)
+    audit = {"locality_audit": lambda: locality_audit(listings)}
+    return publish_tables(spark, output, audit | report_pack(listings))
+
+
+def _imported(spark: SparkSession, exports: str, output: str) -> str:
     checked = checked_lines(read_export_lines(spark, exports))
     with new_version(spark, output) as folder:
         checked.write.partitionBy("outcome").parquet(folder)
+    return folder
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"listings": read_accepted(spark, folder), "quarantine": read_quarantine(spark, folder)}

@@ -23,6 +23,16 @@ def import_quarantined_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _full_refresh(spark, sf_dir)["quarantine"]
 
 
+def import_and_query_named_table(
+    spark: SparkSession, sf_dir: str, name: str = "imported_listings"
+) -> DataFrame:
+    """Import all exports twice into a named table, report on it by name, and return its audit."""
+    exports, output = table_path(sf_dir, "listing_files"), scratch_folder(spark, "named-import")
+    for _ in range(2):
+        jobs.run_named_import(spark, exports, name, output)
+    return jobs.run_table_review(spark, name, scratch_folder(spark, "review"))["locality_audit"]
+
+
 def import_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records of each export break each rule of the listings table."""
     return reports.rule_violations(checked_lines(_lines(spark, sf_dir)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import total
 from venuelens.operators.reshaping import stacked
+from venuelens.plans.business.reports import is_unrated_or_new
 from venuelens.plans.ingestion.rules import RULES
 from venuelens.sources.exports import is_record
 from venuelens.sources.imported import ACCEPTED, REJECTED
@@ -37,6 +38,17 @@ def rule_violations(checked: DataFrame) -> DataFrame:
     return counts.select("file_id", per_rule, "file_records").where(F.col("bad_records") > 0)
 
 
+def locality_audit(listings: DataFrame) -> DataFrame:
+    """Per locality, null included: outlets, those unrated, online and bookable, and their votes."""
+    return listings.groupBy("location").agg(
+        F.count("*").alias("total_outlets"),
+        F.count_if(is_unrated_or_new()).alias("unrated_or_new"),
+        F.count_if(F.col("online_order") == "Yes").alias("online_outlets"),
+        F.count_if(F.col("book_table") == "Yes").alias("booking_outlets"),
+        F.sum("votes").alias("total_votes"),
+    )
+
+
 def load_totals(checked: DataFrame) -> DataFrame:
     """Rows loaded and rejected, and the votes loaded, for each export of an import."""
     is_loaded = F.col("outcome") == ACCEPTED

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.text import integer
 from venuelens.sources.exports import is_record, with_listing_fields
 from venuelens.sources.imported import ACCEPTED, RECEIVED, REJECTED
-from venuelens.sources.schemas import LISTING_COLUMNS
+from venuelens.sources.schemas import LISTING_COLUMNS, LISTING_TYPES
 
 # Each length rule with its column and the most characters that the table allows there.
 LENGTH_RULES = {
@@ -18,6 +18,13 @@ LENGTH_RULES = {
 RULES = ("extra_fields", *LENGTH_RULES, "votes_type")
 
 
+def declared_columns() -> str:
+    """The columns of the listings table as a catalog declares them, length limits included."""
+    limited = {column: f"varchar({limit})" for column, limit in LENGTH_RULES.values()}
+    typed = (f"{name} {limited.get(name, LISTING_TYPES[name])}" for name in LISTING_COLUMNS)
+    return ", ".join(["file_id bigint", "record_no bigint", *typed])
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Turn export lines into the rows of an import (see `sources.imported`). Works on streams too.
 

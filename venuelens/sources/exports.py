@@ -2,8 +2,8 @@
 
 Spark's CSV reader applies one column order to all files, cannot tell a surplus empty field from
 none, and rewrites line breaks inside quotes. Exports differ in their columns and must load
-unchanged, so they are cut with regular expressions instead, still inside the JVM. Quotes must be
-used as RFC 4180 prescribes: around a whole field, and doubled within it.
+unchanged, so they are cut with regular expressions instead, still inside the JVM (see
+`csv_syntax`). A file gives the same records whether it is read whole or in splits.
 
 A table of landed exports and a folder of CSV files give the same *export lines*: `file_id`,
 `file_name`, the file's `headings`, and each `record` as text with its `record_no` from 1. Every
@@ -16,25 +16,23 @@ from pyspark.sql import functions as F
 from venuelens.operators.joins import broadcast_if_small
 from venuelens.operators.ranking import number_rows
 from venuelens.operators.reshaping import evaluated_once, shared
-from venuelens.sources import filesystem
+from venuelens.sources import csv_syntax, filesystem
 from venuelens.sources.large_files import stitched_records
 from venuelens.sources.schemas import EXPORT_HEADINGS, LISTING_COLUMNS, NULL_TOKENS
 from venuelens.sources.tables import BATCH_BYTES, read_parquet, stream_parquet
 from venuelens.sources.workspace import checkpointed
 
-# Repeated groups are possessive, so matching takes linear time and no stack, however long a field.
-RECORD_PATTERN = r'(?:"[^"]*"|[^"\r\n]+|\r(?!\n))++'
-FIELD_PATTERN = r'"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*,'
-
 # A larger CSV file is read in splits instead of as one value.
 WHOLE_FILE_BYTES = 32 << 20
 
 # A table with less than this per core may have too few row groups to keep every core busy.
 ROW_GROUP_BYTES = 128 << 20
 
-# In such a table, the records of a longer export are dealt out too.
+# The records of a longer export are dealt out to other tasks.
 LONG_EXPORT_BYTES = 2 << 20
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_export_lines(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -45,42 +43,41 @@ def read_export_lines(
     """
     if _is_table(path):
         return _table_lines(read_parquet(spark, path, "listing_files"), path)
-    file_path = F.col("_metadata.file_path")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    listing = spark.read.format("binaryFile").load(path)
-    files = number_rows(listing.select(file_path, "_metadata.file_name"), [], ["file_path"])
-    files = broadcast_if_small(files.withColumnRenamed("position", "file_id"))
-    small = spark.read.text(path, wholetext=True).where(~is_large)
-    lines = export_lines(small.select(file_path, _whole_text()).join(files, "file_path"))
-    if listing.where(is_large).select(file_path).isEmpty():
-        return lines
-    large = _large_file_lines(spark.read.text(path, lineSep="\n").where(is_large))
-    return lines.unionByName(large.join(files, "file_path").select(*lines.columns))
+    listing = spark.read.format("binaryFile").load(path).select(*_file_facts())
+    files = number_rows(listing, [], ["file_path"]).withColumnRenamed("position", "file_id")
+    return _file_lines(files, [path], whole_file_bytes)
 
 
-def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the exports that land in a `.parquet` table or in a folder of CSV files.
+def stream_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The exports that land in a `.parquet` table, or the names of those that land in a folder."""
+    if _is_table(path):
+        return stream_parquet(spark, path, "listing_files")
+    reader = spark.readStream.schema(FILE_LISTING).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.format("binaryFile").load(path).select("path", *_file_facts())
 
-    A CSV file is read whole, and gets a hash of its path as its `file_id`.
-    """
+
+def arrived_lines(
+    batch: DataFrame, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The lines of one batch of `stream_exports`. A CSV file's `file_id` is a hash of its path."""
     if _is_table(path):
-        return _table_lines(stream_parquet(spark, path, "listing_files"), path)
-    arriving = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(path, wholetext=True)
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    return export_lines(arriving.select(file_id, "_metadata.file_name", _whole_text()))
+        return _table_lines(batch, path)
+    files = checkpointed(batch.withColumn("file_id", F.xxhash64("file_path")))
+    # The stream has listed these files already, so their names are known to fit.
+    paths = [filesystem.literal_pattern(row.path) for row in files.select("path").collect()]
+    return _file_lines(files.drop("path"), paths, whole_file_bytes)
 
 
 def export_lines(files: DataFrame) -> DataFrame:
     """The lines of exports that are held one per row, in `csv_text`."""
-    records = F.regexp_extract_all("csv_text", F.lit(RECORD_PATTERN), 0)
-    described = _with_headings(files, F.regexp_extract("csv_text", RECORD_PATTERN, 0))
-    return described.select(
-        "file_id",
-        "file_name",
-        "headings",
-        "positions",
-        F.posexplode_outer(records).alias("record_no", "record"),
-    ).withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+    records = F.regexp_extract_all("csv_text", F.lit(csv_syntax.RECORD_PATTERN), 0)
+    described = _with_headings(files, F.regexp_extract("csv_text", csv_syntax.RECORD_PATTERN, 0))
+    numbered = F.posexplode_outer(records).alias("record_no", "record")
+    return (
+        described.select("file_id", "file_name", "headings", "positions", numbered)
+        .where(csv_syntax.closed_unless(F.col("record") == csv_syntax.UNCLOSED_QUOTE, "file_name"))
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+    )
 
 
 def with_listing_fields(lines: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def with_listing_fields(lines: DataFrame) -> DataFrame:
 
     A column is null if the file lacks it, the record ends before it, or it holds a null token.
     """
-    fields = F.transform(_fields(F.when(is_record(), F.col("record"))), _value)
+    fields = F.transform(csv_syntax.fields(F.when(is_record(), F.col("record"))), _value)
     values = {name: F.get("fields", F.col(f"positions.{name}")) for name in LISTING_COLUMNS}
     surplus = F.array_size("fields") > F.array_size("headings")
     return (
@@ -112,37 +109,42 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _whole_text() -> Column:
-    return F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text")
+def _file_facts() -> list[str]:
+    return [f"_metadata.{name}" for name in ("file_path", "file_name", "file_size")]
+
+
+def _file_lines(files: DataFrame, paths: list[str], whole_file_bytes: int) -> DataFrame:
+    reader = files.sparkSession.read
+    names = broadcast_if_small(files.drop("file_size"))
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    text = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("csv_text")
+    small = reader.text(paths, wholetext=True).where(~is_large).select("_metadata.file_path", text)
+    lines = export_lines(small.join(names, "file_path"))
+    if files.where(F.col("file_size") > whole_file_bytes).isEmpty():
+        return lines
+    large = _large_file_lines(reader.text(paths, lineSep="\n").where(is_large))
+    return lines.unionByName(large.join(names, "file_path").select(*lines.columns))
 
 
 def _table_lines(files: DataFrame, path: str) -> DataFrame:
-    """A large table is parsed where it is read. A small one is dealt out to all cores first."""
+    """Exports are parsed where they are read, long ones apart. A small table is dealt out first."""
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if filesystem.size(spark, path) >= cores * ROW_GROUP_BYTES:
-        return export_lines(files)
-    dealt = shared(files.select("file_id", "file_name", "csv_text").repartition(cores, "file_id"))
-    is_long = F.octet_length("csv_text") > LONG_EXPORT_BYTES
-    of_long = export_lines(dealt.where(is_long)).repartition("file_id", "record_no")
-    return export_lines(dealt.where(~is_long)).unionByName(of_long)
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    files = files.select("file_id", "file_name", "csv_text")
+    if filesystem.size(spark, path) < cores * ROW_GROUP_BYTES:
+        files = shared(files.repartition(cores, "file_id"))
+    is_long = F.coalesce(F.octet_length("csv_text") > LONG_EXPORT_BYTES, F.lit(False))
+    of_long = export_lines(files.where(is_long)).repartition("file_id", "record_no")
+    return export_lines(files.where(~is_long)).unionByName(of_long)
 
 
 def _value(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_TOKENS), _unescaped(field))
-
-
-def _unescaped(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def _with_headings(files: DataFrame, header: Column) -> DataFrame:
     """Add each file's `headings`, and the `positions` of the listing columns (-1 if absent)."""
-    headings = F.when(header == "", F.array()).otherwise(F.transform(_fields(header), _unescaped))
+    headings = F.when(header == "", F.array()).otherwise(csv_syntax.fields(header))
     positions = (
         (F.array_position("headings", EXPORT_HEADINGS.get(name, name)) - 1).cast("int").alias(name)
         for name in LISTING_COLUMNS

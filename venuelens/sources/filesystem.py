@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop storage."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,25 @@ def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> No
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there already."""
+    storage, target = _resolve(spark, path)
+    storage.mkdirs(target)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished folder a name that must still be free."""
+    storage, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if storage.exists(target) or not storage.rename(source, target):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with everything in it. Only for folders that this run made."""
     storage, target = _resolve(spark, path)

@@ -2,7 +2,7 @@
 
 The `accepted` partition is the listings table and the `rejected` partition its quarantine; the
 `received` partition has one row per export, empty ones too. Being one write, they need one pass
-over the exports and are committed together.
+over the exports and are committed together. A streaming import writes one such table per `batch`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ ACCEPTED, REJECTED, RECEIVED = "accepted", "rejected", "received"
 
 IMPORT_SCHEMA = (
     f"file_id bigint, record_no bigint, {LISTING_FIELDS}, "
-    "reasons array<string>, record string, outcome string"
+    "reasons array<string>, record string, batch bigint, outcome string"
 )
 
 
@@ -23,6 +23,11 @@ def read_import(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(IMPORT_SCHEMA).parquet(folder)
 
 
+def accepted_folder(folder: str) -> str:
+    """Where a full import keeps the files of the listings table."""
+    return f"{folder}/outcome={ACCEPTED}"
+
+
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The listings table, with the file and record that each row came from."""
     return _accepted(read_import(spark, folder))

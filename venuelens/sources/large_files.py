@@ -1,28 +1,42 @@
 """Cut CSV files of any size into records, with one task per split rather than one per file.
 
 A task cannot tell whether its split begins inside a quoted field, which is why Spark reads
-multi-line CSV files whole. Counting tells: a line starts a record exactly if an even number of
-quotes precedes it in its file.
+multi-line CSV files whole. It can tell how each line would end in either case. Chaining these
+outcomes over the lines of a split, and then over the splits of a file, settles it for every line.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from venuelens.functions.text import without
 from venuelens.operators.joins import broadcast_if_small
+from venuelens.operators.reshaping import evaluated_once
+from venuelens.sources.csv_syntax import closed_unless, ends_in_quotes, refused_if
 from venuelens.sources.workspace import checkpointed, spooled
 
 SPLIT = ["file_path", "file_block_start"]
 
+# A record that runs on for longer than this is taken for two stray quotes that lie far apart.
+MAX_RECORD_BYTES = 256 << 20
+
 
 def stitched_records(text: DataFrame) -> DataFrame:
     """Each `record` of files that are read line by line, with its `record_no` from 0."""
     pieces = spooled(_pieces(text), "record-pieces")
-    record_no = F.col("earlier") + F.col("piece_no") - 1
-    numbered = _with_earlier(pieces, F.max("piece_no")).withColumn("record_no", record_no)
+    per_split = F.max("piece_no")
+    earlier = F.sum(per_split).over(_splits_in_order()) - per_split
+    numbered = _with_split(pieces, pieces.groupBy(*SPLIT).agg(earlier.alias("earlier")))
+    numbered = numbered.withColumn("record_no", F.col("earlier") + F.col("piece_no") - 1)
 
     record, is_tail = ["file_path", "record_no"], F.col("piece_no") == 0
-    tails = numbered.where(is_tail).groupBy(*record).agg(_joined("file_block_start").alias("tail"))
+    length = F.sum(F.octet_length("value")).over(Window.partitionBy(*record))
+    runaway = F.col("length") > MAX_RECORD_BYTES
+    tails = (
+        numbered.where(is_tail)
+        .withColumn("length", length)
+        .where(refused_if(runaway, "file_path", f"has a record of over {MAX_RECORD_BYTES} bytes"))
+        .groupBy(*record)
+        .agg(_joined("file_block_start").alias("tail"))
+    )
     whole = F.regexp_replace(F.concat_ws("\n", "value", "tail"), r"\r\z", "")
     return (
         numbered.where(~is_tail)
@@ -34,24 +48,57 @@ def stitched_records(text: DataFrame) -> DataFrame:
 def _pieces(text: DataFrame) -> DataFrame:
     """The records within each split, numbered from 1; piece 0 continues one of an earlier split."""
     line_no = F.monotonically_increasing_id().alias("line_no")
-    lines = text.select(*(f"_metadata.{name}" for name in SPLIT), line_no, "value")
-    quotes = F.octet_length("value") - F.octet_length(without("value", '"'))
-    so_far = Window.partitionBy(*SPLIT).orderBy("line_no")
-    is_outside_quotes = (F.col("earlier") + F.sum(quotes).over(so_far) - quotes) % 2 == 0
+    lines = evaluated_once(
+        text.select(*(f"_metadata.{name}" for name in SPLIT), line_no, "value"),
+        from_outside=ends_in_quotes("value", starts_in_quotes=False),
+        from_inside=ends_in_quotes("value", starts_in_quotes=True),
+    )
+    in_order = Window.partitionBy(*SPLIT).orderBy("line_no")
+    outcomes = (F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside"))
+    splits = _chained(lines.drop("value"), in_order).groupBy(*SPLIT).agg(*outcomes)
+    is_last = F.lead("file_block_start").over(_splits_in_order()).isNull()
+    splits = (
+        _chained(splits, _splits_in_order())
+        .withColumn("opens_inside", F.lag("from_outside", 1, False).over(_splits_in_order()))
+        .withColumn("is_last", is_last)
+        .where(closed_unless(F.col("is_last") & F.col("from_outside"), "file_path"))
+        .select(*SPLIT, "opens_inside")
+    )
+    opens_inside = F.col("opens_inside")
+    ends_inside = F.when(opens_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
     return (
-        _with_earlier(lines, F.sum(quotes))
-        .withColumn("starts", is_outside_quotes)
+        _chained(_with_split(lines, splits), in_order)
+        .withColumn("starts", ~F.coalesce(F.lag(ends_inside).over(in_order), opens_inside))
         .where(~(F.col("starts") & F.col("value").isin("", "\r")))
-        .withColumn("piece_no", F.count_if("starts").over(so_far))
+        .withColumn("piece_no", F.count_if("starts").over(in_order))
         .groupBy(*SPLIT, "piece_no")
         .agg(_joined("line_no").alias("value"))
     )
 
 
-def _with_earlier(rows: DataFrame, per_split: Column) -> DataFrame:
-    """Add `earlier`: the sum of an aggregate over the splits that precede the row's in its file."""
-    running = F.sum(per_split).over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    splits = rows.groupBy(*SPLIT).agg((running - per_split).alias("earlier"))
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn whether each step ends in quotes, by where it starts, into that of all steps so far.
+
+    A step keeps the state, flips it, or forces one. What counts is the last forced state, if there
+    is one, and the number of flips since.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    flipped = F.col("_flipped")
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
+    return (
+        steps.withColumn("_flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+        .withColumn("_forced", forced)
+        .withColumn("from_outside", F.coalesce("_forced", F.lit(False)) != flipped)
+        .withColumn("from_inside", F.coalesce("_forced", F.lit(True)) != flipped)
+        .drop("_flipped", "_forced")
+    )
+
+
+def _splits_in_order() -> WindowSpec:
+    return Window.partitionBy("file_path").orderBy("file_block_start")
+
+
+def _with_split(rows: DataFrame, splits: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(checkpointed(splits)), SPLIT)
 
 

@@ -54,11 +54,14 @@ class LoadedListings:
         nulls = {name: F.lit(None).cast(LISTING_TYPES[name]) for name in sorted(absent)}
         return replace(self, frame=self.frame.withColumns(nulls))
 
-    def snapshot(self, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    def snapshot(
+        self, columns: Sequence[str] = LISTING_COLUMNS, unreadable_votes: int | None = None
+    ) -> DataFrame:
         """A `row_id` in load order and the given columns, typed like the table.
 
         Every pass over the result sees the same rows. Parquet files are read in place. Anything
         else is copied once, so that exports are not parsed again and a database is not asked again.
+        Votes that are text but no number become `unreadable_votes`; missing ones stay missing.
         """
         present = self.frame.columns
         missing = [name for name in columns if name not in present]
@@ -66,7 +69,8 @@ class LoadedListings:
             raise MissingInputError(f"The listings lack the columns {', '.join(missing)}.")
         frame = self.frame
         if ("votes", "string") in frame.dtypes:
-            frame = frame.withColumn("votes", truncated_number("votes").try_cast("int"))
+            votes = F.coalesce(truncated_number("votes").try_cast("int"), F.lit(unreadable_votes))
+            frame = frame.withColumn("votes", F.when(F.col("votes").isNotNull(), votes))
         if "row_id" in present:
             return self._stable(frame.select("row_id", *columns))
         if "record_no" in present:
@@ -114,7 +118,7 @@ def stream_listings(spark: SparkSession, table: str) -> DataFrame:
     """Follow a growing Parquet table of listings, or the table of a streaming import."""
     if find_version(spark, table):
         raise SetupError(f"{table} is replaced as a whole by each run, so it cannot be followed.")
-    if filesystem.folder_names(spark, table, "outcome="):
+    if filesystem.folder_names(spark, table, "batch="):
         return stream_accepted(spark, table)
     return stream_parquet(spark, table, "listings")
 

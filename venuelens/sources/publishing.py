@@ -2,8 +2,8 @@
 
 Each run writes a new numbered version below the output folder and marks it complete as its last
 step. Readers take the newest complete version, so a run that fails leaves the previous result in
-place, and the tables of one run always change together. Nothing is deleted: expiring superseded
-versions is left to the retention rules of the storage.
+place, and the tables of one run always change together. A run never deletes what another has
+published: expiring those versions is left to the retention rules of the storage.
 """
 
 from collections.abc import Callable, Iterator, Mapping

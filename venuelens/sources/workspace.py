@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OWN_SCRATCH = f"scratch-{uuid.uuid4().hex[:12]}"
 
 _first_use = threading.Lock()
+_own_checkpoints: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,15 +41,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Delete the intermediate tables that this process made. Frames that read them stop working."""
+    """Delete the tables and checkpoints that this module made. Frames on them stop working."""
     if spark.sparkContext.getCheckpointDir() is not None:
         filesystem.remove_folder(spark, scratch_root(spark))
+    while _own_checkpoints:
+        filesystem.remove_folder(spark, _own_checkpoints.pop())
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a compact result once, for plans that read it more than once."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if files.isDefined():
+        _own_checkpoints.append(files.get())
+    return stored
 
 
 def spooled(frame: DataFrame, purpose: str) -> DataFrame:

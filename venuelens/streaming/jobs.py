@@ -12,10 +12,11 @@ from venuelens.functions.readings import lenient_rating
 from venuelens.plans.ingestion.rules import checked_lines
 from venuelens.plans.modelling import scoring
 from venuelens.plans.modelling.model import VotesModel
+from venuelens.sources.exports import WHOLE_FILE_BYTES, arrived_lines, stream_exports
 from venuelens.sources.schemas import DESCRIPTIVE_COLUMNS, LISTING_TYPES
 from venuelens.streaming.deduplication import first_occurrences
 from venuelens.streaming.running import start, table_folder
-from venuelens.streaming.sinks import AppendTable, SummaryTable
+from venuelens.streaming.sinks import AppendTable, SummaryTable, append_partition
 
 DISTINCT_SCHEMA = ", ".join(f"{name} {LISTING_TYPES[name]}" for name in DESCRIPTIVE_COLUMNS)
 ESTIMATES_SCHEMA = "plan_id bigint, status string, log_votes double, estimated_votes bigint"
@@ -26,15 +27,23 @@ TOTALS_SCHEMA = (
 
 
 def start_import(
-    spark: SparkSession, lines: DataFrame, output: str, interval: str | None = None
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    interval: str | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Append the records of arriving exports to the listings table or to its quarantine.
 
-    `lines` come from `stream_export_lines`. Table and quarantine are partitions of one file sink
-    (see `sources.imported`), so they are committed together.
+    Each batch is read as a full import reads it, large files in splits. Table and quarantine are
+    partitions of one folder (see `sources.imported`), so they appear together.
     """
-    writer = checked_lines(lines).writeStream.format("parquet")
-    writer = writer.partitionBy("outcome").option("path", table_folder(output))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        checked = checked_lines(arrived_lines(batch, exports, whole_file_bytes))
+        append_partition(checked, table_folder(output), batch_id, partition_by="outcome")
+
+    writer = stream_exports(spark, exports).writeStream.foreachBatch(load)
     return start(spark, writer, output, interval)
 
 
@@ -48,9 +57,16 @@ def start_deduplication(
 
 
 def start_locality_totals(
-    spark: SparkSession, listings: DataFrame, output: str, interval: str | None = None
+    spark: SparkSession,
+    listings: DataFrame,
+    output: str,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the outlets, votes and mean rating of every locality current in a summary table."""
+    """Keep the outlets, votes and mean rating of every locality current in a summary table.
+
+    With `keep_versions`, the stream deletes all but so many of the versions that it has written.
+    """
     totals = (
         listings.where(F.col("location").isNotNull())
         .withColumn("rating", lenient_rating())
@@ -62,7 +78,8 @@ def start_locality_totals(
             F.avg("rating").alias("avg_rating"),
         )
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(totals_table(output).upsert)
+    table = totals_table(output, keep_versions)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     return start(spark, writer, output, interval)
 
 
@@ -81,9 +98,9 @@ def distinct_table(output: str) -> AppendTable:
     return AppendTable(table_folder(output), DISTINCT_SCHEMA)
 
 
-def totals_table(output: str) -> SummaryTable:
+def totals_table(output: str, keep_versions: int | None = None) -> SummaryTable:
     """The table of a locality totals job."""
-    return SummaryTable(table_folder(output), TOTALS_SCHEMA, key="location")
+    return SummaryTable(table_folder(output), TOTALS_SCHEMA, "location", keep_versions)
 
 
 def estimates_table(output: str) -> AppendTable:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.plans.ingestion.reports import load_totals
 from venuelens.plans.modelling import store
 from venuelens.plans.modelling.jobs import run_forest_training
-from venuelens.sources.exports import stream_export_lines
 from venuelens.sources.imported import read_import
 from venuelens.sources.tables import stream_table, table_path
 from venuelens.sources.workspace import scratch_folder
@@ -16,8 +15,7 @@ from venuelens.streaming.running import table_folder
 def stream_import_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Import exports as they land, and return the rows loaded and rejected for each."""
     output = scratch_folder(spark, "streamed-import")
-    lines = stream_export_lines(spark, table_path(sf_dir, "listing_files"))
-    jobs.start_import(spark, lines, output).awaitTermination()
+    jobs.start_import(spark, table_path(sf_dir, "listing_files"), output).awaitTermination()
     return load_totals(read_import(spark, table_folder(output)))
 
 

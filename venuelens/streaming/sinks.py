@@ -1,17 +1,32 @@
 """Parquet tables that `foreachBatch` can write to exactly once.
 
-After a stop, Spark runs the last batch again unless it knows that it was finished. Both tables are
-left as they are by such a repeat, and neither shows a batch that was only partly written.
+After a stop, Spark runs the last batch again unless it knows that it was finished. All tables are
+left as they are by such a repeat, and none shows a batch that was only partly written.
 """
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelens.errors import SetupError
 from venuelens.sources import filesystem
 from venuelens.sources.publishing import COMPLETE_MARKER, find_version, new_version
 
 
+def append_partition(rows: DataFrame, table: str, batch_id: int, partition_by: str) -> None:
+    """Add a stateless stream's rows to a plain Parquet table as a new partition `batch`.
+
+    The partition is written under a name that readers skip and then renamed, so other streams can
+    follow the table. Like a stream's progress, this needs storage that renames in one step.
+    """
+    spark, finished = rows.sparkSession, f"{table}/batch={batch_id}"
+    if not filesystem.exists(spark, finished):
+        unfinished = f"{table}/_unfinished-{uuid.uuid4().hex}"
+        rows.write.partitionBy(partition_by).parquet(unfinished)
+        filesystem.rename(spark, unfinished, finished)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by one published folder per batch."""
@@ -37,11 +52,20 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class SummaryTable:
-    """A table with one row per key, of which each batch publishes a new version."""
+    """A table with one row per key, of which each batch publishes a new version.
+
+    With `keep_versions`, only so many of the versions that this object published are kept.
+    """
 
     path: str
     schema: str
     key: str
+    keep_versions: int | None = None
+    _published: list[str] = field(default_factory=list, init=False, repr=False)
+
+    def __post_init__(self):
+        if self.keep_versions is not None and self.keep_versions < 1:
+            raise SetupError("A table has to keep at least its current version.")
 
     def upsert(self, changed: DataFrame, _batch_id: int) -> None:
         """Replace the rows of the changed keys, and insert those that are new."""
@@ -51,6 +75,10 @@ class SummaryTable:
             keys = spark.read.schema(self.schema).parquet(folder).select(self.key)
             unchanged = self.read(spark).join(keys, self.key, "left_anti")
             unchanged.hint("rebalance").write.parquet(folder, mode="append")
+        if self.keep_versions:
+            self._published.append(folder)
+            if len(self._published) > self.keep_versions:
+                filesystem.remove_folder(spark, self._published.pop(0))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; none before the first batch."""
