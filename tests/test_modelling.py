@@ -1,6 +1,7 @@
 """The vote models: against exact solutions, against a baseline, and after a save and load."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests import tables
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import assert_same_rows, configured, connect
 from venuelens.concurrency import run_concurrently
-from venuelens.errors import EmptyInputError, MissingInputError, OversizedModelError
+from venuelens.errors import (
+    ConvergenceError,
+    EmptyInputError,
+    MissingInputError,
+    OversizedModelError,
+)
+from venuelens.operators import joins
 from venuelens.plans.modelling import (
     diagnostics,
     encoding,
@@ -22,9 +29,9 @@ from venuelens.plans.modelling import (
     regressors,
     store,
 )
-from venuelens.plans.modelling.benchmark import Candidates, Experiment
+from venuelens.plans.modelling.benchmark import PREDICTION_COLUMNS, Candidates, Experiment
 from venuelens.plans.modelling.duckdb_sql import BENCHMARK_MODEL_FRAME, TRAINING_FEATURE_TABLE
-from venuelens.plans.modelling.examples import Examples
+from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
 from venuelens.sources.listings import ListingSource
@@ -106,31 +113,92 @@ def test_the_readable_encoding_shows_what_the_models_are_given(spark, odd_dir):
         assert given == pytest.approx(shown | dict.fromkeys(row.indicators, 1.0))
 
 
-def test_examples_keep_the_weight_and_label_sum_of_their_rows(spark):
-    number = F.col("id")
-    rows = spark.range(30_000).select(F.least(number, F.lit(9)).alias("x"), F.sqrt(number))
-    examples = Examples.of(rows.toDF("x", "label"), ["x"])
-    assert (examples.size, examples.rows) == (10, 30_000)
-    assembler = VectorAssembler(inputCols=["x"], outputCol="features")
-    pieces = examples.for_trees(PipelineModel([assembler]), partitions=3).toPandas()
-    assert len(pieces) == 9 + math.ceil(math.log(29_991))
-    assert pieces.weight.sum() == pytest.approx(30_000)
-    assert pieces.weight @ pieces.label == pytest.approx(np.sqrt(np.arange(30_000)).sum())
+def test_only_a_feature_with_too_many_values_is_joined_by_shuffle(
+    spark, odd_dir, monkeypatch, capsys
+):
+    expected = queries.encode_model_features(spark, odd_dir).collect()
+    frame = frames.benchmark_frame(read_listings(spark, odd_dir))
+    sizes = encoding.CategoryTable.learn(frame, F.count("*")).bytes_by_feature
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", max(sizes["online_order"], sizes["book_table"]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        encoded = queries.encode_model_features(spark, odd_dir)
+        assert_same_rows(encoded.collect(), expected)
+        encoded.explain()
+    shuffled_by = set(re.findall(r"hashpartitioning\((\w+)#\d+, _salt", capsys.readouterr().out))
+    assert "location" in shuffled_by and not shuffled_by & {"online_order", "book_table"}
+
+
+def test_a_ridge_that_does_not_settle_is_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(regressors, "NORMAL_SOLVER_SLOTS", 10)
+    experiment = Experiment.on(frames.benchmark_frame(read_listings(spark, odd_dir)))
+    with pytest.raises(ConvergenceError):
+        regressors.Ridge(max_iterations=2).fit(experiment.examples, experiment.encoding)
+
+
+@pytest.mark.parametrize("group_size", [1, 10, 10_000])
+def test_examples_vary_between_trees_as_in_a_bootstrap_of_their_rows(spark, group_size):
+    rows = spark.range(1000 * group_size).selectExpr("id % 1000 AS x", "id div 1000 % 2 AS label")
+    examples = Examples.of(rows, ["x"])
+    assert (examples.size, examples.rows) == (1000, 1000 * group_size)
+    assembler = PipelineModel([VectorAssembler(inputCols=["x"], outputCol="features")])
+    vectors = examples.vectors(assembler, partitions=3)
+    bags = [bootstrapped(vectors, seed).drop("features").toPandas() for seed in (1, 2)]
+    assert not bags[0].equals(bags[1])
+    drawn = pd.concat(bags)
+    weights = np.pad(drawn.frequency, (0, 2000 - len(drawn)))
+    assert (weights.mean(), weights.var()) == pytest.approx((group_size, group_size), rel=0.1)
+    if group_size > 1:
+        assert np.mean(drawn.frequency * (drawn.label - 0.5) ** 2) == pytest.approx(0.25, rel=0.1)
 
 
-def test_boosting_corrects_a_tenth_of_the_error_in_each_round(spark, tmp_path):
-    # Booking adds 2 ln 2 to the label and is learnt first; the rating adds ln 2 and is left over.
+@pytest.fixture(scope="module")
+def two_causes(spark, tmp_path_factory) -> Experiment:
+    """Booking adds 2 ln 2 to the label and the rating ln 2: 80% and 20% of its variance."""
     kinds = [("3/5", "No", 0), ("4/5", "No", 1), ("3/5", "Yes", 3), ("4/5", "Yes", 7)]
     rows = [
         tables.listing(n, rate=rate, book_table=booking, votes=votes)
         for n, (rate, booking, votes) in enumerate(kinds * 5)
     ]
-    tables.add_part(tmp_path, "listings", rows)
-    experiment = Experiment.on(frames.benchmark_frame(read_listings(spark, str(tmp_path))))
-    boosted = Boosting(rounds=4, depth=1).fit(experiment.examples, experiment.encoding.pipeline())
-    errors = [math.log(2) / 2 * 0.9**done for done in range(4)]
-    found = diagnostics.error_by_round(boosted, experiment).collect()
-    assert_same_rows(found, zip(range(1, 5), errors, errors))
+    folder = tables.write_folder(tmp_path_factory.mktemp("causes"), listings=rows)
+    return Experiment.on(frames.benchmark_frame(read_listings(spark, folder)))
+
+
+def test_boosting_corrects_a_tenth_of_the_error_in_each_round_from_the_first(two_causes):
+    boosted = Boosting(rounds=4, depth=2).fit(two_causes.examples, two_causes.encoding.pipeline())
+    found = diagnostics.error_by_round(boosted, two_causes).toPandas()
+    errors = [math.log(2) * math.sqrt(1.25) * 0.9**done for done in (1, 2, 3, 4)]
+    assert list(found.boosting_round) == [1, 2, 3, 4]
+    assert list(found.train_rmse) == pytest.approx(errors) == list(found.test_rmse)
+
+
+def test_boosting_shares_importance_as_the_features_share_the_variance(spark, two_causes):
+    boosted = Boosting(rounds=30, depth=1).fit(two_causes.examples, two_causes.encoding.pipeline())
+    shares = dict(diagnostics.feature_importances(spark, boosted).collect())
+    booking = shares["book_table_No"] + shares["book_table_Yes"]
+    assert (booking, shares["clean_rate"]) == pytest.approx((0.8, 0.2), abs=0.03)
+
+
+def many_listings(spark, count: int, **columns: str):
+    """Ordinary listings with the ids from 0, and the given columns as SQL over that `id`."""
+    ordinary = {name: F.lit(value) for name, value in tables.listing(0, dish_liked="").items()}
+    changed = {name: F.expr(sql) for name, sql in columns.items()}
+    return spark.range(count).withColumns(ordinary | {"row_id": F.col("id")} | changed)
+
+
+def test_each_of_ten_rare_and_decisive_localities_gets_an_importance(spark):
+    listings = many_listings(
+        spark,
+        120_000,
+        approx_cost_for_two="string(pmod(hash(id), 1000000))",
+        location="if(id < 30, concat('Rare ', id div 3), concat('Common ', id % 40))",
+        votes="if(id < 30, 5000, 1)",
+    )
+    experiment = Experiment.on(frames.benchmark_frame(listings))
+    assert experiment.examples.size > 90_000
+    for trees in (Boosting(rounds=1, depth=10), Forest(trees=6, depth=10)):
+        model = trees.fit(experiment.examples, experiment.encoding.pipeline())
+        shares = dict(diagnostics.feature_importances(spark, model).collect())
+        assert all(shares[f"location_Rare {n}"] > 0.01 for n in range(10))
 
 
 @pytest.fixture(scope="module")
@@ -170,7 +238,13 @@ def test_the_benchmark_scores_all_models_on_the_holdout(small_dir, leaderboard):
     assert list(leaderboard.index[leaderboard.is_best]) == [leaderboard.r2.idxmax()]
 
 
-def test_the_saved_winner_scores_as_it_did_in_the_benchmark(small_dir, leaderboard, residuals):
+def test_the_saved_winner_scores_as_it_did_in_the_benchmark(
+    spark, small_dir, leaderboard, residuals
+):
+    saved = VotesModel.load(spark, store.trained_output(spark, small_dir, jobs.run_benchmark))
+    holdout = frames.benchmark_frame(read_listings(spark, small_dir)).where(frames.is_holdout())
+    again = saved.predict(holdout).select("row_id", "prediction").collect()
+    assert_same_rows(again, zip(residuals.row_id, residuals.prediction))
     assert set(residuals.model) == {leaderboard.r2.idxmax()}
     assert sorted(residuals.row_id) == sorted(sides(small_dir)[1].row_id)
     assert list(residuals.residual) == list(residuals.label - residuals.prediction)
@@ -184,6 +258,17 @@ def test_the_residual_histogram_equals_numpys(spark, small_dir, residuals):
     assert np.allclose(bins.bin_low, edges[:-1]) and np.allclose(bins.bin_high, edges[1:])
 
 
+def test_the_residual_curve_is_the_kernel_density_of_the_residuals(spark, small_dir, residuals):
+    bins = queries.residual_histogram_with_density(spark, small_dir).toPandas().sort_values("bin")
+    values = residuals.residual.to_numpy()
+    counts, edges = np.histogram(values, bins=50)
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    distances = ((edges[:-1] + edges[1:])[:, None] / 2 - values) / bandwidth
+    mass = np.exp(-(distances**2) / 2).sum(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    assert list(bins.residuals) == list(counts)
+    assert np.allclose(bins.smoothed, mass * np.diff(edges))
+
+
 def test_the_rating_matters_most_to_the_winner(spark, small_dir, leaderboard):
     top = queries.top_feature_importances(spark, small_dir).toPandas()
     training = sides(small_dir)[0]
@@ -221,21 +306,81 @@ def test_the_benchmark_needs_rows_on_both_sides(spark, tmp_path, row_ids):
         jobs.run_benchmark(spark, ListingSource.in_folder(folder), f"{folder}/benchmark", STUMPS)
 
 
-def test_too_many_categories_are_refused_rather_than_collected(spark, odd_dir):
-    frame = frames.benchmark_frame(read_listings(spark, odd_dir))
+def test_indicators_beyond_the_callers_budget_are_refused_rather_than_collected(spark, odd_dir):
     with pytest.raises(OversizedModelError):
-        encoding.learn_categories(frame, F.count("*"), limit=10)
+        Experiment.on(frames.benchmark_frame(read_listings(spark, odd_dir)), indicator_bytes=1000)
 
 
-def test_a_category_becomes_its_smoothed_mean_and_an_unseen_one_the_overall_mean(spark, odd_dir):
+def test_a_category_becomes_its_smoothed_effect_and_an_unseen_one_has_none(spark, odd_dir):
     rows = frames.benchmark_frame(read_listings(spark, odd_dir))
     known = rows.toPandas()
     labels, overall = known.label[known.location == "Harbour"], known.label.mean()
-    pipeline = encoding.mean_label_encoding(Examples.of(rows, frames.CATEGORIES).frame)
-    harbour = pipeline.transform(rows.where("location = 'Harbour'")).first().location_mean
-    assert harbour == pytest.approx((labels.sum() + 10 * overall) / (len(labels) + 10))
-    unseen = pipeline.transform(rows.withColumns(dict.fromkeys(frames.CATEGORIES, F.lit("Unseen"))))
-    assert list(unseen.first().features)[-5:] == pytest.approx([overall] * 5)
+    learnt = encoding.MeanLabelEncoding.learn(Examples.of(rows, frames.CATEGORIES).frame)
+    harbour = learnt.transform(rows.where("location = 'Harbour'")).first().location_figure
+    assert overall + harbour == pytest.approx((labels.sum() + 10 * overall) / (len(labels) + 10))
+    unseen = learnt.transform(rows.withColumns(dict.fromkeys(frames.CATEGORIES, F.lit("Unseen"))))
+    assert list(unseen.first().features.toArray())[-5:] == [0] * 5
+
+
+def test_the_deployed_forest_takes_more_categories_than_can_be_broadcast(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1 << 20)
+    listings = many_listings(
+        spark, 110_000, location="concat('Place ', id)", votes="int(id % 2 * 99)"
+    )
+    listings.write.parquet(str(tmp_path / "listings"))
+    source, output = ListingSource(str(tmp_path / "listings")), str(tmp_path / "model")
+    trained = jobs.run_forest_training(spark, source, output, Forest(trees=2, depth=2))
+    predicted = trained["predictions"].toPandas()
+    assert len(predicted) == 110_000 and np.allclose(predicted.label, predicted.prediction)
+
+
+def test_training_from_exports_counts_unreadable_votes_as_none(spark, tmp_path):
+    listings = [
+        tables.listing(n, votes=votes) for n, votes in enumerate(["many", "1,204", 7, None])
+    ]
+    (tmp_path / "listings.csv").write_text(tables.csv_text(listings))
+    source, output = ListingSource(exports=str(tmp_path / "listings.csv")), str(tmp_path / "model")
+    trained = jobs.run_forest_training(spark, source, output, Forest(trees=30, depth=1))
+    assert sorted(row.label for row in trained["predictions"].collect()) == [0, 0, math.log(8)]
+
+
+def test_the_seeded_benchmark_learns_from_its_training_side_only(spark, odd_dir, tmp_path):
+    stored = jobs.run_seeded_benchmark(
+        spark, ListingSource.in_folder(odd_dir), str(tmp_path), STUMPS
+    )
+    found = stored["predictions"].toPandas().set_index("row_id")
+    split = queries.seeded_train_test_split(spark, odd_dir)
+    assert found.split.to_dict() == dict(split.select("row_id", "split").collect())
+    rows = pd.concat(sides(odd_dir)).set_index("row_id").loc[found.index]
+    training, test = rows[found.split == "train"], found[found.split == "test"]
+    assert np.allclose(found.ridge_prediction, design(rows, training) @ exact_ridge(training))
+    errors = {name: rmse(test.label, test[column]) for name, column in PREDICTION_COLUMNS.items()}
+    assert dict(stored["leaderboard"].select("model", "rmse").collect()) == pytest.approx(errors)
+    assert set(found.best_model) == {min(errors, key=errors.get)}
+
+
+def test_a_plans_best_localities_are_those_that_scoring_ranks_highest(spark, odd_dir, tmp_path):
+    odd = tables.odd_tables()
+    places = sorted({r["location"] for r in odd["listings"] if r["name"] is not None} - {None})
+    moved = [plan | {"location": place} for plan in odd["venue_plans"] for place in places]
+    tables.add_part(
+        tmp_path, "venue_plans", [plan | {"plan_id": n} for n, plan in enumerate(moved)]
+    )
+    model = store.trained_output(spark, odd_dir, jobs.run_forest_training)
+    plans = read_table(spark, str(tmp_path), "venue_plans")
+    options = {}
+    scored = jobs.run_plan_scoring(spark, plans, model, str(tmp_path))["estimates"]
+    for n, _, log_votes, votes in scored.dropna().collect():
+        option = -log_votes, moved[n]["location"], votes
+        options.setdefault(moved[n]["plan_id"], set()).add(option)
+    expected = [
+        (plan.plan_id, position, place, -negated, votes, plan.log_votes)
+        for plan in queries.score_venue_plans(spark, odd_dir).dropna().collect()
+        for position, (negated, place, votes) in enumerate(sorted(options[plan.plan_id])[:3], 1)
+    ]
+    assert_same_rows(queries.best_localities_for_plans(spark, odd_dir).collect(), expected)
 
 
 def test_the_deployed_forest_predicts_listings_that_it_has_not_seen(spark, tmp_path):

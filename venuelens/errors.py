@@ -14,7 +14,11 @@ class EmptyInputError(JobError):
 
 
 class OversizedModelError(JobError):
-    """The input has more categories than a model can hold."""
+    """The input's categories take more memory than the model may use."""
+
+
+class ConvergenceError(JobError):
+    """A solver stopped before it reached its solution."""
 
 
 class SetupError(JobError):

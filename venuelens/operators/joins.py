@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.functions.text import ColumnOrName
+
 BROADCAST_BYTES = 32 << 20
 JOIN_SALTS = 256
 
@@ -16,9 +18,9 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
 
 
 def salted_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a table with one row per key, when one key may hold many of the facts.
+    """Join facts to a table with few rows per key, when one key may hold many of the facts.
 
     The facts of a key are dealt out over salts by `spread_by`. A lookup row is copied only to the
     salts that ask for it, so rare keys cost nothing extra.

@@ -3,19 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.errors import EmptyInputError
 from venuelens.operators.reshaping import literal_frame
-from venuelens.plans.modelling.encoding import IndicatorEncoding
+from venuelens.plans.modelling.encoding import INDICATOR_BUDGET_BYTES, IndicatorEncoding
 from venuelens.plans.modelling.examples import Examples
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES, is_holdout
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest, Ridge
 from venuelens.sources.workspace import spooled
 
+RIDGE, FOREST, BOOSTING = "Ridge Regression", "Random Forest", "Gradient Boosting"
+PREDICTION_COLUMNS = {
+    RIDGE: "ridge_prediction",
+    FOREST: "forest_prediction",
+    BOOSTING: "boosting_prediction",
+}
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -40,12 +47,18 @@ class Experiment:
     examples: Examples
 
     @classmethod
-    def on(cls, frame: DataFrame) -> "Experiment":
-        """Hold out every fifth row id and prepare the other rows for fitting."""
-        training = frame.where(~is_holdout())
+    def on(
+        cls,
+        frame: DataFrame,
+        held_out: Column | None = None,
+        indicator_bytes: int = INDICATOR_BUDGET_BYTES,
+    ) -> "Experiment":
+        """Hold out some rows, by default every fifth row id, and prepare the others for fitting."""
+        held_out = is_holdout() if held_out is None else held_out
+        training = frame.where(~held_out)
         examples = Examples.of(training, [*BENCHMARK_NUMBERS, *CATEGORIES])
-        encoding = IndicatorEncoding.learn(examples.frame)
-        return cls(training, frame.where(is_holdout()), encoding, examples)
+        encoding = IndicatorEncoding.learn(examples.frame, indicator_bytes)
+        return cls(training, frame.where(held_out), encoding, examples)
 
     def trial(self, name: str, model: VotesModel) -> Trial:
         """Score a model on the hold-out."""
@@ -59,11 +72,12 @@ class Experiment:
 
 @dataclass(frozen=True)
 class Candidates:
-    """The models that compete."""
+    """The models that compete, and the memory that their indicators may take on each machine."""
 
     ridge: Ridge = Ridge()
     forest: Forest = Forest(trees=100, depth=15)
     boosting: Boosting = Boosting()
+    indicator_bytes: int = INDICATOR_BUDGET_BYTES
 
     def compete(self, experiment: Experiment) -> list[Trial]:
         """Fit and score all three side by side; boosting alone would leave most cores waiting."""
@@ -71,9 +85,9 @@ class Candidates:
             raise EmptyInputError("No listing is held out to compare the models on.")
         examples, encoding, trial = experiment.examples, experiment.encoding, experiment.trial
         runs = [
-            lambda: trial("Ridge Regression", self.ridge.fit(examples, encoding)),
-            lambda: trial("Random Forest", self.forest.fit(examples, encoding.pipeline())),
-            lambda: trial("Gradient Boosting", self.boosting.fit(examples, encoding.pipeline())),
+            lambda: trial(RIDGE, self.ridge.fit(examples, encoding)),
+            lambda: trial(FOREST, self.forest.fit(examples, encoding.pipeline())),
+            lambda: trial(BOOSTING, self.boosting.fit(examples, encoding.pipeline())),
         ]
         return run_concurrently(examples.frame.sparkSession, runs)
 
@@ -83,6 +97,15 @@ def best_of(trials: Sequence[Trial]) -> Trial:
     return min(trials, key=lambda trial: trial.rmse)
 
 
+def side_by_side(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """Each row's `split` and `label`, what every model predicts for it, and the `best_model`."""
+    columns = [PREDICTION_COLUMNS[trial.name] for trial in trials]
+    for trial, column in zip(trials, columns):
+        rows = trial.model.predict(rows, column)
+    best = F.lit(best_of(trials).name).alias("best_model")
+    return rows.select("row_id", "split", "label", *columns, best)
+
+
 def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per trial, with the best one marked."""
     best = best_of(trials)

@@ -1,17 +1,20 @@
 """What the vote models learnt, where they err, and how their features relate."""
 
 import math
+from functools import partial
+from itertools import count
 from statistics import fmean
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.concurrency import run_concurrently
 from venuelens.operators.charts import histogram, smoothed_histogram
 from venuelens.operators.ranking import top_k
 from venuelens.operators.reshaping import literal_frame
 from venuelens.operators.sampling import seeded_sample
 from venuelens.operators.statistics import correlation_matrix
-from venuelens.operators.tallies import frequencies
 from venuelens.plans.modelling.benchmark import Experiment
 from venuelens.plans.modelling.encoding import slot_names
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES
@@ -44,18 +47,18 @@ def residuals(predictions: DataFrame, model_name: str) -> DataFrame:
 
 def residual_histogram(errors: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """The residuals in equal bins; no rows unless two of them differ."""
-    counted = histogram(frequencies(errors, [], "residual"), [], bins, "residuals")
+    counted = histogram(_residual_values(errors), [], bins, "residuals")
     return counted.where(F.col("bin_low") < F.col("bin_high"))
 
 
 def smoothed_residual_histogram(errors: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """The same bins with a smooth curve, which shows a bias or a heavy tail at a glance."""
-    return smoothed_histogram(frequencies(errors, [], "residual"), bins, "residuals")
+    return smoothed_histogram(_residual_values(errors), bins, "residuals")
 
 
 def coefficients(spark: SparkSession, ridge: VotesModel) -> DataFrame:
     """The intercept and the coefficient of every feature; that of a constant feature is 0."""
-    slicer, regression = ridge.regressors[0].stages
+    slicer, regression = ridge.regressor.stages
     fitted = dict(zip(slicer.getIndices(), regression.coefficients.toArray()))
     named = {name: fitted.get(n, 0.0) for n, name in enumerate(slot_names(ridge.preprocessing))}
     # Shifting a feature's indicators against the intercept changes no prediction, so on many rows
@@ -72,12 +75,12 @@ def coefficients(spark: SparkSession, ridge: VotesModel) -> DataFrame:
 
 def feature_importances(spark: SparkSession, model: VotesModel) -> DataFrame:
     """Each feature's share of the squared error that the trees remove; no rows without trees."""
-    fitted = [regressor.stages[-1] for regressor in model.regressors]
-    shares = [part.featureImportances.toArray() for part in fitted if part.hasParam("maxDepth")]
-    rows = []
-    if shares:
-        summed = sum(shares)
-        rows = zip(slot_names(model.preprocessing), summed / (summed.sum() or 1.0), strict=True)
+    fitted, rows = model.regressor.stages[-1], []
+    if fitted.hasParam("maxDepth"):
+        names = slot_names(model.preprocessing)
+        # Boosting has one more slot, on which only its constant first tree splits.
+        shares = fitted.featureImportances.toArray()[: len(names)]
+        rows = zip(names, shares / (shares.sum() or 1.0))
     return literal_frame(spark, rows, feature="string", importance="double")
 
 
@@ -88,19 +91,26 @@ def top_features(importances: DataFrame, k: int = 10) -> DataFrame:
 
 def error_by_round(boosted: VotesModel, experiment: Experiment) -> DataFrame:
     """The root mean squared error on training and held-out rows after each boosting round."""
-    (trees,) = boosted.regressors[0].stages
+    *preparation, trees = boosted.regressor.stages
+    prepare, examples = PipelineModel([boosted.preprocessing, *preparation]), experiment.examples
 
-    def errors(rows: DataFrame) -> list[float | None]:
-        if rows.isEmpty():
+    def errors(tallied: DataFrame, scatter: float) -> list[float | None]:
+        if tallied.isEmpty():
             return [None] * trees.getNumTrees
-        vectors = boosted.preprocessing.transform(rows).withColumn("weight", F.lit(1.0))
-        return [math.sqrt(error) for error in trees.evaluateEachIteration(vectors, "squared")]
-
-    rounds = range(1, trees.getNumTrees + 1)
+        between = trees.evaluateEachIteration(prepare.transform(tallied), "squared")
+        return [math.sqrt(error + scatter) for error in between]
+
+    sides = [
+        partial(errors, examples.frame, examples.scatter),
+        partial(errors, experiment.holdout.withColumn("frequency", F.lit(1)), 0.0),
+    ]
+    spark = examples.frame.sparkSession
+    _, *rounds = zip(count(), *run_concurrently(spark, sides))
     return literal_frame(
-        experiment.training.sparkSession,
-        zip(rounds, errors(experiment.training), errors(experiment.holdout)),
-        boosting_round="int",
-        train_rmse="double",
-        test_rmse="double",
+        spark, rounds, boosting_round="int", train_rmse="double", test_rmse="double"
     )
+
+
+def _residual_values(errors: DataFrame) -> DataFrame:
+    """Residuals hardly ever repeat, so tallying them would be a shuffle for nothing."""
+    return errors.select(F.col("residual").alias("value"), F.lit(1).alias("frequency"))

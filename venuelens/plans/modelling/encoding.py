@@ -1,8 +1,8 @@
 """Two ways to turn features into a `features` vector, both learnt from training rows only.
 
 `IndicatorEncoding` gives every category its own slot, so that a coefficient or an importance can be
-read off for it. `mean_label_encoding` gives each text feature one slot. Growing a tree takes time
-and memory in proportion to the slots, so the model that learns from the whole table uses that.
+read off for it. `MeanLabelEncoding` gives each text feature one slot. Growing a tree takes time and
+memory in proportion to the slots, so the model that learns from the whole table uses that.
 """
 
 import math
@@ -11,26 +11,24 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.errors import OversizedModelError
-from venuelens.operators.joins import broadcast_if_small
+from venuelens.operators import joins
 from venuelens.operators.reshaping import stacked
 from venuelens.operators.statistics import moments
 from venuelens.operators.tallies import tallied_count, tallied_mean, tally
 from venuelens.plans.modelling.frames import BENCHMARK_NUMBERS, CATEGORIES, NUMBERS
-from venuelens.sources.workspace import checkpointed
+from venuelens.sources.workspace import spooled
 
-# The categories are part of the model, which every executor has to hold.
-MAX_CATEGORIES = 100_000
+# Indicators are part of their model, which every executor has to hold.
+INDICATOR_BUDGET_BYTES = 256 << 20
+
+# What a category takes in a lookup table, beyond its text.
+BYTES_PER_CATEGORY = 100
 
 # A category's mean label is pulled towards the overall mean with the weight of this many rows.
 CATEGORY_SMOOTHING = 10.0
@@ -51,6 +49,40 @@ class Scale:
         return f"({column} - {mean}) / {self.deviation or 1.0!r}D"
 
 
+class CategoryTable:
+    """A `figure` for each `value` of each text `feature`. As a table, it may be any size."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        size = F.sum(F.octet_length("value") + BYTES_PER_CATEGORY)
+        self.bytes_by_feature = dict(table.groupBy("feature").agg(size).collect())
+
+    @classmethod
+    def learn(cls, rows: DataFrame, figure: Column) -> "CategoryTable":
+        """Aggregate the figure over the rows of each category."""
+        values = rows.select("*", stacked({name: name for name in CATEGORIES}, "feature", "value"))
+        found = values.groupBy("feature", "value").agg(figure.alias("figure"))
+        return cls(spooled(found, "categories"))
+
+    def looked_up(self, rows: DataFrame) -> DataFrame:
+        """Add `<feature>_figure` for each text feature; null where the value is unknown.
+
+        Each feature is joined on its own, so a Yes/No feature is broadcast however many values the
+        others have. One with too many is salted, in batch jobs, because a value may fill many rows.
+        """
+        spread = F.struct(*rows.columns)
+        for name in CATEGORIES:
+            own = self.table.where(F.col("feature") == name)
+            own = own.select(F.col("value").alias(name), F.col("figure").alias(f"{name}_figure"))
+            if self.bytes_by_feature.get(name, 0) <= joins.BROADCAST_BYTES:
+                rows = rows.join(F.broadcast(own), name, "left")
+            elif rows.isStreaming:
+                rows = rows.join(own, name, "left")
+            else:
+                rows = joins.salted_lookup(rows, own, name, spread, "left")
+        return rows
+
+
 @dataclass(frozen=True)
 class IndicatorEncoding:
     """Standardised numbers, then one 0/1 indicator per category, named `<column>_<value>`.
@@ -62,10 +94,15 @@ class IndicatorEncoding:
     categories: Mapping[str, Collection[str]]
 
     @classmethod
-    def learn(cls, examples: DataFrame) -> "IndicatorEncoding":
-        """Measure the numbers and list the categories in a tally of the training rows."""
+    def learn(
+        cls, examples: DataFrame, budget_bytes: int = INDICATOR_BUDGET_BYTES
+    ) -> "IndicatorEncoding":
+        """Measure the numbers and list the categories in a tally of the training rows.
+
+        Fails, before anything is collected, if the categories would take more than the budget.
+        """
         scales = partial(_learn_scales, examples)
-        categories = partial(learn_categories, examples, tallied_count())
+        categories = partial(_list_categories, examples, budget_bytes)
         return cls(*run_concurrently(examples.sparkSession, [scales, categories]))
 
     def varying_slots(self) -> list[int]:
@@ -89,66 +126,84 @@ class IndicatorEncoding:
         )
 
 
+@dataclass(frozen=True)
+class MeanLabelEncoding:
+    """The numbers as they are, then each category's smoothed mean label less the overall one.
+
+    Under squared error, the best way to split a set of categories in two follows the order of their
+    means (Fisher, 1958), so one threshold on this slot separates whole groups of categories. An
+    unseen category is taken for an average one.
+    """
+
+    effects: CategoryTable
+
+    @classmethod
+    def learn(cls, examples: DataFrame) -> "MeanLabelEncoding":
+        """Average the label by category in a tally of the training rows."""
+        overall = round(examples.agg(tallied_mean("label")).first()[0], 9)
+        excess = F.sum((F.col("label") - overall) * F.col("frequency"))
+        effect = F.round(excess / (tallied_count() + CATEGORY_SMOOTHING), 9)
+        return cls(CategoryTable.learn(examples, effect))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MeanLabelEncoding":
+        """The encoding that `save` wrote to the path."""
+        return cls(CategoryTable(spark.read.parquet(path)))
+
+    def save(self, path: str) -> None:
+        """Write the categories as a Parquet table."""
+        self.effects.table.write.parquet(path)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the `features` vector."""
+        slots = [f"{name}_figure" for name in CATEGORIES]
+        assembler = VectorAssembler(inputCols=[*NUMBERS, *slots], outputCol="features")
+        return assembler.transform(self.effects.looked_up(rows).fillna(0.0, slots))
+
+
+Preprocessing = PipelineModel | MeanLabelEncoding
+
+
 def slot_names(indicator_pipeline: PipelineModel) -> list[str]:
     """The feature in each slot of the vector that `IndicatorEncoding.pipeline` assembles."""
     _, vectoriser, _ = indicator_pipeline.stages
     return [*BENCHMARK_NUMBERS, *vectoriser.vocabulary]
 
 
+def slot_arities(preprocessing: Preprocessing) -> list[int]:
+    """How many values each slot of the vector can take; 0 for a continuous one."""
+    if isinstance(preprocessing, MeanLabelEncoding):
+        return [0] * (len(NUMBERS) + len(CATEGORIES))
+    return [0 if name in BENCHMARK_NUMBERS else 2 for name in slot_names(preprocessing)]
+
+
 def readable_encoding(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add the indicator encoding in plain columns: `z_<number>`, and the set `indicators`.
 
     No vector is built, so the categories are never collected and may be any number.
     """
-    names = training.select(F.explode(F.expr(INDICATORS_SQL))).distinct()
-    passes = [lambda: _learn_scales(training), lambda: broadcast_if_small(checkpointed(names))]
+    passes = [
+        partial(_learn_scales, training), partial(CategoryTable.learn, training, F.count("*"))
+    ]
     scales, known = run_concurrently(rows.sparkSession, passes)
-    matched, matches = rows, [f"_known_{name}" for name in CATEGORIES]
-    for name, match in zip(CATEGORIES, matches):
-        is_own = F.col(match) == F.concat(F.lit(f"{name}_"), name)
-        matched = matched.join(known.toDF(match), is_own, "left")
-    indicators = F.array_remove(F.array(*(F.coalesce(name, F.lit("")) for name in matches)), "")
-    numbers = map(F.expr, _standardised_sql(scales))
-    return matched.select(*rows.columns, *numbers, indicators.alias("indicators"))
-
-
-def mean_label_encoding(examples: DataFrame) -> PipelineModel:
-    """The numbers as they are, then each category as its smoothed mean label.
-
-    Under squared error, the best way to split a set of categories in two follows the order of their
-    means (Fisher, 1958), so one threshold on this slot separates whole groups of categories. An
-    unseen category gets the overall mean.
-    """
-    overall = round(examples.agg(tallied_mean("label")).first()[0], 9)
-    summed = F.sum(F.col("label") * F.col("frequency")) + CATEGORY_SMOOTHING * overall
-    known = learn_categories(examples, F.round(summed / (tallied_count() + CATEGORY_SMOOTHING), 9))
-
-    # `TargetEncoder` takes no weights, and searches all categories for every row that it encodes.
-    def lookup(name: str) -> str:
-        means = ", ".join(f"{mean!r}D" for mean in known[name].values())
-        return f"coalesce(get(array({means}), int({name}_code)), {overall!r}D) AS {name}_mean"
-
-    labels = [list(known[name]) for name in CATEGORIES]
-    codes, slots = ([f"{name}_{suffix}" for name in CATEGORIES] for suffix in ("code", "mean"))
-    statement = f"SELECT *, {', '.join(map(lookup, CATEGORIES))} FROM __THIS__"
-    return PipelineModel(
-        [
-            StringIndexerModel.from_arrays_of_labels(labels, list(CATEGORIES), codes, "keep"),
-            SQLTransformer(statement=statement),
-            VectorAssembler(inputCols=[*NUMBERS, *slots], outputCol="features"),
-        ]
+    named = (
+        F.when(F.col(f"{name}_figure") > 0, F.concat(F.lit(f"{name}_"), name)).otherwise("")
+        for name in CATEGORIES
     )
+    indicators = F.array_remove(F.array(*named), "").alias("indicators")
+    numbers = map(F.expr, _standardised_sql(scales))
+    return known.looked_up(rows).select(*rows.columns, *numbers, indicators)
 
 
-def learn_categories(
-    examples: DataFrame, figure: Column, limit: int = MAX_CATEGORIES
-) -> dict[str, dict[str, float]]:
-    """Each text feature's sorted values with an aggregate; fails if there are too many to hold."""
-    values = examples.select("*", stacked({name: name for name in CATEGORIES}, "feature", "value"))
-    found = sorted(values.groupBy("feature", "value").agg(figure).limit(limit + 1).collect())
-    if len(found) > limit:
-        raise OversizedModelError(f"The text features have over {limit} values between them.")
-    return {name: dict(row[1:] for row in found if row.feature == name) for name in CATEGORIES}
+def _list_categories(examples: DataFrame, budget_bytes: int) -> dict[str, list[str]]:
+    known = CategoryTable.learn(examples, tallied_count())
+    needed = sum(known.bytes_by_feature.values())
+    if needed > budget_bytes:
+        raise OversizedModelError(
+            f"The indicators need {needed} bytes, but may use {budget_bytes}."
+        )
+    found = sorted(known.table.collect())
+    return {name: [row.value for row in found if row.feature == name] for name in CATEGORIES}
 
 
 def _standardised_sql(scales: Mapping[str, Scale]) -> list[str]:

@@ -6,45 +6,94 @@ and their count as its weight does. The table is therefore read once, and the hu
 that tree ensembles make go over the examples only.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.errors import EmptyInputError
-from venuelens.operators.tallies import tallied_count, tally
-from venuelens.sources.workspace import checkpointed, spooled
+from venuelens.operators.reshaping import evaluated_once
+from venuelens.operators.tallies import tallied_count, tallied_mean, tally
+from venuelens.plans.modelling.encoding import Preprocessing
+from venuelens.sources.workspace import spooled
+
+LABEL_FIGURES = ("frequency", "label", "label_variance", "lowest_label", "highest_label")
+
+# The chances that a bootstrap draws a row at most 0, 1, 2, ... times.
+DRAWN_AT_MOST = tuple(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+ROWS_DRAWN_SINGLY = 32
 
 
 @dataclass(frozen=True)
 class Examples:
-    """A stored tally of features with their mean `label`: `size` examples for so many `rows`."""
+    """A stored tally of `features` with their mean `label`: `size` examples for so many `rows`.
+
+    `scatter` is the mean squared error among rows with equal features, which no model can remove.
+    """
 
     frame: DataFrame
+    features: Sequence[str]
     size: int
     rows: int
+    scatter: float
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "Examples":
         """Condense labelled rows that agree in the given features; fails if there are none."""
         # Rounding hides the order in which the labels were summed.
-        mean = F.least(F.greatest(F.round(F.avg("label"), 9), F.min("label")), F.max("label"))
-        stored = spooled(tally(rows, *features, label=mean), "examples")
-        examples = cls(stored, *stored.agg(F.count("*"), tallied_count()).first())
-        if not examples.size:
+        figures = {
+            "label": _clipped(F.round(F.avg("label"), 9), F.min("label"), F.max("label")),
+            "label_variance": F.round(F.var_pop("label"), 9),
+            "lowest_label": F.min("label"),
+            "highest_label": F.max("label"),
+        }
+        stored = spooled(tally(rows, *features, **figures), "examples")
+        totals = stored.agg(F.count("*"), tallied_count(), tallied_mean("label_variance")).first()
+        if not totals[0]:
             raise EmptyInputError("No listing is left to train on.")
-        return examples
-
-    def for_trees(self, preprocessing: PipelineModel, partitions: int) -> DataFrame:
-        """`features`, `weight` and `label`, laid out by content so that a seed fixes every draw."""
-        columns = self.frame.columns
-        laid_out = self.frame.repartition(partitions, *columns).sortWithinPartitions(*columns)
-        # A bootstrap misses an example one time in e. Cut into ln(n) pieces, n equal rows are
-        # missed at most one time in n, so a forest cannot overlook a large group.
-        pieces = F.greatest(F.ceil(F.ln("frequency")), F.lit(1)).cast("int")
-        weight = F.explode(F.array_repeat(F.col("frequency") / pieces, pieces)).alias("weight")
-        vectors = preprocessing.transform(laid_out).select("features", weight, "label")
-        # Slot names and lineage would otherwise be shipped with each of thousands of small tasks.
-        return checkpointed(vectors.withMetadata("features", {}))
+        return cls(stored, features, *totals)
+
+    def vectors(self, preprocessing: Preprocessing, partitions: int) -> DataFrame:
+        """The encoded examples with an `identity`, and laid out by it, so that draws repeat."""
+        identity = F.xxhash64(*self.features).alias("identity")
+        encoded = preprocessing.transform(self.frame).select(identity, "features", *LABEL_FIGURES)
+        return encoded.repartition(partitions, "identity").sortWithinPartitions("identity")
+
+
+def declaring_slots(vectors: DataFrame, column: str, arities: Sequence[int]) -> DataFrame:
+    """Tell the tree learner which slots are discrete, without names that every task would carry.
+
+    It takes the thresholds of other slots from a sample, in which a rare indicator is never set.
+    """
+    discrete = [{"idx": slot, "num_vals": arity} for slot, arity in enumerate(arities) if arity]
+    declared = {"attrs": {"nominal": discrete}} if discrete else {}
+    return vectors.withMetadata(column, {"ml_attr": {"num_attrs": len(arities), **declared}})
+
+
+def bootstrapped(vectors: DataFrame, seed: int) -> DataFrame:
+    """The `features`, `frequency` and mean `label` of the examples in one bootstrap of their rows.
+
+    Each row is drawn a Poisson(1) number of times. A large group's draws are scaled up from those
+    of `ROWS_DRAWN_SINGLY` rows to the mean and variance that all its rows would give. The label
+    varies as the mean of so many drawn labels does, within the group's range.
+    """
+
+    def uniform(purpose: str) -> str:
+        return f"shiftrightunsigned(xxhash64(identity, {seed}L, {purpose}), 11) / {2**53}D"
+
+    singly = f"int(least(frequency, {ROWS_DRAWN_SINGLY}))"
+    times = " ".join(f"WHEN u < {chance!r}D THEN {n}" for n, chance in enumerate(DRAWN_AT_MOST))
+    draws = f"transform(sequence(1, {singly}), row -> {uniform('row')})"
+    drawn = f"aggregate({draws}, 0, (sum, u) -> sum + CASE {times} ELSE {len(DRAWN_AT_MOST)} END)"
+    weight = F.expr(f"frequency + ({drawn} - {singly}) * sqrt(frequency / {singly})")
+    noise = F.expr(f"(2 * {uniform('0')} - 1) * sqrt(3 * label_variance / drawn)")
+    label = _clipped(F.col("label") + noise, "lowest_label", "highest_label")
+    in_bag = evaluated_once(vectors, drawn=weight).where("drawn > 0")
+    return in_bag.select("features", F.col("drawn").alias("frequency"), label.alias("label"))
+
+
+def _clipped(value: Column, low: Column | str, high: Column | str) -> Column:
+    return F.least(F.greatest(value, low), high)

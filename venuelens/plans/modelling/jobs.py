@@ -4,23 +4,25 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.plans.market import reports as market
-from venuelens.plans.modelling import diagnostics, frames, scoring
-from venuelens.plans.modelling.benchmark import Candidates, Experiment, Trial, best_of, leaderboard
-from venuelens.plans.modelling.encoding import mean_label_encoding
+from venuelens.plans.modelling import benchmark, diagnostics, expansion, frames, scoring
+from venuelens.plans.modelling.benchmark import Candidates, Experiment, Trial
+from venuelens.plans.modelling.encoding import MeanLabelEncoding
 from venuelens.plans.modelling.examples import Examples
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Forest
 from venuelens.plans.quality import strict
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import new_version, publish_tables, write_tables
+from venuelens.sources.workspace import spooled
 
 log = logging.getLogger(__name__)
 
 STANDARD_CANDIDATES = Candidates()
-DEPLOYED_FOREST = Forest(trees=40, depth=12)
+DEPLOYED_FOREST = Forest(trees=40, depth=12, split_candidates=128)
 
 
 def run_benchmark(
@@ -31,28 +33,46 @@ def run_benchmark(
 ) -> dict[str, DataFrame]:
     """Publish the best of three models, with the comparison, its errors and market statistics."""
     listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS)
-    experiment = Experiment.on(frames.benchmark_frame(listings))
+    frame = spooled(frames.benchmark_frame(listings), "model-frame")
+    experiment = Experiment.on(frame, indicator_bytes=candidates.indicator_bytes)
     with new_version(spark, output) as folder:
         steps = [
             lambda: _write_best_model(spark, folder, candidates.compete(experiment)),
-            lambda: _write_statistics(spark, folder, listings),
+            lambda: _write_statistics(spark, folder, listings, frame),
         ]
         model_tables, statistics = run_concurrently(spark, steps)
     return model_tables | statistics
 
 
+def run_seeded_benchmark(
+    spark: SparkSession,
+    source: ListingSource,
+    output: str,
+    candidates: Candidates = STANDARD_CANDIDATES,
+) -> dict[str, DataFrame]:
+    """Publish the best of three models on a seeded 80/20 split, with the predictions of all."""
+    listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS)
+    frame = frames.seeded_split(spooled(frames.benchmark_frame(listings), "model-frame"))
+    experiment = Experiment.on(frame, F.col("split") == "test", candidates.indicator_bytes)
+    trials = candidates.compete(experiment)
+    predictions = {"predictions": lambda: benchmark.side_by_side(frame, trials)}
+    with new_version(spark, output) as folder:
+        return _write_best_model(spark, folder, trials) | write_tables(spark, folder, predictions)
+
+
 def run_forest_training(
     spark: SparkSession, source: ListingSource, output: str, forest: Forest = DEPLOYED_FOREST
 ) -> dict[str, DataFrame]:
     """Fit the deployed forest on all listings and publish it in place of the previous one.
 
     The returned `predictions` come from the model as loaded back, so they prove the saved copy.
+    In exports, votes that are given but are no number count as none.
     """
-    listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS)
+    listings = source.load(spark).snapshot(frames.SOURCE_COLUMNS, unreadable_votes=0)
     # A number is still null only if no listing has it, and then any constant does.
     rows = frames.training_table(listings).fillna(0, frames.NUMBERS)
     examples = Examples.of(rows, [*frames.NUMBERS, *frames.CATEGORIES])
-    model = forest.fit(examples, mean_label_encoding(examples.frame))
+    model = forest.fit(examples, MeanLabelEncoding.learn(examples.frame))
     with new_version(spark, output) as folder:
         model.save(spark, folder)
     predicted = VotesModel.load(spark, output).predict(rows)
@@ -68,15 +88,25 @@ def run_plan_scoring(
     return publish_tables(spark, output, {"estimates": lambda: scoring.estimates(features, saved)})
 
 
+def run_expansion_advice(
+    spark: SparkSession, source: ListingSource, plans: DataFrame, model: str, output: str
+) -> dict[str, DataFrame]:
+    """Publish the three localities in which a saved model expects each plan to draw most votes."""
+    saved, features = VotesModel.load(spark, model), scoring.plan_features(plans)
+    localities = expansion.offered_localities(source.load(spark).snapshot(["name", "location"]))
+    outputs = {"best_localities": lambda: expansion.best_localities(features, localities, saved)}
+    return publish_tables(spark, output, outputs)
+
+
 def _write_best_model(
     spark: SparkSession, folder: str, trials: Sequence[Trial]
 ) -> dict[str, DataFrame]:
-    best = best_of(trials)
+    best = benchmark.best_of(trials)
     log.info("%s predicts the held-out votes best, with an RMSE of %.4f", best.name, best.rmse)
     best.model.save(spark, folder)
     residuals = diagnostics.residuals(best.predictions, best.name)
     outputs = {
-        "leaderboard": lambda: leaderboard(spark, trials),
+        "leaderboard": lambda: benchmark.leaderboard(spark, trials),
         "residuals": lambda: residuals,
         "residual_histogram": lambda: diagnostics.smoothed_residual_histogram(residuals),
         "feature_importances": lambda: diagnostics.feature_importances(spark, best.model),
@@ -85,9 +115,8 @@ def _write_best_model(
 
 
 def _write_statistics(
-    spark: SparkSession, folder: str, listings: DataFrame
+    spark: SparkSession, folder: str, listings: DataFrame, frame: DataFrame
 ) -> dict[str, DataFrame]:
-    frame = frames.benchmark_frame(listings)
     outputs = {
         "retention": lambda: strict.retention(listings),
         "summary_statistics": lambda: market.describe(listings),

@@ -1,6 +1,5 @@
 """A fitted vote model together with its preprocessing, and how it is stored."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,36 +9,30 @@ from pyspark.sql import functions as F
 
 from venuelens.concurrency import run_concurrently
 from venuelens.errors import MissingInputError
+from venuelens.plans.modelling.encoding import MeanLabelEncoding, Preprocessing
 from venuelens.sources import filesystem
 from venuelens.sources.publishing import find_version
 
 MODEL_FOLDER = "model"
-PREPROCESSING = "preprocessing"
-REGRESSOR_PREFIX = "regressor-"
-STRONGEST_FEATURES = ("clean_rate", "clean_cost", "online_order", "location")
+INDICATORS, MEAN_LABELS, REGRESSOR = "indicators", "mean-labels", "regressor"
 
 
 @dataclass(frozen=True)
 class VotesModel:
-    """Predicts ln(1 + votes) as the mean of its regressors, which share one preprocessing."""
+    """Predicts ln(1 + votes)."""
 
-    preprocessing: PipelineModel
-    regressors: Sequence[PipelineModel]
+    preprocessing: Preprocessing
+    regressor: PipelineModel
 
     def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction to rows whose features are all present. Works on streams too."""
-        # Similar rows take similar paths through the trees, which then stay in the CPU's cache.
-        in_order = rows if rows.isStreaming else rows.sortWithinPartitions(*STRONGEST_FEATURES)
-        scored = self.preprocessing.transform(in_order)
-        parts = [f"_prediction_{number}" for number in range(len(self.regressors))]
-        for regressor, part in zip(self.regressors, parts):
-            scored = regressor.transform(scored).withColumnRenamed("prediction", part)
-        return scored.select(*rows.columns, (sum(map(F.col, parts)) / len(parts)).alias(column))
+        scored = self.regressor.transform(self.preprocessing.transform(rows))
+        return scored.select(*rows.columns, F.col("prediction").alias(column))
 
     def save(self, spark: SparkSession, version: str) -> None:
         """Write everything that `predict` needs into a version that is being published."""
-        parts = {PREPROCESSING: self.preprocessing}
-        parts |= {f"{REGRESSOR_PREFIX}{n:04d}": part for n, part in enumerate(self.regressors)}
+        encoding = MEAN_LABELS if isinstance(self.preprocessing, MeanLabelEncoding) else INDICATORS
+        parts = {encoding: self.preprocessing, REGRESSOR: self.regressor}
         folder = f"{version}/{MODEL_FOLDER}"
         writes = (partial(part.save, f"{folder}/{name}") for name, part in parts.items())
         run_concurrently(spark, writes)
@@ -49,9 +42,10 @@ class VotesModel:
         """The model that a training or benchmark job last published to its output."""
         version = find_version(spark, output)
         folder = f"{version}/{MODEL_FOLDER}"
-        if version is None or not filesystem.exists(spark, folder):
+        if version is None or not filesystem.exists(spark, f"{folder}/{REGRESSOR}"):
             raise MissingInputError(f"There is no saved model at {output}. Train one first.")
-        names = [PREPROCESSING, *filesystem.folder_names(spark, folder, REGRESSOR_PREFIX)]
-        reads = (partial(PipelineModel.load, f"{folder}/{name}") for name in names)
-        preprocessing, *regressors = run_concurrently(spark, reads)
-        return cls(preprocessing, regressors)
+        preprocessing = partial(PipelineModel.load, f"{folder}/{INDICATORS}")
+        if filesystem.exists(spark, f"{folder}/{MEAN_LABELS}"):
+            preprocessing = partial(MeanLabelEncoding.load, spark, f"{folder}/{MEAN_LABELS}")
+        regressor = partial(PipelineModel.load, f"{folder}/{REGRESSOR}")
+        return cls(*run_concurrently(spark, [preprocessing, regressor]))

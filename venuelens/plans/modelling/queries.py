@@ -1,8 +1,8 @@
 """Features, training and scoring of the vote models, run on the tables of a data folder.
 
 `votes_model_benchmark` and `train_votes_forest` always train, and save their model in the
-application's scratch folder. The queries that use one of those models load it from there, and run
-the training first if the application has none for the listings as they are now.
+application's scratch folder. The queries about one of those models read what it saved, and run the
+training first if the application has none for the listings as they are now.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelens.plans.modelling import diagnostics, frames, jobs, store
 from venuelens.plans.modelling.benchmark import Experiment
 from venuelens.plans.modelling.encoding import readable_encoding
-from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Ridge
+from venuelens.sources.listings import ListingSource
 from venuelens.sources.publishing import read_published
 from venuelens.sources.tables import read_listings, read_table
-from venuelens.sources.workspace import scratch_folder
+from venuelens.sources.workspace import scratch_folder, spooled
 
 
 def training_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def ridge_votes_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosting_error_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training and hold-out error after each of a hundred boosting rounds."""
-    experiment = Experiment.on(_frame(spark, sf_dir))
+    experiment = Experiment.on(spooled(_frame(spark, sf_dir), "model-frame"))
     boosted = Boosting().fit(experiment.examples, experiment.encoding.pipeline())
     return diagnostics.error_by_round(boosted, experiment)
 
@@ -68,12 +68,14 @@ def votes_model_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.train(spark, sf_dir, jobs.run_benchmark)["leaderboard"]
 
 
+def seeded_benchmark_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train all three models on the seeded 80/20 split, and predict every row with each."""
+    return store.train(spark, sf_dir, jobs.run_seeded_benchmark)["predictions"]
+
+
 def best_model_holdout_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actual, predicted and residual log votes of the benchmark's winner on the hold-out."""
-    output = store.trained_output(spark, sf_dir, jobs.run_benchmark)
-    winner = read_published(spark, output, "leaderboard").where("is_best").first().model
-    holdout = _frame(spark, sf_dir).where(frames.is_holdout())
-    return diagnostics.residuals(VotesModel.load(spark, output).predict(holdout), winner)
+    return _benchmark_table(spark, sf_dir, "residuals")
 
 
 def residual_error_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,10 +83,14 @@ def residual_error_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.residual_histogram(best_model_holdout_residuals(spark, sf_dir))
 
 
+def residual_histogram_with_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same fifty bins of hold-out errors, with the count that their smooth curve expects."""
+    return _benchmark_table(spark, sf_dir, "residual_histogram")
+
+
 def top_feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten features that drive the benchmark's winner most; none if that is the ridge."""
-    winner = VotesModel.load(spark, store.trained_output(spark, sf_dir, jobs.run_benchmark))
-    return diagnostics.top_features(diagnostics.feature_importances(spark, winner))
+    return diagnostics.top_features(_benchmark_table(spark, sf_dir, "feature_importances"))
 
 
 def train_votes_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,5 +105,21 @@ def score_venue_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.run_plan_scoring(spark, plans, model, scratch_folder(spark, "plans"))["estimates"]
 
 
+def best_localities_for_plans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three localities in which the saved forest expects each planned outlet to do best."""
+    advice = jobs.run_expansion_advice(
+        spark,
+        ListingSource.in_folder(sf_dir),
+        read_table(spark, sf_dir, "venue_plans"),
+        store.trained_output(spark, sf_dir, jobs.run_forest_training),
+        scratch_folder(spark, "expansion"),
+    )
+    return advice["best_localities"]
+
+
+def _benchmark_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return read_published(spark, store.trained_output(spark, sf_dir, jobs.run_benchmark), name)
+
+
 def _frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return frames.benchmark_frame(read_listings(spark, sf_dir))

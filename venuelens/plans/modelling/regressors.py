@@ -5,33 +5,46 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+)
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.concurrency import MAX_CONCURRENT_ACTIONS, run_concurrently
+from venuelens.concurrency import run_concurrently
+from venuelens.errors import ConvergenceError
 from venuelens.operators.sampling import SEED
-from venuelens.plans.modelling.encoding import IndicatorEncoding
-from venuelens.plans.modelling.examples import Examples
+from venuelens.plans.modelling.encoding import IndicatorEncoding, Preprocessing, slot_arities
+from venuelens.plans.modelling.examples import Examples, bootstrapped, declaring_slots
 from venuelens.plans.modelling.model import VotesModel
+from venuelens.sources.workspace import checkpointed
 
 # Each task builds a histogram for every open tree node, so it pays to give it many examples.
-EXAMPLES_PER_TASK = 200_000
-HISTOGRAM_MEGABYTES_PER_TASK = 64
-SPLIT_CANDIDATES = 64
-TREES_PER_GROVE = 5
+MOST_EXAMPLES_PER_TASK = 200_000
+FEWEST_EXAMPLES_PER_TASK = 2_500
 ROUNDS_PER_CHECKPOINT = 5
 
 # The most features for which Spark solves the normal equations.
 NORMAL_SOLVER_SLOTS = 4096
 
+# A decoy weighs about this share of all rows. Its label, a multiple of DECOY_LABEL, still makes it
+# worth far more to split off than any split of real labels, which lie between 0 and 22.
+DECOY_SHARE = 2.0**-40
+DECOY_LABEL = 1e8
+
 
 @dataclass(frozen=True)
 class Ridge:
     """Minimises summed squared errors plus `penalty` times the summed squared coefficients."""
 
     penalty: float = 1.0
+    max_iterations: int = 2000
 
     def fit(self, examples: Examples, encoding: IndicatorEncoding) -> VotesModel:
         """Fit on the varying slots; a constant one is covered by the unpenalised intercept."""
@@ -43,82 +56,128 @@ class Ridge:
             regParam=self.penalty * _penalty_unit(examples.frame, is_direct),
             standardization=False,
             solver="normal" if is_direct else "l-bfgs",
-            maxIter=2000,
+            maxIter=self.max_iterations,
             tol=1e-14,
         )
         slicer = VectorSlicer(inputCol="features", outputCol="varying_features", indices=slots)
         preprocessing = encoding.pipeline()
         fitted = Pipeline(stages=[slicer, regression]).fit(preprocessing.transform(examples.frame))
-        return VotesModel(preprocessing, [fitted])
+        if fitted.stages[-1].summary.totalIterations >= self.max_iterations:
+            raise ConvergenceError(f"The ridge did not settle in {self.max_iterations} iterations.")
+        return VotesModel(preprocessing, fitted)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Bootstrapped regression trees that consider every feature at every split."""
+    """Bootstrapped regression trees that consider every feature at every split.
+
+    `split_candidates` is the number of ranges into which a continuous slot is cut.
+    """
 
     trees: int
     depth: int
     seed: int = SEED
+    split_candidates: int = 64
 
-    def fit(self, examples: Examples, preprocessing: PipelineModel) -> VotesModel:
-        """Grow the trees in equal groves, as many at once as there are cores for.
+    def fit(self, examples: Examples, preprocessing: Preprocessing) -> VotesModel:
+        """Grow each tree on its own bootstrap of the rows, as many at once as there are cores for.
 
-        Trees are independent, so spare cores are better spent on further groves than on cutting the
-        examples finer, which would multiply the histograms that have to be shuffled.
+        Spark's forest would draw whole examples instead of their rows. Trees are independent, so
+        the examples are cut finer only for the cores that further trees cannot use.
         """
         spark = examples.frame.sparkSession
-        partitions = math.ceil(examples.size / EXAMPLES_PER_TASK)
-        vectors = examples.for_trees(preprocessing, partitions)
-        grove_size = math.gcd(self.trees, TREES_PER_GROVE)
-
-        def grow(number: int) -> PipelineModel:
-            grove = RandomForestRegressor(
-                numTrees=grove_size, seed=self.seed + number, **_tree_settings(self.depth)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = _partitions(examples, wanted=cores // self.trees)
+        vectors = examples.vectors(preprocessing, partitions)
+        vectors = checkpointed(declaring_slots(vectors, "features", slot_arities(preprocessing)))
+
+        def grow(seed: int) -> DecisionTreeRegressionModel:
+            tree = DecisionTreeRegressor(
+                weightCol="frequency", maxDepth=self.depth, maxBins=self.split_candidates, seed=seed
             )
-            return PipelineModel([grove.fit(vectors)])
+            bag = bootstrapped(vectors, seed)
+            # Of only a few rows, a bootstrap may draw none.
+            return tree.fit(vectors if examples.rows < 50 and bag.isEmpty() else bag)
 
-        groves = [partial(grow, number) for number in range(self.trees // grove_size)]
-        room = math.ceil(spark.sparkContext.defaultParallelism / partitions)
-        waves = math.ceil(len(groves) / min(room, MAX_CONCURRENT_ACTIONS))
-        fitted = run_concurrently(spark, groves, at_once=math.ceil(len(groves) / waves))
-        return VotesModel(preprocessing, fitted)
+        growing = (partial(grow, self.seed + number) for number in range(self.trees))
+        trees = run_concurrently(spark, growing, at_once=math.ceil(cores / partitions))
+        return VotesModel(preprocessing, PipelineModel([_averaging(spark, trees)]))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """A first tree, then trees that each correct `rate` of the error that they can explain."""
+    """The mean label, then trees that each correct `rate` of the error that they can explain."""
 
     rounds: int = 100
     rate: float = 0.1
     depth: int = 6
     seed: int = SEED
+    split_candidates: int = 64
+
+    def fit(self, examples: Examples, preprocessing: Preprocessing) -> VotesModel:
+        """Fit round by round; the errors are checkpointed, so a lost executor repeats few.
 
-    def fit(self, examples: Examples, preprocessing: PipelineModel) -> VotesModel:
-        """Fit round by round; the errors are checkpointed, so a lost executor repeats few."""
+        Spark applies its first tree at full strength and has no other way to start. That tree is
+        made to predict the mean: it spends each of its levels on splitting off a decoy, marked in
+        one more slot, and so leaves all real examples in a single leaf. Every later tree is shrunk.
+        """
         # Each tree level is one short job. Its time is least where the scan, which shrinks with
         # the number of tasks, equals their overhead, which grows with it.
-        balanced = math.isqrt(examples.size // 2500)
-        partitions = max(balanced, math.ceil(examples.size / EXAMPLES_PER_TASK))
-        # Spark fits each tree to twice the residual, the gradient of the squared error.
+        partitions = _partitions(examples, math.isqrt(examples.size // FEWEST_EXAMPLES_PER_TASK))
+        unmarked = SQLTransformer(statement="SELECT *, 0 AS decoy FROM __THIS__")
+        widen = VectorAssembler(inputCols=["features", "decoy"], outputCol="marked_features")
+        marked = widen.transform(self._with_decoys(examples, preprocessing, partitions))
+        marked = marked.select("marked_features", "frequency", "label")
+        arities = [*slot_arities(preprocessing), self.depth + 1]
         boosting = GBTRegressor(
-            maxIter=self.rounds,
+            featuresCol="marked_features",
+            weightCol="frequency",
+            maxDepth=self.depth,
+            maxBins=self.split_candidates,
+            maxIter=self.rounds + 1,
+            # Spark fits each tree to twice the residual, the gradient of the squared error.
             stepSize=self.rate / 2,
             seed=self.seed,
             checkpointInterval=ROUNDS_PER_CHECKPOINT,
-            **_tree_settings(self.depth),
         )
-        fitted = boosting.fit(examples.for_trees(preprocessing, partitions))
-        return VotesModel(preprocessing, [PipelineModel([fitted])])
-
-
-def _tree_settings(depth: int) -> dict:
-    return {
-        "weightCol": "weight",
-        "maxDepth": depth,
-        "maxBins": SPLIT_CANDIDATES,
-        "maxMemoryInMB": HISTOGRAM_MEGABYTES_PER_TASK,
-        "featureSubsetStrategy": "all",
-    }
+        fitted = boosting.fit(checkpointed(declaring_slots(marked, "marked_features", arities)))
+        return VotesModel(preprocessing, PipelineModel([unmarked, widen, fitted]))
+
+    def _with_decoys(
+        self, examples: Examples, preprocessing: Preprocessing, partitions: int
+    ) -> DataFrame:
+        """The examples as `decoy` 0, and a copy of the first for each level as 1, 2, ...."""
+        first = examples.frame.agg(F.min(F.xxhash64(*examples.features))).first()[0]
+        last_mark = F.when(F.col("identity") == first, self.depth).otherwise(0)
+        vectors = examples.vectors(preprocessing, partitions)
+        marked = vectors.withColumn("decoy", F.explode(F.sequence(F.lit(0), last_mark)))
+        decoys = {
+            # A power of two adds to counts without rounding, so the first tree fits decoys exactly.
+            "frequency": F.lit(DECOY_SHARE * 2 ** examples.rows.bit_length()),
+            "label": DECOY_LABEL * F.pow(3, F.col("decoy") - 1),
+        }
+        is_real = F.col("decoy") == 0
+        return marked.withColumns(
+            {name: F.when(is_real, F.col(name)).otherwise(value) for name, value in decoys.items()}
+        )
+
+
+def _partitions(examples: Examples, wanted: int) -> int:
+    worthwhile = min(wanted, examples.size // FEWEST_EXAMPLES_PER_TASK)
+    return max(worthwhile, math.ceil(examples.size / MOST_EXAMPLES_PER_TASK))
+
+
+def _averaging(
+    spark: SparkSession, trees: list[DecisionTreeRegressionModel]
+) -> RandomForestRegressionModel:
+    """The trees as one model, which is saved, loaded and applied in a single step."""
+    java = spark._jvm.org.apache.spark.ml.regression
+    members = [tree._java_obj for tree in trees]
+    array = JavaWrapper._new_java_array(members, java.DecisionTreeRegressionModel)
+    joined = java.RandomForestRegressionModel(array, trees[0].numFeatures)
+    forest = RandomForestRegressionModel(joined)
+    forest.set(forest.numTrees, len(trees))
+    return forest
 
 
 def _penalty_unit(examples: DataFrame, is_direct: bool) -> float:

@@ -1,6 +1,6 @@
 """Vote estimates for outlets that are only planned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.arithmetic import finite
@@ -21,21 +21,30 @@ def plan_features(plans: DataFrame) -> DataFrame:
     ).select("plan_id", *CATEGORIES, *NUMBERS)
 
 
+def is_scorable() -> Column:
+    """True for the plans that have every feature, and no negative cuisine count."""
+    return all_present([*CATEGORIES, *NUMBERS]) & (F.col("cuisine_count") >= 0)
+
+
+def whole_votes(log_votes: str) -> Column:
+    """The votes that a predicted ln(1 + votes) stands for, truncated and at least 0."""
+    return F.greatest(F.expm1(log_votes), F.lit(0.0)).cast("bigint")
+
+
 def estimates(features: DataFrame, model: VotesModel) -> DataFrame:
     """The predicted `log_votes` and whole `estimated_votes` of each row of `plan_features`.
 
     A plan with a missing feature or a negative cuisine count is marked 'invalid' and gets none.
     """
-    is_valid = all_present([*CATEGORIES, *NUMBERS]) & (F.col("cuisine_count") >= 0)
     # Invalid plans pass through the model on placeholders, which spares a second scan for them.
-    marked = features.withColumn("is_valid", is_valid).fillna(0, NUMBERS).fillna("", CATEGORIES)
+    marked = features.withColumn("is_valid", is_scorable())
+    marked = marked.fillna(0, NUMBERS).fillna("", CATEGORIES)
     scored = evaluated_once(
         model.predict(marked), log_votes=F.when(F.col("is_valid"), F.col("prediction"))
     )
-    votes = F.greatest(F.expm1("log_votes"), F.lit(0.0)).cast("bigint")
     return scored.select(
         "plan_id",
         F.when(F.col("is_valid"), "scored").otherwise("invalid").alias("status"),
         "log_votes",
-        F.when(F.col("is_valid"), votes).alias("estimated_votes"),
+        F.when(F.col("is_valid"), whole_votes("log_votes")).alias("estimated_votes"),
     )
