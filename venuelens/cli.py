@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens import catalogue
@@ -19,7 +19,6 @@ from venuelens.plans.ingestion import jobs as ingestion
 from venuelens.plans.labs import jobs as labs
 from venuelens.plans.modelling import jobs as modelling
 from venuelens.plans.quality import jobs as quality
-from venuelens.sources.exports import stream_export_lines
 from venuelens.sources.listings import ListingSource, stream_listings
 from venuelens.sources.publishing import current_version
 from venuelens.sources.tables import read_parquet, stream_parquet
@@ -60,11 +59,12 @@ LISTINGS = Input(
     lambda _, table, exports: ListingSource(table, exports),
 )
 EXPORTS = Input({"exports": EXPORTS_HELP}, lambda _, path: path)
+TABLE_NAME = Input({"name": "name of the table in the catalog"}, lambda _, name: name)
 MODEL = Input({"model": "output of the train or benchmark job"}, lambda _, path: path)
 FILTERS = _table("filters", "dashboard_filters")
+PLANS = _table("plans", "venue_plans")
 REQUESTS = _table("requests", "comparison_requests")
 ASSESSMENTS = [_table("candidates", "candidates"), _table("students", "student_profiles")]
-ARRIVING_EXPORTS = Input(EXPORTS.options, stream_export_lines)
 ARRIVING_LISTINGS = Input(
     {"table": "growing Parquet table of listings, or the table of stream-import"}, stream_listings
 )
@@ -72,6 +72,8 @@ ARRIVING_PLANS = _table("plans", "venue_plans", stream_parquet)
 
 JOBS = {
     "import": (ingestion.run_full_refresh, [EXPORTS]),
+    "import-table": (ingestion.run_named_import, [EXPORTS, TABLE_NAME]),
+    "review-table": (ingestion.run_table_review, [TABLE_NAME]),
     "retention": (quality.run_retention_audit, [LISTINGS]),
     "report-pack": (business.run_report_pack, [LISTINGS]),
     "delivery-analysis": (exploration.run_delivery_analysis, [LISTINGS]),
@@ -82,14 +84,16 @@ JOBS = {
     "downloads": (dashboard.run_downloads, [LISTINGS, FILTERS]),
     "measures": (dashboard.run_measures, [LISTINGS]),
     "benchmark": (modelling.run_benchmark, [LISTINGS]),
+    "seeded-benchmark": (modelling.run_seeded_benchmark, [LISTINGS]),
     "train": (modelling.run_forest_training, [LISTINGS]),
-    "score": (modelling.run_plan_scoring, [_table("plans", "venue_plans"), MODEL]),
+    "score": (modelling.run_plan_scoring, [PLANS, MODEL]),
+    "expansion": (modelling.run_expansion_advice, [LISTINGS, PLANS, MODEL]),
     "sales": (labs.run_sales_analysis, [_table("sales", "sales_records")]),
     "assessments": (labs.run_assessment_review, ASSESSMENTS),
 }
 
 STREAMS = {
-    "stream-import": (streaming.start_import, [ARRIVING_EXPORTS]),
+    "stream-import": (streaming.start_import, [EXPORTS]),
     "stream-distinct": (streaming.start_deduplication, [ARRIVING_LISTINGS]),
     "stream-totals": (streaming.start_locality_totals, [ARRIVING_LISTINGS]),
     "stream-score": (streaming.start_plan_scoring, [ARRIVING_PLANS, MODEL]),
@@ -105,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with builder.config("spark.ui.enabled", arguments.web_ui).getOrCreate() as spark:
         try:
             arguments.run(spark, arguments)
-        except (JobError, AnalysisException) as error:
+        except (JobError, AnalysisException, SparkRuntimeException) as error:
             log.error("%s", str(error).strip().splitlines()[0])
             return 1
         finally:
@@ -141,6 +145,8 @@ def _parser() -> ArgumentParser:
         command = add(name, start, partial(_run_stream, start, inputs), inputs)
         command.add_argument("--output", required=True, help="folder of the table and its progress")
         command.add_argument("--interval", help="keep running, with batches such as '1 minute'")
+        if "keep_versions" in inspect.signature(start).parameters:
+            command.add_argument("--keep-versions", type=int, help="delete this run's older ones")
 
     add("list", _list_queries, _list_queries, [])
     query = add("query", _run_query, _run_query, [])
@@ -163,7 +169,8 @@ def _run_stream(
     start: Callable, inputs: Sequence[Input], spark: SparkSession, given: Namespace
 ) -> None:
     streams = (source.value(spark, given) for source in inputs)
-    start(spark, *streams, given.output, given.interval).awaitTermination()
+    options = {"keep_versions": given.keep_versions} if "keep_versions" in given else {}
+    start(spark, *streams, given.output, given.interval, **options).awaitTermination()
 
 
 def _list_queries(_spark: SparkSession, _given: Namespace) -> None:
