@@ -101,8 +101,12 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command in a session of its own, and return the exit status."""
-    arguments = parse(argv)
+    """Run one command, and return the exit status."""
+    return run_in_own_session(parse(argv))
+
+
+def run_in_own_session(arguments: Namespace) -> int:
+    """Carry out parsed arguments, report a refusal in one line, and leave no scratch data."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"venuelens {arguments.command}")

@@ -60,3 +60,9 @@ def shared(frame: DataFrame) -> DataFrame:
     each has had its own filters and column choice pushed down. Neither passes a generator.
     """
     return frame.select(F.inline(F.array(F.struct(*frame.columns))))
+
+
+def dealt_out(frame: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Shuffle small rows that each cause much work, into tasks that Spark will not merge."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(tasks, *keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.operators.joins import broadcast_if_small, salted_lookup
-from venuelens.operators.reshaping import all_present, evaluated_once
+from venuelens.operators.reshaping import all_present, dealt_out, evaluated_once
 from venuelens.plans.modelling.frames import CATEGORIES, NUMBERS
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.scoring import is_scorable, whole_votes
@@ -54,8 +54,6 @@ def best_localities(
 def _in_every_locality(profiles: DataFrame, localities: DataFrame) -> DataFrame:
     """Profiles meet the localities block by block. They fan out, so they are dealt out first."""
     blocks = max(math.ceil(localities.count() / LOCALITIES_PER_BLOCK), 1)
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visits = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     placed = localities.withColumn("block", F.pmod(F.hash("location"), F.lit(blocks)))
-    dealt = visits.repartition(tasks, F.xxhash64("profile"))
-    return dealt.join(broadcast_if_small(placed), "block")
+    return dealt_out(visits, "profile").join(broadcast_if_small(placed), "block")
