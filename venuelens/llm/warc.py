@@ -28,6 +28,7 @@ from venuelens.llm.columns import nulls_last, or_empty
 from venuelens.llm.lookups import with_lookup
 from venuelens.llm.seekable_zstd import FrameReader, FrameWriter
 from venuelens.llm.shipping import ship_library
+from venuelens.operators.reshaping import dealt_out
 from venuelens.sources import filesystem
 from venuelens.sources.workspace import spooled
 
@@ -35,6 +36,8 @@ INDEX_SCHEMA = "record_id string, page_id bigint, frame int, offset int, length
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 BLANK_LINE = "\r\n\r\n"
+MAX_RECORDS_PER_BUNDLE = 100_000
+FRAMES_PER_READ = 4
 READ_BATCH_BYTES = 4 << 20
 
 
@@ -104,9 +107,8 @@ def read_records(spark: SparkSession, folder: str, entries: DataFrame | None = N
 
     entries = read_index(spark, folder) if entries is None else entries
     place = ["bundle", "frame", "offset", "length"]
-    # Index rows are tiny beside their records, so their size must not decide the number of tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = entries.select(*place).repartition(tasks, "bundle").sortWithinPartitions(*place)
+    stretch = F.floor(F.col("frame") / FRAMES_PER_READ)
+    ordered = dealt_out(entries.select(*place), "bundle", stretch).sortWithinPartitions(*place)
     return ordered.mapInArrow(fetch, "header string, payload binary").select(
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Type").alias("record_type"),
@@ -231,7 +233,8 @@ def _write_bundle(rows: Iterator[tuple], bundles: str, settings: ArchiveSettings
     writer, entries = FrameWriter(settings.frame_bytes, settings.level), []
     for record_id, page_id, record in rows:
         entries.append((record_id, page_id, *writer.add(record), len(record)))
-        if writer.compressed_bytes >= settings.bundle_bytes:
+        is_full = writer.compressed_bytes >= settings.bundle_bytes
+        if is_full or len(entries) == MAX_RECORDS_PER_BUNDLE:
             break
     content = writer.finish()
     name = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
