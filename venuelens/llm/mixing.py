@@ -24,6 +24,7 @@ from venuelens.functions.text import ColumnOrName, as_column
 from venuelens.llm.columns import indexes, nulls_last, word_count
 from venuelens.llm.lookups import Lookup
 from venuelens.operators.ranking import magnitude_band, number_rows, with_running_total
+from venuelens.operators.reshaping import literal_frame
 from venuelens.sources.workspace import spooled
 
 # One draw of n documents misses by about 1 / sqrt(n), and the best of k draws by k times less.
@@ -110,9 +111,9 @@ def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
 
 def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
-        rows = [((name is None, name), float(weight)) for name, weight in weights.items()]
-        schema = "key struct<missing: boolean, value: string>, weight double"
-        named = sources.sparkSession.createDataFrame(rows, schema)
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        named = literal_frame(sources.sparkSession, rows, source="string", weight="double")
+        named = named.select(nulls_last("source").alias("key"), "weight")
         return sources.join(named, "key", "left").fillna(0.0, "weight")
     turn = ((F.col("position") - 1) % len(weights)).cast("int")
     dealt = F.lit([float(weight) for weight in weights])[turn]

@@ -99,7 +99,11 @@ def _bar(scores: np.ndarray, needed: np.ndarray, k: int) -> np.ndarray:
 
 
 def _admit(
-    best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray
+    best_scores: np.ndarray,
+    best_ids: np.ndarray,
+    rows: np.ndarray,
+    ids: np.ndarray,
+    scores: np.ndarray,
 ) -> None:
     """Merge new hits into the rows' rankings, highest score first and ties to the smaller id."""
     k, touched = best_scores.shape[1], np.unique(rows)

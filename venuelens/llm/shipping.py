@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 import venuelens
 from venuelens.sources import filesystem
-from venuelens.sources.workspace import scratch_root
+from venuelens.sources.workspace import shared_folder
 
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -25,7 +26,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_root(spark)}/{package.name}-source.zip"
+        # Not among the scratch data: executors that join after that is discarded still fetch this.
+        path = f"{shared_folder(spark)}/{package.name}-{uuid.uuid4().hex[:12]}.zip"
         filesystem.create_file(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied_applications.add(context.applicationId)
