@@ -22,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "Two Words",
-    "non\xa0breaking and\x1cother\x85spaces \x00 here",
+    "non\xa0breaking\u2003and\x1cother\x85spaces \x00 here",
     "İSTANBUL Straße ǅ 🙂👩\u200d🔬 数据 \U0001d54f it's WE'LL 12,345.6",
     "\n\nline\r\nline\r\n\nline\n",
 ]

@@ -20,7 +20,7 @@ PLAIN_RULES = (
 )
 TEXTS = [
     f"🙂 é PassWord = 'made-up-value' then token={'ab12' * 8} and API_KEY:AKIA{'X' * 12}",
-    f"token=token = abcdefghij, secret: short, AKIA{'X' * 11}, {'f' * 31}, toKen=abcdefghij",
+    f"token=token = abcdefghij, secret: short, AKIA{'X' * 11}, {'f' * 31}, to\u212aen=abcdefghij",
     f"{'0' * 32}g{'1' * 100}\n\"apikey\"  :  \"abcdefgh\"",
     f"-----BEGIN RSA PRIVATE KEY----- ghp_{'x' * 36} xoxb-{'x' * 12} sk_live_{'x' * 16}",
     f"AIza{'x' * 35} eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 9}",
