@@ -1,5 +1,6 @@
 """Imports and audits, run on the landed exports of a data folder."""
 
+import zlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,13 @@ def import_quarantined_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def import_and_query_named_table(
-    spark: SparkSession, sf_dir: str, name: str = "imported_listings"
+    spark: SparkSession, sf_dir: str, name: str | None = None
 ) -> DataFrame:
-    """Import all exports twice into a named table, report on it by name, and return its audit."""
+    """Import all exports twice into a named table, report on it by name, and return its audit.
+
+    Unless a name is given, each data folder has a table of its own.
+    """
+    name = name or f"listings_{zlib.crc32(str(sf_dir).encode()):08x}"
     exports, output = table_path(sf_dir, "listing_files"), scratch_folder(spark, "named-import")
     for _ in range(2):
         jobs.run_named_import(spark, exports, name, output)
