@@ -33,7 +33,7 @@ TEXTS = [
 
 def spans(text: str | None, rules) -> tuple:
     found = sorted(
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(), number, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length

@@ -22,8 +22,7 @@ from venuelens.llm.trigram_queries import ANYTHING, AllOf, Query, trigram_query,
 class Rule:
     """One kind of secret: leftmost matches of a pattern that do not overlap and are never empty.
 
-    The secret is the match, or a `group` that ends it. One below `min_length` characters is
-    dropped.
+    A match is dropped if its `group` has fewer than `min_length` characters.
     """
 
     kind: str
@@ -32,7 +31,6 @@ class Rule:
     min_length: int = 1
 
 
-# The secret is the value, the second group.
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -49,8 +47,8 @@ FORMAT_RULES = (
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"(?i)\bbearer +([A-Za-z0-9._~+/-]{20,}=*)", group=1),
-    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1),
+    Rule("bearer", r"(?i)\bbearer +[A-Za-z0-9._~+/-]{20,}=*"),
+    Rule("url_password", r"://[^\s:/@]+:[^\s:/@]+@"),
 )
 ALL_RULES = BASE_RULES + FORMAT_RULES
 
@@ -134,15 +132,18 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     """Spark reports no positions of matches; they are the summed lengths of matches and gaps."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
+    def span(end: Column, match: Column) -> Column:
+        start = end - F.length(match)
         return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
-        long_enough = F.filter(spans, lambda found: found.end - found.start >= rule.min_length)
-        return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
+        long_enough = F.zip_with(
+            F.zip_with(ends, matches, span),
+            F.regexp_extract_all(text, pattern, rule.group),
+            lambda found, group: F.when(F.length(group) >= rule.min_length, found),
+        )
+        return F.when(F.size(matches) > 0, F.array_compact(long_enough)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), located)
