@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import configured
+from tests.comparing import assert_same_rows, configured
+from venuelens.operators import joins
 from venuelens.plans.business import queries as business
 from venuelens.plans.business.jobs import report_pack
 from venuelens.plans.dashboard import cleaning
@@ -58,6 +59,7 @@ def test_plans_pair_nothing_blindly_run_no_python_and_skip_long_text(executed_pl
 
 def test_filters_and_the_choice_of_columns_reach_the_scan(executed_plan):
     assert "GreaterThan(votes,500)" in executed_plan(business.market_leaders)
+    assert "IsNotNull(rest_type)" in executed_plan(exploration.top_brands_by_outlets)
     read = "ReadSchema: struct<online_order:string,approx_cost_for_two:string>"
     assert read in executed_plan(business.cost_by_online_order)
 
@@ -89,6 +91,16 @@ def test_all_filters_are_served_by_one_scan_and_no_shuffled_join(executed_plan):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_filters_too_many_to_broadcast_are_joined_over_salts(
+    spark, small_dir, executed_plan, monkeypatch
+):
+    query = dashboard.dashboard_reliability_points
+    expected = query(spark, small_dir).collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert re.search(r"SortMergeJoin \[is_anywhere#\d+, place#\d+, _salt#", executed_plan(query))
+    assert_same_rows(query(spark, small_dir).collect(), expected)
+
+
 @pytest.mark.parametrize(
     "query", [modelling.training_feature_table, modelling.seeded_train_test_split]
 )

@@ -11,23 +11,33 @@ BROADCAST_BYTES = 32 << 20
 JOIN_SALTS = 256
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a cheap frame and mark it for broadcast if it fits; else leave it to be shuffled."""
+def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure a cheap frame against the limit, which is `BROADCAST_BYTES` unless given."""
     size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= max_bytes else frame
+    return (size or 0) <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark a cheap frame for broadcast if it is measured to fit; else leave it to be shuffled."""
+    return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame
 
 
 def salted_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: ColumnOrName, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
 ) -> DataFrame:
     """Join facts to a table with few rows per key, when one key may hold many of the facts.
 
     The facts of a key are dealt out over salts by `spread_by`. A lookup row is copied only to the
     salts that ask for it, so rare keys cost nothing extra.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(JOIN_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

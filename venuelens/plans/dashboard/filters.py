@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators.joins import broadcast_if_small
+from venuelens.operators.joins import fits_broadcast, salted_lookup
 from venuelens.operators.reshaping import late_filter
 
 ANY_FLAG = "All"
@@ -69,7 +69,11 @@ def apply_filters(priced: DataFrame, filters: DataFrame) -> DataFrame:
         )
     )
     lookups = priced.select("*", F.inline(F.array(_scope(F.col("location")), anywhere)))
-    paired = lookups.join(broadcast_if_small(rules), ["is_anywhere", "place"])
+    scope = ["is_anywhere", "place"]
+    if fits_broadcast(rules):
+        paired = lookups.join(F.broadcast(rules), scope)
+    else:
+        paired = salted_lookup(lookups, rules, scope, spread_by=F.struct(*priced.columns))
     return late_filter(paired, matches).select("filter_id", "page_no", *priced.columns)
 
 

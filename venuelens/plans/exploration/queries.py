@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelens.operators.reshaping import all_present
 from venuelens.plans.exploration import cleaning, jobs, reports
 from venuelens.sources.listings import ListingSource
 from venuelens.sources.tables import read_listings
@@ -48,7 +49,7 @@ def listing_operating_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_supply_localities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten localities with the most distinct listings."""
-    return reports.top_supply_localities(_distinct(spark, sf_dir))
+    return reports.top_supply_localities(_distinct_described(spark, sf_dir))
 
 
 def top_locality_economics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,17 +69,17 @@ def tier_delivery_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_primary_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seven most common primary restaurant formats."""
-    return reports.top_primary_formats(_distinct(spark, sf_dir))
+    return reports.top_primary_formats(_distinct_described(spark, sf_dir))
 
 
 def top_cuisine_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten cuisines that listings name most often."""
-    return reports.top_cuisine_mentions(_distinct(spark, sf_dir))
+    return reports.top_cuisine_mentions(_distinct_described(spark, sf_dir))
 
 
 def top_brands_by_outlets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eight brands with the most distinct listings."""
-    return reports.top_brands(_distinct(spark, sf_dir))
+    return reports.top_brands(_distinct_described(spark, sf_dir))
 
 
 def listing_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,3 +109,9 @@ def sample_rating_votes_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.distinct_listings(read_listings(spark, sf_dir))
+
+
+def _distinct_described(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For reports that need no median, incomplete rows can go before they are shuffled."""
+    complete = read_listings(spark, sf_dir).where(all_present(cleaning.REQUIRED_COLUMNS))
+    return cleaning.distinct_listings(complete)
