@@ -4,6 +4,8 @@ Whatever is stored here outlives any executor, so a job that reads it back does
 machines that computed it.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -72,4 +74,6 @@ def written(frame: DataFrame, path: str) -> DataFrame:
 def _local_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="venuelens-")
+    folder = tempfile.mkdtemp(prefix="venuelens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
