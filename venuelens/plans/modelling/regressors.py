@@ -30,6 +30,9 @@ MOST_EXAMPLES_PER_TASK = 200_000
 FEWEST_EXAMPLES_PER_TASK = 2_500
 ROUNDS_PER_CHECKPOINT = 5
 
+# Of fewer rows than this, a bootstrap may draw none; its tree then learns from all.
+FEW_ROWS = 50
+
 # The most features for which Spark solves the normal equations.
 NORMAL_SOLVER_SLOTS = 4096
 
@@ -96,8 +99,7 @@ class Forest:
                 weightCol="frequency", maxDepth=self.depth, maxBins=self.split_candidates, seed=seed
             )
             bag = bootstrapped(vectors, seed)
-            # Of only a few rows, a bootstrap may draw none.
-            return tree.fit(vectors if examples.rows < 50 and bag.isEmpty() else bag)
+            return tree.fit(vectors if examples.rows < FEW_ROWS and bag.isEmpty() else bag)
 
         growing = (partial(grow, self.seed + number) for number in range(self.trees))
         trees = run_concurrently(spark, growing, at_once=math.ceil(cores / partitions))
