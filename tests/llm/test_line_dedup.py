@@ -42,6 +42,12 @@ def test_exactly_the_later_substantial_runs_go(spark, either_join, size):
     assert_same_bag(outcome(found), brute_force(rows, size))
 
 
+def test_runs_of_one_line_delete_every_repeated_line(spark):
+    docs = documents(spark, [(1, "a\nfooter\na"), (2, "b\nfooter")])
+    found = line_dedup.dedupe_lines(docs, RunSize(min_lines=1))
+    assert_same_bag(outcome(found), [(1, "a\nfooter", (2,)), (2, "b", (1,))])
+
+
 def test_winnowing_selects_about_half_of_short_lines(spark):
     docs = documents(spark, [(1, "\n".join(f"line {n}" for n in range(2000)))])
     assert line_dedup.winnow(docs).count() == pytest.approx(1000, rel=0.1)
