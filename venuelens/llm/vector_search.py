@@ -50,11 +50,12 @@ def top_inner_products(
     vectors are padded with zeros. If either frame is empty, so is the result.
     """
     ship_library(vectors.sparkSession)
-    ranked = number_rows(_distinct(vectors), [], [F.desc("length"), "vec_id"])
-    shard = F.floor((F.col("position") - 1) / shard_size)
-    vectors = spooled(ranked.withColumn("shard", shard).drop("position"), "vector-shards")
-    queries = _distinct(queries)
-    shards = -(-vectors.count() // shard_size)
+    queries, vectors = _distinct(queries), _distinct(vectors)
+    ranked = number_rows(vectors.drop("vector"), [], [F.desc("length"), "vec_id"])
+    shard = F.floor((F.col("position") - 1) / shard_size).alias("shard")
+    placed = spooled(ranked.select("vec_id", "length", shard), "vector-shards")
+    vectors = vectors.drop("length").join(placed, "vec_id")
+    shards = -(-placed.count() // shard_size)
     blocks = max(-(-queries.count() // query_block_size), 1)
 
     everyone = queries.withColumns({"shard": F.lit(0), "floor": F.lit(None)})
@@ -65,7 +66,7 @@ def top_inner_products(
     floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("floor")
     )
-    longest = vectors.groupBy(F.col("shard").alias("key")).agg(F.max("length").alias("length"))
+    longest = placed.groupBy(F.col("shard").alias("key")).agg(F.max("length").alias("length"))
     others = F.explode(F.sequence(F.lit(1), F.lit(shards - 1).cast("bigint")))
     visits = queries.join(floors, "vec_id", "left").withColumn("shard", others)
     visits = with_lookup(visits, "longest", F.col("shard"), longest, spread_by="vec_id")
