@@ -11,7 +11,6 @@ back a spanning forest instead of their pairs.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -26,11 +25,13 @@ from venuelens.llm.columns import document_key
 from venuelens.llm.components import component_roots
 from venuelens.llm.lookups import Lookup, with_lookup
 from venuelens.llm.shipping import ship_library
+from venuelens.operators.reshaping import union_all
 from venuelens.sources.workspace import spooled
 
 BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
+MEMBERS_AT_ONCE = 1 << 20
 MAX_RADIUS = 6
 
 
@@ -109,44 +110,50 @@ def covering_masks(mask: Column, radius: int) -> Column:
             odd = F.bit_count(v.bitwiseAND(turn % tables + 1)) % 2
             return F.call_function("shiftleft", odd.cast("bigint"), bit)
 
-        return F.aggregate(F.transform(hidden, shown), mask, lambda all, one: all.bitwiseOR(one))
+        return F.aggregate(F.transform(hidden, shown), mask, lambda bits, one: bits.bitwiseOR(one))
 
     return F.transform(F.sequence(F.lit(1), F.lit(tables)), extended)
 
 
 def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links that connect distinct `fingerprint`s exactly as all pairs within the radius would."""
-    spark = fingerprints.sparkSession
-    ship_library(spark)
-    nothing_shown = F.lit(0).cast("bigint").alias("mask")
-    rows, masks = fingerprints.select("fingerprint", nothing_shown), spark.range(1).select(
-        nothing_shown
-    )
-    shown = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    bucket = F.struct("mask", shown.alias("shown"))
-    levels = []
-    while not masks.isEmpty():
-        finer = covering_masks(F.col("mask"), settings.radius).alias("masks")
-        families = masks.select(F.col("mask").alias("key"), finer)
-        rows = with_lookup(rows, "family", F.col("mask"), families, spread_by="fingerprint")
-        rows = rows.select("fingerprint", F.explode("family.masks").alias("mask"))
-        sizes = rows.groupBy("mask", shown.alias("shown")).count()
-        too_large = sizes.where(F.col("count") > settings.bucket_limit)
-        crowded = Lookup(too_large.select(F.struct("mask", "shown").alias("key")))
-        rows = crowded.attach(rows, "crowd", bucket, spread_by="fingerprint")
-        levels.append(rows.where(F.col("crowd").isNull()))
-        rows = rows.where(F.col("crowd").isNotNull()).select("fingerprint", "mask").distinct()
-        masks = crowded.table.select("key.mask").distinct()
+    ship_library(fingerprints.sparkSession)
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _spanning_forest(batch["members"], settings.radius)
+            for start in range(0, len(batch), buckets_at_once):
+                buckets = batch["members"].slice(start, buckets_at_once)
+                yield _spanning_forest(buckets, settings.radius)
 
-    buckets = reduce(DataFrame.union, levels).groupBy("mask", shown)
+    buckets_at_once = max(MEMBERS_AT_ONCE // settings.bucket_limit, 1)
+    buckets = union_all(_in_small_buckets(fingerprints, settings)).groupBy("mask", "shown")
     members = buckets.agg(F.collect_set("fingerprint").alias("members")).select("members")
     return members.where(F.size("members") > 1).mapInArrow(forests, "node bigint, root bigint")
 
 
+def _in_small_buckets(fingerprints: DataFrame, settings: SimHash) -> Iterator[DataFrame]:
+    """Level by level, each `fingerprint` with a `mask` under which few share its `shown` bits."""
+
+    def masked(rows: DataFrame, masks: Column) -> DataFrame:
+        rows = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return rows.withColumn("shown", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    spark, bucket = fingerprints.sparkSession, F.struct("mask", "shown")
+    finer = covering_masks(F.col("mask"), settings.radius).alias("masks")
+    first_masks = spark.range(1).toDF("mask").select(finer).first().masks
+    rows = masked(fingerprints, F.lit(first_masks))
+    while True:
+        sizes = rows.groupBy("mask", "shown").count()
+        too_large = sizes.where(F.col("count") > settings.bucket_limit)
+        crowded = Lookup(too_large.select(bucket.alias("key"), finer))
+        if crowded.table.isEmpty():
+            yield rows
+            return
+        rows = crowded.attach(rows, "crowd", bucket, spread_by="fingerprint")
+        yield rows.where(F.col("crowd").isNull()).drop("crowd")
+        rows = masked(rows, F.col("crowd.masks")).distinct()
+
+
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
     """Each row's document `key` and `fingerprint`, with its group's `leader` and `members`."""
     prints = fingerprint("text", settings.shingle_words).alias("fingerprint")
