@@ -11,6 +11,13 @@ from venuelens.llm.shipping import ship_library
 
 PORTION_BYTES = 1 << 20
 
+# A shorter value counts as this long, so that a portion of empty ones is bounded too.
+LEAST_VALUE_BYTES = 128
+
+# Executor and worker each hold a few of Spark's batches outside the heap; by default one is 64 MB.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * PORTION_BYTES
+
 Portions = Iterator[list[bytes]]
 
 
@@ -20,9 +27,13 @@ def map_portions(
     """A column computed by `work`, which is called once per partition.
 
     It gets the values as bytes (text in UTF-8, null as empty) in lists of about a megabyte, and
-    yields one array of results for each list. A value is never cut.
+    yields one array of results for each list. A value is never cut. Unless the session sets a size
+    for its Arrow batches, it is given a small one.
     """
-    ship_library(SparkSession.active())
+    spark = SparkSession.active()
+    ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -32,13 +43,13 @@ def map_portions(
 
 
 def _portions(batches: Iterator[pa.Array]) -> Portions:
+    portion, size = [], 0
     for batch in batches:
-        portion, size = [], 0
         for value in batch:
             portion.append(value.as_py())
-            size += len(portion[-1])
+            size += max(len(portion[-1]), LEAST_VALUE_BYTES)
             if size >= PORTION_BYTES:
                 yield portion
                 portion, size = [], 0
-        if portion:
-            yield portion
+    if portion:
+        yield portion
