@@ -56,4 +56,5 @@ def _in_every_locality(profiles: DataFrame, localities: DataFrame) -> DataFrame:
     blocks = max(math.ceil(localities.count() / LOCALITIES_PER_BLOCK), 1)
     visits = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     placed = localities.withColumn("block", F.pmod(F.hash("location"), F.lit(blocks)))
-    return dealt_out(visits, "profile").join(broadcast_if_small(placed), "block")
+    # Spark would skip a shuffle by the plain profile, by which the rows were just made distinct.
+    return dealt_out(visits, F.xxhash64("profile")).join(broadcast_if_small(placed), "block")
