@@ -1,5 +1,7 @@
 """Bring decisions that were made on narrow tables back to the rows they are about."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from venuelens.sources import filesystem
 from venuelens.sources.workspace import scratch_folder, written
 
 BROADCAST_BYTES = 8 << 20
+HASHED_BYTES_PER_TASK = 32 << 20
 SALTS = 1024
 
 
@@ -30,10 +33,7 @@ class Lookup:
         spark = table.sparkSession
         path = scratch_folder(spark, "lookup")
         self.table = written(table, path)
-        self.size = filesystem.size(spark, path)
-        if self.size <= BROADCAST_BYTES:
-            uncompressed = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-            self.size = self.table.agg(uncompressed).first()[0] or 0
+        self._stored_bytes = filesystem.size(spark, path)
 
     def attach(
         self, frame: DataFrame, name: str, key: Column, spread_by: ColumnOrName | None = None
@@ -43,15 +43,27 @@ class Lookup:
         A small table is broadcast. Otherwise both sides are shuffled, and the rows of one key are
         dealt over salts by `spread_by`, with a table row copied only to the salts that ask for it.
         Keys that identify a document need no salt; adaptive execution splits up mass repeats.
+        Their table is hashed if each task's share of it fits, so that the texts stream past it
+        without being sorted.
         """
+        tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         on, salt = (unused_name(frame, f"{name}_{part}") for part in ("key", "salt"))
         frame = frame.withColumn(on, key)
         table = self.table.select(F.col("key").alias(on), F.struct("*").alias(name))
         keys = [on]
-        if self.size <= BROADCAST_BYTES:
+        if self._fits(BROADCAST_BYTES):
             table = F.broadcast(table)
         elif spread_by is not None:
             keys.append(salt)
             frame = frame.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
             table = frame.select(*keys).distinct().join(table, on)
+        elif self._fits(tasks * HASHED_BYTES_PER_TASK):
+            table = table.hint("shuffle_hash")
         return frame.join(table, keys, "left").drop(*keys)
+
+    def _fits(self, limit: int) -> bool:
+        return self._stored_bytes <= limit and self._uncompressed_bytes <= limit
+
+    @cached_property
+    def _uncompressed_bytes(self) -> int:
+        return self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
