@@ -123,3 +123,13 @@ def test_the_histogram_answers_as_the_lengths_themselves_do(spark, vocabulary, t
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     assert byte_pairs.round_trip(documents(spark, []), vocabulary).collect() == []
     assert token_counts.length_histogram(documents(spark, []), vocabulary).collect() == []
+
+
+def test_copies_among_other_texts_are_coded_as_their_originals(spark, vocabulary):
+    def coded(rows: list[tuple]) -> list:
+        found = byte_pairs.round_trip(documents(spark, rows).coalesce(1), vocabulary)
+        return found.select("doc_id", "token_ids", "decoded").collect()
+
+    texts = [prose(1, 50), None, prose(2, 80), "", "one"]
+    originals, order = coded(list(enumerate(texts))), [0, 0, 1, 2, 3, 0, 4, 2, 2, 1]
+    assert coded([(n, texts[n]) for n in order]) == [originals[n] for n in order]

@@ -218,7 +218,9 @@ def _coded(
         with duckdb.connect(config={"threads": 1}) as database:
             codec = _Codec(database, shipped.value)
             for portion in portions:
-                yield convert(codec, portion)
+                # A mix holds the copies of a document side by side; one of them is enough.
+                distinct = {value: place for place, value in enumerate(dict.fromkeys(portion))}
+                yield convert(codec, list(distinct)).take([distinct[value] for value in portion])
 
     return map_portions(column, work, result_type)
 
