@@ -29,7 +29,8 @@ def last_join(frame) -> str:
         ([], None, "BroadcastHashJoin"),
         (["BROADCAST_BYTES"], None, "ShuffledHashJoin"),
         (["BROADCAST_BYTES", "HASHED_BYTES_PER_TASK"], None, "SortMergeJoin"),
-        (["BROADCAST_BYTES"], "text", "SortMergeJoin"),
+        (["BROADCAST_BYTES"], "text", "ShuffledHashJoin"),
+        (["BROADCAST_BYTES", "HASHED_BYTES_PER_TASK"], "text", "SortMergeJoin"),
     ],
 )
 def test_every_join_keeps_every_row(spark, monkeypatch, exceeded, spread_by, join):
@@ -58,3 +59,28 @@ def test_the_rows_of_one_key_are_spread_over_all_tasks(spark, monkeypatch):
     shares = found.groupBy(F.spark_partition_id()).agg(F.count("known").alias("rows")).collect()
     assert sum(share.rows for share in shares) == 8000
     assert max(share.rows for share in shares) < 1500
+
+
+def rows_by_task(frame) -> list[int]:
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("crowd", ["NULL", "-1", "0"], ids=["null", "unknown", "known"])
+def test_any_crowded_key_is_spread_even_if_its_type_is_narrower(spark, monkeypatch, crowd):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    rows = spark.range(8000).selectExpr("id", f"int(if(id < 4000, {crowd}, id)) AS host")
+    found = lookups.with_lookup(rows, "known", F.col("host"), spark.range(8000).toDF("key"), "id")
+    expected = rows.selectExpr("id", "nullif(host, -1)").collect()
+    assert_same_bag(found.select("id", "known.key").collect(), expected)
+    assert max(rows_by_task(found)) < 1500
+
+
+@pytest.mark.parametrize("counts", [None, "count"])
+def test_only_crowded_keys_are_salted(spark, monkeypatch, counts):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    rows = spark.range(8000).selectExpr("id", "if(id < 4000, 0, id div 4) AS line")
+    table = lookups.Lookup(rows.groupBy(F.col("line").alias("key")).count(), counts)
+    found = table.attach(rows, "seen", F.col("line"), "id")
+    found = found.withColumn("task", F.spark_partition_id())
+    spread = found.groupBy("seen.key").agg(F.count("*"), F.count_distinct("task")).collect()
+    assert_same_bag(spread, [(0, 4000, 8), *((line, 4, 1) for line in range(1000, 2000))])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.columns import array_sum, document_key, indexes, let, word_count
-from venuelens.llm.lookups import with_lookup
+from venuelens.llm.lookups import Lookup, with_lookup
 from venuelens.sources.workspace import spooled
 
 
@@ -91,20 +91,20 @@ def repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
     """The sorted `numbers` of the lines to delete, for each document `key` that has any."""
     positions = winnow(docs, size)
     counts = positions.groupBy(F.col("fingerprint").alias("key")).count()
-    recurring = counts.where(F.col("count") > 1).select("key")
+    recurring = Lookup(counts.where(F.col("count") > 1), counts="count")
     place = F.struct("key", F.col("context")[0].number)
-    matches = with_lookup(positions, "match", F.col("fingerprint"), recurring, spread_by=place)
+    matches = recurring.attach(positions, "match", F.col("fingerprint"), spread_by=place)
     extended = matches.where(F.col("match").isNotNull()).select("key", F.inline(_extensions(size)))
     extended = spooled(extended, "extended-matches")
 
     place = F.struct("key", "first")
-    earliest = (
+    groups = (
         extended.groupBy("content")
         .agg(F.min(place).alias("place"), F.count("*").alias("places"))
         .where(F.col("places") > 1)
-        .select(F.col("content").alias("key"), "place")
     )
-    compared = with_lookup(extended, "earliest", F.col("content"), earliest, spread_by=place)
+    earliest = Lookup(groups.withColumnRenamed("content", "key"), counts="places")
+    compared = earliest.attach(extended, "earliest", F.col("content"), spread_by=place)
     later = compared.where(place > F.col("earliest.place"))
     lines = later.select("key", F.explode(F.sequence("first", "last")).alias("number"))
     return lines.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers"))

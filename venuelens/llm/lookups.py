@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.text import ColumnOrName
-from venuelens.llm.columns import unused_name
+from venuelens.llm.columns import indexes, unused_name
 from venuelens.sources import filesystem
-from venuelens.sources.workspace import scratch_folder, written
+from venuelens.sources.workspace import scratch_folder, spooled, written
 
 BROADCAST_BYTES = 8 << 20
 HASHED_BYTES_PER_TASK = 32 << 20
-SALTS = 1024
+
+# A frame is thought of as so many equal parts, and a key gets a salt for each part that it fills.
+# Fewer keys than parts can fill more than one, so their list, of 16 bytes a key, stays below 4 MB.
+PARTS_PER_TASK = 64
+MAX_PARTS = 1 << 18
 
 
 def with_lookup(
@@ -27,12 +31,17 @@ def with_lookup(
 
 
 class Lookup:
-    """A table with one row per `key`, computed once and stored, with its size measured."""
+    """A table with one row per `key`, computed once and stored, with its size measured.
+
+    If the table has counted the rows of every key that recurs in the frame it will be attached to,
+    `counts` names that column, and saves counting them again.
+    """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, counts: str | None = None):
         spark = table.sparkSession
         path = scratch_folder(spark, "lookup")
         self.table = written(table, path)
+        self._counts = counts
         self._stored_bytes = filesystem.size(spark, path)
 
     def attach(
@@ -40,30 +49,52 @@ class Lookup:
     ) -> DataFrame:
         """Add the matching row as the struct `name`, or null where there is none.
 
-        A small table is broadcast. Otherwise both sides are shuffled, and the rows of one key are
-        dealt over salts by `spread_by`, with a table row copied only to the salts that ask for it.
+        A small table is broadcast. Otherwise both sides are shuffled once. The rows of a crowded
+        key, null included, are dealt over salts by `spread_by`, and its table row goes to each.
         Keys that identify a document need no salt; adaptive execution splits up mass repeats.
-        Their table is hashed if each task's share of it fits, so that the texts stream past it
+        The table is hashed if each task's share of it fits, so that the frame streams past it
         without being sorted.
         """
         tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         on, salt = (unused_name(frame, f"{name}_{part}") for part in ("key", "salt"))
         frame = frame.withColumn(on, key)
         table = self.table.select(F.col("key").alias(on), F.struct("*").alias(name))
-        keys = [on]
         if self._fits(BROADCAST_BYTES):
-            table = F.broadcast(table)
-        elif spread_by is not None:
+            return frame.join(F.broadcast(table), on, "left").drop(on)
+        keys = [on]
+        if spread_by is not None:
             keys.append(salt)
-            frame = frame.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-            table = frame.select(*keys).distinct().join(table, on)
-        elif self._fits(tasks * HASHED_BYTES_PER_TASK):
+            # Equal keys hash alike only if they have the same type.
+            key_hash = F.xxhash64(F.col(on).try_cast(table.schema[on].dataType))
+            crowded = self._crowded_keys(frame, key_hash, tasks)
+            frame, table = (_with_salts(side, salt, key_hash, crowded) for side in (frame, table))
+            frame = frame.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.col(salt)))
+            table = table.withColumn(salt, F.explode(indexes(F.col(salt))))
+        if self._fits(tasks * HASHED_BYTES_PER_TASK):
             table = table.hint("shuffle_hash")
         return frame.join(table, keys, "left").drop(*keys)
 
+    def _crowded_keys(self, frame: DataFrame, key_hash: Column, tasks: int) -> DataFrame:
+        """The hash of each key that needs several salts, and how many it needs."""
+        if self._counts is None:
+            uses = frame.select(key_hash, F.lit(1)).toDF("hash", "rows")
+        else:
+            uses = self.table.select(F.xxhash64("key"), self._counts).toDF("hash", "rows")
+        total = uses.agg(F.sum("rows")).first()[0] or 0
+        part = max(total / min(tasks * PARTS_PER_TASK, MAX_PARTS), 1)
+        needs = uses.groupBy("hash").agg(F.ceil(F.sum("rows") / part).alias("salts"))
+        return spooled(needs.where(F.col("salts") > 1), "crowded-keys")
+
     def _fits(self, limit: int) -> bool:
         return self._stored_bytes <= limit and self._uncompressed_bytes <= limit
 
     @cached_property
     def _uncompressed_bytes(self) -> int:
         return self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def _with_salts(side: DataFrame, name: str, key_hash: Column, crowded: DataFrame) -> DataFrame:
+    """Add the number of salts of each row's key, which is 1 unless the key is crowded."""
+    on = unused_name(side, f"{name}_hash")
+    known = side.withColumn(on, key_hash).join(F.broadcast(crowded.toDF(on, name)), on, "left")
+    return known.withColumn(name, F.coalesce(name, F.lit(1))).drop(on)
