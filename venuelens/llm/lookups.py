@@ -33,8 +33,8 @@ def with_lookup(
 class Lookup:
     """A table with one row per `key`, computed once and stored, with its size measured.
 
-    If the table has counted the rows of every key that recurs in the frame it will be attached to,
-    `counts` names that column, and saves counting them again.
+    If the table holds every key that can crowd the frame it will be attached to, with the number of
+    its rows there, `counts` names that column and saves counting them again.
     """
 
     def __init__(self, table: DataFrame, counts: str | None = None):

@@ -145,7 +145,7 @@ def _in_small_buckets(fingerprints: DataFrame, settings: SimHash) -> Iterator[Da
     while True:
         sizes = rows.groupBy("mask", "shown").count()
         too_large = sizes.where(F.col("count") > settings.bucket_limit)
-        crowded = Lookup(too_large.select(bucket.alias("key"), finer))
+        crowded = Lookup(too_large.select(bucket.alias("key"), finer, "count"), counts="count")
         if crowded.table.isEmpty():
             yield rows
             return
@@ -164,7 +164,8 @@ def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
     rows = rows.select("key", "fingerprint", F.coalesce("linked.root", "fingerprint").alias("root"))
     groups = rows.groupBy("root").agg(F.min("key").alias("leader"), F.count("*").alias("members"))
     groups = groups.where(F.col("members") > 1).withColumnRenamed("root", "key")
-    return with_lookup(rows, "group", F.col("root"), groups, spread_by="key").select(
+    rows = Lookup(groups, counts="members").attach(rows, "group", F.col("root"), spread_by="key")
+    return rows.select(
         "key",
         "fingerprint",
         F.coalesce("group.leader", "key").alias("leader"),
