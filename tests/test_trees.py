@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
-from venuelens.plans.modelling import diagnostics, encoding, frames
+from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
 from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.regressors import Forest
 
@@ -75,3 +75,15 @@ def test_a_tree_equals_sparks_own_on_the_same_bootstrap(spark, request, examples
     if encoded_by == "indicators":
         shares = dict(diagnostics.feature_importances(spark, model).collect())
         assert shares["clean_rate"] == pytest.approx(expected.featureImportances[1])
+
+
+@pytest.mark.parametrize("encoded_by", ["indicators", "mean_labels"])
+def test_a_tree_is_the_same_when_many_tasks_grow_it(request, monkeypatch, examples, encoded_by):
+    preprocessing, forest = request.getfixturevalue(encoded_by), Forest(trees=1, depth=9)
+    bag = bootstrapped(examples.vectors(preprocessing, 1), forest.seed).localCheckpoint()
+    expected = predictions(forest.fit(examples, preprocessing).regressor.transform(bag))
+    monkeypatch.setattr(regressors, "FEWEST_EXAMPLES_PER_TASK", 500)
+    monkeypatch.setattr(growing, "MOST_EXAMPLES_PER_BRANCH", 400)
+    monkeypatch.setattr(growing, "HISTOGRAMS_PER_MERGE", 2)
+    found = predictions(forest.fit(examples, preprocessing).regressor.transform(bag))
+    assert found == pytest.approx(expected)
