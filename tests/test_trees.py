@@ -87,3 +87,20 @@ def test_a_tree_is_the_same_when_many_tasks_grow_it(request, monkeypatch, exampl
     monkeypatch.setattr(growing, "HISTOGRAMS_PER_MERGE", 2)
     found = predictions(forest.fit(examples, preprocessing).regressor.transform(bag))
     assert found == pytest.approx(expected)
+
+
+def test_thousands_of_indicators_take_one_column_and_keep_their_own_importance(spark):
+    rows = made_up_examples(spark, rows=30_000, places=3000).frame
+    rows = rows.withColumn("label", F.expr("double(location = 'Place 2999')"))
+    examples = Examples.of(rows, [*frames.NUMBERS, *frames.CATEGORIES])
+    indicators = encoding.IndicatorEncoding.learn(examples.frame).pipeline()
+    model = Forest(trees=2, depth=3).fit(examples, indicators)
+    assert len(set(model.regressor.layout.columns)) == 9
+    shares = diagnostics.feature_importances(spark, model).where("importance > 0")
+    assert shares.collect() == [("location_Place 2999", 1.0)]
+
+
+def test_of_two_indicators_that_split_alike_the_first_counts(spark, examples, indicators):
+    model = Forest(trees=5, depth=8).fit(examples, indicators)
+    shares = dict(diagnostics.feature_importances(spark, model).collect())
+    assert shares["book_table_No"] > 0 == shares["book_table_Yes"]
