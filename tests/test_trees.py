@@ -1,6 +1,8 @@
 """Growing and applying trees: against `pyspark.ml`, and however the work is divided."""
 
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
 from venuelens.plans.modelling.examples import Examples, bootstrapped
-from venuelens.plans.modelling.regressors import Forest
+from venuelens.plans.modelling.regressors import Boosting, Forest
 
 
 def made_up_examples(spark, rows: int, places: int) -> Examples:
@@ -77,6 +79,15 @@ def test_a_tree_equals_sparks_own_on_the_same_bootstrap(spark, request, examples
         assert shares["clean_rate"] == pytest.approx(expected.featureImportances[1])
 
 
+def test_boosting_leaves_no_cache_and_no_checkpoint_of_its_rounds(spark, examples, indicators):
+    context = spark.sparkContext
+    folder = Path(urlparse(context.getCheckpointDir()).path)
+    stored, cached = set(folder.glob("rdd-*")), set(context._jsc.getPersistentRDDs())
+    Boosting(rounds=11, depth=1).fit(examples, indicators)
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert len(set(folder.glob("rdd-*")) - stored) == 1
+
+
 @pytest.mark.parametrize("encoded_by", ["indicators", "mean_labels"])
 def test_a_tree_is_the_same_when_many_tasks_grow_it(request, monkeypatch, examples, encoded_by):
     preprocessing, forest = request.getfixturevalue(encoded_by), Forest(trees=1, depth=9)
