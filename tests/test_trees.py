@@ -4,6 +4,7 @@ from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
 from venuelens.plans.modelling.examples import Examples, bootstrapped
+from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
 
 
@@ -88,6 +90,16 @@ def test_boosting_leaves_no_cache_and_no_checkpoint_of_its_rounds(spark, example
     assert len(set(folder.glob("rdd-*")) - stored) == 1
 
 
+@pytest.mark.parametrize("trees", [Forest(trees=3, depth=4), Boosting(rounds=2, depth=2)])
+def test_loaded_trees_predict_alike_also_when_unseen(spark, tmp_path, examples, indicators, trees):
+    model = trees.fit(examples, indicators)
+    model.regressor.save(spark, str(tmp_path))
+    loaded = VotesModel(indicators, model.regressor.load(spark, str(tmp_path)))
+    rows = examples.frame.replace("Place 3", "Nowhere", "location")
+    expected = predictions(model.predict(rows))
+    assert predictions(loaded.predict(rows)) == expected and np.isfinite(expected).all()
+
+
 @pytest.mark.parametrize("encoded_by", ["indicators", "mean_labels"])
 def test_a_tree_is_the_same_when_many_tasks_grow_it(request, monkeypatch, examples, encoded_by):
     preprocessing, forest = request.getfixturevalue(encoded_by), Forest(trees=1, depth=9)
