@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from venuelens.operators.joins import broadcast_if_small, salted_lookup
 from venuelens.operators.reshaping import all_present, dealt_out, evaluated_once
+from venuelens.plans.modelling.encoding import MeanLabelEncoding
 from venuelens.plans.modelling.frames import CATEGORIES, NUMBERS
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.scoring import is_scorable, whole_votes
+from venuelens.plans.modelling.sweeps import best_options
+from venuelens.plans.modelling.trees import TreeEnsemble
 from venuelens.sources.workspace import checkpointed, spooled
 
 PROFILE = tuple(name for name in (*CATEGORIES, *NUMBERS) if name != "location")
 LOCALITIES_PER_BLOCK = 32
+LOCALITIES_PER_SWEEP = 400
+LOCATION_SLOT = len(NUMBERS) + CATEGORIES.index("location")
 
 
 def offered_localities(listings: DataFrame) -> DataFrame:
@@ -32,8 +37,7 @@ def best_localities(
     plans = model.predict(features.where(is_scorable()).distinct(), "planned_log_votes")
     plans = plans.select("plan_id", F.struct(*PROFILE).alias("profile"), "planned_log_votes")
     plans = spooled(plans, "planned")
-    trials = _in_every_locality(plans.select("profile").distinct(), checkpointed(localities))
-    scored = model.predict(trials.select("profile", "profile.*", "location"))
+    scored = _contenders(plans.select("profile").distinct(), checkpointed(localities), model, k)
     best_first = Window.partitionBy("profile").orderBy(F.desc("log_votes"), "location")
     position = F.row_number().over(best_first).alias("position")
     best = (
@@ -51,10 +55,31 @@ def best_localities(
     )
 
 
-def _in_every_locality(profiles: DataFrame, localities: DataFrame) -> DataFrame:
+def _contenders(profiles: DataFrame, localities: DataFrame, model: VotesModel, k: int) -> DataFrame:
+    """Estimate every profile in every locality, and keep at least the k best of each."""
+    encoding, trees = model.preprocessing, model.regressor
+    if not (isinstance(encoding, MeanLabelEncoding) and isinstance(trees, TreeEnsemble)):
+        visits, placed = _by_block(profiles, localities, LOCALITIES_PER_BLOCK)
+        trials = visits.join(broadcast_if_small(placed), "block")
+        return model.predict(trials.select("profile", "profile.*", "location"))
+    # To these trees a locality is one number, so a profile tries a whole block in a single row.
+    visits, placed = _by_block(profiles, localities, LOCALITIES_PER_SWEEP)
+    placeholders = {name: F.lit(0 if name in NUMBERS else "") for name in PROFILE}
+    members = F.sort_array(F.collect_list(F.struct("location", "location_figure"))).alias("members")
+    blocks = encoding.transform(placed.withColumns(placeholders)).groupBy("block").agg(members)
+    blocks = checkpointed(blocks)
+    options = blocks.select("block", F.col("members.location_figure").alias("options"))
+    names = blocks.select("block", F.posexplode("members.location").alias("option", "location"))
+    unplaced = encoding.transform(visits.select("*", "profile.*", F.lit("").alias("location")))
+    trials = unplaced.drop("location").join(broadcast_if_small(options), "block")
+    best = best_options(trials, trees, LOCATION_SLOT, k)
+    return best.join(broadcast_if_small(names), ["block", "option"])
+
+
+def _by_block(profiles: DataFrame, localities: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Profiles meet the localities block by block. They fan out, so they are dealt out first."""
-    blocks = max(math.ceil(localities.count() / LOCALITIES_PER_BLOCK), 1)
+    blocks = max(math.ceil(localities.count() / size), 1)
     visits = profiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     placed = localities.withColumn("block", F.pmod(F.hash("location"), F.lit(blocks)))
     # Spark would skip a shuffle by the plain profile, by which the rows were just made distinct.
-    return dealt_out(visits, F.xxhash64("profile")).join(broadcast_if_small(placed), "block")
+    return dealt_out(visits, F.xxhash64("profile")), placed
