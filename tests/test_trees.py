@@ -127,3 +127,8 @@ def test_of_two_indicators_that_split_alike_the_first_counts(spark, examples, in
     model = Forest(trees=5, depth=8).fit(examples, indicators)
     shares = dict(diagnostics.feature_importances(spark, model).collect())
     assert shares["book_table_No"] > 0 == shares["book_table_Yes"]
+
+
+def test_forty_deep_trees_on_mean_labels_need_fewer_than_forty_jobs(spark, examples, mean_labels):
+    forest = Forest(trees=40, depth=12, split_candidates=128)
+    assert 0 < jobs_run_by(spark, lambda: forest.fit(examples, mean_labels), "deployed") < 40
