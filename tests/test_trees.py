@@ -14,6 +14,7 @@ from venuelens.plans.modelling import diagnostics, encoding, frames, growing, re
 from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
+from venuelens.plans.modelling.trees import plain_features
 
 
 def made_up_examples(spark, rows: int, places: int) -> Examples:
@@ -132,3 +133,8 @@ def test_of_two_indicators_that_split_alike_the_first_counts(spark, examples, in
 def test_forty_deep_trees_on_mean_labels_need_fewer_than_forty_jobs(spark, examples, mean_labels):
     forest = Forest(trees=40, depth=12, split_candidates=128)
     assert 0 < jobs_run_by(spark, lambda: forest.fit(examples, mean_labels), "deployed") < 40
+
+
+def test_dense_vectors_reach_the_trees_without_null_arrays(examples, mean_labels):
+    plain = mean_labels.transform(examples.frame).select(plain_features()).first().features
+    assert (len(plain["values"]), plain["indices"]) == (10, [])
