@@ -113,6 +113,13 @@ def test_a_tree_is_the_same_when_many_tasks_grow_it(request, monkeypatch, exampl
     assert found == pytest.approx(expected)
 
 
+def test_a_forest_is_the_same_when_few_trees_fit_at_once(monkeypatch, examples, indicators):
+    forest = Forest(trees=5, depth=6)
+    expected = predictions(forest.fit(examples, indicators).predict(examples.frame))
+    monkeypatch.setattr(growing, "BAGGED_EXAMPLES_PER_CORE", 1000)
+    assert predictions(forest.fit(examples, indicators).predict(examples.frame)) == expected
+
+
 def test_thousands_of_indicators_take_one_column_and_keep_their_own_importance(spark):
     rows = made_up_examples(spark, rows=30_000, places=3000).frame
     rows = rows.withColumn("label", F.expr("double(location = 'Place 2999')"))
