@@ -91,6 +91,15 @@ def test_boosting_leaves_no_cache_and_no_checkpoint_of_its_rounds(spark, example
     assert len(set(folder.glob("rdd-*")) - stored) == 1
 
 
+def test_a_bootstrap_draws_by_sparks_hash_of_example_seed_and_row(examples, mean_labels):
+    vectors = examples.vectors(mean_labels, 1).where("frequency = 1")
+    lots = vectors.select(F.xxhash64("identity", F.lit(7).cast("bigint"), F.lit(1))).collect()
+    chances = np.array([lot % 2**64 / 2**64 for (lot,) in lots])
+    times = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), chances)
+    found = [row.frequency for row in bootstrapped(vectors, seed=7).collect()]
+    assert found == list(times[times > 0])
+
+
 @pytest.mark.parametrize("trees", [Forest(trees=3, depth=4), Boosting(rounds=2, depth=2)])
 def test_loaded_trees_predict_alike_also_when_unseen(spark, tmp_path, examples, indicators, trees):
     model = trees.fit(examples, indicators)
