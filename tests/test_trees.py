@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
 from venuelens.plans.modelling.examples import Examples, bootstrapped
@@ -140,6 +141,16 @@ def test_thousands_of_indicators_take_one_column_and_keep_their_own_importance(s
     assert shares.collect() == [("location_Place 2999", 1.0)]
 
 
+def test_boosting_errs_alike_when_many_tasks_share_the_examples(monkeypatch, examples, indicators):
+    def errors() -> list[float]:
+        boosted = Boosting(rounds=6, depth=2).fit(examples, indicators).regressor
+        return boosted.running_errors(indicators.transform(examples.frame))
+
+    expected = errors()
+    monkeypatch.setattr(regressors, "FEWEST_EXAMPLES_PER_TASK", 500)
+    assert errors() == pytest.approx(expected) and expected == sorted(expected, reverse=True)
+
+
 def test_of_two_indicators_that_split_alike_the_first_counts(spark, examples, indicators):
     model = Forest(trees=5, depth=8).fit(examples, indicators)
     shares = dict(diagnostics.feature_importances(spark, model).collect())
