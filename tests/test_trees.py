@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
+from venuelens.plans.modelling.blocks import Bag
 from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
-from venuelens.plans.modelling.trees import plain_features
+from venuelens.plans.modelling.splits import Grid, Sapling
+from venuelens.plans.modelling.trees import Layout, plain_features
 
 
 def made_up_examples(spark, rows: int, places: int) -> Examples:
@@ -165,3 +167,29 @@ def test_forty_deep_trees_on_mean_labels_need_fewer_than_forty_jobs(spark, examp
 def test_dense_vectors_reach_the_trees_without_null_arrays(examples, mean_labels):
     plain = mean_labels.transform(examples.frame).select(plain_features()).first().features
     assert (len(plain["values"]), plain["indices"]) == (10, [])
+
+
+def made_up_bag(size: int) -> tuple[Bag, Grid]:
+    """Two numbers and one text feature, with weights that do not add up exactly."""
+    random = np.random.default_rng(1)
+    bins = random.integers([[0], [0], [2]], [[30], [30], [22]], (3, size)).astype(np.uint8)
+    label = np.sin(bins[0] / 4) + bins[1] / 20 + (bins[2] % 7 == 0) + random.normal(0, 0.2, size)
+    layout = Layout(2, np.array([0, 1, *[2] * 20]))
+    return Bag(bins, random.uniform(0.6, 9, size), label), Grid(layout, [np.arange(29.0)] * 2)
+
+
+def test_tallying_the_lighter_siblings_gives_the_histograms_of_all_leaves():
+    bag, grid = made_up_bag(5000)
+    sapling, tally = Sapling.on(grid), None
+    for level in range(7):
+        part, places = bag.within(grid, sapling.tree, sapling.light_leaves())
+        assert len(places) < 2500 or not level
+        tally = sapling.completed(part.tally(grid, places, len(sapling.light_leaves())), tally)
+        all_places = sapling.places(sapling.tree.leaves(bag.bins, grid.layout))
+        expected = bag.tally(grid, all_places, len(sapling.open))
+        assert list(tally.counts) == list(expected.counts)
+        for found, whole in zip(tally.histograms, expected.histograms):
+            assert list(found.cells) == list(whole.cells)
+            assert found.sums == pytest.approx(whole.sums, abs=1e-9)
+        grown = sapling.grown(tally.histograms)
+        sapling = grown.keeping(grown.open % 5 > 0)
