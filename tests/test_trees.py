@@ -11,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelens.plans.modelling import diagnostics, encoding, frames, growing, regressors
+from venuelens.plans.modelling import benchmark, diagnostics, encoding, frames, growing, regressors
 from venuelens.plans.modelling.blocks import Bag
 from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
@@ -193,3 +193,22 @@ def test_tallying_the_lighter_siblings_gives_the_histograms_of_all_leaves():
             assert found.sums == pytest.approx(whole.sums, abs=1e-9)
         grown = sapling.grown(tally.histograms)
         sapling = grown.keeping(grown.open % 5 > 0)
+
+
+SMALL_CANDIDATES = benchmark.Candidates(forest=Forest(2, 3), boosting=Boosting(rounds=2, depth=2))
+
+
+@pytest.fixture(scope="module")
+def experiment(examples) -> benchmark.Experiment:
+    rows = examples.frame.drop("frequency").withColumn("row_id", F.xxhash64(*examples.features))
+    return benchmark.Experiment.on(rows)
+
+
+def test_models_side_by_side_share_one_encoding_and_one_trip_to_python(experiment, capsys):
+    trials = SMALL_CANDIDATES.compete(experiment)
+    found = benchmark.side_by_side(experiment.holdout.withColumn("split", F.lit("test")), trials)
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    for trial in trials:
+        own = found.select("row_id", benchmark.PREDICTION_COLUMNS[trial.name])
+        assert dict(own.collect()) == dict(trial.predictions.drop("label").collect())
