@@ -212,3 +212,30 @@ def test_models_side_by_side_share_one_encoding_and_one_trip_to_python(experimen
     for trial in trials:
         own = found.select("row_id", benchmark.PREDICTION_COLUMNS[trial.name])
         assert dict(own.collect()) == dict(trial.predictions.drop("label").collect())
+
+
+def test_a_large_branch_tallies_few_of_its_examples_and_finds_the_same_gains(monkeypatch):
+    (bag, grid), tally, tallied = made_up_bag(40_000), Bag.tally, []
+
+    def counted(self, own_grid, places, leaves):
+        tallied.append(len(places) if places.min() >= 0 else 0)
+        return tally(self, own_grid, places, leaves)
+
+    monkeypatch.setattr(Bag, "tally", counted)
+    found = growing._branch(bag, grid, levels=6)
+    assert sum(tallied) < 40_000 * (1 + 5 / 2)
+    monkeypatch.setattr(growing, "EXAMPLES_WORTH_SUBTRACTING", 40_000)
+    expected = growing._branch(bag, grid, levels=6)
+    assert list(found.slot) == list(expected.slot)
+    assert found.gain == pytest.approx(expected.gain)
+
+
+def test_boosting_on_few_examples_sums_exactly_as_a_direct_tally_does(spark, examples, indicators):
+    layout = encoding.slot_layout(indicators)
+    blocks = regressors.in_blocks(examples.vectors(indicators, 1), layout)
+    (block,) = blocks.collect()
+    grid = block.grid(layout, 64, seed=None)
+    mean, found = growing.boosted_trees(spark, blocks, grid, rounds=1, rate=1.0, depth=6)
+    bins = [grid.bins(n, values)[block.ranks[n]] for n, values in enumerate(block.values)]
+    bag = Bag(np.stack(bins), block.figures["frequency"], block.figures["label"] - mean.value)
+    assert list(found.gain) == list(growing._branch(bag, grid, levels=6).gain)
