@@ -239,3 +239,16 @@ def test_boosting_on_few_examples_sums_exactly_as_a_direct_tally_does(spark, exa
     bins = [grid.bins(n, values)[block.ranks[n]] for n, values in enumerate(block.values)]
     bag = Bag(np.stack(bins), block.figures["frequency"], block.figures["label"] - mean.value)
     assert list(found.gain) == list(growing._branch(bag, grid, levels=6).gain)
+
+
+def test_competing_tree_models_pack_their_examples_once(monkeypatch, experiment):
+    packings, pack = [], regressors.in_blocks
+
+    def counted(vectors, layout):
+        packings.append(layout)
+        return pack(vectors, layout)
+
+    monkeypatch.setattr(regressors, "in_blocks", counted)
+    trials = SMALL_CANDIDATES.compete(experiment)
+    assert len(packings) == 1
+    assert [trial.name for trial in trials] == list(benchmark.PREDICTION_COLUMNS)
