@@ -252,3 +252,17 @@ def test_competing_tree_models_pack_their_examples_once(monkeypatch, experiment)
     trials = SMALL_CANDIDATES.compete(experiment)
     assert len(packings) == 1
     assert [trial.name for trial in trials] == list(benchmark.PREDICTION_COLUMNS)
+
+
+def test_boosting_rereads_its_errors_from_a_plain_cache_that_may_spill(
+    monkeypatch, examples, indicators
+):
+    levels, tallies = [], growing._light_tallies
+
+    def watched(bags, saplings):
+        levels.append(bags.getStorageLevel())
+        return tallies(bags, saplings)
+
+    monkeypatch.setattr(growing, "_light_tallies", watched)
+    Boosting(rounds=2, depth=2).fit(examples, indicators)
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
