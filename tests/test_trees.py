@@ -1,5 +1,6 @@
 """Growing and applying trees: against `pyspark.ml`, and however the work is divided."""
 
+import pickle
 from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
@@ -266,3 +267,17 @@ def test_boosting_rereads_its_errors_from_a_plain_cache_that_may_spill(
     monkeypatch.setattr(growing, "_light_tallies", watched)
     Boosting(rounds=2, depth=2).fit(examples, indicators)
     assert levels and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_a_forest_caches_its_examples_once_and_not_for_each_tree(
+    monkeypatch, examples, mean_labels
+):
+    sizes, cached = [], growing._cached
+
+    def measured(rows):
+        sizes.append(rows.map(lambda row: len(pickle.dumps(row))).sum())
+        return cached(rows)
+
+    monkeypatch.setattr(growing, "_cached", measured)
+    Forest(trees=40, depth=2).fit(examples, mean_labels)
+    assert 0 < sum(sizes) < 40 * examples.size * 4
