@@ -18,7 +18,7 @@ from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
 from venuelens.plans.modelling.splits import Grid, Sapling
-from venuelens.plans.modelling.trees import Layout, plain_features
+from venuelens.plans.modelling.trees import SLOT_VALUES, Layout, plain_features
 
 
 def made_up_examples(spark, rows: int, places: int) -> Examples:
@@ -281,3 +281,12 @@ def test_a_forest_caches_its_examples_once_and_not_for_each_tree(
     monkeypatch.setattr(growing, "_cached", measured)
     Forest(trees=40, depth=2).fit(examples, mean_labels)
     assert 0 < sum(sizes) < 40 * examples.size * 4
+
+
+def test_scoring_by_mean_labels_builds_no_vectors_and_predicts_alike(examples, mean_labels, capsys):
+    model = Forest(trees=2, depth=6).fit(examples, mean_labels)
+    scored = model.predict(examples.frame)
+    scored.explain()
+    assert "UDF(" not in capsys.readouterr().out
+    vectors = mean_labels.transform(examples.frame).drop(SLOT_VALUES)
+    assert predictions(scored) == predictions(model.regressor.transform(vectors))
