@@ -290,3 +290,12 @@ def test_scoring_by_mean_labels_builds_no_vectors_and_predicts_alike(examples, m
     assert "UDF(" not in capsys.readouterr().out
     vectors = mean_labels.transform(examples.frame).drop(SLOT_VALUES)
     assert predictions(scored) == predictions(model.regressor.transform(vectors))
+
+
+@pytest.mark.parametrize(("leaves", "cell_bytes"), [(8, 1), (9, 2), (2184, 2), (2185, 4)])
+def test_cells_are_numbered_in_the_narrowest_type_without_overflow(leaves, cell_bytes):
+    bag, grid = made_up_bag(1000)
+    assert grid.cell_type(leaves).itemsize == cell_bytes
+    first, *_ = bag.tally(grid, np.full(1000, leaves - 1), leaves).histograms
+    assert list(first.cells) == list(range(30 * (leaves - 1), 30 * leaves))
+    assert list(first.sums[0]) == list(np.bincount(bag.bins[0], bag.weight))
