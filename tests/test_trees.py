@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.plans.modelling import benchmark, diagnostics, encoding, frames, growing, regressors
-from venuelens.plans.modelling.blocks import Bag
+from venuelens.plans.modelling.blocks import DRAWN_AT_MOST, Bag, Parcel, _poisson, unpacked
 from venuelens.plans.modelling.examples import Examples, bootstrapped
 from venuelens.plans.modelling.model import VotesModel
 from venuelens.plans.modelling.regressors import Boosting, Forest
@@ -299,3 +299,52 @@ def test_cells_are_numbered_in_the_narrowest_type_without_overflow(leaves, cell_
     first, *_ = bag.tally(grid, np.full(1000, leaves - 1), leaves).histograms
     assert list(first.cells) == list(range(30 * (leaves - 1), 30 * leaves))
     assert list(first.sums[0]) == list(np.bincount(bag.bins[0], bag.weight))
+
+
+@pytest.fixture(scope="module")
+def packed(examples, mean_labels) -> regressors.PackedExamples:
+    return regressors.PackedExamples.of(examples, mean_labels, seed=7)
+
+
+def test_a_table_too_large_to_shuffle_at_once_is_not_reread_for_each_tree(
+    spark, monkeypatch, packed
+):
+    monkeypatch.setattr(growing, "MOST_EXAMPLES_PER_BRANCH", 1000)
+    monkeypatch.setattr(growing, "BAGGED_EXAMPLES_PER_CORE", 1)
+    forest = Forest(trees=12, depth=5)
+    assert forest.depth < jobs_run_by(spark, lambda: forest.grow(packed), "passes") < forest.trees
+
+
+def test_a_forest_is_the_same_when_its_trunks_need_several_caches(monkeypatch, packed):
+    def values() -> list[list[float]]:
+        return [list(tree.value) for tree in Forest(trees=5, depth=6).grow(packed).regressor.trees]
+
+    monkeypatch.setattr(growing, "MOST_EXAMPLES_PER_BRANCH", 1000)
+    expected = values()
+    monkeypatch.setattr(growing, "BAGGED_EXAMPLES_PER_CACHE", 2 * packed.examples.size)
+    assert values() == expected
+
+
+def test_shuffled_examples_take_less_room_and_keep_their_exact_weights():
+    bag, _ = made_up_bag(1000)
+    bag = bag._replace(weight=np.append([0.5, 33.25, 255, 256, 1e12], np.arange(995) % 4 + 1))
+    parcels = [Parcel.of(bag.take(part)) for part in np.split(np.arange(1000), [3, 500])]
+    assert all(map(np.array_equal, unpacked(parcels), bag))
+    assert len(pickle.dumps(parcels)) < 0.75 * len(pickle.dumps(bag))
+
+
+def test_a_row_is_drawn_once_more_exactly_from_each_chance_on():
+    steps = np.ceil(np.array(DRAWN_AT_MOST) * 2**53).astype(np.uint64) << 11
+    assert list(_poisson(steps - 1)) == list(range(12))
+    assert list(_poisson(steps)) == list(range(1, 13))
+
+
+def test_columns_with_one_bin_or_many_sum_exactly_as_plain_counting_does():
+    bag, grid = made_up_bag(1000)
+    bag.bins[1], bag.bins[2], places = 29, 5, np.arange(1000) % 10
+    weighted = bag.weight * bag.label
+    for column, found in enumerate(bag.tally(grid, places, 10).histograms):
+        numbered = places * grid.width(column) + bag.bins[column]
+        cells, ranks = np.unique(numbered, return_inverse=True)
+        sums = [np.bincount(ranks, term) for term in (bag.weight, weighted, weighted * bag.label)]
+        assert np.array_equal(found.cells, cells) and np.array_equal(found.sums, sums)
